@@ -1,22 +1,12 @@
 """Joins in which null matches null and no key can overload a task."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Hot keys are looked for in a sample of about this many input bytes.
-SAMPLE_BYTES = 64 << 20
-# A key is cut into pieces if it would fill more than this share of an average shuffle partition.
-PIECE_SHARE = 0.5
-# The hottest keys are cut. Any other holds under a thousandth of the rows and is joined uncut.
-HOT_KEY_SLOTS = 1000
-
-
-def planned_bytes(rows: DataFrame) -> int:
-    """Give the size by which Spark plans joins: that of the files read, never cut by a filter."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+from meterhouse.operators.columns import quoted
+from meterhouse.operators.skew import HotKeys, planned_bytes
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -36,10 +26,9 @@ def null_safe_join(
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``; ``where`` is a further join condition.
     """
     twins = {name: f"_right_{name}" for name in on}
-    conditions = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
-    if where is not None:
-        conditions.append(where)
-    return left.join(right.withColumnsRenamed(twins), conditions, how).drop(*twins.values())
+    equal = F.expr(" AND ".join(f"{quoted(name)} <=> {quoted(twins[name])}" for name in on))
+    condition = equal if where is None else equal & where
+    return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
 def lookup_join(
@@ -53,49 +42,30 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a ``lookup`` that has few rows per key. Null matches null.
 
-    A lookup within the broadcast limit is broadcast. Otherwise the hot keys of ``rows`` are found
-    in a sample, each is cut into pieces by input partition, and its lookup rows are repeated for
-    every piece. The sample only steers where rows are joined, never which rows come out.
-
-    ``where`` is a further join condition. ``keys_like`` is a table with the same spread of keys
-    that is cheaper to sample than ``rows``.
+    A lookup within the broadcast limit is broadcast, and any other goes through ``salted_join``.
+    ``keys_like`` is a table with the same spread of keys that is cheaper to sample than ``rows``.
     """
     if fits_broadcast(lookup):
         return null_safe_join(rows, F.broadcast(lookup), on, how, where)
-    hot = hot_keys(rows if keys_like is None else keys_like, on)
-    return salted_join(rows, lookup, on, hot, how, where)
+    hot = HotKeys.find(rows if keys_like is None else keys_like, on)
+    return salted_join(rows, lookup, hot, how, where)
 
 
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
-    on: Sequence[str],
-    hot: Mapping[int, int],
+    hot: HotKeys,
     how: str = "inner",
     where: Column | None = None,
 ) -> DataFrame:
-    """Join null-safely, cutting up the keys of ``rows`` that ``hot_keys`` has found."""
+    """Join with each hot key of ``rows`` cut into pieces, and its lookup rows sent to all of them.
+
+    The cut is by input partition. That spreads even identical rows, and a retried task sends its
+    rows where they went before.
+    """
     if not hot:
-        return null_safe_join(rows, lookup, on, how, where)
-    pieces = _pieces_of(hot, on)
-    # A retried task sees the same partition number, so its rows go where they went before.
+        return null_safe_join(rows, lookup, hot.on, how, where)
+    pieces = hot.pieces()
     cut = rows.withColumn("_piece", F.spark_partition_id() % pieces)
     repeated = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return null_safe_join(cut, repeated, [*on, "_piece"], how, where).drop("_piece")
-
-
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """Map the hash of each key that is too frequent for one task to the pieces that it needs."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = rows.select(*on)
-    sample = keys.sample(min(1.0, SAMPLE_BYTES / max(planned_bytes(keys), 1)), seed=0)
-    counts = sample.select(F.xxhash64(*on).alias("key")).rollup("key").count()
-    hottest = dict(counts.orderBy(F.desc("count"), "key").take(HOT_KEY_SLOTS + 1))
-    piece_rows = max(1.0, hottest.pop(None, 0) * PIECE_SHARE / partitions)
-    return {key: math.ceil(seen / piece_rows) for key, seen in hottest.items() if seen > piece_rows}
-
-
-def _pieces_of(hot: Mapping[int, int], on: Sequence[str]) -> Column:
-    key = F.xxhash64(*on)
-    table = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    return F.when(key.isin(list(hot)), table[key]).otherwise(1)
+    return null_safe_join(cut, repeated, [*hot.on, "_piece"], how, where).drop("_piece")

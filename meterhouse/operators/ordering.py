@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.values import as_column, category_rank
 from meterhouse.operators.joins import null_safe_join
+from meterhouse.operators.skew import HotKeys
 from meterhouse.scratch import checkpoint
 
 # monotonically_increasing_id counts a partition's rows in this many low bits.
@@ -106,12 +107,30 @@ def close_gaps(rows: DataFrame, groups: Sequence[str], position: str, name: str)
 
 
 def with_following(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column], values: Mapping[str, str]
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column],
+    values: Mapping[str, str],
+    *,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add values of the next row in the same group, of any size; null in the group's last row.
 
-    ``values`` maps each new column to the column that it is taken from.
+    ``values`` maps each new column to the column that it is taken from. Only the hot groups, as
+    found in ``keys_like`` or else in ``rows``, need more than a plain window.
     """
+    hot = HotKeys.find(rows if keys_like is None else keys_like, groups)
+    window = Window.partitionBy(*groups).orderBy(*order)
+    leads = {name: F.lead(old).over(window) for name, old in values.items()}
+    if not hot:
+        return rows.withColumns(leads)
+    large = _following_across_ranges(rows.where(hot.is_hot()), groups, order, values)
+    return rows.where(~hot.is_hot()).withColumns(leads).unionByName(large)
+
+
+def _following_across_ranges(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column], values: Mapping[str, str]
+) -> DataFrame:
     ranged = _sorted_slots(rows, [*groups, *order])
     group = F.struct(*groups)
     content = F.struct(group.alias("_group"), *(F.col(old).alias(n) for n, old in values.items()))

@@ -3,7 +3,7 @@
 A null ``enddate`` means that the period is still running.
 """
 
-import datetime
+import math
 from collections.abc import Iterator, Sequence
 from itertools import batched, groupby
 
@@ -17,6 +17,8 @@ from meterhouse.operators.joins import lookup_join
 # The day number that stands for "no end" while periods are compared.
 FOREVER = 2**31 - 1
 ROWS_PER_BATCH = 10_000
+# A period is repeated for each era that it touches. An era is one year, or more if there are many.
+MOST_ERAS = 16
 
 
 def flatten_periods(periods: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -38,8 +40,8 @@ def flatten_periods(periods: DataFrame, keys: Sequence[str], value: str) -> Data
     succession = Window.partitionBy(*keys).orderBy(*rising)
     earlier_close = F.max("closes").over(succession.rowsBetween(Window.unboundedPreceding, -1))
     next_open = F.lead("opens").over(succession)
-    clashes = F.coalesce((earlier_close > F.col("opens")) | (next_open < F.col("closes")), F.lit(False))
-    marked = longest.toDF(*days.columns).withColumn("clashes", clashes)
+    clashes = (earlier_close > F.col("opens")) | (next_open < F.col("closes"))
+    marked = longest.toDF(*days.columns).withColumn("clashes", clashes.eqNullSafe(True))
 
     tangled = marked.where("clashes").drop("clashes").repartition(*keys)
     cut = _sweep(tangled.sortWithinPartitions(*keys, *rising))
@@ -62,19 +64,26 @@ def period_join(
 ) -> DataFrame:
     """Join each row to the period of its key that covers its ``day``. Periods must not overlap.
 
-    The year is made part of the join key, so a row meets at most 366 periods however many its key
-    has. ``days_like`` is a table that is cheaper to scan than ``rows`` and has all its keys and days.
+    The years in which rows occur are made part of the join key, so that a row meets only a few of
+    its key's periods. ``days_like`` is a table that is cheaper to scan than ``rows`` and has all its
+    keys and days.
     """
-    year = F.year(day).alias("_year")
-    like = (rows if days_like is None else days_like).select(*keys, year)
-    years = [row[0] for row in like.select("_year").dropna().distinct().collect()]
-    yearly = periods.withColumn("_year", F.explode(F.lit(years).cast("array<int>"))).where(
-        "year(startdate) <= _year AND (enddate IS NULL OR year(enddate) >= _year)"
-    )
-    covers = F.expr(f"startdate <= {day} AND (enddate IS NULL OR enddate > {day})")
-    on = [*keys, "_year"]
-    joined = lookup_join(rows.select("*", year), yearly, on, how, where=covers, keys_like=like)
-    return joined.drop("_year")
+    like = rows if days_like is None else days_like
+    years = sorted(row[0] for row in like.select(F.year(day)).dropna().distinct().collect()) or [0]
+    eras = [(era[0], era[-1]) for era in batched(years, math.ceil(len(years) / MOST_ERAS))]
+    listed = ", ".join(f"struct({first} AS _era, {last} AS _last)" for first, last in eras)
+    cases = " ".join(f"WHEN year({day}) <= {last} THEN {first}" for first, last in eras)
+    era = f"CASE {cases} END AS _era"
+
+    touched = "year(startdate) <= _last AND (enddate IS NULL OR year(enddate) >= _era)"
+    return lookup_join(
+        rows.selectExpr("*", era),
+        periods.selectExpr("*", f"inline(array({listed}))").where(touched).drop("_last"),
+        [*keys, "_era"],
+        how,
+        where=F.expr(f"startdate <= {day} AND (enddate IS NULL OR enddate > {day})"),
+        keys_like=like.selectExpr(*keys, era),
+    ).drop("_era")
 
 
 def _sweep(tangled: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.values import finite, is_finite
 from meterhouse.operators.joins import lookup_join
 from meterhouse.operators.ordering import dense_ids, nulls_first, nulls_last, running_totals
-from meterhouse.plans.selections import HOLDER, of_holders, usable_readings, with_theft_flag
+from meterhouse.plans.selections import HOLDER, ORIGIN, of_holders, usable_readings, with_theft_flag
 from meterhouse.plans.service import DISCONNECTION
 from meterhouse.plans.staging import load_all_staged
 from meterhouse.sources.exports import load_export, load_exports
@@ -98,7 +98,6 @@ def split_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def number_sorted_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Number all readings from 0 by holder and date, so that a history is one range of ids."""
-    origin = ["file_split", "file_row"]
-    readings = load_export(spark, folder, CONSUMPTIONS).select(*origin, *HOLDER, "measurement_date")
-    order = [*nulls_last(*HOLDER), *nulls_first("measurement_date", *origin)]
+    readings = load_export(spark, folder, CONSUMPTIONS).select(*ORIGIN, *HOLDER, "measurement_date")
+    order = [*nulls_last(*HOLDER), *nulls_first("measurement_date", *ORIGIN)]
     return dense_ids(readings, order, "reading_id").select(*readings.columns, "reading_id")

@@ -7,6 +7,7 @@ from meterhouse.functions.dates import calendar_year
 from meterhouse.functions.values import finite
 from meterhouse.operators.joins import lookup_join
 from meterhouse.operators.ordering import exact_medians
+from meterhouse.operators.skew import thin_hot_groups
 from meterhouse.plans.selections import HOLDER, of_holders, usable_readings, with_theft_flag
 from meterhouse.plans.staging import WITHOUT_FILLER, load_all_staged, load_staged, stage_thefts
 from meterhouse.scratch import materialize
@@ -95,10 +96,14 @@ def consumption_drops(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_energies(readings: DataFrame) -> DataFrame:
     """Give each holder read on several days its ``daily_energy`` between the first and the last."""
-    days = of_holders(usable_readings(readings)).groupBy(*HOLDER, "date")
+
+    def day_totals(hot: DataFrame) -> DataFrame:
+        return hot.groupBy(*HOLDER, "date").agg(F.sum("energy").alias("energy"))
+
+    dated = of_holders(usable_readings(readings)).select(*HOLDER, "date", "energy")
     span = F.datediff(F.max("date"), F.min("first_date"))
     return (
-        days.agg(F.sum("energy").alias("energy"))
+        thin_hot_groups(dated, HOLDER, day_totals)
         .withColumn("first_date", F.min("date").over(Window.partitionBy(*HOLDER)))
         .where("date > first_date")
         .groupBy(*HOLDER)

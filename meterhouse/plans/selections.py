@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterhouse.functions.values import is_filled, is_finite
+from meterhouse.operators.skew import thin_hot_groups
 
 # A holder is one customer of a supply point. A series is one meter's readings at one account.
 HOLDER = ["acct_nbr", "successor"]
 SERIES = ["acct_nbr", "ms_meter_nbr"]
+ORIGIN = ["file_split", "file_row"]
 READING_KEY = [*HOLDER, "ms_meter_nbr", "measurement_date"]
 
 
@@ -39,12 +41,19 @@ def newest_versions(rows: DataFrame, key: Sequence[str], values: Sequence[str])
 
 
 def series_readings(readings: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Give each series one row per date, from the dated readings that name an account and a meter.
+    """Give each series its newest version per date, from the readings with a date and a series.
 
-    The calendar then bounds a series, so a window over it is safe however often it was re-sent.
+    The calendar then bounds a series, so a window over it is safe however often it was re-sent,
+    and shares the one shuffle that is made here.
     """
-    named = readings.where(is_filled("acct_nbr") & is_filled("ms_meter_nbr"))
-    return newest_versions(named.dropna(subset="date"), [*SERIES, "date"], values)
+    key, carried = [*SERIES, "date"], list(dict.fromkeys([*values, *ORIGIN]))
+    named = readings.where(is_filled("acct_nbr") & is_filled("ms_meter_nbr")).dropna(subset="date")
+    versions = thin_hot_groups(
+        named.select(*key, *carried), SERIES, lambda hot: newest_versions(hot, key, carried)
+    )
+    newest_first = Window.partitionBy(*SERIES).orderBy("date", "file_split", F.desc("file_row"))
+    outdated = F.equal_null(F.lag("date").over(newest_first), "date")
+    return versions.withColumn("outdated", outdated).where("NOT outdated").select(*key, *values)
 
 
 def along_series() -> WindowSpec:
