@@ -115,7 +115,8 @@ def held_out_score(rows: DataFrame, evidence: Sequence[str], label: str) -> Colu
     terms, family = choose_terms(rows, evidence), _family(rows, label)
     with _examples(rows, terms, label, "fold") as examples:
         models = fit_without_each_fold(examples, lambda others: _fit(others, terms, family))
-    return by_fold([model.score() for model in models])
+    parts = [f"{by_fold([m.weights.get(term, 0.0) for m in models])} * {term.sql}" for term in terms]
+    return F.expr(" + ".join([by_fold([model.intercept for model in models]), *parts]))
 
 
 def probability(log_odds: Column) -> Column:

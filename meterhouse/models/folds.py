@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.concurrency import map_concurrently
@@ -31,6 +31,6 @@ def fit_without_each_fold(rows: DataFrame, fit: Callable[[DataFrame], Model]) ->
     return map_concurrently(rows.sparkSession, fit_without, range(FOLDS))
 
 
-def by_fold(values: list[Column]) -> Column:
-    """Pick, for each row, the value that belongs to its fold."""
-    return F.coalesce(*(F.when(F.col("fold") == fold, value) for fold, value in enumerate(values)))
+def by_fold(numbers: list[float]) -> str:
+    """Write an SQL expression that picks, for each row, the number that belongs to its fold."""
+    return f"array({', '.join(f'{number!r}D' for number in numbers)})[int(fold)]"

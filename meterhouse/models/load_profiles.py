@@ -34,7 +34,9 @@ def seasonal_shapes(readings: DataFrame) -> DataFrame:
 def cluster_load_profiles(spark: SparkSession, folder: str, profiles: int = 4) -> DataFrame:
     """Sort the accounts' seasonal shapes into ``profiles`` clusters by k-means."""
     shapes = materialize(seasonal_shapes(load_staged(spark, folder, CONSUMPTIONS)))
-    if shapes.isEmpty():
+    varied = F.greatest(*(F.min(name) < F.max(name) for name in QUARTERS))
+    if not shapes.agg(varied).first()[0]:
+        # MLlib fails unless it has two different points.
         return shapes.withColumn("profile", F.lit(0).cast("bigint"))
     points = shapes.withColumn("features", array_to_vector(F.array(*QUARTERS)))
     clustered = KMeans(k=profiles, seed=0, tol=1e-3).fit(points).transform(points)

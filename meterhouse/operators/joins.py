@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.operators.columns import quoted
 from meterhouse.operators.skew import HotKeys, planned_bytes
+from meterhouse.scratch import materialize
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -14,6 +15,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return planned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """Store a summary of a large table, which Spark would otherwise take to be just as large."""
+    return summary if fits_broadcast(summary) else materialize(summary)
+
+
 def null_safe_join(
     left: DataFrame,
     right: DataFrame,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.values import as_column, category_rank
 from meterhouse.operators.joins import null_safe_join
-from meterhouse.operators.skew import HotKeys
+from meterhouse.operators.skew import HotKeys, split_by_heat
 from meterhouse.scratch import checkpoint
 
 # monotonically_increasing_id counts a partition's rows in this many low bits.
@@ -122,10 +122,12 @@ def with_following(
     hot = HotKeys.find(rows if keys_like is None else keys_like, groups)
     window = Window.partitionBy(*groups).orderBy(*order)
     leads = {name: F.lead(old).over(window) for name, old in values.items()}
-    if not hot:
-        return rows.withColumns(leads)
-    large = _following_across_ranges(rows.where(hot.is_hot()), groups, order, values)
-    return rows.where(~hot.is_hot()).withColumns(leads).unionByName(large)
+    return split_by_heat(
+        rows,
+        hot,
+        lambda ordinary: ordinary.withColumns(leads),
+        lambda large: _following_across_ranges(large, groups, order, values),
+    )
 
 
 def _following_across_ranges(

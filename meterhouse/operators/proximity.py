@@ -6,6 +6,9 @@ and a crowded box again. A box that lies wholly within the radius is taken as on
 lies wholly outside is skipped, and only those on the rim are opened.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from meterhouse.operators.unions import union_all
 from meterhouse.scratch import materialize
 
 AXES = ("px", "py", "pz")
-SITES_PER_LEAF = 512
+# A cell is crowded with more sites than this, and a box with more than a sixteenth of that.
+SITES_PER_CELL = 512
 CUTS_PER_AXIS = 4
 # A site's number is a multiple of this. A box has that of its first site, plus its depth.
 DEPTHS = 16
@@ -37,7 +41,7 @@ def as_sites(positions: DataFrame, longitude: str, latitude: str) -> DataFrame:
 class SiteIndex:
     """The ``targets``, made by ``as_sites``, arranged for searches within ``radius_m``."""
 
-    def __init__(self, targets: DataFrame, radius_m: float, sites_per_leaf: int = SITES_PER_LEAF):
+    def __init__(self, targets: DataFrame, radius_m: float, sites_per_cell: int = SITES_PER_CELL):
         self._reach = chord_length(radius_m)
         if EARTH_RADIUS_M / self._side(1) >= (1 << AXIS_BITS - 1) - 1:
             raise ValueError(f"a radius of {radius_m} m is too small for the grid")
@@ -46,8 +50,8 @@ class SiteIndex:
 
         placed = targets.select("site", *AXES, _cell(self._side(0)).alias("parent"))
         for depth in range(1, DEPTHS):
-            sizes = placed.groupBy("parent").count()
-            crowded = sizes.where(F.col("count") > sites_per_leaf).select("parent")
+            most = sites_per_cell if depth == 1 else math.ceil(sites_per_cell / CUTS_PER_AXIS**2)
+            crowded = placed.groupBy("parent").count().where(F.col("count") > most).select("parent")
             if crowded.isEmpty():
                 break
             placed = self._divide(placed, materialize(crowded), depth)
@@ -62,13 +66,8 @@ class SiteIndex:
 
     def links(self, sites: DataFrame) -> DataFrame:
         """Pair each ``site`` with nodes that hold, each exactly once, the targets within reach."""
-        pending, found = self._start(sites), []
-        for boxes in self._levels:
-            met = self._meet(pending, boxes)
-            inside = F.col("far") <= self._reach**2
-            found.append(met.where(inside).select("site", "node"))
-            pending = _opened(met.where(~inside))
-        return union_all(found)
+        inside = F.col("far") <= self._reach**2
+        return self._descend(sites, inside, lambda rim: rim).select("site", "node")
 
     def per_node(self, values: DataFrame, **aggregates: Column) -> DataFrame:
         """Carry columns of target sites over to nodes, combining them by ``aggregates`` in a box."""
@@ -86,16 +85,15 @@ class SiteIndex:
 
     def nearest_other(self, sites: DataFrame) -> DataFrame:
         """Give each ``site`` the ``distance_m`` to its nearest other target, if one is in reach."""
-        pending, found = self._start(sites), []
-        for boxes in self._levels:
-            met = self._meet(pending, boxes).where("first_site != site OR last_site != site")
-            single = F.col("first_site") == F.col("last_site")
-            found.append(met.where(single).select("site", "far"))
+
+        def promising(boxes: DataFrame) -> DataFrame:
             # Some target is no farther than any box's far corner, so boxes beyond that are skipped.
-            bounded = met.withColumn("bound", F.min("far").over(Window.partitionBy("site")))
-            pending = _opened(bounded.where(~single & (F.col("near") <= F.col("bound"))))
-        distance = great_circle_length(F.sqrt(F.min("far")))
-        return union_all(found).groupBy("site").agg(distance.alias("distance_m"))
+            bound = F.min("far").over(Window.partitionBy("site"))
+            return boxes.withColumn("bound", bound).where("near <= bound")
+
+        targets = self._descend(sites, F.expr("first_site = last_site"), promising)
+        distance = great_circle_length(F.sqrt(F.min("far"))).alias("distance_m")
+        return targets.where("first_site != site").groupBy("site").agg(distance)
 
     def _side(self, depth: int) -> float:
         return 2 * self._reach / CUTS_PER_AXIS**depth
@@ -131,12 +129,19 @@ class SiteIndex:
         around = sites.select("site", *AXES, F.explode(F.lit(steps)).alias("step"))
         return around.select("site", *AXES, (corner + F.col("step")).alias("parent"))
 
-    def _meet(self, pending: DataFrame, boxes: DataFrame) -> DataFrame:
+    def _descend(
+        self, sites: DataFrame, settled: Column, prune: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Pair sites with the ``settled`` boxes in reach, opening the others that ``prune`` keeps."""
+        pending, found = self._start(sites), []
         touching = F.expr(NEAR) <= self._reach**2
-        met = lookup_join(pending, boxes, ["parent"], where=touching).selectExpr(
-            "site", *AXES, "node", "first_site", "last_site", f"{NEAR} AS near", f"{FAR} AS far"
-        )
-        return met if boxes is self._levels[-1] else materialize(met)
+        for depth, boxes in enumerate(self._levels):
+            pending = materialize(pending) if depth else pending
+            met = lookup_join(pending, boxes, ["parent"], where=touching)
+            met = met.selectExpr("*", f"{NEAR} AS near", f"{FAR} AS far")
+            found.append(met.where(settled))
+            pending = _opened(prune(met.where(~settled)))
+        return union_all(found)
 
 
 def _cell(side: float, shift: float = 0.0) -> Column:

@@ -6,7 +6,7 @@ out, so a key that is wrongly taken for hot, or missed, costs time but changes n
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ class HotKeys:
     """The hot values of the columns ``on``, by hash, each with the pieces that it is cut into."""
 
     on: Sequence[str]
-    pieces_by_hash: Mapping[int, int]
+    pieces_by_hash: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, rows: DataFrame, on: Sequence[str]) -> "HotKeys":
@@ -60,13 +60,27 @@ class HotKeys:
 
 
 def thin_hot_groups(
-    rows: DataFrame, groups: Sequence[str], thin: Callable[[DataFrame], DataFrame]
+    rows: DataFrame, hot: HotKeys, thin: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Make a window over ``groups`` safe by first passing the hot groups through ``thin``.
+    """Make a window over the keys safe by first passing the rows of the hot ones through ``thin``.
 
     ``thin`` is an aggregate that bounds a group's rows without changing what the window computes.
     The other groups, usually all of them, are spared its shuffle.
     """
-    if not (hot := HotKeys.find(rows, groups)):
-        return rows
-    return rows.where(~hot.is_hot()).unionByName(thin(rows.where(hot.is_hot())))
+    return split_by_heat(rows, hot, lambda ordinary: ordinary, thin)
+
+
+def split_by_heat(
+    rows: DataFrame,
+    hot: HotKeys,
+    gathered: Callable[[DataFrame], DataFrame],
+    spread: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Compute one result in two ways, and append them.
+
+    ``gathered`` gets the ordinary keys and may bring each into one task, which often needs a
+    single shuffle. ``spread`` gets the hot keys, if there are any, and must not.
+    """
+    if not hot:
+        return gathered(rows)
+    return gathered(rows.where(~hot.is_hot())).unionByName(spread(rows.where(hot.is_hot())))

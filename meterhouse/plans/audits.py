@@ -2,17 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterhouse.concurrency import map_concurrently
+from meterhouse.operators.columns import evaluate_once
 from meterhouse.operators.joins import lookup_join, null_safe_join
 from meterhouse.operators.keys import rows_with_repeated_key
 from meterhouse.operators.ordering import nulls_last, with_following
 from meterhouse.operators.profiling import profile_tables
+from meterhouse.operators.skew import HotKeys, split_by_heat
 from meterhouse.operators.unions import stack_columns, union_all
 from meterhouse.plans import dimensions, facts
-from meterhouse.plans.selections import HOLDER, READING_KEY, of_holders, signed_contracts
+from meterhouse.plans.selections import HOLDER, of_holders, signed_contracts
 from meterhouse.plans.staging import (
     STANDARD_RULES,
     WITHOUT_FILLER,
@@ -42,6 +44,8 @@ from meterhouse.sources.layouts import (
 )
 from meterhouse.sources.tables import StoredTable
 
+READING_KEY = [*HOLDER, "ms_meter_nbr", "measurement_date"]
+
 
 def audit_record_keys(spark: SparkSession, folder: str) -> DataFrame:
     """List every copy of the account records whose holder has more than one."""
@@ -202,11 +206,14 @@ def audit_date_order(spark: SparkSession, folder: str) -> DataFrame:
         THEFTS: ("date", "confirmdate"),
     }
     staged = load_all_staged(spark, folder, *dates, rules=WITHOUT_FILLER)
-    columns = ["source_table", *HOLDER, "startdate", "enddate"]
-    return union_all(
-        rows.select(F.lit(layout.table), *HOLDER, *dates[layout]).toDF(*columns)
-        for layout, rows in zip(dates, staged)
-    ).where("enddate < startdate")
+
+    def spans(layout: Layout, rows: DataFrame) -> DataFrame:
+        start, end = map(F.col, dates[layout])
+        span = F.struct(start.alias("startdate"), end.alias("enddate"))
+        source = F.lit(layout.table).alias("source_table")
+        return evaluate_once(rows, "span", span).select(source, *HOLDER, "span.*")
+
+    return union_all(map(spans, dates, staged)).where("enddate < startdate")
 
 
 def audit_contract_chains(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,7 +222,8 @@ def audit_contract_chains(spark: SparkSession, folder: str) -> DataFrame:
     staged = signed_contracts(of_holders(load_staged(spark, folder, REPRESENTATIONS)))
     contracts = staged.withColumnRenamed("next_supplier", "supplier_to").select(*HOLDER, *terms)
     following = {"following_start": "startdate", "following_supplier": "supplier"}
-    chained = with_following(contracts.distinct(), HOLDER, nulls_last(*terms), following)
+    order = nulls_last(*terms)
+    chained = with_following(contracts.distinct(), HOLDER, order, following, keys_like=contracts)
 
     end, next_start = F.col("enddate"), F.col("following_start")
     problem = (
@@ -228,16 +236,21 @@ def audit_contract_chains(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_reading_keys(spark: SparkSession, folder: str) -> DataFrame:
     """List the readings that came more than once; several ``versions`` mean that they disagree."""
-    return (
-        load_export(spark, folder, CONSUMPTIONS)
-        .groupBy(*READING_KEY)
-        .agg(
+
+    def report(rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy(*READING_KEY).agg(
             F.count("*").alias("copies"),
             F.count_distinct(F.struct("bs_rate", "css_ms_hs_use")).alias("versions"),
             (F.min("file_split") != F.max("file_split")).alias("across_splits"),
         )
-        .where("copies > 1")
-    )
+        return counts.where("copies > 1")
+
+    def report_on_repeats(rows: DataFrame) -> DataFrame:
+        repeated = F.count("*").over(Window.partitionBy(*READING_KEY)) > 1
+        return report(rows.withColumn("repeated", repeated).where("repeated"))
+
+    readings = load_export(spark, folder, CONSUMPTIONS)
+    return split_by_heat(readings, HotKeys.find(readings, READING_KEY), report_on_repeats, report)
 
 
 def _unnamed(dimension: DataFrame, name: str) -> DataFrame:

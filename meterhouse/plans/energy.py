@@ -7,12 +7,14 @@ from meterhouse.functions.dates import calendar_year, first_day_of_month, month_
 from meterhouse.functions.values import is_filled
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.joins import lookup_join, null_safe_join
+from meterhouse.operators.skew import HotKeys, split_by_heat
 from meterhouse.plans.selections import (
     HOLDER,
     SERIES,
     along_series,
+    newest_versions,
+    of_series,
     reading_periods,
-    series_readings,
     usable_readings,
 )
 from meterhouse.plans.staging import load_all_staged, load_staged
@@ -53,19 +55,34 @@ def reading_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return periods.withColumn("daily_energy", F.col("energy") / F.col("period_days"))
 
 
-def monthly_prorated_energy(spark: SparkSession, folder: str) -> DataFrame:
-    """Spread each reading evenly over the days that it covers, and total by account and month."""
+def prorate(periods: DataFrame) -> DataFrame:
+    """Spread each period's energy evenly over its days, and total by account and month."""
     first_day = F.date_add("previous_date", 1)
     months = F.sequence(month_number(first_day), month_number("date"))
     last_covered = F.least("date", F.last_day("month_start"))
-    days = F.datediff(last_covered, F.greatest(first_day, "month_start")) + 1
+    share = F.col("energy") * F.col("days") / F.col("period_days")
     return (
-        reading_intervals(spark, folder)
-        .dropna(subset="previous_date")
+        periods.dropna(subset="previous_date")
         .withColumn("month", F.explode(months))
         .withColumn("month_start", first_day_of_month("month"))
+        .withColumn("days", F.datediff(last_covered, F.greatest(first_day, "month_start")) + 1)
         .groupBy("acct_nbr", "month_start")
-        .agg(F.sum(days).alias("meter_days"), F.sum(days * F.col("daily_energy")).alias("energy"))
+        .agg(F.sum("days").alias("meter_days"), F.sum(share).alias("energy"))
+    )
+
+
+def monthly_prorated_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn readings on any days into each account's energy per calendar month.
+
+    There are several times more months than readings, so an ordinary account is gathered first and
+    its months are never shuffled. A collective account is spread by meter instead.
+    """
+    readings = of_series(usable_readings(load_staged(spark, folder, CONSUMPTIONS)))
+    return split_by_heat(
+        readings,
+        HotKeys.find(readings, ["acct_nbr"]),
+        lambda rows: prorate(reading_periods(rows.repartition("acct_nbr"), hot=HotKeys(SERIES))),
+        lambda rows: prorate(reading_periods(rows)),
     )
 
 
@@ -75,7 +92,7 @@ def tariff_history(spark: SparkSession, folder: str) -> DataFrame:
     series = along_series()
     whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     run_starts = (
-        series_readings(readings, ["rate"])
+        newest_versions(of_series(readings), SERIES, ["rate"])
         .withColumns(
             {
                 "continues": F.equal_null(F.lag("rate").over(series), "rate"),

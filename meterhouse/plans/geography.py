@@ -7,7 +7,7 @@ from meterhouse.functions.geo import is_position
 from meterhouse.functions.values import is_filled
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.joins import lookup_join, salted_join
-from meterhouse.operators.proximity import SITES_PER_LEAF, SiteIndex, as_sites
+from meterhouse.operators.proximity import SITES_PER_CELL, SiteIndex, as_sites
 from meterhouse.operators.skew import HotKeys
 from meterhouse.plans.selections import with_theft_flag
 from meterhouse.plans.staging import load_all_staged
@@ -53,13 +53,13 @@ def theft_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearby_thefts(
-    spark: SparkSession, folder: str, radius_m: float = 500, sites_per_leaf: int = SITES_PER_LEAF
+    spark: SparkSession, folder: str, radius_m: float = 500, sites_per_cell: int = SITES_PER_CELL
 ) -> DataFrame:
     """Count the other accounts with a theft around each account, and measure to the nearest."""
     accounts = materialize(located_accounts(spark, folder))
     sites = _sites_of(accounts)
     caught = sites.where("thefts > 0")
-    index = SiteIndex(caught, radius_m, sites_per_leaf)
+    index = SiteIndex(caught, radius_m, sites_per_cell)
     around = _sum_over_links(index, index.links(sites), caught, "thefts")
     surroundings = sites.join(around, "site").join(index.nearest_other(sites), "site", "left")
 
@@ -76,7 +76,7 @@ def theft_clusters(
     folder: str,
     radius_m: float = 500,
     core_size: int = 3,
-    sites_per_leaf: int = SITES_PER_LEAF,
+    sites_per_cell: int = SITES_PER_CELL,
 ) -> DataFrame:
     """Cluster the accounts with a theft by density (DBSCAN).
 
@@ -86,7 +86,7 @@ def theft_clusters(
     """
     accounts = materialize(located_accounts(spark, folder).where("theft"))
     sites = _sites_of(accounts)
-    index = SiteIndex(sites, radius_m, sites_per_leaf)
+    index = SiteIndex(sites, radius_m, sites_per_cell)
     links = materialize(index.links(sites))
     dense = _sum_over_links(index, links, sites, "accounts").where(F.col("around") >= core_size)
     cores = materialize(sites.join(dense, "site").withColumn("cell", index.close_cell()))
@@ -121,7 +121,7 @@ def theft_risk_spread(
     folder: str,
     radius_m: float = 150,
     steps: int = 10,
-    sites_per_leaf: int = SITES_PER_LEAF,
+    sites_per_cell: int = SITES_PER_CELL,
 ) -> DataFrame:
     """Score every account from 0 to 1 by letting suspicion flow from thefts to their neighbours.
 
@@ -130,7 +130,7 @@ def theft_risk_spread(
     """
     accounts = materialize(located_accounts(spark, folder))
     sites = _sites_of(accounts)
-    index = SiteIndex(sites, radius_m, sites_per_leaf)
+    index = SiteIndex(sites, radius_m, sites_per_cell)
     # One more link, from each site to itself, carries its state along. Each step then reads the
     # step before it just once, and all steps share a single shuffle of the links.
     carriers = sites.selectExpr("site", "site AS node", "true AS carries")

@@ -14,7 +14,7 @@ from meterhouse.operators.keys import encode_key, new_members
 from meterhouse.operators.ordering import nulls_last, running_totals
 from meterhouse.operators.unions import union_all
 from meterhouse.plans import dimensions
-from meterhouse.plans.selections import READING_KEY, newest_versions
+from meterhouse.plans.selections import HOLDER, ORIGIN, newest_versions
 from meterhouse.plans.staging import load_staged
 from meterhouse.plans.warehouse import Warehouse
 from meterhouse.scratch import output_folder
@@ -23,10 +23,10 @@ from meterhouse.sources.exports import load_exports
 from meterhouse.sources.layouts import CONSUMPTIONS, RECORDS, REQUESTS, THEFTS, TRAIN, WITH_ACCOUNTS
 from meterhouse.sources.tables import StoredTable
 
-READING_VALUES = ["rate", "energy", "file_split", "file_row"]
+METER_OF_HOLDER = [*HOLDER, "ms_meter_nbr"]
+READING_VALUES = ["rate", "energy", *ORIGIN]
 HAS_READING_KEY = (
-    "(acct_nbr != '' AND ms_meter_nbr != '') IS TRUE"
-    " AND successor IS NOT NULL AND measurement_date IS NOT NULL"
+    "(acct_nbr != '' AND successor IS NOT NULL AND ms_meter_nbr != '' AND date IS NOT NULL) IS TRUE"
 )
 
 
@@ -45,16 +45,16 @@ def merge_readings(newest: StoredTable, rejects: StoredTable, delivery: DataFram
     Only the years that the delivery touches are rewritten. Rows without a full key are added to
     ``rejects``. Neither table depends on the order of the deliveries, or on their being repeated.
     """
-    rows = delivery.withColumnRenamed("date", "measurement_date")
-    rows = rows.select(*READING_KEY, *READING_VALUES)
+    rows = delivery.select(*METER_OF_HOLDER, "date", *READING_VALUES)
 
     def merge_keyed() -> DataFrame:
-        year = F.year("measurement_date")
         versions = rows.where(HAS_READING_KEY)
         if newest.current():
-            touched = [row[0] for row in versions.select(year).distinct().collect()]
-            versions = versions.unionByName(newest.read_partitions(touched))
-        return newest.replace_partitions(newest_versions(versions, READING_KEY, READING_VALUES), year)
+            touched = [row[0] for row in versions.select(F.year("date")).distinct().collect()]
+            versions = versions.union(newest.read_partitions(touched))
+        merged = newest_versions(versions, METER_OF_HOLDER, READING_VALUES)
+        stored = merged.withColumnRenamed("date", "measurement_date")
+        return newest.replace_partitions(stored, F.year("measurement_date"))
 
     def keep_rejects() -> DataFrame:
         keyless = rows.where(f"NOT ({HAS_READING_KEY})")

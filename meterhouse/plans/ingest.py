@@ -56,14 +56,20 @@ def bad_lines(
         if kind != "string"
     }
     spells_missing = F.col("dataset").isin([one.name for one in DELIVERED if one.blank_is_null])
-    faults = []
-    for slot, (header, kind) in enumerate(kinds.items()):
-        text = _bound_field(slot)
+
+    def check(name: Column, index: Column) -> Column:
+        return F.struct(index.alias("index"), translate_labels(name, kinds).alias("kind"))
+
+    def fails(check: Column) -> Column:
+        text = F.get("fields", check["index"])
+        unreadable = [F.when(check["kind"] == k, read(text).isNull()) for k, read in READERS.items()]
         blank = (text == "") | (spells_missing & text.isin(*MISSING_TOKENS))
-        faults.append(F.when(~blank & READERS[kind](text).isNull(), F.col("indexes")[slot]))
+        return F.coalesce(*unreadable) & ~blank
 
-    split = with_fields(data_lines(lines, _bind(headers, list(kinds))))
-    checked = evaluate_once(split, "fault", F.get("names", F.array_min(F.array(*faults))))
+    checks = F.filter(F.transform("names", check), lambda one: one["kind"].isNotNull())
+    split = with_fields(data_lines(lines, evaluate_once(headers, "checks", checks)))
+    leftmost = F.get(F.filter("checks", fails), 0)["index"]
+    checked = evaluate_once(split, "fault", F.get("names", leftmost))
     reason = (
         F.when(F.col("line_text") == F.col("header_text"), "repeated_header")
         .when(F.size("fields") != F.size("names"), "field_count")
@@ -86,14 +92,15 @@ def typed_rows(
     headers = file_headers(lines)
     if strict:
         _require_well_formed(lines, headers, layout)
-    bound = _bind(headers, [layout.header(name) for name in layout.types])
+    indexes = F.array(*(field_index(layout.header(name)) for name in layout.types))
+    bound = headers.withColumn("indexes", indexes)
     data = data_lines(lines, bound.where(F.array_min("indexes") >= 0))
     if numbered:
         data = close_gaps(data, FILE, "line_no", "file_row")
 
     values, readable = [], F.size("fields") == F.size("names")
     for slot, (name, kind) in enumerate(layout.types.items()):
-        text = _bound_field(slot)
+        text = F.expr(f"get(fields, indexes[{slot}])")
         values.append(layout.value(text, kind).alias(name))
         if kind != "string":
             readable &= F.col("row")[name].isNotNull() | layout.filled(text).isNull()
@@ -205,15 +212,6 @@ def union_common_columns(spark: SparkSession, folder: str) -> DataFrame:
     return common_fields(load_lines(spark, folder))
 
 
-def _bind(headers: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    """Add ``indexes``, the places of the wanted columns, so that names are sought once per file."""
-    return evaluate_once(headers, "indexes", F.transform(F.lit(list(wanted)), field_index))
-
-
-def _bound_field(slot: int) -> Column:
-    return F.expr(f"get(fields, indexes[{slot}])")
-
-
 def _require_well_formed(lines: DataFrame, headers: DataFrame, layout: Layout) -> None:
     if file := header_report(headers).where(~F.col("accepted")).orderBy("file_name").first():
         raise MissingColumns(f"{file.file_name} lacks {file.missing_columns}")

@@ -7,7 +7,7 @@ from meterhouse.functions.dates import calendar_year
 from meterhouse.functions.values import finite
 from meterhouse.operators.joins import lookup_join
 from meterhouse.operators.ordering import exact_medians
-from meterhouse.operators.skew import thin_hot_groups
+from meterhouse.operators.skew import HotKeys, thin_hot_groups
 from meterhouse.plans.selections import HOLDER, of_holders, usable_readings, with_theft_flag
 from meterhouse.plans.staging import WITHOUT_FILLER, load_all_staged, load_staged, stage_thefts
 from meterhouse.scratch import materialize
@@ -103,7 +103,7 @@ def daily_energies(readings: DataFrame) -> DataFrame:
     dated = of_holders(usable_readings(readings)).select(*HOLDER, "date", "energy")
     span = F.datediff(F.max("date"), F.min("first_date"))
     return (
-        thin_hot_groups(dated, HOLDER, day_totals)
+        thin_hot_groups(dated, HotKeys.find(dated, HOLDER), day_totals)
         .withColumn("first_date", F.min("date").over(Window.partitionBy(*HOLDER)))
         .where("date > first_date")
         .groupBy(*HOLDER)

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterhouse.functions.values import is_filled, is_finite
-from meterhouse.operators.skew import thin_hot_groups
+from meterhouse.operators.skew import HotKeys, thin_hot_groups
 
 # A holder is one customer of a supply point. A series is one meter's readings at one account.
 HOLDER = ["acct_nbr", "successor"]
 SERIES = ["acct_nbr", "ms_meter_nbr"]
 ORIGIN = ["file_split", "file_row"]
-READING_KEY = [*HOLDER, "ms_meter_nbr", "measurement_date"]
 
 
 def of_holders(rows: DataFrame) -> DataFrame:
@@ -30,30 +29,34 @@ def signed_contracts(contracts: DataFrame) -> DataFrame:
     return contracts.dropna(subset=["startdate", "supplier"])
 
 
-def newest_versions(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Reduce the rows of each key to the ``values`` of the one that was sent last.
+def newest_versions(
+    rows: DataFrame, series: Sequence[str], values: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
+    """Reduce the rows of each ``series`` and ``date`` to the ``values`` of the one sent last.
 
-    The test file was sent after the train file, and a later row corrects an earlier one.
+    The test file was sent after the train file, and a later row corrects an earlier one. The
+    calendar then bounds a series, so a window over it is safe however often it was re-sent, and
+    shares the shuffle that is made here. ``hot`` names the hot series if they are already known.
     """
-    precedence = F.struct("file_split", F.bitwise_not("file_row"))
-    winner = F.min_by(F.struct(*values), precedence).alias("winner")
-    return rows.groupBy(*key).agg(winner).select(*key, "winner.*")
+    key, carried = [*series, "date"], list(dict.fromkeys([*values, *ORIGIN]))
 
+    def winners(versions: DataFrame) -> DataFrame:
+        winner = F.min_by(F.struct(*carried), F.struct("file_split", F.bitwise_not("file_row")))
+        return versions.groupBy(*key).agg(winner.alias("winner")).select(*key, "winner.*")
 
-def series_readings(readings: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Give each series its newest version per date, from the readings with a date and a series.
-
-    The calendar then bounds a series, so a window over it is safe however often it was re-sent,
-    and shares the one shuffle that is made here.
-    """
-    key, carried = [*SERIES, "date"], list(dict.fromkeys([*values, *ORIGIN]))
-    named = readings.where(is_filled("acct_nbr") & is_filled("ms_meter_nbr")).dropna(subset="date")
-    versions = thin_hot_groups(
-        named.select(*key, *carried), SERIES, lambda hot: newest_versions(hot, key, carried)
+    hot = HotKeys.find(rows, series) if hot is None else hot
+    newest_first = Window.partitionBy(*series).orderBy("date", "file_split", F.desc("file_row"))
+    return (
+        thin_hot_groups(rows.select(*key, *carried), hot, winners)
+        .withColumn("outdated", F.equal_null(F.lag("date").over(newest_first), "date"))
+        .where("NOT outdated")
+        .select(*key, *values)
     )
-    newest_first = Window.partitionBy(*SERIES).orderBy("date", "file_split", F.desc("file_row"))
-    outdated = F.equal_null(F.lag("date").over(newest_first), "date")
-    return versions.withColumn("outdated", outdated).where("NOT outdated").select(*key, *values)
+
+
+def of_series(readings: DataFrame) -> DataFrame:
+    """Keep the readings that name an account, a meter and a date."""
+    return readings.where(is_filled("acct_nbr") & is_filled("ms_meter_nbr") & F.isnotnull("date"))
 
 
 def along_series() -> WindowSpec:
@@ -61,10 +64,10 @@ def along_series() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("date")
 
 
-def reading_periods(readings: DataFrame, *also: str) -> DataFrame:
-    """Give each usable reading of a series its ``previous_date`` and the ``period_days`` since."""
+def reading_periods(readings: DataFrame, *also: str, hot: HotKeys | None = None) -> DataFrame:
+    """Give a series' newest usable reading of each date its ``previous_date`` and ``period_days``."""
     return (
-        series_readings(usable_readings(readings), ["energy", *also])
+        newest_versions(of_series(usable_readings(readings)), SERIES, ["energy", *also], hot)
         .withColumn("previous_date", F.lag("date").over(along_series()))
         .withColumn("period_days", F.datediff("date", "previous_date").cast("bigint"))
     )

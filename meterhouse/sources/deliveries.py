@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from meterhouse.errors import MissingInput
 from meterhouse.functions.delimited import split_fields
 from meterhouse.operators.columns import evaluate_once, require_columns
-from meterhouse.operators.joins import fits_broadcast, lookup_join
-from meterhouse.scratch import materialize
+from meterhouse.operators.joins import lookup_join, measured
 from meterhouse.sources import files
 from meterhouse.sources.delimited import with_file_positions
 from meterhouse.sources.layouts import DELIVERED
@@ -39,15 +38,10 @@ def load_lines(spark: SparkSession, folder: str, dataset: str | None = None) ->
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """Give one row per file, with the number, the text and the names of its first line."""
-    first = lines.groupBy(*FILE).agg(F.min(F.struct("line_no", "line_text")).alias("first"))
-    headers = first.select(
-        *FILE,
-        F.col("first.line_no").alias("header_no"),
-        F.col("first.line_text").alias("header_text"),
-        split_fields(F.col("first.line_text")).alias("names"),
-    )
-    # Once stored, the headers of a large delivery are seen to be small, and its lines stay put.
-    return headers if fits_broadcast(headers) else materialize(headers)
+    firsts = measured(lines.groupBy(*FILE).agg(F.min("line_no").alias("line_no")))
+    headers = measured(lines.join(firsts, [*FILE, "line_no"], "semi"))
+    named = headers.withColumnsRenamed({"line_no": "header_no", "line_text": "header_text"})
+    return evaluate_once(named, "names", split_fields(F.col("header_text")))
 
 
 def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:

@@ -160,8 +160,10 @@ class StoredTable:
         return commit
 
     def _read(self, commit: Commit) -> DataFrame:
-        paths = self._paths(commit) or [files.join(self.folder, commit.version)]
-        return READERS[commit.file_format](self.spark, paths, StructType.fromJson(commit.schema))
+        schema = StructType.fromJson(commit.schema)
+        if not commit.folders:
+            return self.spark.createDataFrame([], schema)
+        return READERS[commit.file_format](self.spark, self._paths(commit), schema)
 
     def _paths(self, commit: Commit) -> list[str]:
         return [files.join(self.folder, folder) for folder in commit.folders]

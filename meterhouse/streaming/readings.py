@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterhouse.operators.joins import null_safe_join
 from meterhouse.operators.keys import new_members
 from meterhouse.plans.facts import encode_readings
-from meterhouse.plans.selections import HOLDER, SERIES, series_readings, usable_readings
+from meterhouse.plans.selections import HOLDER, SERIES, newest_versions, of_series, usable_readings
 from meterhouse.plans.warehouse import FACTS, READING_FACT, Warehouse
 from meterhouse.scratch import materialize
 from meterhouse.sources.layouts import CONSUMPTIONS
@@ -119,14 +119,14 @@ def stream_meter_state(
         versions = batch.unionByName(known.select(*SERIES, F.inline("history")))
         newest_first = F.sort_array(F.collect_list(F.struct(*entry)), asc=False)
         return (
-            series_readings(versions, entry[1:])
+            newest_versions(versions, SERIES, entry[1:])
             .groupBy(*SERIES)
             .agg(newest_first.alias("history"))
             .withColumns(_meter_state(F.col("history")))
         )
 
     readings = usable_readings(staged_stream(spark, folder, CONSUMPTIONS, files_per_batch))
-    return catch_up(readings.select(*SERIES, *entry), table, new_states).drop("history")
+    return catch_up(of_series(readings).select(*SERIES, *entry), table, new_states).drop("history")
 
 
 def _meter_state(newest_first: Column) -> dict[str, Column]:
