@@ -55,3 +55,6 @@ def forecast_meter_energy(spark: SparkSession, folder: str) -> DataFrame:
         )
         .withColumn("forecast", clamp(F.col("forecast"), 0.0, sys.float_info.max))
     )
+
+
+JOBS = [forecast_meter_energy]

@@ -41,3 +41,6 @@ def cluster_load_profiles(spark: SparkSession, folder: str, profiles: int = 4) -
     points = shapes.withColumn("features", array_to_vector(F.array(*QUARTERS)))
     clustered = KMeans(k=profiles, seed=0, tol=1e-3).fit(points).transform(points)
     return clustered.select(*shapes.columns, F.col("prediction").cast("bigint").alias("profile"))
+
+
+JOBS = [cluster_load_profiles]

@@ -41,3 +41,6 @@ def estimate_stolen_energy(spark: SparkSession, folder: str) -> DataFrame:
     return holders.withColumn("score", score).select(
         *HOLDER, "fold", "assessed", estimate.alias("estimate")
     )
+
+
+JOBS = [estimate_stolen_energy]

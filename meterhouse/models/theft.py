@@ -152,3 +152,6 @@ def _publish(model: AdditiveModel, listed: DataFrame, evidence: DataFrame, outpu
 
 def _model_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, files.join(output, "theft_model"))
+
+
+JOBS = [cross_validate_theft_model, predict_theft, score_with_saved_model, explain_theft_scores]

@@ -98,3 +98,6 @@ def _band(number: Column) -> Column:
 def _with_features(holders: DataFrame) -> DataFrame:
     hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=TRAITS, outputCol="features")
     return hasher.transform(holders)
+
+
+JOBS = [impute_use_class]

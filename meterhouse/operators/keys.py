@@ -1,6 +1,6 @@
 """Build dimensions and swap natural keys for their ids. Null is a key like any other."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +15,17 @@ def key_dimension(tables: Sequence[DataFrame], key: str, id_column: str) -> Data
     return dense_ids(union_keys(tables, key), nulls_last(key), id_column)
 
 
-def new_members(dimension: DataFrame, rows: DataFrame, key: str, id_column: str) -> DataFrame:
-    """Number the keys of ``rows`` that ``dimension`` lacks, going on from its highest id."""
-    highest = dimension.agg(F.max(id_column)).first()[0]
+def new_members(
+    dimension: DataFrame, rows: DataFrame, key: str, number: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Give the keys of ``rows`` that ``dimension`` lacks the ids after its highest one.
+
+    ``number`` builds such a dimension from a table of keys, with the id as its first column.
+    """
+    id_column = dimension.columns[0]
+    next_id = dimension.agg(F.zeroifnull(F.max(id_column) + 1)).first()[0]
     unseen = null_safe_join(rows.select(key).distinct(), dimension.select(key), [key], "anti")
-    return dense_ids(unseen, nulls_last(key), id_column, 0 if highest is None else highest + 1)
+    return number(unseen).withColumn(id_column, F.col(id_column) + next_id)
 
 
 def observed_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:

@@ -274,3 +274,19 @@ def _row_balance(
         "zeroifnull(sum(count * (copies - 1)) FILTER (WHERE copies > 1)) AS added_rows",
         "zeroifnull(sum(count * copies)) AS output_rows",
     )
+
+
+JOBS = [
+    audit_record_keys,
+    audit_location_keys,
+    audit_unnamed_rates,
+    audit_unnamed_suppliers,
+    profile_columns,
+    build_warehouse_audited,
+    audit_lookup_coverage,
+    audit_row_balance,
+    audit_holder_links,
+    audit_date_order,
+    audit_contract_chains,
+    audit_reading_keys,
+]

@@ -133,3 +133,12 @@ def account_meter_groups(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("meters").alias("meter_count"),
     )
     return lookup_join(members, groups, ["component"]).drop("component", "meters")
+
+
+JOBS = [
+    energy_rollup,
+    reading_intervals,
+    monthly_prorated_energy,
+    tariff_history,
+    account_meter_groups,
+]

@@ -176,3 +176,6 @@ def _sum_over_links(index: SiteIndex, links: DataFrame, sites: DataFrame, column
     """Give each linked site the sum, as ``around``, of a column of the sites within its reach."""
     nodes = index.per_node(sites, **{column: F.sum(column)})
     return lookup_join(links, nodes, ["node"]).groupBy("site").agg(F.sum(column).alias("around"))
+
+
+JOBS = [theft_hotspots, nearby_thefts, theft_clusters, theft_risk_spread]

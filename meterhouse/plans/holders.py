@@ -101,3 +101,6 @@ def number_sorted_readings(spark: SparkSession, folder: str) -> DataFrame:
     readings = load_export(spark, folder, CONSUMPTIONS).select(*ORIGIN, *HOLDER, "measurement_date")
     order = [*nulls_last(*HOLDER), *nulls_first("measurement_date", *ORIGIN)]
     return dense_ids(readings, order, "reading_id").select(*readings.columns, "reading_id")
+
+
+JOBS = [holder_features, split_drift, number_sorted_readings]

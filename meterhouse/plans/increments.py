@@ -1,6 +1,7 @@
 """Take in a later delivery without rebuilding what is stored.
 
-The train exports and the thefts came first. The test exports and the list to be scored came second.
+Within the exports, the train files and the thefts count as the first delivery, and the test files
+and the list to be scored as the second.
 """
 
 from collections.abc import Iterable
@@ -8,19 +9,28 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.concurrency import run_concurrently
+from meterhouse.concurrency import map_concurrently, run_concurrently
 from meterhouse.operators.joins import null_safe_join
 from meterhouse.operators.keys import encode_key, new_members
 from meterhouse.operators.ordering import nulls_last, running_totals
 from meterhouse.operators.unions import union_all
-from meterhouse.plans import dimensions
+from meterhouse.plans import dimensions, facts
+from meterhouse.plans.ingest import ingest_consumption_files
 from meterhouse.plans.selections import HOLDER, ORIGIN, newest_versions
-from meterhouse.plans.staging import load_staged
-from meterhouse.plans.warehouse import Warehouse
+from meterhouse.plans.staging import load_staged, stage_readings
+from meterhouse.plans.warehouse import READING_FACT, Warehouse
 from meterhouse.scratch import output_folder
 from meterhouse.sources import files
 from meterhouse.sources.exports import load_exports
-from meterhouse.sources.layouts import CONSUMPTIONS, RECORDS, REQUESTS, THEFTS, TRAIN, WITH_ACCOUNTS
+from meterhouse.sources.layouts import (
+    CONSUMPTIONS,
+    RATES,
+    RECORDS,
+    REQUESTS,
+    THEFTS,
+    TRAIN,
+    WITH_ACCOUNTS,
+)
 from meterhouse.sources.tables import StoredTable
 
 METER_OF_HOLDER = [*HOLDER, "ms_meter_nbr"]
@@ -36,7 +46,7 @@ def merge_accounts(accounts: StoredTable, delivery: Iterable[DataFrame]) -> Data
     No stored id changes, and merging the same delivery again adds nothing.
     """
     mentions = union_all(rows.select("acct_nbr") for rows in delivery)
-    return accounts.append(new_members(accounts.read(), mentions, "acct_nbr", "account_id"))
+    return accounts.append(new_members(accounts.read(), mentions, "acct_nbr", dimensions.accounts))
 
 
 def merge_readings(newest: StoredTable, rejects: StoredTable, delivery: DataFrame) -> DataFrame:
@@ -65,6 +75,49 @@ def merge_readings(newest: StoredTable, rejects: StoredTable, delivery: DataFram
     return run_concurrently(rows.sparkSession, merge_keyed, keep_rejects)[0]
 
 
+def append_readings(warehouse: Warehouse, delivery: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Append staged readings to the stored reading fact, and return that table.
+
+    Their unknown accounts, meters and tariffs first get the next free ids. The fact remembers a
+    checksum of each delivery, so appending the same one again changes nothing.
+    """
+    fact = warehouse.table(READING_FACT)
+    checksum = str(delivery.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])
+    appended = fact.current().notes.get("deliveries", [])
+    if checksum in appended:
+        return fact.read()
+
+    numbering = {
+        "accounts": ("acct_nbr", dimensions.accounts),
+        "meters": ("ms_meter_nbr", dimensions.meters),
+        "rates": ("rate", lambda codes: dimensions.rates(codes, tariffs)),
+    }
+
+    def extend(name: str) -> DataFrame:
+        table = warehouse.table(name)
+        return table.append(new_members(table.read(), delivery, *numbering[name]))
+
+    rows = facts.consumptions(delivery, *map_concurrently(warehouse.spark, extend, numbering))
+    return fact.append(rows, {"deliveries": [*appended, checksum]})
+
+
+def append_delivered_readings(
+    spark: SparkSession, folder: str, output: str | None = None, delivery: str | None = None
+) -> DataFrame:
+    """Add the good reading lines of a delivery to the warehouse, without renumbering anything.
+
+    The delivery lies beside the exports unless its folder is given. A warehouse that has no
+    reading fact yet gets one from the exports first.
+    """
+    warehouse = Warehouse(spark, output)
+    _, typed = run_concurrently(
+        spark,
+        lambda: warehouse.read_or_build(folder, [READING_FACT]),
+        lambda: ingest_consumption_files(spark, delivery or folder, warehouse.folder),
+    )
+    return append_readings(warehouse, stage_readings(typed), load_staged(spark, folder, RATES))
+
+
 def upsert_readings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the train readings, then the others, into a stored table of newest versions."""
     output = output_folder(spark, output)
@@ -117,3 +170,12 @@ def _account_mentions(spark: SparkSession, folder: str) -> DataFrame:
         ).toDF("acct_nbr", "came_first")
         for layout, rows in zip(WITH_ACCOUNTS, load_exports(spark, folder, WITH_ACCOUNTS))
     )
+
+
+JOBS = [
+    append_delivered_readings,
+    upsert_readings,
+    extend_account_ids,
+    audit_id_drift,
+    encode_known_accounts,
+]

@@ -1,5 +1,6 @@
 """The results of merging a second delivery, in DuckDB SQL over the raw tables."""
 
+from meterhouse.plans.ingest_sql import TYPED_CONSUMPTIONS
 from meterhouse.plans.warehouse_sql import WAREHOUSE
 
 BOTH_BUILDS = f"""{WAREHOUSE},
@@ -38,3 +39,31 @@ FROM raw_requests r LEFT JOIN (
     FROM (SELECT DISTINCT acct_nbr FROM raw_records)
 ) known ON known.acct_nbr IS NOT DISTINCT FROM r.acct_nbr
 """
+
+READING_FACT_WITH_DELIVERY = f"""{WAREHOUSE},
+delivered AS MATERIALIZED ({TYPED_CONSUMPTIONS}),
+all_accounts AS (
+    FROM accounts UNION ALL
+    SELECT (SELECT count(*) FROM accounts) + row_number() OVER (ORDER BY acct_nbr) - 1, acct_nbr
+    FROM (SELECT acct_nbr FROM delivered EXCEPT SELECT acct_nbr FROM accounts)
+),
+all_meters AS (
+    FROM meters UNION ALL
+    SELECT (SELECT count(*) FROM meters) + row_number() OVER (ORDER BY meter) - 1, meter
+    FROM (SELECT ms_meter_nbr AS meter FROM delivered EXCEPT SELECT ms_meter_nbr FROM meters)
+),
+all_rates AS (
+    SELECT rate_id, rate AS bs_rate FROM rates UNION ALL
+    SELECT (SELECT count(*) FROM rates)
+        + row_number() OVER (ORDER BY description NULLS FIRST, bs_rate) - 1, bs_rate
+    FROM (SELECT bs_rate FROM delivered EXCEPT SELECT rate FROM rates)
+    LEFT JOIN raw_rates USING (bs_rate)
+)
+SELECT * FROM factored_consumptions
+UNION ALL
+SELECT account_id, successor, rate_id, meter_id, css_ms_hs_use, measurement_date
+FROM delivered
+JOIN all_accounts USING (acct_nbr)
+JOIN all_meters USING (ms_meter_nbr)
+JOIN all_rates USING (bs_rate)
+"""

@@ -218,3 +218,15 @@ def _require_well_formed(lines: DataFrame, headers: DataFrame, layout: Layout) -
     if line := bad_lines(lines, headers, [layout]).orderBy("file_name", "line_no").first():
         fault = f"{line.reason} in {line.bad_column}" if line.bad_column else line.reason
         raise UnreadableValue(f"{line.file_name}, line {line.line_no}: {fault}")
+
+
+JOBS = [
+    ingest_consumption_files,
+    ingest_record_files,
+    ingest_representation_files,
+    ingest_request_files,
+    ingest_theft_files,
+    check_file_headers,
+    quarantine_bad_lines,
+    union_common_columns,
+]

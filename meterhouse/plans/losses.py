@@ -130,3 +130,12 @@ def peer_low_consumers(spark: SparkSession, folder: str, top: int = 20) -> DataF
         .withColumn("peer_rank", F.col("rank").cast("bigint"))
         .select(*PEER_GROUP, "peer_rank", *HOLDER, "daily_energy", "peer_median")
     )
+
+
+JOBS = [
+    theft_losses_cube,
+    theft_rate_by_segment,
+    theft_before_after,
+    consumption_drops,
+    peer_low_consumers,
+]

@@ -82,3 +82,6 @@ def supplier_switches(spark: SparkSession, folder: str) -> DataFrame:
 def _next_month(day: str) -> Column:
     """Number the first month that begins on or after ``day``."""
     return month_number(F.date_sub(day, 1)) + 1
+
+
+JOBS = [supplier_energy, supplier_market_share, supplier_switches]

@@ -85,3 +85,6 @@ def storage_footprint(
         )
         .withColumn("saved_share", 1 - F.col("stored_bytes") / F.col("export_bytes"))
     )
+
+
+JOBS = [export_readings_feather, decode_feather_warehouse, storage_footprint]

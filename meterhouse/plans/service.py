@@ -81,3 +81,6 @@ def readings_while_disconnected(spark: SparkSession, folder: str) -> DataFrame:
         .withColumnRenamed("startdate", "cut_date")
         .select(*SERIES, "date", "successor", "previous_date", "cut_date", "energy")
     )
+
+
+JOBS = [request_turnaround, request_backlog, readings_while_disconnected]

@@ -53,3 +53,6 @@ def approx_heavy_keys(spark: SparkSession, folder: str, share: float = HEAVY_SHA
     """Find the accounts, meters and tariffs that hold at least ``share`` of all readings."""
     readings = load_export(spark, folder, CONSUMPTIONS)
     return heavy_values(readings, ["acct_nbr", "ms_meter_nbr", "bs_rate"], share)
+
+
+JOBS = [approx_active_meters, approx_energy_quantiles, approx_heavy_keys]

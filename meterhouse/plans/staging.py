@@ -345,3 +345,17 @@ def _read_columns(rows: DataFrame, readers: dict[str, Column], rules: Rules) ->
     if rules.strict:
         require_readable(rows, readers)
     return rows.withColumns(readers)
+
+
+JOBS = [
+    clean_consumptions,
+    clean_records,
+    clean_representations,
+    clean_requests,
+    clean_thefts,
+    clean_tests,
+    clean_powers,
+    clean_lookups,
+    parse_mixed_dates,
+    account_timeline,
+]

@@ -28,7 +28,8 @@ from meterhouse.sources.layouts import (
     WITH_ACCOUNTS,
     Layout,
 )
-from meterhouse.sources.tables import StoredTable
+from meterhouse.sources.literals import literal_table
+from meterhouse.sources.tables import Commit, StoredTable
 
 PRIMARY = "primary"
 INTERMEDIATE = "intermediate"
@@ -110,6 +111,14 @@ class Warehouse:
         """Read a stored table."""
         return self.table(name).read()
 
+    def read_or_build(self, exports: str, names: Sequence[str]) -> list[DataFrame]:
+        """Read the named tables, first building those that have never been stored.
+
+        Whatever is stored stays as it is, even if the exports have changed since.
+        """
+        stored = self._build(exports, names, STANDARD_RULES, keep=lambda commit, _: True).stored
+        return [stored[name] for name in names]
+
     def build(
         self,
         exports: str,
@@ -123,9 +132,19 @@ class Warehouse:
         stored in full from the same files under the same rules. Ids depend on nothing else, so
         kept and new tables always fit together.
         """
+
+        def keep(commit: Commit, origin: dict) -> bool:
+            return resume and commit.notes == origin and commit.file_format == self.file_format
+
+        return self._build(exports, names, rules, keep)
+
+    def _build(
+        self, exports: str, names: Iterable[str], rules: Rules, keep: Callable[[Commit, dict], bool]
+    ) -> Build:
         names = _with_dimensions(names)
         origins = self._origins(exports, names, rules)
-        kept = [name for name in names if resume and self._holds(name, origins[name])]
+        commits = {name: self.table(name).current() for name in names}
+        kept = [name for name in names if commits[name] and keep(commits[name], origins[name])]
         missing = [name for name in names if name not in kept]
         loaded, staged = self._load(exports, missing, rules)
 
@@ -166,10 +185,6 @@ class Warehouse:
             for name in names
         }
 
-    def _holds(self, name: str, origin: dict) -> bool:
-        commit = self.table(name).current()
-        return commit is not None and (commit.notes, commit.file_format) == (origin, self.file_format)
-
 
 def summarize(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count each table's rows and add up its ids, as a checksum by which to compare builds.
@@ -177,16 +192,21 @@ def summarize(tables: Mapping[str, DataFrame]) -> DataFrame:
     ``id_sum`` is null if it doesn't fit in 64 bits.
     """
 
-    def measure(name: str, rows: DataFrame) -> DataFrame:
+    def lines(name: str, rows: DataFrame) -> DataFrame:
         ids = " + ".join(f"ifnull({c}, 0)" for c in rows.columns if c.endswith("_id"))
-        return rows.selectExpr(
-            f"'{TABLES[name].layer}' AS layer",
-            f"'{name}' AS table_name",
-            "count(1) AS row_count",
-            f"if(count(1) = 0, 0, try_sum({ids})) AS id_sum",
-        )
-
-    return union_all(measure(name, rows) for name, rows in tables.items())
+        return rows.selectExpr(f"{names.index(name)} AS number", "1 AS rows", f"{ids} AS ids")
+
+    names = list(tables)
+    numbers = [(number, 0, 0) for number in range(len(names))]
+    zeros = literal_table(tables[names[0]].sparkSession, numbers, "number int, rows int, ids long")
+    sums = [F.sum("rows").alias("row_count"), F.try_sum("ids").alias("id_sum")]
+    totals = union_all([zeros, *map(lines, names, tables.values())]).groupBy("number").agg(*sums)
+    return totals.select(
+        F.get(F.lit([TABLES[name].layer for name in names]), "number").alias("layer"),
+        F.get(F.lit(names), "number").alias("table_name"),
+        "row_count",
+        "id_sum",
+    )
 
 
 def build_warehouse(
@@ -316,3 +336,25 @@ def fact_tests(spark: SparkSession, folder: str, output: str | None = None) -> D
 
 def _with_dimensions(names: Iterable[str]) -> list[str]:
     return list(dict.fromkeys(one for name in names for one in (*TABLES[name].dimensions, name)))
+
+
+JOBS = [
+    build_warehouse,
+    resume_warehouse_build,
+    dim_accounts,
+    dim_meters,
+    dim_methods,
+    dim_places,
+    dim_powers,
+    dim_rates,
+    dim_suppliers,
+    dim_uses,
+    fact_consumptions,
+    fact_thefts,
+    fact_records,
+    fact_records_located,
+    fact_locations,
+    fact_representations,
+    fact_requests,
+    fact_tests,
+]

@@ -1,4 +1,7 @@
-"""Pipe-delimited UTF-8 files with a header line."""
+"""Pipe-delimited UTF-8 files with a header line.
+
+No field may span lines, which is what lets many tasks share one large file.
+"""
 
 from collections.abc import Sequence
 
@@ -6,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterhouse.errors import UnreadableValue
+from meterhouse.functions.delimited import split_fields
 from meterhouse.operators.columns import quoted, require_columns, require_readable
 from meterhouse.operators.joins import lookup_join
 from meterhouse.scratch import materialize
@@ -42,7 +47,8 @@ def read_export_file(
 ) -> DataFrame:
     """Load one export file, binding its columns by header name to their declared types.
 
-    Other columns are ignored. A malformed value becomes null, or fails a ``strict`` load.
+    Other columns are ignored. A malformed value becomes null, and so do those that a cut line
+    lacks. A ``strict`` load fails on either.
     """
     headers = {name: layout.header(name) for name in layout.types}
     scan = require_columns(read_delimited(spark, [path]), headers.values(), path)
@@ -51,6 +57,7 @@ def read_export_file(
     )
     values = {name: layout.value(F.col(name), kind) for name, kind in layout.loaded_types.items()}
     if strict:
+        _require_field_count(spark, path, len(scan.columns))
         require_readable(texts, values)
     typed = texts.withColumns(values)
     return with_file_positions(typed, "file_row") if layout.positioned else typed
@@ -78,3 +85,10 @@ def with_file_positions(scan: DataFrame, name: str, per_file: bool = False) -> D
     shifts = materialize(sizes.select(*block, shift.alias("_shift")))
     shifted = lookup_join(marked, shifts, block).withColumn(name, F.col(name) + F.col("_shift"))
     return shifted.drop(*block, "_shift")
+
+
+def _require_field_count(spark: SparkSession, path: str, count: int) -> None:
+    line = F.col("value")
+    misshapen = (F.trim(line) != "") & (F.size(split_fields(line)) != count)
+    if found := spark.read.text(path).where(misshapen).first():
+        raise UnreadableValue(f"{path} has a line without {count} fields: {found.value}")

@@ -4,18 +4,16 @@ The folder holds each export either as a Parquet table such as ``raw_records.par
 distributor's delimited files. Both give the same columns.
 """
 
-import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterhouse.concurrency import map_concurrently
 from meterhouse.errors import MissingInput
 from meterhouse.operators.columns import cast_columns, require_columns
 from meterhouse.operators.unions import union_tagged
 from meterhouse.sources import files
-from meterhouse.sources.delimited import read_export_file, write_delimited
+from meterhouse.sources.delimited import read_export_file
 from meterhouse.sources.layouts import Layout
 
 
@@ -48,22 +46,9 @@ def load_exports(
     return map_concurrently(spark, lambda one: load_export(spark, folder, one, strict), layouts)
 
 
-def write_export(rows: DataFrame, folder: str, layout: Layout) -> None:
-    """Write a loaded table back as delimited files; each file name becomes a folder of parts."""
-    headed = [F.col(name).alias(layout.header(name)) for name in layout.types]
-    for split, file_name in layout.files.items():
-        part = rows.where(F.col("file_split") == split) if layout.has_splits else rows
-        ordered = part.orderBy("file_row") if layout.positioned else part
-        write_delimited(ordered.select(*headed), files.join(folder, file_name))
-
-
 def fingerprint(spark: SparkSession, folder: str, layout: Layout) -> str:
     """Give a short text that changes when an export's files move, grow or are rewritten."""
-    marks = [
-        (files.qualified(spark, path), files.size(spark, path), files.modified(spark, path))
-        for path in _paths(spark, folder, layout)
-    ]
-    return hashlib.sha256(repr(marks).encode()).hexdigest()[:16]
+    return files.fingerprint(spark, _paths(spark, folder, layout))
 
 
 def _paths(spark: SparkSession, folder: str, layout: Layout) -> list[str]:

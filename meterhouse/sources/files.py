@@ -1,6 +1,8 @@
 """Small file operations on whichever file system the session is set up for."""
 
+import hashlib
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -42,10 +44,15 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def modified(spark: SparkSession, path: str) -> int:
-    """Give the time of a path's last change, in milliseconds since 1970."""
-    system, location = _locate(spark, path)
-    return system.getFileStatus(location).getModificationTime()
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """Give a short text that changes when files or folders move, grow or are rewritten."""
+    digest = hashlib.sha256()
+    for path in paths:
+        system, location = _locate(spark, path)
+        status, content = system.getFileStatus(location), system.getContentSummary(location)
+        mark = status.getPath().toString(), status.getModificationTime(), content.getLength()
+        digest.update(repr(mark).encode())
+    return digest.hexdigest()[:16]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

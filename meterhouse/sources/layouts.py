@@ -63,7 +63,7 @@ class Layout:
 
     @property
     def loaded_types(self) -> dict[str, str]:
-        """The exported columns as loaded. A status stays text, for staging to judge."""
+        """The exported columns as loaded. A status stays text, for staging to read."""
         return {name: "string" if kind == "boolean" else kind for name, kind in self.types.items()}
 
     @property

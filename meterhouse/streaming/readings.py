@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import null_safe_join
 from meterhouse.operators.keys import new_members
+from meterhouse.plans import dimensions
 from meterhouse.plans.facts import encode_readings
 from meterhouse.plans.selections import HOLDER, SERIES, newest_versions, of_series, usable_readings
 from meterhouse.plans.warehouse import FACTS, READING_FACT, Warehouse
@@ -45,9 +46,7 @@ def stream_fact_consumptions(
     that they lack gets a null id, so extend them before its readings arrive.
     """
     warehouse = Warehouse(spark, output)
-    needed = FACTS[READING_FACT].dimensions
-    warehouse.build(folder, [name for name in needed if not warehouse.table(name).current()])
-    ids = [warehouse.read(name) for name in needed]
+    ids = warehouse.read_or_build(folder, FACTS[READING_FACT].dimensions)
     table = BatchTable(spark, warehouse.folder, "streamed_consumptions", FACT_SCHEMA)
     readings = staged_stream(spark, folder, CONSUMPTIONS, files_per_batch)
     return catch_up(readings, table, lambda batch: encode_readings(batch, *ids))
@@ -66,7 +65,7 @@ def stream_meter_ids(
     def with_ids(batch: DataFrame) -> DataFrame:
         changed = materialize(batch)
         known = table.read().select("meter_id", *key)
-        ids = known.unionByName(new_members(known, changed, *key, "meter_id"))
+        ids = known.unionByName(new_members(known, changed, *key, dimensions.meters))
         return null_safe_join(changed, ids, key)
 
     meters = (
@@ -96,7 +95,8 @@ def stream_monthly_energy(
 
     readings = usable_readings(staged_stream(spark, folder, CONSUMPTIONS, files_per_batch))
     # State keys are compared as bytes, so the sign of a zero must go.
-    content = readings.select(*HOLDER, "ms_meter_nbr", "rate", "date", F.abs("energy").alias("energy"))
+    unsigned = F.abs("energy").alias("energy")
+    content = readings.select(*HOLDER, "ms_meter_nbr", "rate", "date", unsigned)
     return catch_up(with_first_arrival(content), table, new_totals)
 
 
@@ -138,3 +138,6 @@ def _meter_state(newest_first: Column) -> dict[str, Column]:
         "zero_run": zero_run,
         "stalled": zero_run >= STALLED_AFTER,
     }
+
+
+JOBS = [stream_fact_consumptions, stream_meter_ids, stream_monthly_energy, stream_meter_state]

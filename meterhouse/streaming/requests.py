@@ -49,3 +49,6 @@ def _matches(request_days: DataFrame) -> DataFrame:
         .withColumn("recon_date", F.array_min(F.filter("returns", in_time)))
         .withColumn("wait_days", F.datediff("recon_date", "discon_date"))
     )
+
+
+JOBS = [stream_reconnections]

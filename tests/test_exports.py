@@ -44,6 +44,14 @@ def test_a_malformed_value_is_null_or_fails_a_strict_load(spark, tmp_path):
         read_export_file(spark, path, layouts.CONSUMPTIONS, strict=True)
 
 
+@pytest.mark.parametrize("line", ["2020-1-1||01", "2020-1-1||01|7|1|m|2.5|surplus"])
+def test_a_line_of_another_length_is_kept_or_fails_a_strict_load(spark, tmp_path, line):
+    path = write(tmp_path / "readings.csv", READINGS_HEADER, line)
+    assert read_export_file(spark, path, layouts.CONSUMPTIONS).first().bs_rate == "01"
+    with pytest.raises(UnreadableValue, match="a line without 7 fields"):
+        read_export_file(spark, path, layouts.CONSUMPTIONS, strict=True)
+
+
 def test_an_absent_file_or_column_fails_the_load(spark, tmp_path):
     write(tmp_path / "Records_TEST.csv", "ACCT_NBR")
     with pytest.raises(MissingInput, match="Records_TRAIN.csv"):

@@ -78,3 +78,9 @@ def test_a_delivery_rewrites_only_its_own_years(spark, tmp_path, stores):
         merged = increments.merge_readings(*stores, readings.where(f"year(date) = {year}"))
     assert merged.count() == 2
     assert stores[0].current().folders == ["v000001/partition=2020", "v000002/partition=2021"]
+
+
+def test_a_delivery_is_appended_once(spark, tmp_path, awkward_tables):
+    for _ in range(2):
+        fact = increments.append_delivered_readings(spark, awkward_tables, str(tmp_path))
+    assert_matches_sql(fact, awkward_tables, increments_sql.READING_FACT_WITH_DELIVERY)

@@ -29,6 +29,8 @@ from meterhouse.plans import (
     sketches_sql,
     staging,
     staging_sql,
+    typos,
+    typos_sql,
     warehouse,
     warehouse_sql,
 )
@@ -116,6 +118,10 @@ SQL_OF_JOB = {
     holders.holder_features: holders_sql.HOLDER_FEATURES,
     holders.split_drift: holders_sql.SPLIT_DRIFT,
     sketches.approx_heavy_keys: sketches_sql.HEAVY_KEYS,
+    increments.append_delivered_readings: increments_sql.READING_FACT_WITH_DELIVERY,
+    typos.audit_repairs: typos_sql.REPAIRED_CELLS,
+    typos.audit_account_spellings: typos_sql.MISSPELLED_ACCOUNTS,
+    typos.audit_year_first_dates: typos_sql.YEAR_FIRST_DATES,
 }
 
 

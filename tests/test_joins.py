@@ -80,4 +80,5 @@ def test_an_observed_lookup_keeps_unknown_keys_and_drops_unused_ones(spark, dime
 
 def test_new_members_go_on_from_the_highest_id(spark, dimension):
     rows = literal_table(spark, [("z",), (None,), ("b",), ("z",)], "code string")
-    assert_same_rows(keys.new_members(dimension, rows, "code", "id"), [(4, "b"), (5, "z")])
+    added = keys.new_members(dimension, rows, "code", lambda k: keys.key_dimension([k], "code", "id"))
+    assert_same_rows(added, [(4, "b"), (5, "z")])
