@@ -115,8 +115,10 @@ def held_out_score(rows: DataFrame, evidence: Sequence[str], label: str) -> Colu
     terms, family = choose_terms(rows, evidence), _family(rows, label)
     with _examples(rows, terms, label, "fold") as examples:
         models = fit_without_each_fold(examples, lambda others: _fit(others, terms, family))
-    parts = [f"{by_fold([m.weights.get(term, 0.0) for m in models])} * {term.sql}" for term in terms]
-    return F.expr(" + ".join([by_fold([model.intercept for model in models]), *parts]))
+    parts = [by_fold([model.intercept for model in models])]
+    for term in terms:
+        parts.append(f"{by_fold([model.weights.get(term, 0.0) for model in models])} * {term.sql}")
+    return F.expr(" + ".join(parts))
 
 
 def probability(log_odds: Column) -> Column:
@@ -129,7 +131,9 @@ def _family(rows: DataFrame, label: str) -> str:
 
 
 @contextmanager
-def _examples(rows: DataFrame, terms: Sequence[Term], label: str, *also: str) -> Iterator[DataFrame]:
+def _examples(
+    rows: DataFrame, terms: Sequence[Term], label: str, *also: str
+) -> Iterator[DataFrame]:
     values = F.expr(f"array({', '.join(term.sql for term in terms)})").cast("array<double>")
     examples = rows.dropna(subset=label).select(
         F.col(label).cast("double").alias("label"), array_to_vector(values).alias("features"), *also

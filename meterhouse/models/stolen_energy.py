@@ -31,7 +31,8 @@ def estimate_stolen_energy(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(*HOLDER)
         .agg(F.max(assessment).alias("assessed"), F.min("place").alias("place"))
     )
-    usage = usage_evidence(lookup_join(readings, cases.select(*HOLDER), HOLDER, "semi"))
+    theirs = lookup_join(readings, cases.select(*HOLDER), HOLDER, "semi")
+    usage = usage_evidence(materialize(theirs))
     described = cases.join(usage, HOLDER, "left").join(record_evidence(records), HOLDER, "left")
     evidence = [name for name in described.columns if name not in (*HOLDER, "assessed")]
 

@@ -142,7 +142,9 @@ def _train(spark: SparkSession, folder: str) -> tuple[AdditiveModel, DataFrame,
     return model, listed, evidence.where("theft IS NULL")
 
 
-def _publish(model: AdditiveModel, listed: DataFrame, evidence: DataFrame, output: str) -> DataFrame:
+def _publish(
+    model: AdditiveModel, listed: DataFrame, evidence: DataFrame, output: str
+) -> DataFrame:
     scores = evidence.select(*HOLDER, probability(model.score()).alias("prediction"))
     predictions = lookup_join(listed.select(*HOLDER), scores, HOLDER)
     text = StoredTable(listed.sparkSession, files.join(output, "theft_predictions"), "delimited")

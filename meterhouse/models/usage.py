@@ -29,7 +29,8 @@ def seasonal_use(periods: DataFrame) -> DataFrame:
     from their usual level in that month. Periods with null energy don't count towards it.
     """
     tenure = Window.partitionBy(*SERIES, "successor")
-    cycles = F.greatest(F.rint(F.col("period_days") / F.median("period_days").over(tenure)), F.lit(1))
+    cycle_days = F.median("period_days").over(tenure)
+    cycles = F.greatest(F.rint(F.col("period_days") / cycle_days), F.lit(1))
     measured = materialize(
         periods.dropna(subset="period_days")
         .withColumn("covered_days", F.col("period_days") / cycles)
@@ -49,7 +50,7 @@ def seasonal_use(periods: DataFrame) -> DataFrame:
 
 
 def usage_evidence(readings: DataFrame) -> DataFrame:
-    """Summarize how each holder's use moves, with an eye for the drop and rebound around a theft."""
+    """Summarize how each holder's use moves, above all the drop and rebound around a theft."""
     periods = seasonal_use(reading_periods(of_holders(readings), "successor", "rate"))
     course = Window.partitionBy(*SERIES, "successor").orderBy("date")
     now = F.col("residual")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.columns import quoted
-from meterhouse.operators.skew import HotKeys, planned_bytes
+from meterhouse.operators.skew import PIECE, HotKeys, planned_bytes
 from meterhouse.scratch import materialize
 
 
@@ -48,30 +48,11 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a ``lookup`` that has few rows per key. Null matches null.
 
-    A lookup within the broadcast limit is broadcast, and any other goes through ``salted_join``.
+    A lookup within the broadcast limit is broadcast. For any other, the hot keys are salted.
     ``keys_like`` is a table with the same spread of keys that is cheaper to sample than ``rows``.
     """
     if fits_broadcast(lookup):
         return null_safe_join(rows, F.broadcast(lookup), on, how, where)
     hot = HotKeys.find(rows if keys_like is None else keys_like, on)
-    return salted_join(rows, lookup, hot, how, where)
-
-
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    hot: HotKeys,
-    how: str = "inner",
-    where: Column | None = None,
-) -> DataFrame:
-    """Join with each hot key of ``rows`` cut into pieces, and its lookup rows sent to all of them.
-
-    The cut is by input partition. That spreads even identical rows, and a retried task sends its
-    rows where they went before.
-    """
-    if not hot:
-        return null_safe_join(rows, lookup, hot.on, how, where)
-    pieces = hot.pieces()
-    cut = rows.withColumn("_piece", F.spark_partition_id() % pieces)
-    repeated = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return null_safe_join(cut, repeated, [*hot.on, "_piece"], how, where).drop("_piece")
+    joined = null_safe_join(hot.cut(rows), hot.repeated(lookup), hot.salted_key, how, where)
+    return joined.drop(PIECE)

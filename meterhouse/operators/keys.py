@@ -2,17 +2,31 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import lookup_join, null_safe_join
 from meterhouse.operators.ordering import dense_ids, nulls_last
 from meterhouse.operators.unions import union_keys
+from meterhouse.scratch import checkpoint
+
+
+def number_members(members: DataFrame, order: Sequence[Column], id_column: str) -> DataFrame:
+    """Give dense ids to the result of an aggregate, such as the distinct keys of a large table.
+
+    It is computed once, where a sort would compute it twice. Adaptive execution packs a small
+    result into one partition, which is then numbered where it lies.
+    """
+    members = checkpoint(members)
+    if members.rdd.getNumPartitions() > 1:
+        return dense_ids(members, order, id_column)
+    position = F.monotonically_increasing_id().alias(id_column)
+    return members.sortWithinPartitions(*order).select(position, "*")
 
 
 def key_dimension(tables: Sequence[DataFrame], key: str, id_column: str) -> DataFrame:
     """Number the distinct values of ``key`` over all tables from 0, ascending, with null last."""
-    return dense_ids(union_keys(tables, key), nulls_last(key), id_column)
+    return number_members(union_keys(tables, key), nulls_last(key), id_column)
 
 
 def new_members(

@@ -65,8 +65,8 @@ def period_join(
     """Join each row to the period of its key that covers its ``day``. Periods must not overlap.
 
     The years in which rows occur are made part of the join key, so that a row meets only a few of
-    its key's periods. ``days_like`` is a table that is cheaper to scan than ``rows`` and has all its
-    keys and days.
+    its key's periods. ``days_like`` is a table that is cheaper to scan than ``rows`` and has all
+    its keys and days.
     """
     like = rows if days_like is None else days_like
     years = sorted(row[0] for row in like.select(F.year(day)).dropna().distinct().collect()) or [0]

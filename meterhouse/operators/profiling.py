@@ -1,8 +1,10 @@
 """Summaries of what a table holds."""
 
+import math
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.values import sql_text
@@ -41,7 +43,7 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataF
     in those. The long tail of rare values is never shuffled.
     """
 
-    def cell(index: int, name: str):
+    def cell(index: int, name: str) -> tuple[Column, Column, Column]:
         value = F.col(quoted(name))
         bucket = F.pmod(F.hash(value), F.lit(HASH_BUCKETS)) + index * HASH_BUCKETS
         return F.lit(name), value.cast("string"), bucket
@@ -51,7 +53,7 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataF
         F.stack(F.lit(len(columns)), *stacked).alias("column_name", "key_value", "bucket")
     )
     sizes = dict(cells.groupBy("bucket").count().collect())
-    least = share * sum(sizes.values()) / len(columns)
+    least = math.ceil(Fraction(str(share)) * sum(sizes.values()) / len(columns))
     heavy = [bucket for bucket, size in sizes.items() if size >= least]
     return (
         cells.where(F.col("bucket").isin(heavy) & F.col("key_value").isNotNull())

@@ -1,9 +1,9 @@
 """Exact radius searches that don't list all the pairs in a crowded place.
 
 A *site* is one distinct position, however many rows lie there. Sites are put into a grid whose
-cells are two radii wide, so a search looks into at most eight. A crowded cell is divided into boxes,
-and a crowded box again. A box that lies wholly within the radius is taken as one *node*, one that
-lies wholly outside is skipped, and only those on the rim are opened.
+cells are two radii wide, so a search looks into at most eight. A crowded cell is divided into
+boxes, and a crowded box again. A box that lies wholly within the radius is taken as one *node*, one
+that lies wholly outside is skipped, and only those on the rim are opened.
 """
 
 import math
@@ -70,7 +70,7 @@ class SiteIndex:
         return self._descend(sites, inside, lambda rim: rim).select("site", "node")
 
     def per_node(self, values: DataFrame, **aggregates: Column) -> DataFrame:
-        """Carry columns of target sites over to nodes, combining them by ``aggregates`` in a box."""
+        """Carry columns of target sites over to nodes; ``aggregates`` combine those of a box."""
         nodes = values.select(F.col("site").alias("node"), *aggregates)
         if not self._members:
             return nodes
@@ -132,7 +132,7 @@ class SiteIndex:
     def _descend(
         self, sites: DataFrame, settled: Column, prune: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """Pair sites with the ``settled`` boxes in reach, opening the others that ``prune`` keeps."""
+        """Pair sites with the ``settled`` boxes in reach; open the others that ``prune`` keeps."""
         pending, found = self._start(sites), []
         touching = F.expr(NEAR) <= self._reach**2
         for depth, boxes in enumerate(self._levels):

@@ -11,13 +11,18 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.columns import quoted
+
 # The sample stands for about this many stored bytes, but never for less than this share of rows.
 SAMPLE_BYTES = 256 << 10
 SMALLEST_SAMPLE = 0.001
 # A key is hot if it would fill more than this share of an average shuffle partition.
 PIECE_SHARE = 0.5
+# Fewer sampled rows than this may be chance, and mark no key as hot.
+FEWEST_SIGHTINGS = 20
 # At most this many keys are treated as hot. Any other holds under a thousandth of the rows.
 HOT_KEY_SLOTS = 1000
+PIECE = "_piece"
 
 
 def planned_bytes(rows: DataFrame) -> int:
@@ -42,7 +47,7 @@ class HotKeys:
         seen = dict(counts.take(HOT_KEY_SLOTS + 1))
 
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        piece = max(1.0, seen.pop(None, 0) * PIECE_SHARE / partitions)
+        piece = max(FEWEST_SIGHTINGS, seen.pop(None, 0) * PIECE_SHARE / partitions)
         return cls(on, {key: math.ceil(size / piece) for key, size in seen.items() if size > piece})
 
     def __bool__(self) -> bool:
@@ -50,13 +55,39 @@ class HotKeys:
 
     def is_hot(self) -> Column:
         """Tell whether a row has one of the hot keys."""
-        return F.xxhash64(*self.on).isin(list(self.pieces_by_hash))
-
-    def pieces(self) -> Column:
-        """Give the number of pieces for a row's key, which is 1 unless it is hot."""
-        hashes, pieces = zip(*self.pieces_by_hash.items())
-        table = F.map_from_arrays(F.lit(list(hashes)), F.lit(list(pieces)))
-        return F.when(self.is_hot(), table[F.xxhash64(*self.on)]).otherwise(1)
+        return F.expr(f"{self._hash} IN ({self._hot_hashes})")
+
+    @property
+    def salted_key(self) -> list[str]:
+        """The columns on which ``cut`` rows meet a ``repeated`` lookup."""
+        return [*self.on, PIECE] if self else list(self.on)
+
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """Put each row of a hot key into one of the key's pieces.
+
+        The cut is by input partition. That spreads even identical rows, and a retried task sends
+        its rows where they went before.
+        """
+        return rows.withColumn(PIECE, F.spark_partition_id() % self._pieces()) if self else rows
+
+    def repeated(self, lookup: DataFrame) -> DataFrame:
+        """Put each row of a hot key into all of the key's pieces."""
+        if not self:
+            return lookup
+        return lookup.withColumn(PIECE, F.explode(F.sequence(F.lit(0), self._pieces() - 1)))
+
+    def _pieces(self) -> Column:
+        pieces = ", ".join(map(str, self.pieces_by_hash.values()))
+        listed = f"map_from_arrays(array({self._hot_hashes}), array({pieces}))[{self._hash}]"
+        return F.when(self.is_hot(), F.expr(listed)).otherwise(1)
+
+    @property
+    def _hash(self) -> str:
+        return f"xxhash64({', '.join(map(quoted, self.on))})"
+
+    @property
+    def _hot_hashes(self) -> str:
+        return ", ".join(f"{value}L" for value in self.pieces_by_hash)
 
 
 def thin_hot_groups(

@@ -5,15 +5,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterhouse.concurrency import map_concurrently
+from meterhouse.concurrency import map_concurrently, run_concurrently
 from meterhouse.operators.columns import evaluate_once
 from meterhouse.operators.joins import lookup_join, null_safe_join
-from meterhouse.operators.keys import rows_with_repeated_key
+from meterhouse.operators.keys import encode_key, rows_with_repeated_key
 from meterhouse.operators.ordering import nulls_last, with_following
 from meterhouse.operators.profiling import profile_tables
 from meterhouse.operators.skew import HotKeys, split_by_heat
 from meterhouse.operators.unions import stack_columns, union_all
-from meterhouse.plans import dimensions, facts
+from meterhouse.plans import dimensions
 from meterhouse.plans.selections import HOLDER, of_holders, signed_contracts
 from meterhouse.plans.staging import (
     STANDARD_RULES,
@@ -24,6 +24,7 @@ from meterhouse.plans.staging import (
     load_staged,
 )
 from meterhouse.plans.warehouse import DIMENSIONS, FACTS, Build, Warehouse
+from meterhouse.scratch import materialize
 from meterhouse.sources import files, layouts
 from meterhouse.sources.exports import load_export, load_exports
 from meterhouse.sources.layouts import (
@@ -56,8 +57,12 @@ def audit_location_keys(spark: SparkSession, folder: str) -> DataFrame:
     """List the positions of the accounts that have more than one."""
     staged = dict(zip(WITH_ACCOUNTS, load_all_staged(spark, folder, *WITH_ACCOUNTS)))
     positions = staged[RECORDS].select("acct_nbr", "x", "y").distinct()
-    moving = rows_with_repeated_key(positions, ["acct_nbr"])
-    return facts.locations(moving, dimensions.accounts(*staged.values()))
+    moving, accounts = run_concurrently(
+        spark,
+        lambda: materialize(rows_with_repeated_key(positions, ["acct_nbr"])),
+        lambda: dimensions.accounts(*staged.values()),
+    )
+    return encode_key(moving, accounts, "acct_nbr", "account_id").select("account_id", "x", "y")
 
 
 def audit_unnamed_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,7 +265,7 @@ def _unnamed(dimension: DataFrame, name: str) -> DataFrame:
 def _row_balance(
     layout: Layout, rows: DataFrame, required: Sequence[str], listed: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Balance one export, whose rows need the ``required`` columns and repeat per ``listed`` row."""
+    """Balance an export whose rows need ``required`` columns and repeat per ``listed`` row."""
     complete = F.expr(" AND ".join(["true", *(f"{name} IS NOT NULL" for name in required)]))
     kinds = counted = rows.groupBy(*listed, complete.cast("bigint").alias("copies")).count()
     for code, lookup in listed.items():

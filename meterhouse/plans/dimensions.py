@@ -9,8 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from meterhouse.functions.values import translate_labels
-from meterhouse.operators.keys import key_dimension, observed_lookup
-from meterhouse.operators.ordering import dense_ids, nulls_first, nulls_last
+from meterhouse.operators.keys import key_dimension, number_members, observed_lookup
+from meterhouse.operators.ordering import nulls_first, nulls_last
 from meterhouse.operators.unions import stack_columns
 
 # English names for the labels of the theft export. The network label has two spaces in a row.
@@ -53,26 +53,26 @@ def powers(records: DataFrame, lookup: DataFrame) -> DataFrame:
     """Number the connection classes in use, by code."""
     members = observed_lookup(records, lookup, "power_name")
     described = members.select("phase", "power", "description", "power_name")
-    return dense_ids(described, nulls_first("power_name", "power", "description"), "power_id")
+    return number_members(described, nulls_first("power_name", "power", "description"), "power_id")
 
 
 def rates(readings: DataFrame, lookup: DataFrame) -> DataFrame:
     """Number the tariffs in use, by name, so that unnamed ones get the lowest ids."""
     members = observed_lookup(readings, lookup, "rate").select("rate_name", "rate")
-    return dense_ids(members, nulls_first("rate_name", "rate"), "rate_id")
+    return number_members(members, nulls_first("rate_name", "rate"), "rate_id")
 
 
 def suppliers(contracts: DataFrame, lookup: DataFrame) -> DataFrame:
     """Number the current and next suppliers of contracts, by name. Null is not one of them."""
     codes = stack_columns(contracts, ["supplier", "next_supplier"], "supplier").dropna()
     members = observed_lookup(codes, lookup, "supplier").select("supplier_name", "supplier")
-    return dense_ids(members, nulls_first("supplier_name", "supplier"), "supplier_id")
+    return number_members(members, nulls_first("supplier_name", "supplier"), "supplier_id")
 
 
 def uses(records: DataFrame, lookup: DataFrame) -> DataFrame:
     """Number the usage classes in use, by their codes compared as text."""
     members = observed_lookup(records, lookup, "use").select("use_name", "use")
-    return dense_ids(members, nulls_last("use", "use_name"), "use_id")
+    return number_members(members, nulls_last("use", "use_name"), "use_id")
 
 
 def _label_dimension(thefts: DataFrame, label: str, english: Mapping[str, str]) -> DataFrame:

@@ -120,7 +120,9 @@ def account_meter_groups(spark: SparkSession, folder: str) -> DataFrame:
     ties = lookup_join(metered, anchors, ["ms_meter_nbr"]).select("acct_nbr", "anchor")
     components = connected_components(ties).toDF("acct_nbr", "component")
 
-    shares = installed.selectExpr("acct_nbr", "0 AS meters").union(anchors.selectExpr("anchor", "1"))
+    # A meter is counted at its anchor alone, so that a group's meters are a plain sum.
+    anchored = anchors.selectExpr("anchor AS acct_nbr", "1 AS meters")
+    shares = installed.selectExpr("acct_nbr", "0 AS meters").union(anchored)
     accounts = shares.groupBy("acct_nbr").agg(F.sum("meters").alias("meters"))
     members = materialize(
         accounts.join(components, "acct_nbr", "left").withColumn(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.geo import is_position
 from meterhouse.functions.values import is_filled
 from meterhouse.operators.components import connected_components
-from meterhouse.operators.joins import lookup_join, salted_join
+from meterhouse.operators.joins import lookup_join
 from meterhouse.operators.proximity import SITES_PER_CELL, SiteIndex, as_sites
 from meterhouse.operators.skew import HotKeys
 from meterhouse.plans.selections import with_theft_flag
@@ -135,7 +135,8 @@ def theft_risk_spread(
     # step before it just once, and all steps share a single shuffle of the links.
     carriers = sites.selectExpr("site", "site AS node", "true AS carries")
     links = materialize(index.links(sites).withColumn("carries", F.lit(False)).union(carriers))
-    hot = HotKeys.find(links, ["node"])
+    if hot := HotKeys.find(links, ["node"]):
+        links = materialize(hot.cut(links))
 
     # The accounts of a site that have the same base always have the same score.
     state = ["accounts", "thefts", "clean", "caught"]
@@ -154,8 +155,8 @@ def theft_risk_spread(
     scores = sites.withColumns({"clean": F.lit(0.0), "caught": F.lit(1.0)})
     for _ in range(steps):
         nodes = index.per_node(scores.withColumn("mass", mass), **sums)
-        gathered = salted_join(links, nodes, hot).groupBy("site").agg(*carried, *reached)
-        scores = gathered.withColumns(next_scores)
+        sent = links.join(hot.repeated(nodes), hot.salted_key)
+        scores = sent.groupBy("site").agg(*carried, *reached).withColumns(next_scores)
 
     placed = scores.join(sites.select("site", *POSITION), "site")
     return lookup_join(accounts, placed, POSITION).selectExpr(

@@ -61,8 +61,8 @@ def bad_lines(
         return F.struct(index.alias("index"), translate_labels(name, kinds).alias("kind"))
 
     def fails(check: Column) -> Column:
-        text = F.get("fields", check["index"])
-        unreadable = [F.when(check["kind"] == k, read(text).isNull()) for k, read in READERS.items()]
+        text, kind = F.get("fields", check["index"]), check["kind"]
+        unreadable = [F.when(kind == name, read(text).isNull()) for name, read in READERS.items()]
         blank = (text == "") | (spells_missing & text.isin(*MISSING_TOKENS))
         return F.coalesce(*unreadable) & ~blank
 
@@ -192,7 +192,8 @@ def quarantine_bad_lines(spark: SparkSession, folder: str, output: str | None =
     quarantine = files.join(output_folder(spark, output), "quarantine")
     lines = load_lines(spark, folder)
     headers = file_headers(lines)
-    rejected = StoredTable(spark, files.join(quarantine, "lines")).replace(bad_lines(lines, headers))
+    malformed = bad_lines(lines, headers)
+    rejected = StoredTable(spark, files.join(quarantine, "lines")).replace(malformed)
 
     def tally(rows: DataFrame, read: int, bad: int) -> DataFrame:
         return rows.selectExpr(*FILE, f"{read} AS read", f"{bad} AS bad")

@@ -58,7 +58,7 @@ def theft_rate_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def theft_before_after(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare each caught holder's mean reading in the years before and after it was first found."""
+    """Compare each caught holder's mean reading in the years before and after its first case."""
     thefts, readings = load_all_staged(spark, folder, THEFTS, CONSUMPTIONS, rules=WITHOUT_FILLER)
     found = of_holders(thefts).groupBy(*HOLDER).agg(F.min("date").alias("found_date")).dropna()
     since = F.datediff("date", "found_date")

@@ -65,7 +65,7 @@ def along_series() -> WindowSpec:
 
 
 def reading_periods(readings: DataFrame, *also: str, hot: HotKeys | None = None) -> DataFrame:
-    """Give a series' newest usable reading of each date its ``previous_date`` and ``period_days``."""
+    """Give a series' newest usable readings their ``previous_date`` and ``period_days``."""
     return (
         newest_versions(of_series(usable_readings(readings)), SERIES, ["energy", *also], hot)
         .withColumn("previous_date", F.lag("date").over(along_series()))

@@ -1,4 +1,4 @@
-"""Typing errors: those that staging mends, and likely ones that it leaves for a person to decide."""
+"""Typing errors: those that staging mends, and likely ones that it leaves to a person."""
 
 from collections.abc import Callable
 
@@ -83,7 +83,8 @@ def _changed_cells(
     def change(name: str) -> Column:
         before, after = F.col("original")[name], F.col(name)
         values = before.cast("string").alias("old_value"), after.cast("string").alias("new_value")
-        return F.when(~before.eqNullSafe(after), F.struct(F.lit(name).alias("column_name"), *values))
+        cell = F.struct(F.lit(name).alias("column_name"), *values)
+        return F.when(~before.eqNullSafe(after), cell)
 
     changes = F.array_compact(F.array(*map(change, layout.types)))
     return repair(raw.withColumn("original", F.struct(*layout.types))).select(

@@ -30,7 +30,9 @@ def staged_stream(
     return stage(reader.parquet(path), layout)
 
 
-def catch_up(rows: DataFrame, table: BatchTable, changes: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def catch_up(
+    rows: DataFrame, table: BatchTable, changes: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Work off all that has arrived, storing ``changes(batch)`` for each batch; return the table.
 
     The stream's progress and state lie in the table's folder, so the next call goes on where this

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import null_safe_join
 from meterhouse.operators.keys import new_members
+from meterhouse.operators.skew import HotKeys
 from meterhouse.plans import dimensions
 from meterhouse.plans.facts import encode_readings
 from meterhouse.plans.selections import HOLDER, SERIES, newest_versions, of_series, usable_readings
@@ -119,7 +120,7 @@ def stream_meter_state(
         versions = batch.unionByName(known.select(*SERIES, F.inline("history")))
         newest_first = F.sort_array(F.collect_list(F.struct(*entry)), asc=False)
         return (
-            newest_versions(versions, SERIES, entry[1:])
+            newest_versions(versions, SERIES, entry[1:], HotKeys.find(batch, SERIES))
             .groupBy(*SERIES)
             .agg(newest_first.alias("history"))
             .withColumns(_meter_state(F.col("history")))

@@ -11,7 +11,7 @@ import random
 from meterhouse.sources import layouts
 
 HOT_HOLDER = ("00000000007", 1)
-ACCOUNTS = [None, "", " 1", "1", "01", "1.0", "Ω", "￿", "😀", *(f"{n:011d}" for n in range(70))]
+ACCOUNTS = [None, "", " 1", "1", "01", "1.0", "Ω", "\uffff", "😀", *(f"{n:011d}" for n in range(70))]
 SUCCESSORS = [None, -1, 0, 0, 0, 0, 1, 1]
 METERS = [None, "", "M2", "M10", "Μ2", "m2 " + "remark " * 300]
 RATES = [None, "", "01", "1", "10", "10", "10", "61", "77", "unlisted"]
@@ -71,7 +71,8 @@ def awkward_exports(seed: int = 1) -> dict[str, list[tuple]]:
 
     def record() -> tuple:
         voltage = pick([None, "", "LOW", "LOW", "MED", "low", "LOW ", "HIGH"])
-        codes = pick([None, "", "01", "01", "01", "11", "99"]), pick([None, "*", "", "9", "9", "10"])
+        power = pick([None, "", "01", "01", "01", "11", "99"])
+        codes = power, pick([None, "*", "", "9", "9", "10"])
         return *holder(), voltage, number(), *codes, pick([None, 0, 1]), *position(), pick(SPLITS)
 
     def contract() -> tuple:

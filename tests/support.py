@@ -54,7 +54,8 @@ def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     with duckdb.connect() as connection:
         for table in TABLE_TYPES:
             path = Path(folder, f"{table}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(pattern)).to_view(table)
         result = connection.sql(sql)
         kinds = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, kinds)), result.fetchall()

@@ -21,7 +21,7 @@ def write(path, *lines):
 def test_columns_bind_by_name_and_codes_stay_text(spark, tmp_path):
     write(tmp_path / "Consumptions_TRAIN.csv", READINGS_HEADER, '2014-3-4|x|01| 007|1|"a|""b"|2.5')
     header = "ACCT_NBR|SUCCESSOR|MS_METER_NBR|BS_RATE|CSS_MS_HS_USE|MEASUREMENT_DATE"
-    write(tmp_path / "Consumptions_TEST.csv", "﻿" + header + "\r", "", '||""|NA||\r')
+    write(tmp_path / "Consumptions_TEST.csv", "\ufeff" + header + "\r", "", '||""|NA||\r')
     expected = [
         (" 007", 1, 'a|"b', "01", 2.5, date(2014, 3, 4), "train", 0),
         ("", None, "", "NA", None, None, "test", 0),
@@ -69,8 +69,8 @@ def test_an_absent_file_or_column_fails_the_load(spark, tmp_path):
 def test_positions_follow_the_files_across_many_splits(spark, tmp_path, per_file):
     write(tmp_path / "a.csv", "n", *map(str, range(3000)))
     write(tmp_path / "b.csv", "n", *map(str, range(3000, 5000)))
-    small_splits = {"spark.sql.files.maxPartitionBytes": "2500", "spark.sql.files.openCostInBytes": "1"}
-    with settings(spark, small_splits):
+    splits = {"spark.sql.files.maxPartitionBytes": "2500", "spark.sql.files.openCostInBytes": "1"}
+    with settings(spark, splits):
         scan = read_delimited(spark, [tmp_path])
         assert scan.rdd.getNumPartitions() > 5
         numbered = with_file_positions(scan, "position", per_file).collect()

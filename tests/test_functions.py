@@ -119,8 +119,11 @@ def test_joining_and_splitting_agree_with_the_csv_module(spark, records):
     text = io.StringIO()
     csv.writer(text, delimiter="|", lineterminator="\n").writerows(records)
     lines = text.getvalue().splitlines()
-    joined = apply(spark, lambda row: join_fields(row[n] for n in range(3)), records, "array<string>")
-    assert joined == lines
+
+    def joined(record):
+        return join_fields(record[index] for index in range(3))
+
+    assert apply(spark, joined, records, "array<string>") == lines
     assert apply(spark, split_fields, lines) == records
 
 

@@ -22,7 +22,7 @@ def deliver(folder, name, *lines):
 
 def test_file_rows_count_rejected_lines_but_not_empty_ones(spark, tmp_path):
     name = "Αθήνα north+south.csv"
-    folder = deliver(tmp_path / "in", name, "﻿" + HEADER, "cut", "", GOOD + "\r")
+    folder = deliver(tmp_path / "in", name, "\ufeff" + HEADER, "cut", "", GOOD + "\r")
     deliver(tmp_path / "in", "Records_1.csv", HEADER, GOOD)
     ingest.ingest_request_files(spark, folder, str(tmp_path / "out"))
     stored = StoredTable(spark, tmp_path / "out" / "typed" / "requests").read()

@@ -25,7 +25,8 @@ def dimension(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, as_if_large, skewed, how):
-    lookup = literal_table(spark, [(None, "x"), (None, "y"), (1, "z"), (-1, "w")], "key long, v string")
+    entries = [(None, "twice"), (None, "listed"), (1, "once"), (-1, "unused")]
+    lookup = literal_table(spark, entries, "key bigint, label string")
     plain = skewed.join(lookup, skewed.key.eqNullSafe(lookup.key), how).drop(lookup.key)
     salted = lookup_join(skewed, lookup, ["key"], how)
     assert "Broadcast" not in plan_of(salted)
@@ -44,7 +45,8 @@ def test_only_a_lookup_within_the_limit_is_broadcast(spark):
     large = spark.range(1_000_000).selectExpr("id % 2 AS key")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         assert not fits_broadcast(large.distinct())
-        assert "BroadcastHashJoin" in plan_of(lookup_join(large, measured(large.distinct()), ["key"]))
+        joined = lookup_join(large, measured(large.distinct()), ["key"])
+        assert "BroadcastHashJoin" in plan_of(joined)
 
 
 def test_hot_and_ordinary_keys_take_different_routes(skewed):
@@ -80,5 +82,8 @@ def test_an_observed_lookup_keeps_unknown_keys_and_drops_unused_ones(spark, dime
 
 def test_new_members_go_on_from_the_highest_id(spark, dimension):
     rows = literal_table(spark, [("z",), (None,), ("b",), ("z",)], "code string")
-    added = keys.new_members(dimension, rows, "code", lambda k: keys.key_dimension([k], "code", "id"))
-    assert_same_rows(added, [(4, "b"), (5, "z")])
+
+    def number(unseen):
+        return keys.key_dimension([unseen], "code", "id")
+
+    assert_same_rows(keys.new_members(dimension, rows, "code", number), [(4, "b"), (5, "z")])

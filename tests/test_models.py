@@ -83,9 +83,10 @@ def test_predictions_are_calibrated_stored_and_explained(spark, tmp_path, medium
 
 def test_every_listed_holder_gets_one_probability(spark, awkward_tables, awkward_rows):
     predictions = theft.predict_theft(spark, awkward_tables).collect()
-    assert Counter(row[:2] for row in predictions) == Counter(r[:2] for r in awkward_rows["raw_tests"])
+    listed = Counter(row[:2] for row in awkward_rows["raw_tests"])
+    assert Counter(row[:2] for row in predictions) == listed
     assert all(0 <= row.prediction <= 1 for row in predictions)
-    assert len(set(predictions)) == len({row[:2] for row in predictions})
+    assert len(set(predictions)) == len(listed)
 
 
 def test_an_additive_model_finds_the_evidence_that_matters(spark, tmp_path):
@@ -135,7 +136,8 @@ def test_use_classes_come_from_the_other_folds(spark, awkward_tables):
     assert_matches_sql(predicted.drop("predicted_use"), awkward_tables, declared)
     holders = frame(predicted)
     for fold, members in holders.groupby("fold"):
-        assert set(members.predicted_use) <= set(holders.declared_use[holders.fold != fold].dropna())
+        learned = holders.declared_use[holders.fold != fold].dropna()
+        assert set(members.predicted_use) <= set(learned)
 
 
 def test_load_profiles_explain_most_of_the_spread(spark, medium_tables):
@@ -148,10 +150,13 @@ def test_load_profiles_explain_most_of_the_spread(spark, medium_tables):
 
 def test_load_shapes_are_scaled_quarterly_means(spark, awkward_tables):
     shapes = f"""{SELECTED}
-        SELECT acct_nbr, m[1] / total AS q1, m[2] / total AS q2, m[3] / total AS q3, m[4] / total AS q4
+        SELECT acct_nbr, m[1] / total AS q1, m[2] / total AS q2, m[3] / total AS q3,
+            m[4] / total AS q4
         FROM (
             SELECT acct_nbr, list(mean ORDER BY part) AS m, sum(mean) AS total
-            FROM (SELECT acct_nbr, quarter(date) AS part, avg(energy) AS mean FROM usable GROUP BY ALL)
+            FROM (
+                SELECT acct_nbr, quarter(date) AS part, avg(energy) AS mean FROM usable GROUP BY ALL
+            )
             WHERE acct_nbr <> '' GROUP BY ALL HAVING count(*) = 4 AND total > 0
         )
     """
@@ -184,8 +189,8 @@ def test_forecasts_ignore_the_held_out_readings(spark, tmp_path, awkward_rows, a
         return account, successor, meter, rate, energy, day, *origin
 
     readings = [changed(*reading) for reading in awkward_rows["raw_consumptions"]]
-    again = forecast.forecast_meter_energy(spark, write_exports(tmp_path, raw_consumptions=readings))
-    assert_same_rows(again.drop("actual"), rows)
+    altered = write_exports(tmp_path, raw_consumptions=readings)
+    assert_same_rows(forecast.forecast_meter_energy(spark, altered).drop("actual"), rows)
 
 
 def test_a_lone_holder_leaves_nothing_to_learn_but_fails_no_job(spark, tmp_path):

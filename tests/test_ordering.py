@@ -19,7 +19,8 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 def pairs():
     """Distinct values in groups, of which the null group spans several ranges."""
     rng = random.Random(3)
-    return [(rng.choice([None, None, None, None, "a", "b"]), v) for v in rng.sample(range(9999), 801)]
+    groups = [None, None, None, None, "a", "b"]
+    return [(rng.choice(groups), value) for value in rng.sample(range(9999), 801)]
 
 
 @pytest.fixture
@@ -48,7 +49,7 @@ def test_equal_rows_spread_over_ranges_and_still_get_their_own_ids(spark):
 
 
 def test_keys_sort_by_code_point_with_null_last(spark):
-    ordered = ["", "M10", "M2", "m1", "Μ1", "￿", "😀", None]
+    ordered = ["", "M10", "M2", "m1", "Μ1", "\uffff", "😀", None]
     rows = literal_table(spark, [(key,) for key in reversed(ordered * 2)], "key string")
     assert_same_rows(key_dimension([rows], "key", "id"), enumerate(ordered))
 

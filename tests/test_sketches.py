@@ -23,7 +23,8 @@ def test_distinct_counts_are_within_five_percent(spark, tables):
 
 def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, tables):
     groups = defaultdict(list)
-    for *key, energy in run_sql(tables, f"{SELECTED} SELECT rate, year(date), energy FROM usable")[1]:
+    _, readings = run_sql(tables, f"{SELECTED} SELECT rate, year(date), energy FROM usable")
+    for *key, energy in readings:
         groups[tuple(key)].append(energy)
     rows = sketches.approx_energy_quantiles(spark, tables).collect()
     assert {row[:2]: row.reading_count for row in rows} == {k: len(v) for k, v in groups.items()}

@@ -78,7 +78,12 @@ def test_phase_and_power_come_from_the_first_phase_word(spark, tmp_path):
             ("1", 0, None, None, None, None, "test"),
             ("1", 0, None, None, "soon", None, "test"),
         ),
-        (staging.clean_requests, "raw_requests", request("", "test", 0), request("soon", "test", 1)),
+        (
+            staging.clean_requests,
+            "raw_requests",
+            request("", "test", 0),
+            request("soon", "test", 1),
+        ),
     ],
     ids=["thefts", "contracts", "requests"],
 )

@@ -58,7 +58,7 @@ def run_with_mishaps(spark, tmp_path, awkward_rows, monkeypatch):
     ],
     ids=["monthly energy", "meter state", "reconnections"],
 )
-def test_the_final_table_does_not_depend_on_mishaps(run_with_mishaps, awkward_tables, job, table, sql):
+def test_mishaps_leave_no_trace_in_the_table(run_with_mishaps, awkward_tables, job, table, sql):
     assert_matches_sql(run_with_mishaps(job, table)[1], awkward_tables, sql)
 
 
@@ -79,7 +79,8 @@ def test_meter_ids_are_dense_and_never_change(run_with_mishaps, awkward_tables):
 def test_a_meter_that_arrives_later_gets_the_next_id(spark, tmp_path):
     for number, meters in enumerate([["b"], ["b", None, "a"]]):
         rows = [("1", 0, meter, None, None, None, "train", n) for n, meter in enumerate(meters)]
-        write_rows(tmp_path / f"raw_consumptions.parquet/{number}.parquet", "raw_consumptions", rows)
+        path = tmp_path / "raw_consumptions.parquet" / f"{number}.parquet"
+        write_rows(path, "raw_consumptions", rows)
         table = readings.stream_meter_ids(spark, str(tmp_path), str(tmp_path / "out"))
     assert_same_rows(table, [("b", 0, 2, None), ("a", 1, 1, None), (None, 2, 1, None)])
 

@@ -81,7 +81,8 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     tens = F.expr("id div 10")
     table.replace_partitions(spark.range(8, 12), tens)
-    assert_same_rows(table.replace_partitions(spark.range(19, 21), tens), [(8,), (9,), (19,), (20,)])
+    merged = table.replace_partitions(spark.range(19, 21), tens)
+    assert_same_rows(merged, [(8,), (9,), (19,), (20,)])
     assert str(tmp_path / "v000001" / "partition=0") in table.data_folders()
     assert_same_rows(table.read_partitions([2, 7]), [(20,)])
     assert_same_rows(table.read_partitions([7]), [])

@@ -47,7 +47,8 @@ def as_exported(tmp_path, small_tables) -> str:
         blanked = [] if layout.blank_is_null else ["string"]
         kinds = layout.table_types.items()
         columns = [f"coalesce({name}, '')" if kind in blanked else name for name, kind in kinds]
-        _, tables[layout.table] = run_sql(small_tables, f"SELECT {','.join(columns)} FROM {layout.table}")
+        blanked_rows = f"SELECT {', '.join(columns)} FROM {layout.table}"
+        _, tables[layout.table] = run_sql(small_tables, blanked_rows)
     return write_exports(tmp_path, **tables)
 
 
