@@ -15,3 +15,7 @@ class MissingColumns(InputError):
 
 class UnreadableValue(InputError):
     """A strict run met a value or a line that it cannot read."""
+
+
+class StaleTable(InputError):
+    """A stored fact holds ids from dimensions that have since been numbered anew."""

@@ -43,10 +43,16 @@ HAS_READING_KEY = (
 def merge_accounts(accounts: StoredTable, delivery: Iterable[DataFrame]) -> DataFrame:
     """Give the delivery's unknown accounts the next free ids, and return the stored dimension.
 
-    No stored id changes, and merging the same delivery again adds nothing.
+    No stored id changes, and merging the same delivery again adds nothing. ``is_new`` marks the
+    accounts that were merged in since the dimension was built.
     """
+    stored = accounts.read()
+    built = accounts.current().notes.get("built_ids")
+    built = stored.count() if built is None else built
     mentions = union_all(rows.select("acct_nbr") for rows in delivery)
-    return accounts.append(new_members(accounts.read(), mentions, "acct_nbr", dimensions.accounts))
+    added = new_members(stored, mentions, "acct_nbr", dimensions.accounts)
+    merged = accounts.append(added, {"built_ids": built})
+    return merged.withColumn("is_new", F.col("account_id") >= built)
 
 
 def merge_readings(newest: StoredTable, rejects: StoredTable, delivery: DataFrame) -> DataFrame:
@@ -129,12 +135,15 @@ def upsert_readings(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def extend_account_ids(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store the accounts of the first delivery, then add those of the second under new ids."""
+    """Merge the accounts of the second delivery into the stored dimension, under new ids.
+
+    If there is no stored dimension yet, that of the first delivery is stored before.
+    """
     mentions = _account_mentions(spark, folder)
     table = Warehouse(spark, output).table("accounts")
-    known = table.replace(dimensions.accounts(mentions.where("came_first"))).count()
-    merged = merge_accounts(table, [mentions.where("NOT came_first")])
-    return merged.withColumn("is_new", F.col("account_id") >= known)
+    if not table.current():
+        table.replace(dimensions.accounts(mentions.where("came_first")))
+    return merge_accounts(table, [mentions.where("NOT came_first")])
 
 
 def audit_id_drift(spark: SparkSession, folder: str) -> DataFrame:

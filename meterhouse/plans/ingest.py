@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from meterhouse.errors import MissingColumns, UnreadableValue
 from meterhouse.functions.values import translate_labels
 from meterhouse.operators.columns import evaluate_once
-from meterhouse.operators.joins import lookup_join
-from meterhouse.operators.ordering import close_gaps
+from meterhouse.operators.joins import lookup_join, measured
+from meterhouse.operators.unions import union_all
 from meterhouse.scratch import output_folder
 from meterhouse.sources import files, layouts
 from meterhouse.sources.deliveries import (
@@ -94,9 +94,7 @@ def typed_rows(
         _require_well_formed(lines, headers, layout)
     indexes = F.array(*(field_index(layout.header(name)) for name in layout.types))
     bound = headers.withColumn("indexes", indexes)
-    data = data_lines(lines, bound.where(F.array_min("indexes") >= 0))
-    if numbered:
-        data = close_gaps(data, FILE, "line_no", "file_row")
+    data = data_lines(lines, bound.where(F.array_min("indexes") >= 0), numbered)
 
     values, readable = [], F.size("fields") == F.size("names")
     for slot, (name, kind) in enumerate(layout.types.items()):
@@ -125,7 +123,7 @@ def common_fields(lines: DataFrame) -> DataFrame:
     )
     values = F.transform("indexes", lambda index: F.get("fields", index))
     return (
-        with_fields(data_lines(lines, bound))
+        with_fields(data_lines(lines, measured(bound)))
         .where(F.col("line_text") != F.col("header_text"))
         .where(F.size("fields") == F.size("names"))
         .select(*FILE, "line_no", "column_names", values.alias("field_values"))
@@ -195,12 +193,17 @@ def quarantine_bad_lines(spark: SparkSession, folder: str, output: str | None =
     malformed = bad_lines(lines, headers)
     rejected = StoredTable(spark, files.join(quarantine, "lines")).replace(malformed)
 
-    def tally(rows: DataFrame, read: int, bad: int) -> DataFrame:
+    def tally(rows: DataFrame, read: str, bad: str) -> DataFrame:
         return rows.selectExpr(*FILE, f"{read} AS read", f"{bad} AS bad")
 
-    tallies = tally(headers, 0, 0).union(tally(data_lines(lines, headers), 1, 0))
+    # The lines read are the non-empty ones, less the header.
+    tallies = [
+        tally(lines, "int(line_text != '')", "0"),
+        tally(headers, "-int(header_text != '')", "0"),
+        tally(rejected, "0", "1"),
+    ]
     counts = (
-        tallies.union(tally(rejected, 0, 1))
+        union_all(tallies)
         .groupBy(*FILE)
         .agg(F.sum("read").alias("lines_read"), F.sum("bad").alias("lines_rejected"))
     )

@@ -1,6 +1,7 @@
 """Repair the raw exports and give their columns short names and proper types.
 
 Staging is row by row: it never adds, drops or shuffles rows. Every other job starts from it.
+Repairs of a train file go by ``file_split``, so they never reach a test row.
 """
 
 import datetime

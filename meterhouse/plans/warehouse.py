@@ -1,16 +1,16 @@
 """Build and store the warehouse: eight dimensions, then seven tables keyed by their ids."""
 
-import dataclasses
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.concurrency import map_concurrently
+from meterhouse.errors import StaleTable
 from meterhouse.operators.unions import union_all
 from meterhouse.plans import dimensions, facts
-from meterhouse.plans.staging import STANDARD_RULES, Rules, stage
+from meterhouse.plans.staging import STANDARD_RULES, Rules, load_staged, stage
 from meterhouse.scratch import output_folder
 from meterhouse.sources import files
 from meterhouse.sources.exports import fingerprint, load_export
@@ -29,7 +29,7 @@ from meterhouse.sources.layouts import (
     Layout,
 )
 from meterhouse.sources.literals import literal_table
-from meterhouse.sources.tables import Commit, StoredTable
+from meterhouse.sources.tables import StoredTable
 
 PRIMARY = "primary"
 INTERMEDIATE = "intermediate"
@@ -108,65 +108,59 @@ class Warehouse:
         return StoredTable(self.spark, place, self.file_format)
 
     def read(self, name: str) -> DataFrame:
-        """Read a stored table."""
-        return self.table(name).read()
+        """Read a stored table. A fact is refused if its dimensions have been rebuilt without it."""
+        rows = self.table(name).read()
+        if not self._has_current_ids(name):
+            raise StaleTable(f"{name} is older than its dimensions; resume the build")
+        return rows
 
     def read_or_build(self, exports: str, names: Sequence[str]) -> list[DataFrame]:
-        """Read the named tables, first building those that have never been stored.
-
-        Whatever is stored stays as it is, even if the exports have changed since.
-        """
-        stored = self._build(exports, names, STANDARD_RULES, keep=lambda commit, _: True).stored
-        return [stored[name] for name in names]
+        """Read the named tables, first building those that have never been stored."""
+        self.build(exports, [name for name in names if not self.table(name).current()])
+        return [self.read(name) for name in names]
 
     def build(
         self,
         exports: str,
-        names: Iterable[str] = TABLES,
+        names: Collection[str] = TABLES,
         rules: Rules = STANDARD_RULES,
         resume: bool = False,
     ) -> Build:
         """Build the named tables, and the dimensions that they need, from the folder ``exports``.
 
-        All input is checked before anything is written. With ``resume``, a table is kept if it was
-        stored in full from the same files under the same rules. Ids depend on nothing else, so
-        kept and new tables always fit together.
+        All input is checked before anything is written. A needed dimension is kept if it was stored
+        in full from the same files under the same rules. With ``resume``, so is a named table.
         """
+        origins = self._origins(exports, _with_dimensions(names), rules)
+        stored = {}
+        for name, origin in origins.items():
+            may_keep = (resume or name not in names) and set(TABLES[name].dimensions) <= set(stored)
+            if may_keep and self._was_built_from(name, origin):
+                stored[name] = self.table(name).read()
+        kept, missing = list(stored), [name for name in origins if name not in stored]
 
-        def keep(commit: Commit, origin: dict) -> bool:
-            return resume and commit.notes == origin and commit.file_format == self.file_format
-
-        return self._build(exports, names, rules, keep)
-
-    def _build(
-        self, exports: str, names: Iterable[str], rules: Rules, keep: Callable[[Commit, dict], bool]
-    ) -> Build:
-        names = _with_dimensions(names)
-        origins = self._origins(exports, names, rules)
-        commits = {name: self.table(name).current() for name in names}
-        kept = [name for name in names if commits[name] and keep(commits[name], origins[name])]
-        missing = [name for name in names if name not in kept]
         loaded, staged = self._load(exports, missing, rules)
-
         keys = facts.reading_keys(staged[CONSUMPTIONS]) if READING_FACT in missing else None
-        stored = {name: self.read(name) for name in kept}
 
-        def store(name: str) -> DataFrame:
+        def store_dimension(name: str) -> DataFrame:
+            inputs = staged if keys is None else staged | {CONSUMPTIONS: keys}
+            rows = TABLES[name].build(*(inputs[layout] for layout in TABLES[name].exports))
+            return self.table(name).replace(rows, {"origin": origins[name]})
+
+        def store_fact(name: str) -> DataFrame:
             table = TABLES[name]
-            inputs = {layout: staged[layout] for layout in table.exports}
-            if name in DIMENSIONS and CONSUMPTIONS in inputs and keys is not None:
-                inputs[CONSUMPTIONS] = keys
-            ids = [stored[dimension] for dimension in table.dimensions]
-            shared = {"keys": keys} if name == READING_FACT else {}
-            rows = table.build(*inputs.values(), *ids, **shared)
-            return self.table(name).replace(rows, origins[name])
-
-        for group in (DIMENSIONS, FACTS):
+            inputs = [*map(staged.get, table.exports), *map(stored.get, table.dimensions)]
+            rows = table.build(*inputs, keys=keys) if name == READING_FACT else table.build(*inputs)
+            notes = {"origin": origins[name], "numberings": self._numberings(name)}
+            return self.table(name).replace(rows, notes)
+
+        for group, store in [(DIMENSIONS, store_dimension), (FACTS, store_fact)]:
             due = [name for name in missing if name in group]
             stored.update(zip(due, map_concurrently(self.spark, store, due)))
         return Build(loaded, staged, stored, kept)
 
     def _load(self, exports: str, names: Sequence[str], rules: Rules) -> tuple[dict, dict]:
+        """Give, by layout, the loaded and the staged exports that the named tables are made of."""
         loaded, staged = {}, {}
 
         def load(layout: Layout) -> None:
@@ -178,13 +172,26 @@ class Warehouse:
         return loaded, staged
 
     def _origins(self, exports: str, names: Sequence[str], rules: Rules) -> dict[str, dict]:
+        """Describe, for each table, everything on which its stored files depend."""
         marks = {one: fingerprint(self.spark, exports, one) for one in exports_behind(names)}
-        repairs = repr(dataclasses.replace(rules, strict=False))
+        options = {"rules": repr(replace(rules, strict=False)), "format": self.file_format}
         return {
-            name: {"rules": repairs, **{one.table: marks[one] for one in exports_behind([name])}}
+            name: options | {layout.table: marks[layout] for layout in exports_behind([name])}
             for name in names
         }
 
+    def _was_built_from(self, name: str, origin: dict) -> bool:
+        commit = self.table(name).current()
+        return bool(commit) and commit.notes.get("origin") == origin and self._has_current_ids(name)
+
+    def _has_current_ids(self, name: str) -> bool:
+        return self.table(name).current().notes.get("numberings", {}) == self._numberings(name)
+
+    def _numberings(self, name: str) -> dict[str, str]:
+        """Name the write that numbered each of a table's dimensions; later appends keep its ids."""
+        commits = {one: self.table(one).current() for one in TABLES[name].dimensions}
+        return {one: commit.folders[0] for one, commit in commits.items() if commit}
+
 
 def summarize(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count each table's rows and add up its ids, as a checksum by which to compare builds.
@@ -306,8 +313,8 @@ def fact_records(spark: SparkSession, folder: str, output: str | None = None) ->
 def fact_records_located(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """List the id-keyed account records with their positions, storing only the dimensions."""
     needed = FACTS["factored_records"].dimensions
-    build = Warehouse(spark, output).build(folder, needed)
-    return facts.located_records(build.staged[RECORDS], *(build.stored[name] for name in needed))
+    stored = Warehouse(spark, output).build(folder, needed, resume=True).stored
+    return facts.located_records(load_staged(spark, folder, RECORDS), *map(stored.get, needed))
 
 
 def fact_locations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

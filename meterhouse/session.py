@@ -16,8 +16,9 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A build has several hundred generated classes. Keep them, under one class loader.
+    # A build has several hundred generated classes. Keep and share them, under one class loader.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

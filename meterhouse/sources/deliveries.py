@@ -11,6 +11,7 @@ from meterhouse.errors import MissingInput
 from meterhouse.functions.delimited import split_fields
 from meterhouse.operators.columns import evaluate_once, require_columns
 from meterhouse.operators.joins import lookup_join, measured
+from meterhouse.operators.ordering import close_gaps
 from meterhouse.sources import files
 from meterhouse.sources.delimited import with_file_positions
 from meterhouse.sources.layouts import DELIVERED
@@ -38,16 +39,24 @@ def load_lines(spark: SparkSession, folder: str, dataset: str | None = None) ->
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """Give one row per file, with the number, the text and the names of its first line."""
-    firsts = measured(lines.groupBy(*FILE).agg(F.min("line_no").alias("line_no")))
-    headers = measured(lines.join(firsts, [*FILE, "line_no"], "semi"))
-    named = headers.withColumnsRenamed({"line_no": "header_no", "line_text": "header_text"})
-    return evaluate_once(named, "names", split_fields(F.col("header_text")))
+    line = F.struct(F.col("line_no").alias("header_no"), F.col("line_text").alias("header_text"))
+    headers = lines.groupBy(*FILE).agg(F.min(line).alias("first")).select(*FILE, "first.*")
+    return evaluate_once(measured(headers), "names", split_fields(F.col("header_text")))
 
 
-def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Give the non-empty lines below the header of each file in ``headers``, with its columns."""
+def data_lines(lines: DataFrame, headers: DataFrame, numbered: bool = False) -> DataFrame:
+    """Give the non-empty lines below the header of each file in ``headers``, with its columns.
+
+    ``numbered`` adds ``file_row``, a line's place among these lines of its file.
+    """
     filled = lines.where(F.col("line_text") != "")
-    return lookup_join(filled, headers, FILE, where=F.col("line_no") > F.col("header_no"))
+    below = F.col("line_no") > F.col("header_no")
+    if not numbered:
+        return lookup_join(filled, headers, FILE, where=below)
+    ranked = close_gaps(filled, FILE, "line_no", "file_row")
+    return lookup_join(ranked, headers, FILE, where=below, keys_like=filled).withColumn(
+        "file_row", F.expr("file_row - int(header_text != '')")
+    )
 
 
 def with_fields(lines: DataFrame) -> DataFrame:

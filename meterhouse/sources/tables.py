@@ -92,8 +92,10 @@ class StoredTable:
         return self._publish(rows, WRITERS[self.file_format], lambda _, new: [new], notes)
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
-        """Add ``rows``, without rewriting the others, and return the table as read back."""
+        """Add ``rows`` and ``notes`` to the earlier ones, and return the table as read back."""
         self._require_same_shape(rows)
+        earlier = self.current()
+        notes = {**(earlier.notes if earlier else {}), **(notes or {})}
         return self._publish(rows, WRITERS[self.file_format], lambda old, new: [*old, new], notes)
 
     def replace_partitions(self, rows: DataFrame, partition: Column) -> DataFrame:

@@ -42,8 +42,9 @@ def test_no_account_is_added_twice(spark, tmp_path, monkeypatch, lose_next_commi
     assert_same_rows(table.read(), enumerate("bd"))
 
     monkeypatch.undo()
+    merged = [(0, "b", False), (1, "d", False), (2, "a", True), (3, None, True)]
     for _ in range(2):
-        assert_same_rows(increments.merge_accounts(table, delivery), enumerate([*"bda", None]))
+        assert_same_rows(increments.merge_accounts(table, delivery), merged)
 
 
 def test_readings_merge_the_same_in_any_order_and_any_number_of_times(

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from meterhouse.errors import MissingInput, UnreadableValue
+from meterhouse.errors import MissingInput, StaleTable, UnreadableValue
 from meterhouse.plans import audits, audits_sql, facts, publishing, warehouse, warehouse_sql
 from meterhouse.plans.staging import Rules
 from meterhouse.plans.warehouse import DIMENSIONS, FACTS, READING_FACT, TABLES, Warehouse
@@ -119,6 +119,19 @@ def test_a_resumed_build_does_only_what_is_missing_or_stale(
     assert fourth == third | {"uses": "built", "factored_records": "built"}
 
 
+def test_facts_share_stored_dimensions_and_go_stale_with_them(spark, tmp_path, awkward_tables):
+    stored = Warehouse(spark, str(tmp_path))
+    stored.build(awkward_tables, ["tests"])
+    assert stored.build(awkward_tables, ["factored_requests"]).kept == ["accounts"]
+    assert stored.read("tests").count() > 0
+
+    stored.build(awkward_tables, ["accounts"])
+    with pytest.raises(StaleTable):
+        stored.read("tests")
+    assert stored.build(awkward_tables, ["tests"], resume=True).kept == ["accounts"]
+    assert_matches_sql(stored.read("tests"), awkward_tables, warehouse_sql.FACT_TESTS)
+
+
 def test_an_audited_build_stores_its_profile_and_findings(spark, tmp_path, awkward_tables):
     checks = audits.build_warehouse_audited(spark, awkward_tables, str(tmp_path))
     assert_matches_sql(checks, awkward_tables, audits_sql.FINDING_COUNTS)
