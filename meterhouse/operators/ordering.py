@@ -41,15 +41,15 @@ def sort_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.withColumn("_tie", F.spark_partition_id()).orderBy(*order, "_tie").drop("_tie")
 
 
-def dense_ids(rows: DataFrame, order: Sequence[Column], name: str, start: int = 0) -> DataFrame:
-    """Number the rows from ``start``, without gaps, in the given order. The id comes first.
+def dense_ids(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number the rows from 0, without gaps, in the given order. The id comes first.
 
     Only one row count per range is collected.
     """
     ranged = _sorted_slots(rows, order)
     ranges = ranged.rdd.getNumPartitions()
     sizes = dict(ranged.groupBy("_range").count().collect()) if ranges > 1 else {}
-    first_ids = accumulate((sizes.get(index, 0) for index in range(ranges)), initial=start)
+    first_ids = accumulate((sizes.get(index, 0) for index in range(ranges)), initial=0)
     first_id = f"array({', '.join(f'{first}L' for first in first_ids)})[_range]"
     identity = F.expr(f"{first_id} + _slot % {1 << ROW_BITS}L")
     return ranged.select(identity.alias(name), "*").drop("_range", "_slot")

@@ -7,7 +7,8 @@ located AS (
     SELECT acct_nbr, acct_wgs84_x AS x, acct_wgs84_y AS y,
         EXISTS (FROM raw_thefts t WHERE t.acct_nbr = r.acct_nbr) AS theft
     FROM raw_records r
-    WHERE acct_nbr <> '' AND abs(x) <= 180 AND abs(y) <= 90 AND (x <> 0 OR y <> 0)
+    WHERE acct_nbr <> '' AND isfinite(x + y) AND abs(x) <= 180 AND abs(y) <= 90
+        AND (x <> 0 OR y <> 0)
     QUALIFY row_number() OVER (PARTITION BY acct_nbr ORDER BY x, y) = 1
 ),
 pairs AS (

@@ -4,13 +4,14 @@ Within the exports, the train files and the thefts count as the first delivery,
 and the list to be scored as the second.
 """
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.concurrency import map_concurrently, run_concurrently
-from meterhouse.operators.joins import null_safe_join
+from meterhouse.operators.joins import lookup_join, null_safe_join
 from meterhouse.operators.keys import encode_key, new_members
 from meterhouse.operators.ordering import nulls_last, running_totals
 from meterhouse.operators.unions import union_all
@@ -19,7 +20,7 @@ from meterhouse.plans.ingest import ingest_consumption_files
 from meterhouse.plans.selections import HOLDER, ORIGIN, newest_versions
 from meterhouse.plans.staging import load_staged, stage_readings
 from meterhouse.plans.warehouse import READING_FACT, Warehouse
-from meterhouse.scratch import output_folder
+from meterhouse.scratch import materialize, output_folder
 from meterhouse.sources import files
 from meterhouse.sources.exports import load_exports
 from meterhouse.sources.layouts import (
@@ -30,6 +31,7 @@ from meterhouse.sources.layouts import (
     THEFTS,
     TRAIN,
     WITH_ACCOUNTS,
+    Layout,
 )
 from meterhouse.sources.tables import StoredTable
 
@@ -82,16 +84,23 @@ def merge_readings(newest: StoredTable, rejects: StoredTable, delivery: DataFram
 
 
 def append_readings(warehouse: Warehouse, delivery: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Append staged readings to the stored reading fact, and return that table.
+    """Append the staged readings of delivered files to the stored reading fact, and return it.
 
-    Their unknown accounts, meters and tariffs first get the next free ids. The fact remembers a
-    checksum of each delivery, so appending the same one again changes nothing.
+    Their unknown accounts, meters and tariffs first get the next free ids. A file that was appended
+    before, with the same name and content, is skipped.
     """
     fact = warehouse.table(READING_FACT)
-    checksum = str(delivery.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])
-    appended = fact.current().notes.get("deliveries", [])
-    if checksum in appended:
-        return fact.read()
+    ledger = StoredTable(warehouse.spark, files.join(warehouse.folder, "appended_files"))
+    content = F.bit_xor(F.xxhash64("*")).alias("checksum")
+    new_files = delivery.groupBy("file_name").agg(content)
+
+    # A ledger row counts only once the fact names its load, so a stop in between loses no file.
+    loads, load = fact.current().notes.get("loads", []), uuid.uuid4().hex
+    if loads:
+        done = ledger.read().where(F.col("load").isin(loads))
+        new_files = new_files.join(done, new_files.columns, "anti")
+    entered = ledger.append(new_files.withColumn("load", F.lit(load))).where(F.col("load") == load)
+    readings = materialize(lookup_join(delivery, entered, ["file_name"], "semi"))
 
     numbering = {
         "accounts": ("acct_nbr", dimensions.accounts),
@@ -101,10 +110,10 @@ def append_readings(warehouse: Warehouse, delivery: DataFrame, tariffs: DataFram
 
     def extend(name: str) -> DataFrame:
         table = warehouse.table(name)
-        return table.append(new_members(table.read(), delivery, *numbering[name]))
+        return table.append(new_members(table.read(), readings, *numbering[name]))
 
-    rows = facts.consumptions(delivery, *map_concurrently(warehouse.spark, extend, numbering))
-    return fact.append(rows, {"deliveries": [*appended, checksum]})
+    rows = facts.consumptions(readings, *map_concurrently(warehouse.spark, extend, numbering))
+    return fact.append(rows, {"loads": [*loads, load]})
 
 
 def append_delivered_readings(
@@ -172,13 +181,12 @@ def encode_known_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _account_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """List the account of every exported row, and whether it ``came_first``."""
-    return union_all(
-        rows.select(
-            "acct_nbr",
-            (F.col("file_split") == TRAIN if layout.has_splits else F.lit(layout is THEFTS)),
-        ).toDF("acct_nbr", "came_first")
-        for layout, rows in zip(WITH_ACCOUNTS, load_exports(spark, folder, WITH_ACCOUNTS))
-    )
+
+    def mentions(layout: Layout, rows: DataFrame) -> DataFrame:
+        first = F.col("file_split") == TRAIN if layout.has_splits else F.lit(layout is THEFTS)
+        return rows.select("acct_nbr", first.alias("came_first"))
+
+    return union_all(map(mentions, WITH_ACCOUNTS, load_exports(spark, folder, WITH_ACCOUNTS)))
 
 
 JOBS = [

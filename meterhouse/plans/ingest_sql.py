@@ -117,7 +117,7 @@ FROM good WHERE dataset = 'thefts'
 HEADER_REPORT = f"""{CELLS}
 SELECT dataset, file_name,
     coalesce(array_to_string(list_sort(missing), ','), '') AS missing_columns,
-    coalesce(array_to_string(list_sort(extra), ','), '') AS extra_columns,
+    coalesce(array_to_string(list_sort(list_distinct(extra)), ','), '') AS extra_columns,
     len(missing) = 0 AS accepted
 FROM (
     SELECT dataset, file_name,

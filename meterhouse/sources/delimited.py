@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from meterhouse.errors import UnreadableValue
 from meterhouse.functions.delimited import split_fields
 from meterhouse.operators.columns import quoted, require_columns, require_readable
-from meterhouse.operators.joins import lookup_join
 from meterhouse.scratch import materialize
 from meterhouse.sources.layouts import Layout
 
@@ -83,7 +82,9 @@ def with_file_positions(scan: DataFrame, name: str, per_file: bool = False) -> D
     stored_order = Window.partitionBy("_file" if per_file else F.lit(0)).orderBy(*block)
     shift = F.sum("size").over(stored_order) - F.col("size") - F.col("first")
     shifts = materialize(sizes.select(*block, shift.alias("_shift")))
-    shifted = lookup_join(marked, shifts, block).withColumn(name, F.col(name) + F.col("_shift"))
+    # Seeing that there is one shift per block, Catalyst drops the join if no position is used.
+    per_block = shifts.groupBy(*block).agg(F.max("_shift").alias("_shift"))
+    shifted = marked.join(per_block, block, "left").withColumn(name, F.col(name) + F.col("_shift"))
     return shifted.drop(*block, "_shift")
 
 

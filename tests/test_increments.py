@@ -81,7 +81,21 @@ def test_a_delivery_rewrites_only_its_own_years(spark, tmp_path, stores):
     assert stores[0].current().folders == ["v000001/partition=2020", "v000002/partition=2021"]
 
 
-def test_a_delivery_is_appended_once(spark, tmp_path, awkward_tables):
-    for _ in range(2):
-        fact = increments.append_delivered_readings(spark, awkward_tables, str(tmp_path))
-    assert_matches_sql(fact, awkward_tables, increments_sql.READING_FACT_WITH_DELIVERY)
+def test_each_delivered_file_is_appended_once(spark, tmp_path, monkeypatch):
+    exports = write_exports(tmp_path / "exports", raw_tests=[("known", 0, None)])
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def deliver(name, account):
+        header = "|".join(map(CONSUMPTIONS.header, CONSUMPTIONS.types))
+        (inbox / name).write_text(f"{header}\n{account}|0|meter|10|5|2023-1-1\n")
+        output = str(tmp_path / "warehouse")
+        fact = increments.append_delivered_readings(spark, exports, output, str(inbox))
+        return sorted(row.account_id for row in fact.collect())
+
+    assert deliver("north.csv", "new") == [1]
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr("meterhouse.plans.facts.consumptions")
+        deliver("south.csv", "known")
+    assert deliver("south.csv", "known") == [0, 1]
+    assert deliver("north.csv", "another") == [0, 1, 2]

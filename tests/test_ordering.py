@@ -36,9 +36,9 @@ def by_group(pairs):
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_ids_are_dense_whatever_the_partitioning(table, pairs, partitions):
     values = table.select("value").repartition(partitions)
-    numbered = ordering.dense_ids(values, nulls_last("value"), "id", start=2**40)
+    numbered = ordering.dense_ids(values, nulls_last("value"), "id")
     assert numbered.rdd.getNumPartitions() >= min(partitions, 2)
-    assert_same_rows(numbered, enumerate(sorted(value for _, value in pairs), start=2**40))
+    assert_same_rows(numbered, enumerate(sorted(value for _, value in pairs)))
 
 
 def test_equal_rows_spread_over_ranges_and_still_get_their_own_ids(spark):
