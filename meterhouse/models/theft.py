@@ -1,9 +1,9 @@
 """Learn from the detected thefts which holders are worth an inspection."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.functions.values import finite, translate_labels
+from meterhouse.functions.values import finite
 from meterhouse.models import additive
 from meterhouse.models.additive import AdditiveModel, probability
 from meterhouse.models.folds import with_folds
@@ -26,22 +26,24 @@ from meterhouse.sources.layouts import (
 from meterhouse.sources.tables import StoredTable
 
 EVIDENCE_EXPORTS = (RECORDS, CONSUMPTIONS, REQUESTS, REPRESENTATIONS)
+# For each piece of evidence: what it is, and the function that takes it off its log scale.
 EVIDENCE = {
-    "lasting_drop": "largest fall in daily use that lasted (log ratio)",
-    "lasting_rebound": "largest rise in daily use that lasted (log ratio)",
-    "low_readings": "share of readings a third or more below the usual level",
-    "zero_readings": "share of readings without any energy",
-    "use_spread": "spread of daily use around its seasonal course (log scale)",
-    "use_jitter": "typical change from one reading to the next (log ratio)",
-    "use_persistence": "tendency of unusual use to go on into the next reading",
-    "use_level": "daily kWh (log scale)",
-    "history_length": "number of reading periods (log scale)",
-    "capacity": "contracted kVA (log scale)",
-    "use": "usage class",
-    "disconnections": "number of disconnection requests (log scale)",
-    "reconnections": "number of reconnection requests (log scale)",
-    "supplier_changes": "number of ended supplier contracts (log scale)",
+    "lasting_drop": ("largest lasting fall in daily use, as a factor", F.exp),
+    "lasting_rebound": ("largest lasting rise in daily use, as a factor", F.exp),
+    "low_readings": ("share of readings a third or more below the usual level", F.col),
+    "zero_readings": ("share of readings without any energy", F.col),
+    "use_spread": ("spread of daily use around its seasonal course, as a factor", F.exp),
+    "use_jitter": ("typical change from one reading to the next, as a factor", F.exp),
+    "use_persistence": ("tendency of unusual use to go on into the next reading", F.col),
+    "use_level": ("kWh per day", F.exp),
+    "history_length": ("number of reading periods", F.expm1),
+    "capacity": ("contracted kVA", F.expm1),
+    "use": ("usage class", F.col),
+    "disconnections": ("number of disconnection requests", F.expm1),
+    "reconnections": ("number of reconnection requests", F.expm1),
+    "supplier_changes": ("number of ended supplier contracts", F.expm1),
 }
+REASON = "odds_factor: double, evidence: string, meaning: string, value: string"
 
 
 def record_evidence(records: DataFrame) -> DataFrame:
@@ -91,38 +93,38 @@ def predict_theft(spark: SparkSession, folder: str, output: str | None = None) -
 
 def score_with_saved_model(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Do as ``predict_theft`` does, but with the model that it has stored in ``output``."""
-    model = AdditiveModel.load(_model_table(spark, output))
-    listed, *exports = load_all_staged(spark, folder, TESTS, *EVIDENCE_EXPORTS)
-    evidence = with_evidence(listed.select(*HOLDER).distinct(), *exports)
-    return _publish(model, listed, evidence, output)
+    return _publish(*_restore(spark, folder, output), output)
 
 
-def explain_theft_scores(spark: SparkSession, folder: str, reasons: int = 3) -> DataFrame:
+def explain_theft_scores(
+    spark: SparkSession, folder: str, output: str | None = None, reasons: int = 3
+) -> DataFrame:
     """List, for each holder to be scored, the pieces of evidence that raised its prediction most.
 
-    ``odds_factor`` is how much a piece multiplies the odds of theft, compared with an average
-    value. A holder whose prediction nothing raised has one row, without evidence.
+    ``odds_factor`` is how much a piece multiplies the odds of theft, compared with its median
+    effect among these holders. A holder whose prediction nothing raised has one row, without
+    evidence. The model is the one stored in ``output``, or else is fitted now.
     """
-    model, _, evidence = _train(spark, folder)
-    parts = [
-        F.struct(part, F.lit(name), F.col(name).cast("string"))
-        for name, part in model.parts().items()
-    ]
-    typed = F.array(*parts).cast("array<struct<part: double, evidence: string, value: string>>")
-    raising = F.filter(F.sort_array(typed, asc=False), lambda reason: reason["part"] > 0)
-    return evidence.select(
+    saved = output and _model_table(spark, output).current()
+    model, _, evidence = _restore(spark, folder, output) if saved else _train(spark, folder)
+    parts = model.parts()
+    typical = [F.percentile_approx(part, 0.5) for part in parts.values()]
+    medians = evidence.agg(*typical).first() if parts else []
+
+    def reason(name: str, median: float | None) -> Column:
+        meaning, unscale = EVIDENCE[name]
+        value = F.col(name) if name == "use" else F.format_number(unscale(name), 2)
+        factor = F.exp(parts[name] - median)
+        return F.struct(factor, F.lit(name), F.lit(meaning), value.alias("value"))
+
+    every = F.array(*map(reason, parts, medians)).cast(f"array<struct<{REASON}>>")
+    raising = F.filter(F.sort_array(every, asc=False), lambda one: one["odds_factor"] > 1)
+    ranked = evidence.select(
         *HOLDER,
         probability(model.score()).alias("prediction"),
         F.posexplode_outer(F.slice(raising, 1, reasons)).alias("index", "reason"),
-    ).select(
-        *HOLDER,
-        "prediction",
-        (F.col("index") + 1).cast("bigint").alias("reason_rank"),
-        "reason.evidence",
-        translate_labels("reason.evidence", EVIDENCE).alias("meaning"),
-        "reason.value",
-        F.exp("reason.part").alias("odds_factor"),
     )
+    return ranked.selectExpr(*HOLDER, "prediction", "index + 1L AS reason_rank", "reason.*")
 
 
 def _labelled(records: DataFrame, thefts: DataFrame) -> DataFrame:
@@ -142,6 +144,15 @@ def _train(spark: SparkSession, folder: str) -> tuple[AdditiveModel, DataFrame,
     return model, listed, evidence.where("theft IS NULL")
 
 
+def _restore(
+    spark: SparkSession, folder: str, output: str
+) -> tuple[AdditiveModel, DataFrame, DataFrame]:
+    """Give what ``_train`` gives, but with the stored model."""
+    model = AdditiveModel.load(_model_table(spark, output))
+    listed, *exports = load_all_staged(spark, folder, TESTS, *EVIDENCE_EXPORTS)
+    return model, listed, with_evidence(listed.select(*HOLDER).distinct(), *exports)
+
+
 def _publish(
     model: AdditiveModel, listed: DataFrame, evidence: DataFrame, output: str
 ) -> DataFrame:

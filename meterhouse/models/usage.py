@@ -67,7 +67,7 @@ def usage_evidence(readings: DataFrame) -> DataFrame:
     )
     running = F.col("energy") > 0
     return steps.groupBy(*HOLDER).agg(
-        F.log(F.count("*")).alias("history_length"),
+        F.log1p(F.count("*")).alias("history_length"),
         F.avg(F.when(running, F.col("log_use") - F.col("season"))).alias("use_level"),
         F.avg((~running).cast("int")).alias("zero_readings"),
         F.avg((running & (now < LOW_LOG_RATIO)).cast("int")).alias("low_readings"),

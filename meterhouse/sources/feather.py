@@ -1,7 +1,8 @@
 """Feather (Arrow IPC) files, written and read by the executors one batch at a time."""
 
 import sys
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 from urllib.parse import quote
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from meterhouse.concurrency import map_concurrently
 from meterhouse.errors import MissingInput
 from meterhouse.sources import files
 
@@ -26,23 +28,30 @@ ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 def write_feather(rows: DataFrame, folder: str) -> None:
     """Write one self-contained Feather file per partition into a folder that doesn't exist yet.
 
-    A file gets its final name only when it is complete, and that name depends on the partition
-    alone, so a retried task cannot double rows. An empty table gives one file with the schema.
+    Each task attempt writes a draft of its own, and only those that Spark accepts are published.
+    So a failed, retried or speculative task can neither cut a file short nor double its rows. An
+    empty table gives one file with the schema.
     """
     spark = rows.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(folder)
-    target = files.qualified(spark, folder)
+    drafts = files.qualified(spark, files.join(folder, f"_drafts-{uuid.uuid4().hex}"))
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
-            task = TaskContext.get()
-            number = task.partitionId()
-            _write_part(target, number, task.taskAttemptId(), first.schema, chain([first], batches))
-            yield pa.record_batch({"part": [number]})
+            draft = _write_draft(drafts, first.schema, chain([first], batches))
+            yield pa.record_batch({"part": [TaskContext.get().partitionId()], "draft": [draft]})
 
-    if not rows.mapInArrow(write_partition, "part bigint").collect():
-        _write_part(target, 0, 0, to_arrow_schema(rows.schema), iter(()))
+    def publish(written: tuple[int, str]) -> None:
+        part, draft = written
+        files.rename(spark, draft, files.join(folder, f"part-{part:06d}.feather"))
+
+    try:
+        accepted = rows.mapInArrow(write_partition, "part bigint, draft string").collect()
+        accepted = accepted or [(0, _write_draft(drafts, to_arrow_schema(rows.schema), []))]
+        map_concurrently(spark, publish, accepted)
+    finally:
+        files.remove(spark, drafts)
 
 
 def read_feather(
@@ -70,18 +79,16 @@ def read_feather(
     return names.mapInArrow(read_partition, schema)
 
 
-def _write_part(
-    folder: str, number: int, attempt: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
-) -> None:
-    system, root = _locate(folder)
-    system.create_dir(root)
-    draft = f"{root}/.part-{number:06d}-{attempt}.tmp"
+def _write_draft(drafts: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> str:
+    system, folder = _locate(drafts)
+    system.create_dir(folder)
+    name = uuid.uuid4().hex
     options = pa.ipc.IpcWriteOptions(compression=COMPRESSION, use_threads=False)
-    with system.open_output_stream(draft) as sink:
+    with system.open_output_stream(f"{folder}/{name}") as sink:
         with pa.ipc.new_file(sink, schema, options=options) as writer:
             for batch in batches:
                 writer.write_batch(batch)
-    system.move(draft, f"{root}/part-{number:06d}.feather")
+    return f"{drafts}/{name}"
 
 
 def _read_part(path: str, wanted: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -67,15 +67,23 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new small file, which appears whole or not at all."""
-    system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.tmp")
-    stream = system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.tmp"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file that the caller has just written its final name, which must be free."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
         raise FileExistsError(path)
+    if not system.rename(_locate(spark, draft)[1], location):
+        raise OSError(f"cannot rename {draft} to {path}")
 
 
 def remove(spark: SparkSession, folder: str) -> None:

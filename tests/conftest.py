@@ -7,12 +7,17 @@ from meterhouse.session import local_session
 from tests.awkward import awkward_exports
 from tests.support import AS_IF_LARGE, settings, write_exports
 
-FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "4", "spark.default.parallelism": "4"}
+SETTINGS = {
+    # A failed task gets a second attempt, as it would on a cluster.
+    "spark.master": "local[*,2]",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.default.parallelism": "4",
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(8, FEW_PARTITIONS)
+    session = local_session(8, SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.sources import layouts
@@ -77,6 +78,17 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(found) == len(wanted)
 
 
+def flaky(rows: DataFrame) -> DataFrame:
+    """Make the first attempt of every task die, but only after it has passed on its rows."""
+
+    def die_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    return rows.mapInArrow(die_once, rows.schema)
+
+
 def plan_of(rows: DataFrame) -> str:
     """Give the physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

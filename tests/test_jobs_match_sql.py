@@ -127,7 +127,7 @@ SQL_OF_JOB = {
 
 @pytest.fixture(scope="module", params=["small_tables", "awkward_tables", "empty_tables"])
 def comparisons(spark, request):
-    """Run all jobs on one folder, several at a time, since each leaves most cores idle.
+    """Run the selected jobs on one folder, several at a time, since each leaves most cores idle.
 
     The awkward tables go by the routes for large ones, on which nothing may be broadcast.
     """
@@ -140,8 +140,10 @@ def comparisons(spark, request):
         assert_matches_sql(result, tables, SQL_OF_JOB[job])
         assert not [step for step in forbidden if step in plan_of(result)]
 
+    cases = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = dict.fromkeys(case.callspec.params["job"] for case in cases)
     with settings(spark, AS_IF_LARGE if large else {}), ThreadPoolExecutor(6) as pool:
-        return {job: pool.submit(compare, job) for job in SQL_OF_JOB}
+        return {job: pool.submit(compare, job) for job in selected}
 
 
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)

@@ -10,7 +10,7 @@ from meterhouse.operators import ordering
 from meterhouse.operators.keys import key_dimension
 from meterhouse.operators.ordering import nulls_first, nulls_last
 from meterhouse.sources.literals import literal_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, flaky
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -41,6 +41,12 @@ def test_ids_are_dense_whatever_the_partitioning(table, pairs, partitions):
     assert_same_rows(numbered, enumerate(sorted(value for _, value in pairs)))
 
 
+def test_ids_survive_retried_tasks(spark):
+    values = flaky(spark.range(5000, numPartitions=3).selectExpr("4999 - id AS value"))
+    numbered = ordering.dense_ids(values, nulls_last("value"), "id")
+    assert_same_rows(flaky(numbered), enumerate(range(5000)))
+
+
 def test_equal_rows_spread_over_ranges_and_still_get_their_own_ids(spark):
     copies = spark.range(4000, numPartitions=8).selectExpr("id div 5000 AS value")
     numbered = ordering.dense_ids(copies, nulls_last("value"), "id")

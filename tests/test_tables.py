@@ -16,7 +16,7 @@ from meterhouse.errors import MissingInput
 from meterhouse.sources.feather import read_feather, write_feather
 from meterhouse.sources.literals import literal_table
 from meterhouse.sources.tables import StoredTable
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, flaky
 
 SCHEMA = "text string, number bigint, energy double, day date, flag boolean"
 ROWS = [
@@ -57,6 +57,12 @@ class TestEveryFormat:
         table.append(rows)
         assert_same_rows(table.append(rows), ROWS * 2)
 
+    def test_retried_tasks_leave_nothing_twice(self, spark, table):
+        stored = table.replace(flaky(spark.range(60_000, numPartitions=2)))
+        assert stored.selectExpr("count(id)", "count(DISTINCT id)").first() == (60_000, 60_000)
+        [folder] = table.data_folders()
+        assert [path for path in Path(folder).iterdir() if path.is_dir()] == []
+
     def test_a_failed_write_changes_nothing(self, table, rows):
         with pytest.raises(Exception, match="lost"):
             table.replace(failing(rows))
