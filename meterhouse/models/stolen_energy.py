@@ -33,10 +33,12 @@ def estimate_stolen_energy(spark: SparkSession, folder: str) -> DataFrame:
     )
     theirs = lookup_join(readings, cases.select(*HOLDER), HOLDER, "semi")
     usage = usage_evidence(materialize(theirs))
-    described = cases.join(usage, HOLDER, "left").join(record_evidence(records), HOLDER, "left")
-    evidence = [name for name in described.columns if name not in (*HOLDER, "assessed")]
+    described = with_folds(cases)
+    for summary in (usage, record_evidence(records)):
+        described = described.join(summary, HOLDER, "left")
+    evidence = [name for name in described.columns if name not in (*HOLDER, "fold", "assessed")]
 
-    holders = with_folds(materialize(described)).withColumn("log_assessed", F.log("assessed"))
+    holders = materialize(described).withColumn("log_assessed", F.log("assessed"))
     score = additive.held_out_score(holders, evidence, "log_assessed")
     estimate = F.exp(clamp(F.col("score"), -LARGEST_EXPONENT, LARGEST_EXPONENT))
     return holders.withColumn("score", score).select(

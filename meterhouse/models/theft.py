@@ -75,7 +75,7 @@ def with_evidence(
 def cross_validate_theft_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score every train holder by a model that was fitted without the holder's fold."""
     thefts, records, *others = load_all_staged(spark, folder, THEFTS, *EVIDENCE_EXPORTS)
-    holders = with_folds(with_evidence(of_holders(_labelled(records, thefts)), records, *others))
+    holders = with_evidence(with_folds(of_holders(_labelled(records, thefts))), records, *others)
     score = probability(additive.held_out_score(holders, list(EVIDENCE), "theft"))
     return holders.select(*HOLDER, "fold", "theft", score.alias("score"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.operators.joins import lookup_join
+from meterhouse.operators.joins import lookup_join, measured
 from meterhouse.plans.selections import HOLDER, SERIES, of_holders, reading_periods
 from meterhouse.scratch import materialize
 
@@ -31,7 +31,7 @@ def seasonal_use(periods: DataFrame) -> DataFrame:
     tenure = Window.partitionBy(*SERIES, "successor")
     cycle_days = F.median("period_days").over(tenure)
     cycles = F.greatest(F.rint(F.col("period_days") / cycle_days), F.lit(1))
-    measured = materialize(
+    daily = materialize(
         periods.dropna(subset="period_days")
         .withColumn("covered_days", F.col("period_days") / cycles)
         .withColumn("log_use", F.log(F.col("energy") / F.col("covered_days") + RESTING_KWH))
@@ -41,11 +41,11 @@ def seasonal_use(periods: DataFrame) -> DataFrame:
     )
     deviation = clamp(F.col("log_use") - F.col("usual"), -1.0, 1.0)
     seasons = (
-        measured.where("energy > 0")
+        daily.where("energy > 0")
         .groupBy("rate", "month")
         .agg((F.sum(deviation) / (F.count("*") + SEASON_PRIOR_READINGS)).alias("season"))
     )
-    seasonal = lookup_join(measured, materialize(seasons), ["rate", "month"], "left")
+    seasonal = lookup_join(daily, measured(seasons), ["rate", "month"], "left")
     return seasonal.fillna({"season": 0.0})
 
 

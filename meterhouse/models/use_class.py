@@ -57,7 +57,7 @@ def impute_use_class(spark: SparkSession, folder: str) -> DataFrame:
     That fills the unknown classes, and a prediction that differs from a declared one questions it.
     """
     records, readings = load_all_staged(spark, folder, RECORDS, CONSUMPTIONS)
-    holders = with_folds(materialize(_traits(records, readings)))
+    holders = materialize(_traits(records, readings))
     classifiers = fit_without_each_fold(holders, UseClassifier.fit)
     predicted = union_all(
         classifier.predict(holders.where(F.col("fold") == fold))
@@ -88,7 +88,7 @@ def _traits(records: DataFrame, readings: DataFrame) -> DataFrame:
             _band(2 * summer_excess).alias("summer_band"),
         )
     )
-    return declared.join(measured, HOLDER, "left")
+    return with_folds(declared).join(measured, HOLDER, "left")
 
 
 def _band(number: Column) -> Column:

@@ -1,6 +1,6 @@
 """Where theft was found, and which accounts lie near it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.geo import is_position
@@ -16,6 +16,9 @@ from meterhouse.sources.layouts import RECORDS, THEFTS
 
 POSITION = ["x", "y"]
 CELLS_PER_DEGREE = 100
+# Accounts at one site always score alike if their base is alike, so a site needs just two scores.
+BASE_SCORES = {"clean": 0.0, "caught": 1.0}
+STEPS_PER_CHECKPOINT = 5
 
 
 def located_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +56,7 @@ def theft_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearby_thefts(
-    spark: SparkSession, folder: str, radius_m: float = 500, sites_per_cell: int = SITES_PER_CELL
+    spark: SparkSession, folder: str, radius_m: float = 500.0, sites_per_cell: int = SITES_PER_CELL
 ) -> DataFrame:
     """Count the other accounts with a theft around each account, and measure to the nearest."""
     accounts = materialize(located_accounts(spark, folder))
@@ -74,7 +77,7 @@ def nearby_thefts(
 def theft_clusters(
     spark: SparkSession,
     folder: str,
-    radius_m: float = 500,
+    radius_m: float = 500.0,
     core_size: int = 3,
     sites_per_cell: int = SITES_PER_CELL,
 ) -> DataFrame:
@@ -119,7 +122,7 @@ def theft_clusters(
 def theft_risk_spread(
     spark: SparkSession,
     folder: str,
-    radius_m: float = 150,
+    radius_m: float = 150.0,
     steps: int = 10,
     sites_per_cell: int = SITES_PER_CELL,
 ) -> DataFrame:
@@ -132,31 +135,17 @@ def theft_risk_spread(
     sites = _sites_of(accounts)
     index = SiteIndex(sites, radius_m, sites_per_cell)
     # One more link, from each site to itself, carries its state along. Each step then reads the
-    # step before it just once, and all steps share a single shuffle of the links.
+    # step before it just once, and steps between two checkpoints share a shuffle of the links.
     carriers = sites.selectExpr("site", "site AS node", "true AS carries")
     links = materialize(index.links(sites).withColumn("carries", F.lit(False)).union(carriers))
     if hot := HotKeys.find(links, ["node"]):
         links = materialize(hot.cut(links))
 
-    # The accounts of a site that have the same base always have the same score.
-    state = ["accounts", "thefts", "clean", "caught"]
-    carried = [F.max(F.when(F.col("carries"), F.col(name))).alias(name) for name in state]
-    reached = [
-        F.sum(F.when(~F.col("carries"), F.col("mass"))).alias("mass"),
-        (F.sum(F.when(~F.col("carries"), F.col("accounts"))) - 1).alias("neighbour_count"),
-    ]
-    next_scores = {
-        name: F.expr(f"({base} + zeroifnull(try_divide(mass - {name}, neighbour_count))) / 2")
-        for name, base in [("clean", 0), ("caught", 1)]
-    }
-    mass = F.expr("(accounts - thefts) * clean + thefts * caught")
-    sums = {name: F.sum(name) for name in [*state, "mass"]}
-
-    scores = sites.withColumns({"clean": F.lit(0.0), "caught": F.lit(1.0)})
-    for _ in range(steps):
-        nodes = index.per_node(scores.withColumn("mass", mass), **sums)
-        sent = links.join(hot.repeated(nodes), hot.salted_key)
-        scores = sent.groupBy("site").agg(*carried, *reached).withColumns(next_scores)
+    scores = sites.withColumns({name: F.lit(base) for name, base in BASE_SCORES.items()})
+    for step in range(1, steps + 1):
+        scores = _spread_once(scores, index, links, hot)
+        if step % STEPS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
 
     placed = scores.join(sites.select("site", *POSITION), "site")
     return lookup_join(accounts, placed, POSITION).selectExpr(
@@ -164,6 +153,28 @@ def theft_risk_spread(
     )
 
 
+def _spread_once(scores: DataFrame, index: SiteIndex, links: DataFrame, hot: HotKeys) -> DataFrame:
+    """Take one step. ``mass`` sums the accounts' scores, first at a node and then within reach."""
+    state = ["accounts", "thefts", *BASE_SCORES]
+    weighed = scores.withColumn("mass", F.expr("(accounts - thefts) * clean + thefts * caught"))
+    nodes = index.per_node(weighed, **{name: F.sum(name) for name in [*state, "mass"]})
+    gathered = (
+        links.join(hot.repeated(nodes), hot.salted_key)
+        .groupBy("site")
+        .agg(
+            *(F.expr(f"max({name}) FILTER (WHERE carries) AS {name}") for name in state),
+            F.expr("sum(mass) FILTER (WHERE NOT carries) AS mass"),
+            F.expr("sum(accounts) FILTER (WHERE NOT carries) - 1 AS neighbour_count"),
+        )
+    )
+
+    def next_score(name: str) -> Column:
+        others = F.try_divide(F.col("mass") - F.col(name), "neighbour_count")
+        return (BASE_SCORES[name] + F.zeroifnull(others)) / 2
+
+    return gathered.withColumns({name: next_score(name) for name in BASE_SCORES})
+
+
 def _sites_of(accounts: DataFrame) -> DataFrame:
     positions = accounts.groupBy(*POSITION).agg(
         F.count("*").alias("accounts"),

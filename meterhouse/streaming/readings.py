@@ -65,8 +65,8 @@ def stream_meter_ids(
 
     def with_ids(batch: DataFrame) -> DataFrame:
         changed = materialize(batch)
-        known = table.read().select("meter_id", *key)
-        ids = known.unionByName(new_members(known, changed, *key, dimensions.meters))
+        known = table.read_all_versions().select("meter_id", *key)
+        ids = known.distinct().unionByName(new_members(known, changed, *key, dimensions.meters))
         return null_safe_join(changed, ids, key)
 
     meters = (
@@ -116,7 +116,7 @@ def stream_meter_state(
     entry = ["date", "energy", "file_split", "file_row"]
 
     def new_states(batch: DataFrame) -> DataFrame:
-        known = table.read(matching=batch.select(*SERIES).distinct())
+        known = table.read(matching=batch)
         versions = batch.unionByName(known.select(*SERIES, F.inline("history")))
         newest_first = F.sort_array(F.collect_list(F.struct(*entry)), asc=False)
         return (

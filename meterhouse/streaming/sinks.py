@@ -54,13 +54,17 @@ class BatchTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """Read the table, or only the rows with a key that occurs in ``matching``."""
-        if (commit := self._stored.current()) is None:
-            return literal_table(self._stored.spark, [], self._schema)
-        rows = self._stored.read()
+        commit, rows = self._stored.current(), self.read_all_versions()
         if matching is not None:
-            rows = null_safe_join(rows, matching.select(*self._key), self._key, "semi")
-        outdated = self._key and len(commit.folders) > 1
-        return (self._latest(rows) if outdated else rows).drop("_batch")
+            rows = null_safe_join(rows, matching.select(*self._key).distinct(), self._key, "semi")
+        has_outdated = self._key and commit and len(commit.folders) > 1
+        return (self._latest(rows) if has_outdated else rows).drop("_batch")
+
+    def read_all_versions(self) -> DataFrame:
+        """Read outdated rows too, which needs no shuffle and suits columns that never change."""
+        if self._stored.current() is None:
+            return literal_table(self._stored.spark, [], f"{self._schema}, _batch int")
+        return self._stored.read()
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_batch")))
