@@ -10,13 +10,24 @@ QUOTED = r'"(?:[^"]++|"")*+"'
 TERMINATED_FIELD = rf"({QUOTED}|[^|]*+)\|"
 
 
+def cut_line(line: Column) -> Column:
+    """Cut a line into its fields as written. A quoted field may hold pipes and doubled quotes."""
+    pieces = F.regexp_extract_all(F.concat(line, F.lit("|")), F.lit(TERMINATED_FIELD), 1)
+    return F.when(line.contains('"'), pieces).otherwise(F.split(line, r"\|"))
+
+
+def unquote(field: Column) -> Column:
+    """Give a field's untrimmed text. A quote that doesn't enclose the whole field is plain text."""
+    inside = F.replace(F.regexp_extract(field, '(?s)"(.*)"', 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.rlike(rf"\A{QUOTED}\z"), inside).otherwise(field)
+
+
 def split_fields(line: Column) -> Column:
-    """Split a line into untrimmed fields. A quoted field may hold pipes and doubled quotes.
+    """Give the texts of all of a line's fields.
 
-    A quote that doesn't enclose a whole field is ordinary text.
+    Spark interprets the loop over them. For many lines, ``unquote`` the needed fields one by one.
     """
-    pieces = F.regexp_extract_all(F.concat(line, F.lit("|")), F.lit(TERMINATED_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(pieces, _unquote)).otherwise(F.split(line, r"\|"))
+    return F.transform(cut_line(line), unquote)
 
 
 def join_fields(values: Iterable[Column]) -> Column:
@@ -24,12 +35,6 @@ def join_fields(values: Iterable[Column]) -> Column:
     return F.concat_ws("|", *(_quote(value.cast("string")) for value in values))
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.rlike(rf"\A{QUOTED}\z"), unescaped).otherwise(field)
-
-
 def _quote(text: Column) -> Column:
     enclosed = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     special = text.contains("|") | text.contains('"')

@@ -7,6 +7,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.functions.values import is_filled
 from meterhouse.models.folds import fit_without_each_fold, with_folds
 from meterhouse.operators.unions import union_all
 from meterhouse.plans.selections import HOLDER, of_holders, usable_readings
@@ -78,17 +79,23 @@ def _traits(records: DataFrame, readings: DataFrame) -> DataFrame:
     size = F.log2(F.col("energy") + 1)
     in_summer = F.month("date").between(*SUMMER_READING_MONTHS)
     summer_excess = F.avg(F.when(in_summer, size)) - F.avg(F.when(~in_summer, size))
-    measured = (
+    # A holder is described by its readings under the tariff that it had most often.
+    description = F.struct(
+        F.count_if(is_filled("rate")).alias("readings"),
+        "rate",
+        _band(F.avg(size)).alias("energy_band"),
+        _band(2 * summer_excess).alias("summer_band"),
+    )
+    metered = (
         usable_readings(readings)
         .where("energy > 0")
+        .groupBy(*HOLDER, "rate")
+        .agg(description.alias("description"))
         .groupBy(*HOLDER)
-        .agg(
-            F.mode(F.nullif("rate", F.lit("")), deterministic=True).alias("rate"),
-            _band(F.avg(size)).alias("energy_band"),
-            _band(2 * summer_excess).alias("summer_band"),
-        )
+        .agg(F.max("description").alias("main"))
+        .select(*HOLDER, "main.*")
     )
-    return with_folds(declared).join(measured, HOLDER, "left")
+    return with_folds(declared).join(metered, HOLDER, "left")
 
 
 def _band(number: Column) -> Column:

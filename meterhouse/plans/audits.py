@@ -251,7 +251,8 @@ def audit_reading_keys(spark: SparkSession, folder: str) -> DataFrame:
         return counts.where("copies > 1")
 
     def report_on_repeats(rows: DataFrame) -> DataFrame:
-        repeated = F.count("*").over(Window.partitionBy(*READING_KEY)) > 1
+        # A hash sorts faster than the key, and the report weeds out what collides by chance.
+        repeated = F.count("*").over(Window.partitionBy(F.xxhash64(*READING_KEY))) > 1
         return report(rows.withColumn("repeated", repeated).where("repeated"))
 
     readings = load_export(spark, folder, CONSUMPTIONS)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.errors import MissingColumns, UnreadableValue
+from meterhouse.functions.delimited import unquote
 from meterhouse.functions.values import translate_labels
 from meterhouse.operators.columns import evaluate_once
 from meterhouse.operators.joins import lookup_join, measured
@@ -58,26 +59,28 @@ def bad_lines(
     spells_missing = F.col("dataset").isin([one.name for one in DELIVERED if one.blank_is_null])
 
     def check(name: Column, index: Column) -> Column:
-        return F.struct(index.alias("index"), translate_labels(name, kinds).alias("kind"))
-
-    def fails(check: Column) -> Column:
-        text, kind = F.get("fields", check["index"]), check["kind"]
-        unreadable = [F.when(kind == name, read(text).isNull()) for name, read in READERS.items()]
-        blank = (text == "") | (spells_missing & text.isin(*MISSING_TOKENS))
-        return F.coalesce(*unreadable) & ~blank
+        kind = translate_labels(name, kinds)
+        return F.struct(index.alias("index"), name.alias("name"), kind.alias("kind"))
 
     checks = F.filter(F.transform("names", check), lambda one: one["kind"].isNotNull())
     split = with_fields(data_lines(lines, evaluate_once(headers, "checks", checks)))
-    leftmost = F.get(F.filter("checks", fails), 0)["index"]
-    checked = evaluate_once(split, "fault", F.get("names", leftmost))
+    typed = split.select("*", F.inline_outer("checks"))
+    cells = evaluate_once(typed, "text", unquote(F.get("fields", "index")))
+
+    text, kind = F.col("text"), F.col("kind")
+    unreadable = [F.when(kind == name, read(text).isNull()) for name, read in READERS.items()]
+    blank = (text == "") | (spells_missing & text.isin(*MISSING_TOKENS))
     reason = (
         F.when(F.col("line_text") == F.col("header_text"), "repeated_header")
         .when(F.size("fields") != F.size("names"), "field_count")
-        .when(F.col("fault").isNotNull(), "bad_value")
+        .when(F.coalesce(*unreadable) & ~blank, "bad_value")
     )
-    bad_column = F.when(reason == "bad_value", F.col("fault"))
-    return checked.where(reason.isNotNull()).select(
-        *LINE, reason.alias("reason"), bad_column.alias("bad_column")
+    leftmost = F.when(F.col("reason") == "bad_value", F.min_by("name", "index"))
+    return (
+        cells.withColumn("reason", reason)
+        .dropna(subset="reason")
+        .groupBy(*LINE, "reason")
+        .agg(leftmost.alias("bad_column"))
     )
 
 
@@ -96,15 +99,16 @@ def typed_rows(
     bound = headers.withColumn("indexes", indexes)
     data = data_lines(lines, bound.where(F.array_min("indexes") >= 0), numbered)
 
-    values, readable = [], F.size("fields") == F.size("names")
+    texts, values, readable = {}, [], F.lit(True)
     for slot, (name, kind) in enumerate(layout.types.items()):
-        text = F.expr(f"get(fields, indexes[{slot}])")
-        values.append(layout.value(text, kind).alias(name))
+        texts[name] = unquote(F.expr(f"get(fields, indexes[{slot}])"))
+        values.append(layout.value(F.col(name), kind).alias(name))
         if kind != "string":
-            readable &= F.col("row")[name].isNotNull() | layout.filled(text).isNull()
+            readable &= F.col("row")[name].isNotNull() | layout.filled(F.col(name)).isNull()
 
+    shaped = with_fields(data).where(F.size("fields") == F.size("names"))
+    rows = evaluate_once(shaped.withColumns(texts), "row", F.struct(*values))
     position = ["line_no", "file_row"] if numbered else ["line_no"]
-    rows = evaluate_once(with_fields(data), "row", F.struct(*values))
     return rows.where(readable).select("file_name", *position, "row.*")
 
 
@@ -121,7 +125,7 @@ def common_fields(lines: DataFrame) -> DataFrame:
         .withColumn("column_names", F.sort_array(F.coalesce("common", F.array())))
         .withColumn("indexes", F.transform("column_names", field_index))
     )
-    values = F.transform("indexes", lambda index: F.get("fields", index))
+    values = F.transform("indexes", lambda index: unquote(F.get("fields", index)))
     return (
         with_fields(data_lines(lines, measured(bound)))
         .where(F.col("line_text") != F.col("header_text"))

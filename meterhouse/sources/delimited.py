@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.errors import UnreadableValue
-from meterhouse.functions.delimited import split_fields
+from meterhouse.functions.delimited import cut_line
 from meterhouse.operators.columns import quoted, require_columns, require_readable
 from meterhouse.scratch import materialize
 from meterhouse.sources.layouts import Layout
@@ -90,6 +90,6 @@ def with_file_positions(scan: DataFrame, name: str, per_file: bool = False) -> D
 
 def _require_field_count(spark: SparkSession, path: str, count: int) -> None:
     line = F.col("value")
-    misshapen = (F.trim(line) != "") & (F.size(split_fields(line)) != count)
+    misshapen = (F.trim(line) != "") & (F.size(cut_line(line)) != count)
     if found := spark.read.text(path).where(misshapen).first():
         raise UnreadableValue(f"{path} has a line without {count} fields: {found.value}")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.errors import MissingInput
-from meterhouse.functions.delimited import split_fields
+from meterhouse.functions.delimited import cut_line, split_fields
 from meterhouse.operators.columns import evaluate_once, require_columns
 from meterhouse.operators.joins import lookup_join, measured
 from meterhouse.operators.ordering import close_gaps
@@ -60,8 +60,8 @@ def data_lines(lines: DataFrame, headers: DataFrame, numbered: bool = False) ->
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add each line's ``fields``."""
-    return evaluate_once(lines, "fields", split_fields(F.col("line_text")))
+    """Add each line's ``fields``, still quoted."""
+    return evaluate_once(lines, "fields", cut_line(F.col("line_text")))
 
 
 def field_index(name: Column | str) -> Column:
