@@ -45,14 +45,19 @@ def size(spark: SparkSession, path: str) -> int:
 
 
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
-    """Give a short text that changes when files or folders move, grow or are rewritten."""
-    digest = hashlib.sha256()
+    """Give a short text that changes when files or folders move, grow or are written anew.
+
+    A folder is known by its size and its first file, since object stores keep no time for it.
+    """
+    marks = []
     for path in paths:
         system, location = _locate(spark, path)
-        status, content = system.getFileStatus(location), system.getContentSummary(location)
-        mark = status.getPath().toString(), status.getModificationTime(), content.getLength()
-        digest.update(repr(mark).encode())
-    return digest.hexdigest()[:16]
+        content, listing = system.getContentSummary(location), system.listFiles(location, True)
+        marks += [content.getLength(), content.getFileCount()]
+        if listing.hasNext():
+            first = listing.next()
+            marks += [first.getPath().toString(), first.getModificationTime()]
+    return hashlib.sha256(repr(marks).encode()).hexdigest()[:16]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,7 +1,8 @@
 """Helpers to build small export folders and to compare results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -78,6 +79,15 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(found) == len(wanted)
 
 
+def run_together(action: Callable, cases: Iterable) -> dict[object, Future]:
+    """Run an action on several cases at a time, since one small Spark job leaves most cores idle.
+
+    Each case keeps its own result or error, for its own test to pick up.
+    """
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(action, case) for case in cases}
+
+
 def flaky(rows: DataFrame) -> DataFrame:
     """Make the first attempt of every task die, but only after it has passed on its rows."""
 

@@ -8,20 +8,27 @@ import pytest
 
 from meterhouse.operators.components import REMAINDER_EDGES, connected_components
 from meterhouse.sources.literals import literal_table
+from tests.support import run_together
 
+CHAIN = [f"chain {number}" for number in random.Random(0).sample(range(300), 300)]
+STAR = [f"star {number}" for number in range(200)]
+RING = ["a", "b", "c"]
+REMAINDERS = [0, 50, REMAINDER_EDGES]
 
-@pytest.mark.parametrize("remainder_edges", [0, 50, REMAINDER_EDGES])
-def test_a_long_chain_a_star_and_a_ring_are_told_apart(spark, remainder_edges):
-    chain = [f"chain {number}" for number in random.Random(0).sample(range(300), 300)]
-    star = [f"star {number}" for number in range(200)]
-    ring = ["a", "b", "c"]
-    edges = [*pairwise(chain), *((leaf, star[0]) for leaf in star), *pairwise(ring * 3)]
+
+@pytest.fixture(scope="module")
+def labels(spark):
+    edges = [*pairwise(CHAIN), *((leaf, STAR[0]) for leaf in STAR), *pairwise(RING * 3)]
     table = literal_table(spark, [*edges, ("alone", "alone")], "a string, b string")
+    return run_together(lambda rest: connected_components(table, rest).collect(), REMAINDERS)
+
 
+@pytest.mark.parametrize("remainder_edges", REMAINDERS)
+def test_a_long_chain_a_star_and_a_ring_are_told_apart(labels, remainder_edges):
     members = defaultdict(list)
-    for node, component in connected_components(table, remainder_edges).collect():
+    for node, component in labels[remainder_edges].result():
         members[component].append(node)
-    assert sorted(map(sorted, members.values())) == sorted(map(sorted, [chain, star, ring]))
+    assert sorted(map(sorted, members.values())) == sorted(map(sorted, [CHAIN, STAR, RING]))
     assert all(component in nodes for component, nodes in members.items())
 
 

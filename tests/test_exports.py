@@ -1,5 +1,6 @@
 """Loading the exports from delimited files. The faulty files here are made up for the tests."""
 
+import os
 from datetime import date
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from meterhouse.errors import MissingColumns, MissingInput, UnreadableValue
 from meterhouse.sources import layouts
 from meterhouse.sources.delimited import read_delimited, read_export_file, with_file_positions
-from meterhouse.sources.exports import load_export
+from meterhouse.sources.exports import fingerprint, load_export
 from tests.support import assert_same_rows, settings
 
 READINGS_HEADER = "MEASUREMENT_DATE|REMARKS|BS_RATE|ACCT_NBR|SUCCESSOR|MS_METER_NBR|CSS_MS_HS_USE"
@@ -65,6 +66,17 @@ def test_an_absent_file_or_column_fails_the_load(spark, tmp_path):
         load_export(spark, tmp_path, layouts.TESTS)
 
 
+def test_a_fingerprint_follows_the_files_of_a_folder(spark, tmp_path):
+    parts = tmp_path / "BS_RATE.csv"
+    parts.mkdir()
+    write(parts / "1.csv", "BS_RATE|DESCRIPTION")
+    first = fingerprint(spark, tmp_path, layouts.RATES)
+    os.utime(parts, (0, 0))
+    assert fingerprint(spark, tmp_path, layouts.RATES) == first
+    write(parts / "2.csv", "BS_RATE|DESCRIPTION")
+    assert fingerprint(spark, tmp_path, layouts.RATES) != first
+
+
 @pytest.mark.parametrize("per_file", [False, True])
 def test_positions_follow_the_files_across_many_splits(spark, tmp_path, per_file):
     write(tmp_path / "a.csv", "n", *map(str, range(3000)))

@@ -7,7 +7,13 @@ import pytest
 from meterhouse.operators.proximity import SiteIndex, as_sites
 from meterhouse.plans import geography, geography_sql
 from meterhouse.sources.literals import literal_table
-from tests.support import assert_matches_sql, write_exports
+from tests.support import assert_same_rows, run_sql, run_together, write_exports
+
+SQL_OF_JOB = {
+    geography.nearby_thefts: geography_sql.NEARBY_THEFTS,
+    geography.theft_clusters: geography_sql.THEFT_CLUSTERS,
+    geography.theft_risk_spread: geography_sql.THEFT_RISK_SPREAD,
+}
 
 
 @pytest.fixture(scope="module")
@@ -24,17 +30,17 @@ def crowded_tables(tmp_path_factory):
     return write_exports(tmp_path_factory.mktemp("crowded"), raw_records=records, raw_thefts=thefts)
 
 
-@pytest.mark.parametrize(
-    "job, sql",
-    [
-        (geography.nearby_thefts, geography_sql.NEARBY_THEFTS),
-        (geography.theft_clusters, geography_sql.THEFT_CLUSTERS),
-        (geography.theft_risk_spread, geography_sql.THEFT_RISK_SPREAD),
-    ],
-    ids=["nearby", "clusters", "risk"],
-)
-def test_taking_whole_boxes_changes_no_result(spark, crowded_tables, job, sql):
-    assert_matches_sql(job(spark, crowded_tables, sites_per_cell=48), crowded_tables, sql)
+@pytest.fixture(scope="module")
+def results(spark, crowded_tables):
+    def rows(job):
+        return job(spark, crowded_tables, sites_per_cell=48).collect()
+
+    return run_together(rows, SQL_OF_JOB)
+
+
+@pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
+def test_taking_whole_boxes_changes_no_result(crowded_tables, results, job):
+    assert_same_rows(results[job].result(), run_sql(crowded_tables, SQL_OF_JOB[job])[1])
 
 
 def test_a_crowd_is_linked_by_the_box_and_not_by_the_pair(spark):

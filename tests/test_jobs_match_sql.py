@@ -1,7 +1,5 @@
 """Every job with an exact result, against the plain SQL that states it."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from meterhouse.plans import (
@@ -35,7 +33,7 @@ from meterhouse.plans import (
     warehouse_sql,
 )
 from meterhouse.streaming import readings, readings_sql, requests, requests_sql
-from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, run_together, settings
 
 SQL_OF_JOB = {
     warehouse.build_warehouse: warehouse_sql.WAREHOUSE_SUMMARY,
@@ -142,8 +140,8 @@ def comparisons(spark, request):
 
     cases = [item for item in request.session.items if "comparisons" in item.fixturenames]
     selected = dict.fromkeys(case.callspec.params["job"] for case in cases)
-    with settings(spark, AS_IF_LARGE if large else {}), ThreadPoolExecutor(6) as pool:
-        return {job: pool.submit(compare, job) for job in selected}
+    with settings(spark, AS_IF_LARGE if large else {}):
+        return run_together(compare, selected)
 
 
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)

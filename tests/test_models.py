@@ -4,6 +4,7 @@ import csv
 import math
 from collections import Counter
 from datetime import date, timedelta
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -14,9 +15,35 @@ from meterhouse.models import additive, forecast, load_profiles, stolen_energy,
 from meterhouse.plans.selections_sql import SELECTED
 from meterhouse.sources.literals import literal_table
 from meterhouse.sources.tables import StoredTable
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, write_exports
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    run_sql,
+    run_together,
+    write_exports,
+)
 
 FOLD = "(dense_rank() OVER (ORDER BY acct_nbr) - 1) % 5 AS fold"
+JOBS = [
+    theft.cross_validate_theft_model,
+    theft.predict_theft,
+    theft.explain_theft_scores,
+    stolen_energy.estimate_stolen_energy,
+    use_class.impute_use_class,
+    load_profiles.cluster_load_profiles,
+    forecast.forecast_meter_energy,
+]
+
+
+@pytest.fixture(scope="module")
+def result(spark):
+    """Give a job's result on a folder. The first request for a folder runs all jobs on it."""
+
+    @cache
+    def results(folder):
+        return run_together(lambda job: job(spark, folder), JOBS)
+
+    return lambda job, folder: results(folder)[job].result()
 
 
 def frame(result) -> pd.DataFrame:
@@ -28,15 +55,15 @@ def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[labels].sum() - hits * (hits + 1) / 2) / (hits * misses)
 
 
-def test_theft_scores_rank_unseen_thieves_high(spark, medium_tables):
-    scored = frame(theft.cross_validate_theft_model(spark, medium_tables))
+def test_theft_scores_rank_unseen_thieves_high(result, medium_tables):
+    scored = frame(result(theft.cross_validate_theft_model, medium_tables))
     assert area_under_curve(scored.theft, scored.score) >= 0.8
 
 
 def test_theft_scores_ignore_the_labels_of_their_own_fold(
-    spark, tmp_path, awkward_rows, awkward_tables
+    spark, result, tmp_path, awkward_rows, awkward_tables
 ):
-    scored = theft.cross_validate_theft_model(spark, awkward_tables)
+    scored = result(theft.cross_validate_theft_model, awkward_tables)
     holders = f"""{SELECTED}
         SELECT DISTINCT acct_nbr, successor, {FOLD}, theft
         FROM holder_records WHERE file_split = 'train'
@@ -53,7 +80,7 @@ def test_theft_scores_ignore_the_labels_of_their_own_fold(
     assert_same_rows(rescored.where("fold = 0").drop("theft"), held_out)
 
 
-def test_predictions_are_calibrated_stored_and_explained(spark, tmp_path, medium_tables):
+def test_predictions_are_calibrated_stored_and_explained(spark, result, tmp_path, medium_tables):
     predictions = theft.predict_theft(spark, medium_tables, str(tmp_path)).collect()
     chances = np.array([row.prediction for row in predictions])
     labelled = f"{SELECTED} SELECT avg(theft::INT) FROM holder_records WHERE file_split = 'train'"
@@ -71,7 +98,7 @@ def test_predictions_are_calibrated_stored_and_explained(spark, tmp_path, medium
 
     assert_same_rows(theft.score_with_saved_model(spark, medium_tables, str(tmp_path)), predictions)
 
-    explained = theft.explain_theft_scores(spark, medium_tables).collect()
+    explained = result(theft.explain_theft_scores, medium_tables).collect()
     assert_same_rows({row[:3] for row in explained}, set(predictions))
     reasons = pd.DataFrame([row.asDict() for row in explained if row.evidence])
     assert set(reasons.evidence) <= set(theft.EVIDENCE)
@@ -81,8 +108,8 @@ def test_predictions_are_calibrated_stored_and_explained(spark, tmp_path, medium
         assert holder.odds_factor.is_monotonic_decreasing
 
 
-def test_every_listed_holder_gets_one_probability(spark, awkward_tables, awkward_rows):
-    predictions = theft.predict_theft(spark, awkward_tables).collect()
+def test_every_listed_holder_gets_one_probability(result, awkward_tables, awkward_rows):
+    predictions = result(theft.predict_theft, awkward_tables).collect()
     listed = Counter(row[:2] for row in awkward_rows["raw_tests"])
     assert Counter(row[:2] for row in predictions) == listed
     assert all(0 <= row.prediction <= 1 for row in predictions)
@@ -104,14 +131,14 @@ def test_an_additive_model_finds_the_evidence_that_matters(spark, tmp_path):
     assert additive.AdditiveModel.load(StoredTable(spark, tmp_path)) == model
 
 
-def test_stolen_energy_beats_the_median(spark, medium_tables):
-    cases = frame(stolen_energy.estimate_stolen_energy(spark, medium_tables)).dropna()
+def test_stolen_energy_beats_the_median(result, medium_tables):
+    cases = frame(result(stolen_energy.estimate_stolen_energy, medium_tables)).dropna()
     error = np.log(cases.estimate / cases.assessed).abs().mean()
     assert error <= 0.75 * np.log(cases.assessed.median() / cases.assessed).abs().mean()
 
 
-def test_every_caught_holder_gets_a_positive_estimate(spark, awkward_tables):
-    estimates = stolen_energy.estimate_stolen_energy(spark, awkward_tables)
+def test_every_caught_holder_gets_a_positive_estimate(result, awkward_tables):
+    estimates = result(stolen_energy.estimate_stolen_energy, awkward_tables)
     holders = f"""{SELECTED}
         SELECT acct_nbr, successor, {FOLD},
             max(energy) FILTER (energy > 0 AND isfinite(energy)) AS assessed
@@ -121,14 +148,14 @@ def test_every_caught_holder_gets_a_positive_estimate(spark, awkward_tables):
     assert all(0 < row.estimate < math.inf for row in estimates.collect())
 
 
-def test_use_classes_beat_the_commonest_class(spark, medium_tables):
-    holders = frame(use_class.impute_use_class(spark, medium_tables)).dropna(subset="declared_use")
+def test_use_classes_beat_the_commonest_class(result, medium_tables):
+    holders = frame(result(use_class.impute_use_class, medium_tables)).dropna(subset="declared_use")
     always_commonest = (holders.declared_use != holders.declared_use.mode()[0]).mean()
     assert (holders.predicted_use != holders.declared_use).mean() <= 0.4 * always_commonest
 
 
-def test_use_classes_come_from_the_other_folds(spark, awkward_tables):
-    predicted = use_class.impute_use_class(spark, awkward_tables)
+def test_use_classes_come_from_the_other_folds(result, awkward_tables):
+    predicted = result(use_class.impute_use_class, awkward_tables)
     declared = f"""{SELECTED}
         SELECT acct_nbr, successor, {FOLD}, min(use) FILTER (use NOT IN ('', '*')) AS declared_use
         FROM holder_records GROUP BY acct_nbr, successor
@@ -140,15 +167,15 @@ def test_use_classes_come_from_the_other_folds(spark, awkward_tables):
         assert set(members.predicted_use) <= set(learned)
 
 
-def test_load_profiles_explain_most_of_the_spread(spark, medium_tables):
-    accounts = frame(load_profiles.cluster_load_profiles(spark, medium_tables))
+def test_load_profiles_explain_most_of_the_spread(result, medium_tables):
+    accounts = frame(result(load_profiles.cluster_load_profiles, medium_tables))
     shapes = accounts[load_profiles.QUARTERS]
     within = shapes - shapes.groupby(accounts.profile).transform("mean")
     assert set(accounts.profile) == {0, 1, 2, 3}
     assert (within**2).sum().sum() <= 0.5 * ((shapes - shapes.mean()) ** 2).sum().sum()
 
 
-def test_load_shapes_are_scaled_quarterly_means(spark, awkward_tables):
+def test_load_shapes_are_scaled_quarterly_means(result, awkward_tables):
     shapes = f"""{SELECTED}
         SELECT acct_nbr, m[1] / total AS q1, m[2] / total AS q2, m[3] / total AS q3,
             m[4] / total AS q4
@@ -160,18 +187,20 @@ def test_load_shapes_are_scaled_quarterly_means(spark, awkward_tables):
             WHERE acct_nbr <> '' GROUP BY ALL HAVING count(*) = 4 AND total > 0
         )
     """
-    clustered = load_profiles.cluster_load_profiles(spark, awkward_tables)
+    clustered = result(load_profiles.cluster_load_profiles, awkward_tables)
     assert_matches_sql(clustered.drop("profile"), awkward_tables, shapes)
 
 
-def test_forecasts_beat_the_previous_reading(spark, medium_tables):
-    meters = frame(forecast.forecast_meter_energy(spark, medium_tables))
+def test_forecasts_beat_the_previous_reading(result, medium_tables):
+    meters = frame(result(forecast.forecast_meter_energy, medium_tables))
     naive = (meters.previous - meters.actual).abs().median()
     assert (meters.forecast - meters.actual).abs().median() <= 0.7 * naive
 
 
-def test_forecasts_ignore_the_held_out_readings(spark, tmp_path, awkward_rows, awkward_tables):
-    forecasts = forecast.forecast_meter_energy(spark, awkward_tables)
+def test_forecasts_ignore_the_held_out_readings(
+    spark, result, tmp_path, awkward_rows, awkward_tables
+):
+    forecasts = result(forecast.forecast_meter_energy, awkward_tables)
     latest = f"""{SELECTED}
         SELECT acct_nbr, ms_meter_nbr, max(date) AS date,
             list(energy ORDER BY date)[-1] AS actual, list(energy ORDER BY date)[-2] AS previous
@@ -193,7 +222,7 @@ def test_forecasts_ignore_the_held_out_readings(spark, tmp_path, awkward_rows, a
     assert_same_rows(forecast.forecast_meter_energy(spark, altered).drop("actual"), rows)
 
 
-def test_a_lone_holder_leaves_nothing_to_learn_but_fails_no_job(spark, tmp_path):
+def test_a_lone_holder_leaves_nothing_to_learn_but_fails_no_job(result, tmp_path):
     days = [date(2020, 1, 15) + timedelta(91 * number) for number in range(6)]
     folder = write_exports(
         tmp_path,
@@ -202,10 +231,15 @@ def test_a_lone_holder_leaves_nothing_to_learn_but_fails_no_job(spark, tmp_path)
         raw_thefts=[("1", 0, None, None, None, None, None, None)],
         raw_tests=[(None, None, None)],
     )
-    assert 0 < theft.cross_validate_theft_model(spark, folder).first().score < 1
-    assert 0 < theft.predict_theft(spark, folder).first().prediction < 1
-    assert theft.explain_theft_scores(spark, folder).first().evidence is None
-    assert stolen_energy.estimate_stolen_energy(spark, folder).first().estimate > 0
-    assert use_class.impute_use_class(spark, folder).first().predicted_use is None
-    assert load_profiles.cluster_load_profiles(spark, folder).first().profile == 0
-    assert forecast.forecast_meter_energy(spark, folder).first().forecast == pytest.approx(5)
+    assert 0 < result(theft.cross_validate_theft_model, folder).first().score < 1
+    assert 0 < result(theft.predict_theft, folder).first().prediction < 1
+    assert result(theft.explain_theft_scores, folder).first().evidence is None
+    assert result(stolen_energy.estimate_stolen_energy, folder).first().estimate > 0
+    assert result(use_class.impute_use_class, folder).first().predicted_use is None
+    assert result(load_profiles.cluster_load_profiles, folder).first().profile == 0
+    assert result(forecast.forecast_meter_energy, folder).first().forecast == pytest.approx(5)
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_empty_tables_give_no_rows(result, empty_tables, job):
+    assert result(job, empty_tables).collect() == []
