@@ -15,12 +15,14 @@ from pyspark.sql.types import StructType
 
 from meterhouse.concurrency import map_concurrently
 from meterhouse.errors import MissingInput
+from meterhouse.operators.skew import planned_bytes
 from meterhouse.sources import files
 
 # The task code travels with the job, so executors need pyarrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COMPRESSION = "lz4"
+SLICE_BYTES = 128 << 20
 # Hadoop's names for the file systems that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -55,17 +57,25 @@ def write_feather(rows: DataFrame, folder: str) -> None:
 
 
 def read_feather(
-    spark: SparkSession, paths: Sequence[str], schema: StructType | None = None
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: StructType | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Read Feather files, or folders of them, with their stored types.
 
     ``schema`` may name fewer columns than the files hold; the others are not decoded. Without it,
-    the schema is that of one of the files.
+    the schema is that of one of the files. Several tasks share a file of more than ``slice_bytes``.
     """
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.feather")
-    names = listing.load([str(path) for path in paths]).select("path")
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.feather")
+    listing = reader.load([str(path) for path in paths])
+    slices = listing.selectExpr("path", f"length div {slice_bytes} + 1 AS slices")
+    slices = slices.selectExpr("*", "explode(sequence(0, slices - 1)) AS number")
+    if (tasks := planned_bytes(listing) // slice_bytes) > 0:
+        slices = slices.repartition(max(tasks, spark.sparkContext.defaultParallelism))
+
     if schema is None:
-        if (first := names.first()) is None:
+        if (first := listing.select("path").first()) is None:
             raise MissingInput(f"no Feather file in {', '.join(map(str, paths))}")
         with _open(first.path) as source:
             schema = from_arrow_schema(pa.ipc.open_file(source).schema, prefer_timestamp_ntz=True)
@@ -73,10 +83,10 @@ def read_feather(
 
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path in batch.column("path").to_pylist():
-                yield from _read_part(path, wanted)
+            for file_slice in batch.to_pylist():
+                yield from _read_slice(wanted, **file_slice)
 
-    return names.mapInArrow(read_partition, schema)
+    return slices.mapInArrow(read_partition, schema)
 
 
 def _write_draft(drafts: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> str:
@@ -91,13 +101,14 @@ def _write_draft(drafts: str, schema: pa.Schema, batches: Iterable[pa.RecordBatc
     return f"{drafts}/{name}"
 
 
-def _read_part(path: str, wanted: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _read_slice(wanted: pa.Schema, path: str, slices: int, number: int) -> Iterator[pa.RecordBatch]:
     with _open(path) as source:
         stored = pa.ipc.open_file(source).schema.names
         needed = [stored.index(name) for name in wanted.names]
         options = pa.ipc.IpcReadOptions(included_fields=needed, use_threads=False)
         reader = pa.ipc.open_file(source, options=options)
-        for index in range(reader.num_record_batches):
+        count = reader.num_record_batches
+        for index in range(count * number // slices, count * (number + 1) // slices):
             yield reader.get_batch(index).select(wanted.names).cast(wanted)
 
 

@@ -127,6 +127,14 @@ def test_a_feather_file_from_pandas_is_read_with_its_types(spark, tmp_path):
     assert_same_rows(narrow, [(date(2020, 1, 2), 1), (None, None)])
 
 
+def test_several_tasks_share_one_large_feather_file(spark, tmp_path):
+    path = tmp_path / "large.feather"
+    pd.DataFrame({"id": range(10_007)}).to_feather(path, chunksize=100)
+    rows = read_feather(spark, [path], slice_bytes=path.stat().st_size // 6)
+    assert max(rows.rdd.glom().map(len).collect()) < 10_007 / 3
+    assert_same_rows(rows, zip(range(10_007)))
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark, rows):
     shared = scratch.shared_folder(spark).removeprefix("file:")
     stored = scratch.materialize(rows).inputFiles()
