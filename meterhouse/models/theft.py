@@ -1,5 +1,7 @@
 """Learn from the detected thefts which holders are worth an inspection."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +48,14 @@ EVIDENCE = {
 REASON = "odds_factor: double, evidence: string, meaning: string, value: string"
 
 
+class Scoring(NamedTuple):
+    """A theft model, the list to be scored, and the evidence on that list's distinct holders."""
+
+    model: AdditiveModel
+    listed: DataFrame
+    evidence: DataFrame
+
+
 def record_evidence(records: DataFrame) -> DataFrame:
     """Give each holder's declared use and contracted capacity."""
     return records.groupBy(*HOLDER).agg(
@@ -86,14 +96,14 @@ def predict_theft(spark: SparkSession, folder: str, output: str | None = None) -
     The model is stored as ``theft_model``, and the predictions, as delimited text, beside it.
     """
     output = output_folder(spark, output)
-    model, listed, evidence = _train(spark, folder)
-    model.save(_model_table(spark, output))
-    return _publish(model, listed, evidence, output)
+    scoring = _train(spark, folder)
+    scoring.model.save(_model_table(spark, output))
+    return _publish(scoring, output)
 
 
 def score_with_saved_model(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Do as ``predict_theft`` does, but with the model that it has stored in ``output``."""
-    return _publish(*_restore(spark, folder, output), output)
+    return _publish(_restore(spark, folder, output), output)
 
 
 def explain_theft_scores(
@@ -132,8 +142,7 @@ def _labelled(records: DataFrame, thefts: DataFrame) -> DataFrame:
     return with_theft_flag(train, thefts, HOLDER)
 
 
-def _train(spark: SparkSession, folder: str) -> tuple[AdditiveModel, DataFrame, DataFrame]:
-    """Give the fitted model, the list to be scored, and the evidence on that list's holders."""
+def _train(spark: SparkSession, folder: str) -> Scoring:
     listed, thefts, records, *others = load_all_staged(
         spark, folder, TESTS, THEFTS, *EVIDENCE_EXPORTS
     )
@@ -141,21 +150,17 @@ def _train(spark: SparkSession, folder: str) -> tuple[AdditiveModel, DataFrame,
     holders = _labelled(records, thefts).unionByName(wanted, allowMissingColumns=True)
     evidence = with_evidence(holders, records, *others)
     model = additive.fit(evidence.dropna(subset="theft"), list(EVIDENCE), "theft")
-    return model, listed, evidence.where("theft IS NULL")
+    return Scoring(model, listed, evidence.where("theft IS NULL"))
 
 
-def _restore(
-    spark: SparkSession, folder: str, output: str
-) -> tuple[AdditiveModel, DataFrame, DataFrame]:
-    """Give what ``_train`` gives, but with the stored model."""
+def _restore(spark: SparkSession, folder: str, output: str) -> Scoring:
     model = AdditiveModel.load(_model_table(spark, output))
     listed, *exports = load_all_staged(spark, folder, TESTS, *EVIDENCE_EXPORTS)
-    return model, listed, with_evidence(listed.select(*HOLDER).distinct(), *exports)
+    return Scoring(model, listed, with_evidence(listed.select(*HOLDER).distinct(), *exports))
 
 
-def _publish(
-    model: AdditiveModel, listed: DataFrame, evidence: DataFrame, output: str
-) -> DataFrame:
+def _publish(scoring: Scoring, output: str) -> DataFrame:
+    model, listed, evidence = scoring
     scores = evidence.select(*HOLDER, probability(model.score()).alias("prediction"))
     predictions = lookup_join(listed.select(*HOLDER), scores, HOLDER)
     text = StoredTable(listed.sparkSession, files.join(output, "theft_predictions"), "delimited")

@@ -130,21 +130,44 @@ class Warehouse:
 
         All input is checked before anything is written. A needed dimension is kept if it was stored
         in full from the same files under the same rules. With ``resume``, so is a named table.
+        Strict rules apply to the exports of the named tables, not to those read only for keys.
         """
         origins = self._origins(exports, _with_dimensions(names), rules)
-        stored = {}
+        optional = {name: origins[name] for name in origins if resume or name not in names}
+        kept = self._reusable(optional)
+        due = {name: origin for name, origin in origins.items() if name not in kept}
+
+        own = {layout for name in names for layout in TABLES[name].exports}
+        lenient = replace(rules, strict=False)
+        needed = (layout for name in due for layout in TABLES[name].exports)
+        rules_by_export = {layout: rules if layout in own else lenient for layout in needed}
+        loaded, staged = self._load(exports, rules_by_export)
+        return Build(loaded, staged, self._store(due, staged, kept), list(kept))
+
+    def _reusable(self, origins: Mapping[str, dict]) -> dict[str, DataFrame]:
+        """Read the tables that were stored in full from the given origins, ids included."""
+        kept = {}
         for name, origin in origins.items():
-            may_keep = (resume or name not in names) and set(TABLES[name].dimensions) <= set(stored)
-            if may_keep and self._was_built_from(name, origin):
-                stored[name] = self.table(name).read()
-        kept, missing = list(stored), [name for name in origins if name not in stored]
-
-        loaded, staged = self._load(exports, missing, rules)
-        keys = facts.reading_keys(staged[CONSUMPTIONS]) if READING_FACT in missing else None
+            commit = self.table(name).current()
+            same_input = commit and commit.notes.get("origin") == origin
+            dimensions_stay = set(TABLES[name].dimensions) <= set(kept)
+            if same_input and dimensions_stay and self._has_current_ids(name):
+                kept[name] = self.table(name).read()
+        return kept
+
+    def _store(
+        self,
+        origins: Mapping[str, dict],
+        staged: dict[Layout, DataFrame],
+        kept: Mapping[str, DataFrame],
+    ) -> dict[str, DataFrame]:
+        """Store the dimensions among ``origins`` side by side, then the facts; give all tables."""
+        stored = dict(kept)
+        keys = facts.reading_keys(staged[CONSUMPTIONS]) if READING_FACT in origins else None
 
         def store_dimension(name: str) -> DataFrame:
             inputs = staged if keys is None else staged | {CONSUMPTIONS: keys}
-            rows = TABLES[name].build(*(inputs[layout] for layout in TABLES[name].exports))
+            rows = TABLES[name].build(*map(inputs.get, TABLES[name].exports))
             return self.table(name).replace(rows, {"origin": origins[name]})
 
         def store_fact(name: str) -> DataFrame:
@@ -155,34 +178,32 @@ class Warehouse:
             return self.table(name).replace(rows, notes)
 
         for group, store in [(DIMENSIONS, store_dimension), (FACTS, store_fact)]:
-            due = [name for name in missing if name in group]
-            stored.update(zip(due, map_concurrently(self.spark, store, due)))
-        return Build(loaded, staged, stored, kept)
+            names = [name for name in origins if name in group]
+            stored.update(zip(names, map_concurrently(self.spark, store, names)))
+        return stored
 
-    def _load(self, exports: str, names: Sequence[str], rules: Rules) -> tuple[dict, dict]:
-        """Give, by layout, the loaded and the staged exports that the named tables are made of."""
+    def _load(self, exports: str, rules: Mapping[Layout, Rules]) -> tuple[dict, dict]:
+        """Give, by layout, the loaded and the staged form of each export that has rules."""
         loaded, staged = {}, {}
 
         def load(layout: Layout) -> None:
-            loaded[layout] = load_export(self.spark, exports, layout, rules.strict)
-            staged[layout] = stage(loaded[layout], layout, rules)
+            loaded[layout] = load_export(self.spark, exports, layout, rules[layout].strict)
+            staged[layout] = stage(loaded[layout], layout, rules[layout])
 
-        needed = dict.fromkeys(layout for name in names for layout in TABLES[name].exports)
-        map_concurrently(self.spark, load, needed)
+        map_concurrently(self.spark, load, rules)
         return loaded, staged
 
     def _origins(self, exports: str, names: Sequence[str], rules: Rules) -> dict[str, dict]:
         """Describe, for each table, everything on which its stored files depend."""
         marks = {one: fingerprint(self.spark, exports, one) for one in exports_behind(names)}
-        options = {"rules": repr(replace(rules, strict=False)), "format": self.file_format}
-        return {
-            name: options | {layout.table: marks[layout] for layout in exports_behind([name])}
-            for name in names
-        }
-
-    def _was_built_from(self, name: str, origin: dict) -> bool:
-        commit = self.table(name).current()
-        return bool(commit) and commit.notes.get("origin") == origin and self._has_current_ids(name)
+
+        def origin(name: str) -> dict:
+            options = {"format": self.file_format, "repairs": repr(rules.request_repairs)}
+            if name in FACTS and THEFTS in TABLES[name].exports:
+                options["filler"] = rules.theft_date_filler
+            return options | {layout.table: marks[layout] for layout in exports_behind([name])}
+
+        return {name: origin(name) for name in names}
 
     def _has_current_ids(self, name: str) -> bool:
         return self.table(name).current().notes.get("numberings", {}) == self._numberings(name)

@@ -92,6 +92,17 @@ def test_bad_input_stops_a_build_before_it_writes(spark, tmp_path, awkward_table
     assert not output.exists()
 
 
+def test_a_strict_table_answers_only_for_its_own_export(spark, tmp_path):
+    folder = write_exports(
+        tmp_path,
+        raw_thefts=[("1", 0, "5/6/14", None, None, 1.0, "place", "method")],
+        raw_requests=[("2", 0, "discon", "pending", None, None, "train", 0)],
+    )
+    assert warehouse.fact_thefts(spark, folder, rules=Rules(strict=True)).count() == 1
+    with pytest.raises(UnreadableValue, match="pending"):
+        warehouse.fact_requests(spark, folder, rules=Rules(strict=True))
+
+
 def test_a_resumed_build_does_only_what_is_missing_or_stale(
     spark, tmp_path, awkward_rows, monkeypatch
 ):
