@@ -114,6 +114,11 @@ class Warehouse:
             raise StaleTable(f"{name} is older than its dimensions; resume the build")
         return rows
 
+    def numberings(self, name: str) -> dict[str, str]:
+        """Name the write that numbered each of a table's dimensions; later appends keep its ids."""
+        commits = {one: self.table(one).current() for one in TABLES[name].dimensions}
+        return {one: commit.folders[0] for one, commit in commits.items() if commit}
+
     def read_or_build(self, exports: str, names: Sequence[str]) -> list[DataFrame]:
         """Read the named tables, first building those that have never been stored."""
         self.build(exports, [name for name in names if not self.table(name).current()])
@@ -174,7 +179,7 @@ class Warehouse:
             table = TABLES[name]
             inputs = [*map(staged.get, table.exports), *map(stored.get, table.dimensions)]
             rows = table.build(*inputs, keys=keys) if name == READING_FACT else table.build(*inputs)
-            notes = {"origin": origins[name], "numberings": self._numberings(name)}
+            notes = {"origin": origins[name], "numberings": self.numberings(name)}
             return self.table(name).replace(rows, notes)
 
         for group, store in [(DIMENSIONS, store_dimension), (FACTS, store_fact)]:
@@ -206,12 +211,7 @@ class Warehouse:
         return {name: origin(name) for name in names}
 
     def _has_current_ids(self, name: str) -> bool:
-        return self.table(name).current().notes.get("numberings", {}) == self._numberings(name)
-
-    def _numberings(self, name: str) -> dict[str, str]:
-        """Name the write that numbered each of a table's dimensions; later appends keep its ids."""
-        commits = {one: self.table(one).current() for one in TABLES[name].dimensions}
-        return {one: commit.folders[0] for one, commit in commits.items() if commit}
+        return self.table(name).current().notes.get("numberings", {}) == self.numberings(name)
 
 
 def summarize(tables: Mapping[str, DataFrame]) -> DataFrame:

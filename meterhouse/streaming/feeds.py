@@ -47,6 +47,9 @@ def catch_up(
             table.add(changes(batch), number)
 
     progress = files.join(table.folder, "_stream")
+    if table.holds_batch(0) and not files.exists(rows.sparkSession, progress):
+        # Batches would be numbered from 0 again, and so be taken for replays.
+        raise MissingInput(f"{progress} is gone, so the table cannot be continued")
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", progress)
     writer.foreachBatch(store).trigger(availableNow=True).start().awaitTermination()
     return table.read()

@@ -48,7 +48,10 @@ def stream_fact_consumptions(
     """
     warehouse = Warehouse(spark, output)
     ids = warehouse.read_or_build(folder, FACTS[READING_FACT].dimensions)
-    table = BatchTable(spark, warehouse.folder, "streamed_consumptions", FACT_SCHEMA)
+    numberings = warehouse.numberings(READING_FACT)
+    table = BatchTable(
+        spark, warehouse.folder, "streamed_consumptions", FACT_SCHEMA, numberings=numberings
+    )
     readings = staged_stream(spark, folder, CONSUMPTIONS, files_per_batch)
     return catch_up(readings, table, lambda batch: encode_readings(batch, *ids))
 

@@ -1,11 +1,12 @@
 """Stored tables that take each batch of a stream exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterhouse.errors import StaleTable
 from meterhouse.operators.joins import null_safe_join
 from meterhouse.scratch import output_folder
 from meterhouse.sources import files
@@ -21,6 +22,8 @@ class BatchTable:
     Without a ``key``, batches are appended. With one, a batch's rows replace those with the same
     key: only the changes are written, readers pick each key's latest row, and every so often the
     table is rewritten without the outdated ones.
+
+    ``numberings`` names the dimension versions whose ids the rows hold. It must never change.
     """
 
     def __init__(
@@ -30,13 +33,17 @@ class BatchTable:
         name: str,
         schema: str,
         key: Sequence[str] = (),
+        numberings: Mapping[str, str] | None = None,
         batches_per_compaction: int = BATCHES_PER_COMPACTION,
     ):
         self.folder = files.join(output_folder(spark, output), name)
         self._stored = StoredTable(spark, self.folder)
         self._schema = schema
         self._key = key
+        self._numberings = numberings
         self._batches_per_compaction = batches_per_compaction
+        if (commit := self._stored.current()) and commit.notes["numberings"] != numberings:
+            raise StaleTable(f"{self.folder} is older than its dimensions; stream to a new output")
 
     def holds_batch(self, number: int) -> bool:
         """Tell whether a batch has been stored already."""
@@ -46,11 +53,12 @@ class BatchTable:
     def add(self, rows: DataFrame, number: int) -> None:
         """Store a batch's rows, of which there is at most one per key."""
         rows = rows.to(StructType.fromDDL(self._schema)).withColumn("_batch", F.lit(number))
+        notes = {"batch": number, "numberings": self._numberings}
         commit = self._stored.current()
         if self._key and commit and len(commit.folders) >= self._batches_per_compaction:
-            self._stored.replace(self._latest(self._stored.read().union(rows)), {"batch": number})
+            self._stored.replace(self._latest(self._stored.read().union(rows)), notes)
         else:
-            self._stored.append(rows, {"batch": number})
+            self._stored.append(rows, notes)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """Read the table, or only the rows with a key that occurs in ``matching``."""

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from meterhouse.errors import MissingInput, StaleTable
 from meterhouse.plans.warehouse import Warehouse
 from meterhouse.sources.literals import literal_table
 from meterhouse.streaming import readings, readings_sql, requests, requests_sql
@@ -68,6 +69,20 @@ def test_each_reading_is_appended_exactly_once(spark, tmp_path, run_with_mishaps
     assert_matches_sql(final, awkward_tables, readings_sql.ENCODED_READINGS)
 
 
+def test_a_stream_does_not_mix_ids_of_two_builds(spark, tmp_path, awkward_tables):
+    readings.stream_fact_consumptions(spark, awkward_tables, str(tmp_path))
+    Warehouse(spark, str(tmp_path)).build(awkward_tables, ["meters"])
+    with pytest.raises(StaleTable):
+        readings.stream_fact_consumptions(spark, awkward_tables, str(tmp_path))
+
+
+def test_a_table_without_its_progress_is_not_continued(spark, tmp_path, awkward_tables):
+    table = BatchTable(spark, str(tmp_path), "reconnections", requests.MATCH_SCHEMA)
+    table.add(table.read(), 0)
+    with pytest.raises(MissingInput, match="cannot be continued"):
+        requests.stream_reconnections(spark, awkward_tables, str(tmp_path))
+
+
 def test_meter_ids_are_dense_and_never_change(run_with_mishaps, awkward_tables):
     early, final = run_with_mishaps(readings.stream_meter_ids, "raw_consumptions")
     assert_matches_sql(final.drop("meter_id"), awkward_tables, readings_sql.METERS_WITHOUT_IDS)
