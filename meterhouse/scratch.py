@@ -3,21 +3,23 @@
 Everything goes to the shared folder named by ``spark.checkpoint.dir``.
 """
 
-import tempfile
 import threading
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.sources import files
 
 _SETUP = threading.Lock()
+_FOLDER_OF: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the scratch folder that every executor can reach.
 
-    Only a session on a single machine may leave ``spark.checkpoint.dir`` unset.
+    Only a session on a single machine may leave ``spark.checkpoint.dir`` unset. It gets a new
+    folder under ``spark.sql.warehouse.dir``, which lasts until the application ends.
     """
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None)
@@ -25,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not named and context.master.partition("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="meterhouse-"))
+            context.setCheckpointDir(named or _folder_in_warehouse(spark))
     return named or context.getCheckpointDir()
 
 
@@ -46,7 +48,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table that lasts until the application ends.
+    """Compute ``rows`` once into a Parquet table, kept until discarded or the application ends.
 
     Unlike a checkpoint, the result has a measured size, so a join can tell whether it may be
     broadcast, and its readers load only the columns that they use.
@@ -55,4 +57,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "intermediate")
     rows.write.parquet(folder)
     files.remove_at_exit(spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _FOLDER_OF[stored] = folder
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if folder := _FOLDER_OF.pop(table, None):
+            files.remove(table.sparkSession, folder)
+
+
+def _folder_in_warehouse(spark: SparkSession) -> str:
+    folder = files.join(spark.conf.get("spark.sql.warehouse.dir"), f"scratch-{uuid.uuid4().hex}")
+    files.make_folder(spark, folder)
+    files.remove_at_exit(spark, folder)
+    return folder

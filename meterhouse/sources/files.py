@@ -82,6 +82,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, draft, path)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder and those above it, unless they are there."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
 def rename(spark: SparkSession, draft: str, path: str) -> None:
     """Give a file that the caller has just written its final name, which must be free."""
     system, location = _locate(spark, path)
@@ -95,6 +101,7 @@ def remove(spark: SparkSession, folder: str) -> None:
     """Delete a folder that the caller itself has made in this run."""
     system, location = _locate(spark, folder)
     system.delete(location, True)
+    system.cancelDeleteOnExit(location)
 
 
 def remove_at_exit(spark: SparkSession, folder: str) -> None:

@@ -16,8 +16,9 @@ SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = local_session(8, SETTINGS)
+def spark(tmp_path_factory):
+    folders = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse"))}
+    session = local_session(8, SETTINGS | folders)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
