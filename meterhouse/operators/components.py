@@ -1,42 +1,35 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-Each step merges every node into whichever of its neighbours, or itself, hashes lowest. That removes
-a fixed share of the nodes on average, so even one long chain needs only logarithmically many steps.
+Each step merges every node into whichever of its neighbours, or itself, ranks lowest. With random
+ranks that removes a fixed share of the nodes on average, so even one long chain needs only
+logarithmically many steps.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import lookup_join
-from meterhouse.scratch import materialize
-
-# Contraction goes on until the rest of the graph has no more edges than this.
-REMAINDER_EDGES = 250_000
+from meterhouse.scratch import discard, materialize
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` with an edge to another one its ``component``, named after any member.
 
     ``edges`` has two columns of one type, without nulls; direction and repeats don't matter.
     """
     graph = _simplified(edges.toDF("a", "b"))
     merges = []
-    while graph.count() > remainder_edges:
-        merges.append(_lowest_neighbours(graph, seed=len(merges)))
-        contracted = graph
-        for end in ("a", "b"):
-            targets = merges[-1].toDF(end, f"new_{end}")
-            contracted = lookup_join(contracted, targets, [end], keys_like=graph)
-        graph = _simplified(contracted.select("new_a", "new_b").toDF("a", "b"))
+    while not merges or not graph.isEmpty():
+        merges.append(_lowest_neighbours(graph, step=len(merges)))
+        graph = _contracted(graph, merges[-1])
+    discard(graph)
 
-    labels = materialize(_label_remainder(graph))
+    labels = merges.pop()
     for merge in reversed(merges):
-        traced = lookup_join(merge, labels.toDF("target", "component"), ["target"], "left")
-        labels = materialize(traced.selectExpr("node", "coalesce(component, target) AS component"))
+        traced = lookup_join(merge, labels.toDF("component", "later"), ["component"], "left")
+        known = materialize(traced.selectExpr("node", "coalesce(later, component) AS component"))
+        discard(merge, labels)
+        labels = known
     return labels
 
 
@@ -45,32 +38,22 @@ def _simplified(graph: DataFrame) -> DataFrame:
     return materialize(undirected.distinct())
 
 
-def _lowest_neighbours(graph: DataFrame, seed: int) -> DataFrame:
-    hash_a, hash_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
-    offers = graph.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b")).alias("target"),
-        F.least(hash_a, hash_b).alias("rank"),
-    )
-    return materialize(offers.groupBy("node").agg(F.min_by("target", "rank").alias("target")))
-
-
-def _label_remainder(graph: DataFrame) -> DataFrame:
-    """Finish a graph of checked, small size in one task, saving a dozen tiny steps."""
-
-    def label(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends = [chunk.to_numpy() for chunk in chunks]
-        if not ends:
-            return
-        codes, nodes = pd.factorize(np.concatenate(ends).ravel())
-        pairs, root = codes.reshape(-1, 2), np.arange(len(nodes))
-        while len(pairs):
-            np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-            pairs = root[pairs]
-            pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    kind = graph.schema["a"].dataType.simpleString()
-    return graph.coalesce(1).mapInPandas(label, f"node {kind}, component {kind}")
+def _lowest_neighbours(graph: DataFrame, step: int) -> DataFrame:
+    """The first step ranks by value, which settles every star around its smallest node at once."""
+    ends = F.explode(F.array("a", "b")).alias("node")
+    if step == 0:
+        lowest = F.min("a")
+    else:
+        hash_a, hash_b = (F.xxhash64(F.lit(step), end) for end in ("a", "b"))
+        lower = F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b"))
+        lowest = F.min_by(lower, F.least(hash_a, hash_b))
+    return materialize(graph.select(ends, "a", "b").groupBy("node").agg(lowest.alias("component")))
+
+
+def _contracted(graph: DataFrame, merge: DataFrame) -> DataFrame:
+    renamed = graph
+    for end in ("a", "b"):
+        renamed = lookup_join(renamed, merge.toDF(end, f"new_{end}"), [end], keys_like=graph)
+    smaller = _simplified(renamed.select("new_a", "new_b").toDF("a", "b"))
+    discard(graph)
+    return smaller

@@ -4,29 +4,21 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
-import pytest
-
-from meterhouse.operators.components import REMAINDER_EDGES, connected_components
+from meterhouse import scratch
+from meterhouse.operators.components import connected_components
+from meterhouse.sources import files
 from meterhouse.sources.literals import literal_table
-from tests.support import run_together
 
 CHAIN = [f"chain {number}" for number in random.Random(0).sample(range(300), 300)]
 STAR = [f"star {number}" for number in range(200)]
 RING = ["a", "b", "c"]
-REMAINDERS = [0, 50, REMAINDER_EDGES]
 
 
-@pytest.fixture(scope="module")
-def labels(spark):
+def test_a_long_chain_a_star_and_a_ring_are_told_apart(spark):
     edges = [*pairwise(CHAIN), *((leaf, STAR[0]) for leaf in STAR), *pairwise(RING * 3)]
     table = literal_table(spark, [*edges, ("alone", "alone")], "a string, b string")
-    return run_together(lambda rest: connected_components(table, rest).collect(), REMAINDERS)
-
-
-@pytest.mark.parametrize("remainder_edges", REMAINDERS)
-def test_a_long_chain_a_star_and_a_ring_are_told_apart(labels, remainder_edges):
     members = defaultdict(list)
-    for node, component in labels[remainder_edges].result():
+    for node, component in connected_components(table).collect():
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, [CHAIN, STAR, RING]))
     assert all(component in nodes for component, nodes in members.items())
@@ -34,3 +26,11 @@ def test_a_long_chain_a_star_and_a_ring_are_told_apart(labels, remainder_edges):
 
 def test_a_graph_without_edges_has_no_components(spark):
     assert connected_components(literal_table(spark, [], "a bigint, b bigint")).collect() == []
+
+
+def test_only_the_result_stays_in_the_scratch_folder(spark):
+    folder = scratch.shared_folder(spark)
+    before = set(files.children(spark, folder))
+    labels = connected_components(literal_table(spark, list(pairwise(range(12))), "a int, b int"))
+    assert labels.select("component").distinct().count() == 1
+    assert len(set(files.children(spark, folder)) - before) == 1
