@@ -53,6 +53,6 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return null_safe_join(rows, F.broadcast(lookup), on, how, where)
-    hot = HotKeys.find(rows if keys_like is None else keys_like, on)
+    hot = HotKeys.find(rows if keys_like is None else keys_like, on, lookup)
     joined = null_safe_join(hot.cut(rows), hot.repeated(lookup), hot.salted_key, how, where)
     return joined.drop(PIECE)

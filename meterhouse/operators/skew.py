@@ -20,8 +20,6 @@ SMALLEST_SAMPLE = 0.001
 PIECE_SHARE = 0.5
 # Fewer sampled rows than this may be chance, and mark no key as hot.
 FEWEST_SIGHTINGS = 20
-# At most this many keys are treated as hot. Any other holds under a thousandth of the rows.
-HOT_KEY_SLOTS = 1000
 PIECE = "_piece"
 
 
@@ -32,23 +30,31 @@ def planned_bytes(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of the columns ``on``, by hash, each with the pieces that it is cut into."""
+    """The hot values of the columns ``on``, by hash, each with the pieces that it is cut into.
+
+    Keys are hashed as ``types``, so that equal values of different types agree on being hot.
+    """
 
     on: Sequence[str]
+    types: Sequence[str] = ()
     pieces_by_hash: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
-    def find(cls, rows: DataFrame, on: Sequence[str]) -> "HotKeys":
-        """Sample ``rows`` for its hot keys."""
+    def find(cls, rows: DataFrame, on: Sequence[str], other: DataFrame | None = None) -> "HotKeys":
+        """Sample ``rows`` for its hot keys. ``other`` is a table that it will be joined to."""
         keys = rows.select(*on)
+        widest = keys if other is None else keys.union(other.select(*on))
+        types = [kind for _, kind in widest.dtypes]
         fraction = min(1.0, max(SMALLEST_SAMPLE, SAMPLE_BYTES / max(planned_bytes(keys), 1)))
-        hashes = keys.sample(fraction, seed=0).select(F.xxhash64(*on).alias("key"))
+        hashes = keys.sample(fraction, seed=0).selectExpr(f"{cls(on, types)._hash} AS key")
         counts = hashes.rollup("key").count().orderBy(F.desc("count"), "key")
-        seen = dict(counts.take(HOT_KEY_SLOTS + 1))
 
+        # No more keys than this can each fill a piece; one further row holds the total.
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        seen = dict(counts.take(math.ceil(partitions / PIECE_SHARE) + 1))
         piece = max(FEWEST_SIGHTINGS, seen.pop(None, 0) * PIECE_SHARE / partitions)
-        return cls(on, {key: math.ceil(size / piece) for key, size in seen.items() if size > piece})
+        hot = {key: math.ceil(size / piece) for key, size in seen.items() if size > piece}
+        return cls(on, types, hot)
 
     def __bool__(self) -> bool:
         return bool(self.pieces_by_hash)
@@ -83,7 +89,8 @@ class HotKeys:
 
     @property
     def _hash(self) -> str:
-        return f"xxhash64({', '.join(map(quoted, self.on))})"
+        keys = (f"cast({quoted(name)} AS {kind})" for name, kind in zip(self.on, self.types))
+        return f"xxhash64({', '.join(keys)})"
 
     @property
     def _hot_hashes(self) -> str:

@@ -87,3 +87,11 @@ def test_new_members_go_on_from_the_highest_id(spark, dimension):
         return keys.key_dimension([unseen], "code", "id")
 
     assert_same_rows(keys.new_members(dimension, rows, "code", number), [(4, "b"), (5, "z")])
+
+
+@pytest.mark.parametrize("types", [("int", "bigint"), ("bigint", "int"), ("int", "double")])
+def test_keys_of_different_types_meet_when_salted(spark, as_if_large, types):
+    keys = spark.range(4000, numPartitions=8).selectExpr("if(id < 3000, 7, id) AS key")
+    rows = keys.select(F.col("key").cast(types[0]))
+    lookup = spark.range(4000).select(F.col("id").cast(types[1]).alias("key"))
+    assert lookup_join(rows, lookup, ["key"]).count() == 4000
