@@ -6,8 +6,9 @@ One Aho-Corasick automaton finds all phrases in a single pass over a text's word
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
+from itertools import zip_longest
 
 import ahocorasick
 import numpy as np
@@ -82,7 +83,7 @@ def scan_licenses(
     - ``notices``: every place where a phrase of ``notices`` stands, by its first word from 0.
     - ``labels``: the licences and exceptions that notices and tags name, distinct and sorted.
     - ``expression``: all statements joined by AND. Of phrases that begin together, the longest
-      counts. A malformed tag stands as ``unreadable-tag``.
+      counts, and inside a tag none does. A malformed tag stands as ``unreadable-tag``.
     - ``score``: the ``freedom`` of that expression. An unlisted licence has 0.2.
 
     A text without statements, also an empty or null one, has no expression and a score of 0.5.
@@ -101,8 +102,8 @@ def scan_licenses(
         for number, count in enumerate(words.counts.tolist()):
             found = sorted(places.get(number, ()))
             noticed = [(word, phrase, notices[phrase]) for word, phrase in found if phrase != TAG]
-            lines = _tag_lines(words, number, [word for word, phrase in found if phrase == TAG])
-            longest = {word: terms_of(label) for word, _, label in noticed}
+            lines, tagged = _tag_lines(words, number, [word for word, it in found if it == TAG])
+            longest = {word: terms_of(label) for word, _, label in noticed if word not in tagged}
             stated = dict.fromkeys([*longest.values(), *(_read(it, terms_of) for it in lines)])
             labels, expression, score = {label for _, _, label in noticed}, None, NO_LICENSE
             if stated:
@@ -131,19 +132,20 @@ def _find_phrases(automaton: ahocorasick.Automaton, words: Words) -> dict[int, l
     return places
 
 
-def _tag_lines(words: Words, text: int, tags: list[int]) -> list[str]:
-    """Give what follows each tag, up to the end of its line or the next tag."""
-    if not tags:
-        return []
-    first = words.edges[text] + np.array(tags)
-    last = first + TAG.count(" ")
-    begins = words.starts[last] + words.lengths[last]
-    ends = [*words.starts[first[1:]], words.origins[text + 1]]
-    rests = (words.data[begin:end].tobytes() for begin, end in zip(begins, ends))
-    return [rest.partition(b"\n")[0].lstrip(b":= \t\"'").decode("latin-1") for rest in rests]
+def _tag_lines(words: Words, text: int, tags: list[int]) -> tuple[list[str], set[int]]:
+    """Give what follows each tag up to its line's end or the next tag, and the words there."""
+    lines, covered, origin = [], set(), words.edges[text]
+    for tag, following in zip_longest(tags, tags[1:]):
+        last = origin + tag + TAG.count(" ")
+        begin = words.starts[last] + words.lengths[last]
+        end = words.starts[origin + following] if following else words.origins[text + 1]
+        line = words.data[begin:end].tobytes().partition(b"\n")[0]
+        lines.append(line.lstrip(b":= \t\"'").decode("latin-1"))
+        covered.update(range(tag, np.searchsorted(words.starts, begin + len(line)) - origin))
+    return lines, covered
 
 
-def _read(line: str, terms_of: partial) -> Terms:
+def _read(line: str, terms_of: Callable[[str], Terms]) -> Terms:
     try:
         return evaluate(to_postfix(line), terms_of)
     except ValueError:
