@@ -13,8 +13,8 @@ from meterhouse.llm.arrays import GOLDEN, owners, scramble
 # The base of the logarithm and the rate of points per register, as the paper sets them for 16 bits.
 BASE, RATE = 1.001, 20.0
 REGISTER = np.dtype("<u2")
-# The similarities among which the likeliest is sought.
-SIMILARITIES = np.linspace(0, 1, 51)
+# The shares of the highest possible similarity among which the likeliest is sought.
+GRID = np.linspace(0, 1, 51)
 
 
 def sketch(elements: np.ndarray, sizes: np.ndarray, registers: int) -> np.ndarray:
@@ -54,8 +54,10 @@ class JointEstimate:
         higher, lower = (one > other).sum(axis=1), (one < other).sum(axis=1)
         self._counts = np.stack((higher, lower, one.shape[1] - higher - lower))[:, :, None]
         self._share = (one_size / (one_size + other_size))[:, None]
-        curve = self.log_likelihood(SIMILARITIES)
-        self.similarity, self._peak = SIMILARITIES[curve.argmax(axis=1)], curve.max(axis=1)
+        # Two sets are most similar where the smaller lies inside the larger.
+        self._highest = np.minimum(one_size, other_size) / np.maximum(one_size, other_size)
+        curve = self.log_likelihood(np.outer(self._highest, GRID))
+        self.similarity, self._peak = self._highest * GRID[curve.argmax(axis=1)], curve.max(axis=1)
 
     def log_likelihood(self, similarities: np.ndarray) -> np.ndarray:
         """Give one row per pair and one column per similarity."""
@@ -68,4 +70,5 @@ class JointEstimate:
     def may_reach(self, threshold: float, deviations: float) -> np.ndarray:
         """Tell for which pairs a likelihood-ratio test cannot rule out ``threshold`` or more."""
         loss = self._peak - self.log_likelihood(np.array([threshold]))[:, 0]
-        return (self.similarity >= threshold) | (2 * loss <= deviations**2)
+        likely = (self.similarity >= threshold) | (2 * loss <= deviations**2)
+        return likely & (self._highest >= threshold)
