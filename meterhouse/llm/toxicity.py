@@ -28,7 +28,7 @@ STEM_BYTES = (3, 4, 5, 6, 7, 8)
 # The weight of the prior, in sightings.
 PRIOR_STRENGTH = 2.0
 # One document counts as at most this many sightings of a term, however long or repetitive it is.
-SIGHTINGS_PER_DOCUMENT = 3
+SIGHTINGS_PER_DOCUMENT = 5
 # Terms with lower log-odds say more about topic or language than about toxicity, and are pooled.
 LEAST_LOG_ODDS = 2.5
 # A passage is significant if a clean text of the same length has this chance of as high a one.
@@ -281,7 +281,7 @@ def _significant_terms(counts: pa.Table) -> Lexicon:
         under_cue = log_odds(prior) >= LEAST_LOG_ODDS
         tested = np.where(under_cue, under_cue.sum() + 10, len(terms) + 10)
         matters = under_cue | (log_odds(posterior) >= LEAST_LOG_ODDS)
-        listed[here] = matters & (gain > 0.75 * np.log(tested))
+        listed[here] = matters & (2 * gain > np.log(tested))
         share[here] = np.where(listed[here], posterior, prior)
     return Lexicon(terms[listed], log_odds(share[listed]))
 
