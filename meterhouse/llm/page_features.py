@@ -46,6 +46,7 @@ NAME_GROUPS = {
     "trending",
     "comment": "comment discussion disqus feedback reaction replies reply respond response thread",
 }
+TEXT_GROUPS = ("text", "paragraph", "quotation", "title", "heading")
 FURNITURE_NAMES = ("navigation", "margin", "advert", "notice", "teaser", "comment")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 GROUP = {name: number for number, name in enumerate(TAG_GROUPS)}
@@ -57,8 +58,8 @@ BIT_OF_WORD = {
     for word in words.split()
     for plural in ("", "s")
 }
-MEASURES = 20
-FEATURES = 2 * len(TAG_GROUPS) + len(NAME_GROUPS) + MEASURES
+MEASURES = 21
+FEATURES = 2 * len(TAG_GROUPS) + len(NAME_GROUPS) + 2 * MEASURES
 
 
 class Pages:
@@ -82,7 +83,10 @@ class Pages:
         one_hot = np.eye(len(TAG_GROUPS), dtype=np.float32)
         named = bits[:, None] & np.array(list(BIT.values())) > 0
         measures = np.array(self._measures(kind, bits, above), np.float32).T
-        return np.hstack((one_hot[kind], one_hot[kind[above]], named, measures))
+        # A measure means one thing for a container and another for a paragraph or its text.
+        contains = ~np.isin(kind, [GROUP[name] for name in TEXT_GROUPS])[:, None]
+        by_role = (measures * contains, measures * ~contains)
+        return np.hstack((one_hot[kind], one_hot[kind[above]], named, *by_role))
 
     def _measures(self, kind: np.ndarray, bits: np.ndarray, above: np.ndarray) -> list[np.ndarray]:
         forest, root, size = self.forest, self.roots[self.page], len(kind)
@@ -90,8 +94,14 @@ class Pages:
         blocks = forest.gather((self.chars > 0).astype(np.int64))
         link_share = links / np.maximum(chars, 1)
 
+        # A small header outside all that is declared as content is the site's, and so is its title.
+        declared = np.isin(kind, (GROUP["article"], GROUP["main"]))
+        is_header = ((kind == GROUP["header"]) | (bits & BIT["header"] > 0)) & (2 * chars < chars[root])
+        in_content = forest.inherit(declared | (bits & BIT["content"] > 0))
+        in_masthead = forest.inherit(is_header & ~in_content)
+
         # A name such as "with-sidebar" on the element around the title doesn't make it furniture.
-        is_title = (kind == GROUP["title"]) & (link_share < 0.5)
+        is_title = (kind == GROUP["title"]) & (link_share < 0.5) & ~in_masthead
         has_title = forest.gather(is_title, np.maximum)
         named_so = (bits & sum(BIT[name] for name in FURNITURE_NAMES) > 0) | (kind == GROUP["form"])
         is_furniture = (kind == GROUP["furniture"]) | named_so & ~has_title
@@ -100,7 +110,7 @@ class Pages:
         # Running text counts for the element whose paragraphs it fills.
         own_prose = (self.chars - self.link_chars) * np.where(in_furniture, 0.02, 1)
         prose = forest.gather(own_prose)
-        wraps = np.isin(kind[above], [GROUP[n] for n in ("paragraph", "title", "heading", "item")])
+        wraps = np.isin(kind[above], [GROUP[name] for name in (*TEXT_GROUPS, "item")])
         holder = np.where(wraps | (blocks[above] == 1), above[above], above)
         held = np.bincount(holder, own_prose, size)
         held_share = held / np.maximum(np.maximum.reduceat(held, self.roots), 1e-9)[self.page]
@@ -114,7 +124,7 @@ class Pages:
         shape = ((above * len(GROUP) + kind) << len(BIT)) + bits
         _, slot, alike = np.unique(shape, return_inverse=True, return_counts=True)
         repeats = (alike[slot] > 1) & (blocks > 1)
-        declared = np.isin(kind, (GROUP["article"], GROUP["main"])) & ~in_furniture
+        declared &= ~in_furniture
         return [
             np.ones(size),
             chars == 0,
@@ -130,6 +140,7 @@ class Pages:
             forest.gather(is_body, np.maximum),
             is_furniture,
             in_furniture,
+            in_masthead,
             has_title,
             has_title[above],
             behind_title,
