@@ -7,20 +7,19 @@ so scoring needs no UDF, and the parts of a score explain it exactly.
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, field, replace
+from itertools import groupby
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.values import sql_text
-from meterhouse.models.folds import by_fold, fit_without_each_fold
+from meterhouse.models.folds import fit_without_each_fold
 from meterhouse.sources.literals import literal_table
 from meterhouse.sources.tables import StoredTable
 
-# The commonest values of a category get weights of their own; the others share the intercept.
-LEVELS_PER_CATEGORY = 12
 # The ridge penalty weighs about as much as this many rows, so it fades as the data grows.
 PENALTY_ROWS = 3.0
 MODEL_SCHEMA = (
@@ -33,7 +32,8 @@ class Term:
     """One input of a model, derived from the column ``evidence``.
 
     A number gives two terms, one ``linear`` and one ``saturating``, so that its effect can level
-    off. Both are zero where the number is average or missing. A category gives one per ``level``.
+    off. Both are zero where the number is average or missing. A category gives one per ``level``,
+    however rare; the ridge penalty keeps the weights of rare ones small.
     """
 
     evidence: str
@@ -44,19 +44,18 @@ class Term:
 
     @property
     def sql(self) -> str:
-        """The term's value as an SQL expression."""
-        if self.shape == "level":
-            return f"double({self.evidence} <=> {sql_text(self.level)})"
+        """The value of a number's term as an SQL expression."""
         standard = f"zeroifnull(({self.evidence} - {self.centre!r}D) / {self.scale!r}D)"
         return f"tanh({standard})" if self.shape == "saturating" else f"5 * tanh({standard} / 5)"
 
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """Fitted weights for a list of terms."""
+    """Fitted weights for a list of terms. ``typical`` holds each part's median in training."""
 
     intercept: float
     weights: dict[Term, float]
+    typical: dict[str, float] = field(default_factory=dict)
 
     def score(self) -> Column:
         """Give the sum of all parts: the log-odds of a yes-or-no model, else the estimate."""
@@ -72,7 +71,8 @@ class AdditiveModel:
 
     def save(self, table: StoredTable) -> None:
         """Store the model as a table with one row per weight."""
-        weights = {Term("", "intercept"): self.intercept, **self.weights}
+        typical = {Term(name, "typical"): part for name, part in self.typical.items()}
+        weights = {Term("", "intercept"): self.intercept, **self.weights, **typical}
         rows = [(*astuple(term), weight) for term, weight in weights.items()]
         table.replace(literal_table(table.spark, rows, MODEL_SCHEMA).coalesce(1))
 
@@ -80,10 +80,16 @@ class AdditiveModel:
     def load(cls, table: StoredTable) -> "AdditiveModel":
         """Read a model that ``save`` has stored."""
         weights = {Term(*term): weight for *term, weight in table.read().collect()}
-        return cls(weights.pop(Term("", "intercept")), weights)
+        medians = [term for term in weights if term.shape == "typical"]
+        typical = {term.evidence: weights.pop(term) for term in medians}
+        return cls(weights.pop(Term("", "intercept")), weights, typical)
 
     def _sum(self, terms: Sequence[Term]) -> str:
-        return " + ".join(["0D", *(f"{self.weights[term]!r}D * {term.sql}" for term in terms)])
+        parts = [f"{self.weights[term]!r}D * {term.sql}" for term in terms if term.shape != "level"]
+        for name, levels in _levels(terms).items():
+            pairs = ", ".join(f"{sql_text(term.level)}, {self.weights[term]!r}D" for term in levels)
+            parts.append(f"zeroifnull(try_element_at(map({pairs}), {name}))")
+        return " + ".join(["0D", *parts])
 
 
 def choose_terms(rows: DataFrame, evidence: Sequence[str]) -> list[Term]:
@@ -98,8 +104,8 @@ def choose_terms(rows: DataFrame, evidence: Sequence[str]) -> list[Term]:
         for shape in ("linear", "saturating")
     ]
     for name in categories:
-        counts = rows.dropna(subset=name).groupBy(name).count().orderBy(F.desc("count"), name)
-        terms += [Term(name, "level", level=level) for level, _ in counts.take(LEVELS_PER_CATEGORY)]
+        levels = sorted(rows.select(name).dropna().distinct().collect())
+        terms += [Term(name, "level", level=level) for (level,) in levels]
     return terms
 
 
@@ -107,7 +113,10 @@ def fit(rows: DataFrame, evidence: Sequence[str], label: str) -> AdditiveModel:
     """Fit a model to the labelled rows: a logistic one if the label is a boolean."""
     terms = choose_terms(rows, evidence)
     with _examples(rows, terms, label) as examples:
-        return _fit(examples, terms, _family(rows, label))
+        model = _fit(examples, terms, _family(rows, label))
+    medians = [F.percentile_approx(part, 0.5).alias(name) for name, part in model.parts().items()]
+    labelled = rows.dropna(subset=label)
+    return replace(model, typical=labelled.agg(*medians).first().asDict()) if medians else model
 
 
 def held_out_score(rows: DataFrame, evidence: Sequence[str], label: str) -> Column:
@@ -115,10 +124,7 @@ def held_out_score(rows: DataFrame, evidence: Sequence[str], label: str) -> Colu
     terms, family = choose_terms(rows, evidence), _family(rows, label)
     with _examples(rows, terms, label, "fold") as examples:
         models = fit_without_each_fold(examples, lambda others: _fit(others, terms, family))
-    parts = [by_fold([model.intercept for model in models])]
-    for term in terms:
-        parts.append(f"{by_fold([model.weights.get(term, 0.0) for model in models])} * {term.sql}")
-    return F.expr(" + ".join(parts))
+    return F.coalesce(*(F.when(F.col("fold") == n, one.score()) for n, one in enumerate(models)))
 
 
 def probability(log_odds: Column) -> Column:
@@ -130,14 +136,32 @@ def _family(rows: DataFrame, label: str) -> str:
     return "binomial" if dict(rows.dtypes)[label] == "boolean" else "gaussian"
 
 
+def _levels(terms: Sequence[Term]) -> dict[str, list[Term]]:
+    levels = (term for term in terms if term.shape == "level")
+    return {name: list(group) for name, group in groupby(levels, lambda term: term.evidence)}
+
+
+def _with_features(rows: DataFrame, terms: Sequence[Term]) -> DataFrame:
+    """Add a vector of the terms' values, which is sparse in the levels of categories."""
+    numbers = {f"_{n}": F.expr(term.sql) for n, term in enumerate(terms) if term.shape != "level"}
+    rows, inputs = rows.withColumns(numbers), list(numbers)
+    for name, levels in _levels(terms).items():
+        # Null gets the index after the last level, which is the one that the encoder leaves out.
+        labels, index = [term.level for term in levels], f"_{name}_index"
+        number = F.coalesce(F.array_position(F.lit(labels), F.col(name)) - 1, F.lit(len(labels)))
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(labels) + 1}}
+        indexed = rows.select("*", number.alias(index, metadata=nominal))
+        rows = OneHotEncoder(inputCol=index, outputCol=f"_{name}").fit(indexed).transform(indexed)
+        inputs.append(f"_{name}")
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
+
+
 @contextmanager
 def _examples(
     rows: DataFrame, terms: Sequence[Term], label: str, *also: str
 ) -> Iterator[DataFrame]:
-    values = F.expr(f"array({', '.join(term.sql for term in terms)})").cast("array<double>")
-    examples = rows.dropna(subset=label).select(
-        F.col(label).cast("double").alias("label"), array_to_vector(values).alias("features"), *also
-    )
+    described = _with_features(rows.dropna(subset=label), terms)
+    examples = described.select(F.col(label).cast("double").alias("label"), "features", *also)
     try:
         yield examples.persist()
     finally:

@@ -29,8 +29,3 @@ def fit_without_each_fold(rows: DataFrame, fit: Callable[[DataFrame], Model]) ->
         return fit(rows.where(F.col("fold") != fold))
 
     return map_concurrently(rows.sparkSession, fit_without, range(FOLDS))
-
-
-def by_fold(numbers: list[float]) -> str:
-    """Write an SQL expression that picks, for each row, the number that belongs to its fold."""
-    return f"array({', '.join(f'{number!r}D' for number in numbers)})[int(fold)]"

@@ -112,22 +112,21 @@ def explain_theft_scores(
     """List, for each holder to be scored, the pieces of evidence that raised its prediction most.
 
     ``odds_factor`` is how much a piece multiplies the odds of theft, compared with its median
-    effect among these holders. A holder whose prediction nothing raised has one row, without
-    evidence. The model is the one stored in ``output``, or else is fitted now.
+    effect among the training holders, so it doesn't depend on who else is listed. A holder whose
+    prediction nothing raised has one row, without evidence. The model is the one stored in
+    ``output``, or else is fitted now.
     """
     saved = output and _model_table(spark, output).current()
     model, _, evidence = _restore(spark, folder, output) if saved else _train(spark, folder)
     parts = model.parts()
-    typical = [F.percentile_approx(part, 0.5) for part in parts.values()]
-    medians = evidence.agg(*typical).first() if parts else []
 
-    def reason(name: str, median: float | None) -> Column:
+    def reason(name: str) -> Column:
         meaning, unscale = EVIDENCE[name]
         value = F.col(name) if name == "use" else F.format_number(unscale(name), 2)
-        factor = F.exp(parts[name] - median)
+        factor = F.exp(parts[name] - model.typical[name])
         return F.struct(factor, F.lit(name), F.lit(meaning), value.alias("value"))
 
-    every = F.array(*map(reason, parts, medians)).cast(f"array<struct<{REASON}>>")
+    every = F.array(*map(reason, parts)).cast(f"array<struct<{REASON}>>")
     raising = F.filter(F.sort_array(every, asc=False), lambda one: one["odds_factor"] > 1)
     ranked = evidence.select(
         *HOLDER,

@@ -19,9 +19,7 @@ from meterhouse.sources.layouts import CONSUMPTIONS, RECORDS
 UNKNOWN_USES = ("", "*")
 SUMMER_READING_MONTHS = (7, 11)
 TRAITS = ["rate", "power_name", "energy_band", "summer_band"]
-HASHED_FEATURES = 1 << 12
-# The model chooses among the commonest codes, so stray typing errors cannot make it large.
-CLASSES = 64
+HASHED_FEATURES = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -33,9 +31,9 @@ class UseClassifier:
 
     @classmethod
     def fit(cls, holders: DataFrame) -> "UseClassifier":
-        """Learn from the holders that have a ``declared_use``."""
+        """Learn every class from the holders that have a ``declared_use``."""
         counts = holders.dropna(subset="declared_use").groupBy("declared_use").count()
-        codes = [code for code, _ in counts.orderBy(F.desc("count"), "declared_use").take(CLASSES)]
+        codes = [code for code, _ in counts.orderBy(F.desc("count"), "declared_use").collect()]
         if len(codes) < 2:
             return cls(codes, None)
         label = F.array_position(F.lit(codes), F.col("declared_use")) - 1

@@ -5,7 +5,6 @@ import math
 from collections import Counter
 from datetime import date, timedelta
 from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -88,9 +87,8 @@ def test_predictions_are_calibrated_stored_and_explained(spark, result, tmp_path
     assert share / 2 <= chances.mean() <= share * 2
     assert len(set(chances)) >= 100
 
-    [folder] = StoredTable(spark, tmp_path / "theft_predictions").data_folders()
     written = []
-    for part in Path(folder).glob("*.csv"):
+    for part in tmp_path.glob("theft_predictions/*.csv"):
         header, *lines = csv.reader(part.read_text().splitlines(), delimiter="|")
         assert header == ["ACCT_NBR", "SUCCESSOR", "PREDICTION"]
         written += [float(line[2]) for line in lines]
@@ -243,3 +241,52 @@ def test_a_lone_holder_leaves_nothing_to_learn_but_fails_no_job(result, tmp_path
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(result, empty_tables, job):
     assert result(job, empty_tables).collect() == []
+
+
+def test_a_holder_has_the_same_reasons_alone_as_in_the_full_list(
+    spark, result, tmp_path, awkward_rows, awkward_tables
+):
+    explained = result(theft.explain_theft_scores, awkward_tables).collect()
+    suspect = max(explained, key=lambda row: row.prediction)
+    alone = write_exports(tmp_path, **awkward_rows | {"raw_tests": [(*suspect[:2], None)]})
+    reasons = [row.evidence for row in theft.explain_theft_scores(spark, alone).collect()]
+    assert reasons == [row.evidence for row in explained if row[:2] == suspect[:2]] != [None]
+
+
+def test_every_level_of_a_category_gets_a_weight(spark):
+    rows = [(f"kind {n}", float(n)) for n in range(30) for _ in range(200 - 3 * n)]
+    table = literal_table(spark, [*rows, (None, 15.0)], "kind string, label double")
+    model = additive.fit(table, ["kind"], "label")
+    found = np.array(table.dropna().select("label", model.score()).distinct().collect())
+    assert len(model.weights) == 30
+    assert found[:, 1] == pytest.approx(found[:, 0], abs=0.2)
+
+
+def test_rare_use_classes_are_learned_like_common_ones(spark):
+    rows = [(f"use {n}", f"rate {n}", "1", "5", "0") for n in range(80) for _ in range(100 - n)]
+    columns = ", ".join(f"{name} string" for name in ["declared_use", *use_class.TRAITS])
+    holders = literal_table(spark, rows, columns)
+    predicted = use_class.UseClassifier.fit(holders).predict(holders)
+    assert predicted.where("predicted_use != declared_use").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job, table, position, label, value",
+    [
+        (stolen_energy.estimate_stolen_energy, "raw_thefts", 5, "assessed", 123456.0),
+        (use_class.impute_use_class, "raw_records", 5, "declared_use", "relabelled"),
+    ],
+    ids=["stolen energy", "use class"],
+)
+def test_estimates_ignore_the_labels_of_their_own_fold(
+    spark, result, tmp_path, awkward_rows, awkward_tables, job, table, position, label, value
+):
+    held_out = result(job, awkward_tables).where("fold = 0").drop(label).collect()
+    accounts = {row.acct_nbr for row in held_out}
+    changed = [
+        (*row[:position], value, *row[position + 1 :]) if row[0] in accounts else row
+        for row in awkward_rows[table]
+    ]
+    again = job(spark, write_exports(tmp_path, **awkward_rows | {table: changed})).where("fold = 0")
+    assert again.select(label).distinct().collect() == [(value,)]
+    assert_same_rows(again.drop(label), held_out)
