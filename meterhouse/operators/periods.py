@@ -4,19 +4,16 @@ A null ``enddate`` means that the period is still running.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from itertools import batched, groupby
+from collections.abc import Sequence
+from itertools import batched
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from meterhouse.operators.joins import lookup_join
 
 # The day number that stands for "no end" while periods are compared.
 FOREVER = 2**31 - 1
-ROWS_PER_BATCH = 10_000
 # A period is repeated for each era that it touches. An era is one year, or more if there are many.
 MOST_ERAS = 16
 
@@ -36,20 +33,19 @@ def flatten_periods(periods: DataFrame, keys: Sequence[str], value: str) -> Data
     # After this a key has one row per day and value at most, however many periods it had.
     longest = days.where("opens < closes").groupBy(*keys, value, "opens").max("closes")
 
-    rising = ["opens", F.desc(value)]
-    succession = Window.partitionBy(*keys).orderBy(*rising)
-    earlier_close = F.max("closes").over(succession.rowsBetween(Window.unboundedPreceding, -1))
-    next_open = F.lead("opens").over(succession)
-    clashes = (earlier_close > F.col("opens")) | (next_open < F.col("closes"))
-    marked = longest.toDF(*days.columns).withColumn("clashes", clashes.eqNullSafe(True))
-
-    tangled = marked.where("clashes").drop("clashes").repartition(*keys)
-    cut = _sweep(tangled.sortWithinPartitions(*keys, *rising))
-    return cut.union(marked.where("NOT clashes").drop("clashes")).select(
+    borders = longest.withColumn("day", F.explode(F.array("opens", "max(closes)")))
+    in_time = Window.partitionBy(*keys).orderBy("day")
+    changes = (
+        _winners_from(borders, keys, value)
+        .withColumn("stays", F.equal_null("winner", F.lag("winner").over(in_time)))
+        .where("NOT stays")
+        .withColumn("next_day", F.lead("day").over(in_time))
+    )
+    return changes.where("winner IS NOT NULL").select(
         *keys,
-        value,
-        F.date_from_unix_date("opens").alias("startdate"),
-        F.date_from_unix_date(F.nullif("closes", F.lit(FOREVER))).alias("enddate"),
+        F.col("winner")[value].alias(value),
+        F.date_from_unix_date("day").alias("startdate"),
+        F.date_from_unix_date(F.nullif("next_day", F.lit(FOREVER))).alias("enddate"),
     )
 
 
@@ -86,27 +82,29 @@ def period_join(
     ).drop("_era")
 
 
-def _sweep(tangled: DataFrame) -> DataFrame:
-    """Resolve overlapping rows of (keys, value, opens, closes), sorted by key and precedence."""
-    schema = to_arrow_schema(tangled.schema)
-
-    def visible(periods: Iterator[tuple]) -> Iterator[tuple]:
-        running, today = [], None
-        for *labels, opens, closes in (*periods, (FOREVER, FOREVER)):
-            while running and today < opens:
-                *top, top_closes = running[-1]
-                if top_closes > today:
-                    yield (*top, today, min(top_closes, opens))
-                    today = min(top_closes, opens)
-                else:
-                    running.pop()
-            running.append((*labels, closes))
-            today = opens
-
-    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        pieces = (cut for _, group in groupby(rows, lambda row: row[:-3]) for cut in visible(group))
-        for chunk in batched(pieces, ROWS_PER_BATCH):
-            yield pa.record_batch(list(zip(*chunk)), schema)
-
-    return tangled.mapInArrow(resolve, tangled.schema)
+def _winners_from(borders: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Give each ``day`` on which a period opens or closes the ``winner`` that holds from then on.
+
+    A key's border days cut time into numbered segments. A period claims the aligned runs of 1, 2,
+    4, ... segments that lie just inside its two ends, which together cover it, and a segment goes
+    to the best claim on a run that holds it. That takes log n rows per period, not n.
+    """
+    period = Window.partitionBy(*keys, value, "opens")
+    number = F.dense_rank().over(Window.partitionBy(*keys).orderBy("day")) - 1
+    spans = borders.withColumn("segment", number).withColumns(
+        {
+            "low": F.min("segment").over(period),
+            "high": F.max("segment").over(period),
+            "segments": F.max("segment").over(Window.partitionBy(*keys)),
+        }
+    )
+    levels = spans.withColumn("level", F.expr("explode(sequence(0, length(bin(segments)) - 1))"))
+    first, last = "-shiftright(-low, level)", "shiftright(high, level) - 1"
+    runs = levels.selectExpr(
+        "*",
+        f"stack(2, false, shiftright(segment, level), true, if(segment = low, {first}, {last}))"
+        " AS (claims, run)",
+    ).where(f"NOT claims OR {first} <= {last}")
+    claim = F.when(F.col("claims"), F.struct(-F.col("opens"), value))
+    judged = runs.withColumn("winner", F.min(claim).over(Window.partitionBy(*keys, "level", "run")))
+    return judged.where("NOT claims").groupBy(*keys, "day").agg(F.min("winner").alias("winner"))
