@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.geo import EARTH_RADIUS_M, chord_length, earth_point, great_circle_length
 from meterhouse.operators.joins import lookup_join
+from meterhouse.operators.ordering import dense_ids
 from meterhouse.operators.unions import union_all
 from meterhouse.scratch import materialize
 
@@ -25,6 +26,8 @@ CUTS_PER_AXIS = 4
 DEPTHS = 16
 # A grid cell is one bigint, with this many bits for each axis.
 AXIS_BITS = 21
+# Sites are ordered into tiles by their boxes at these depths; negative ones span many cells.
+TILE_DEPTHS = (-3, -1, 0, 1, 2, 4)
 
 # The squared distances from a searching site to the nearest and farthest corner of a box.
 NEAR = " + ".join(f"pow(greatest(low_{a} - {a}, {a} - high_{a}, 0), 2)" for a in AXES)
@@ -43,6 +46,7 @@ class SiteIndex:
 
     def __init__(self, targets: DataFrame, radius_m: float, sites_per_cell: int = SITES_PER_CELL):
         self._reach = chord_length(radius_m)
+        self._sites_per_cell = sites_per_cell
         if EARTH_RADIUS_M / self._side(1) >= (1 << AXIS_BITS - 1) - 1:
             raise ValueError(f"a radius of {radius_m} m is too small for the grid")
         self._levels: list[DataFrame] = []
@@ -69,6 +73,12 @@ class SiteIndex:
         inside = F.col("far") <= self._reach**2
         return self._descend(sites, inside, lambda rim: rim).select("site", "node")
 
+    def tiles(self, sites: DataFrame) -> DataFrame:
+        """Put each ``site`` into a ``tile`` with a bounded number of others close to it."""
+        nested = [F.floor(F.col(a) / self._side(depth)) for depth in TILE_DEPTHS for a in AXES]
+        ranked = dense_ids(sites.select("site", *AXES), nested, "rank")
+        return ranked.selectExpr("site", f"rank div {self._sites_per_cell} AS tile")
+
     def per_node(self, values: DataFrame, **aggregates: Column) -> DataFrame:
         """Carry columns of target sites over to nodes; ``aggregates`` combine those of a box."""
         nodes = values.select(F.col("site").alias("node"), *aggregates)

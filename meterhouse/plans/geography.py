@@ -1,6 +1,6 @@
 """Where theft was found, and which accounts lie near it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.geo import is_position
@@ -8,17 +8,16 @@ from meterhouse.functions.values import is_filled
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.joins import lookup_join
 from meterhouse.operators.proximity import SITES_PER_CELL, SiteIndex, as_sites
-from meterhouse.operators.skew import HotKeys
 from meterhouse.plans.selections import with_theft_flag
 from meterhouse.plans.staging import load_all_staged
-from meterhouse.scratch import materialize
+from meterhouse.scratch import discard, materialize
 from meterhouse.sources.layouts import RECORDS, THEFTS
 
 POSITION = ["x", "y"]
 CELLS_PER_DEGREE = 100
 # Accounts at one site always score alike if their base is alike, so a site needs just two scores.
 BASE_SCORES = {"clean": 0.0, "caught": 1.0}
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_CHECKPOINT = 10
 
 
 def located_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,18 +133,16 @@ def theft_risk_spread(
     accounts = materialize(located_accounts(spark, folder))
     sites = _sites_of(accounts)
     index = SiteIndex(sites, radius_m, sites_per_cell)
-    # One more link, from each site to itself, carries its state along. Each step then reads the
-    # step before it just once, and steps between two checkpoints share a shuffle of the links.
-    carriers = sites.selectExpr("site", "site AS node", "true AS carries")
-    links = materialize(index.links(sites).withColumn("carries", F.lit(False)).union(carriers))
-    if hot := HotKeys.find(links, ["node"]):
-        links = materialize(hot.cut(links))
-
-    scores = sites.withColumns({name: F.lit(base) for name, base in BASE_SCORES.items()})
+    adjacency, audiences = _tiled_links(index, sites)
+
+    scores = stored = sites.withColumns({name: F.lit(base) for name, base in BASE_SCORES.items()})
     for step in range(1, steps + 1):
-        scores = _spread_once(scores, index, links, hot)
-        if step % STEPS_PER_CHECKPOINT == 0:
+        scores = _spread_once(scores, index, adjacency, audiences)
+        if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
             scores = materialize(scores)
+            discard(stored)
+            stored = scores
+    discard(adjacency, audiences)
 
     placed = scores.join(sites.select("site", *POSITION), "site")
     return lookup_join(accounts, placed, POSITION).selectExpr(
@@ -153,21 +150,58 @@ def theft_risk_spread(
     )
 
 
-def _spread_once(scores: DataFrame, index: SiteIndex, links: DataFrame, hot: HotKeys) -> DataFrame:
-    """Take one step. ``mass`` sums the accounts' scores, first at a node and then within reach."""
+def _tiled_links(index: SiteIndex, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the links as one row per tile, and for each node the ``tiles`` that need its score.
+
+    Within a tile a node is known by its ``slot``, its place among the nodes that the tile needs.
+    """
+    own = sites.selectExpr("site", "site AS node", "true AS is_own")
+    links = index.links(sites).withColumn("is_own", F.lit(False)).union(own)
+    slot = F.dense_rank().over(Window.partitionBy("tile").orderBy("node")) - 1
+    tiled = materialize(links.join(index.tiles(sites), "site").withColumn("slot", slot))
+    members = tiled.groupBy("tile", "site").agg(
+        F.expr("max(slot) FILTER (WHERE is_own) AS own"),
+        F.expr("collect_list(slot) FILTER (WHERE NOT is_own) AS slots"),
+    )
+    member = F.struct("site", "own", "slots")
+    adjacency = materialize(members.groupBy("tile").agg(F.collect_list(member).alias("members")))
+    audiences = materialize(tiled.groupBy("node").agg(F.collect_set("tile").alias("tiles")))
+    discard(tiled)
+    return adjacency, audiences
+
+
+def _spread_once(
+    scores: DataFrame, index: SiteIndex, adjacency: DataFrame, audiences: DataFrame
+) -> DataFrame:
+    """Take one step. ``mass`` sums the accounts' scores, first at a node and then within reach.
+
+    Only scores travel, each to the few tiles around it; all steps share one shuffle of the links.
+    """
     state = ["accounts", "thefts", *BASE_SCORES]
     weighed = scores.withColumn("mass", F.expr("(accounts - thefts) * clean + thefts * caught"))
     nodes = index.per_node(weighed, **{name: F.sum(name) for name in [*state, "mass"]})
-    gathered = (
-        links.join(hot.repeated(nodes), hot.salted_key)
-        .groupBy("site")
-        .agg(
-            *(F.expr(f"max({name}) FILTER (WHERE carries) AS {name}") for name in state),
-            F.expr("sum(mass) FILTER (WHERE NOT carries) AS mass"),
-            F.expr("sum(accounts) FILTER (WHERE NOT carries) - 1 AS neighbour_count"),
-        )
+    delivered = (
+        nodes.join(audiences, "node")
+        .withColumn("tile", F.explode("tiles"))
+        .groupBy("tile")
+        .agg(F.sort_array(F.collect_list(F.struct(*nodes.columns))).alias("nodes"))
     )
 
+    def gather(member: Column) -> Column:
+        def within_reach(name: str, zero: Column) -> Column:
+            return F.aggregate(
+                member.slots, zero, lambda so_far, slot: so_far + F.get("nodes", slot)[name]
+            )
+
+        return F.struct(
+            member.site.alias("site"),
+            *(F.get("nodes", member.own)[name].alias(name) for name in state),
+            within_reach("mass", F.lit(0.0)).alias("mass"),
+            within_reach("accounts", F.lit(-1).cast("bigint")).alias("neighbour_count"),
+        )
+
+    gathered = adjacency.join(delivered, "tile").select(F.inline(F.transform("members", gather)))
+
     def next_score(name: str) -> Column:
         others = F.try_divide(F.col("mass") - F.col(name), "neighbour_count")
         return (BASE_SCORES[name] + F.zeroifnull(others)) / 2
