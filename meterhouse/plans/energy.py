@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.dates import calendar_year, first_day_of_month, month_number
-from meterhouse.functions.values import is_filled
+from meterhouse.functions.values import is_filled, is_finite
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.joins import lookup_join, null_safe_join
 from meterhouse.operators.skew import HotKeys, split_by_heat
@@ -55,6 +55,35 @@ def reading_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return periods.withColumn("daily_energy", F.col("energy") / F.col("period_days"))
 
 
+def estimate_faulty_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete each meter's series by estimating its missing, negative and non-finite energies.
+
+    Such a reading gets its days times the daily use of the nearest measured period on either side.
+    ``quality`` tells ``measured`` from ``estimated``, and is ``missing`` where nothing can be said.
+    """
+    readings = of_series(load_staged(spark, folder, CONSUMPTIONS))
+    period = F.datediff("date", F.lag("date").over(along_series())).cast("bigint")
+    measured = F.when(is_finite("energy") & (F.col("energy") >= 0), F.col("energy"))
+    series = newest_versions(readings, SERIES, ["energy"])
+    series = series.withColumns({"period_days": period, "energy": measured})
+
+    donor = F.expr("if(isnotnull(energy + period_days), struct(energy, period_days), NULL)")
+    backwards = Window.partitionBy(*SERIES).orderBy(F.desc("date"))
+    donors = [F.last(donor, ignorenulls=True).over(order) for order in (along_series(), backwards)]
+    energy = sum(F.zeroifnull(one.energy) for one in donors)
+    days = sum(F.zeroifnull(one.period_days) for one in donors)
+    return series.withColumn("estimate", F.try_divide(F.col("period_days") * energy, days)).select(
+        *SERIES,
+        "date",
+        "period_days",
+        F.coalesce("energy", "estimate").alias("energy"),
+        F.when(F.isnotnull("energy"), "measured")
+        .when(F.isnotnull("estimate"), "estimated")
+        .otherwise("missing")
+        .alias("quality"),
+    )
+
+
 def prorate(periods: DataFrame) -> DataFrame:
     """Spread each period's energy evenly over its days, and total by account and month."""
     first_day = F.date_add("previous_date", 1)
@@ -140,6 +169,7 @@ def account_meter_groups(spark: SparkSession, folder: str) -> DataFrame:
 JOBS = [
     energy_rollup,
     reading_intervals,
+    estimate_faulty_readings,
     monthly_prorated_energy,
     tariff_history,
     account_meter_groups,

@@ -22,6 +22,34 @@ SELECT acct_nbr, ms_meter_nbr, date, energy, previous_date, period_days,
 FROM periods
 """
 
+COMPLETED_READINGS = f"""{SELECTED},
+newest AS (
+    FROM readings WHERE acct_nbr <> '' AND ms_meter_nbr <> '' AND date IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY acct_nbr, ms_meter_nbr, date ORDER BY file_split, file_row DESC
+    ) = 1
+),
+series AS (
+    SELECT acct_nbr, ms_meter_nbr, date, if(isfinite(energy) AND energy >= 0, energy, NULL) AS kwh,
+        date - lag(date) OVER (PARTITION BY acct_nbr, ms_meter_nbr ORDER BY date) AS days
+    FROM newest
+),
+donors AS (FROM series WHERE kwh IS NOT NULL AND days IS NOT NULL),
+estimated AS (
+    SELECT s.*, s.days * (coalesce(a.kwh, 0) + coalesce(b.kwh, 0))
+        / nullif(coalesce(a.days, 0) + coalesce(b.days, 0), 0) AS estimate
+    FROM series s
+    ASOF LEFT JOIN donors a
+        ON a.acct_nbr = s.acct_nbr AND a.ms_meter_nbr = s.ms_meter_nbr AND s.date > a.date
+    ASOF LEFT JOIN donors b
+        ON b.acct_nbr = s.acct_nbr AND b.ms_meter_nbr = s.ms_meter_nbr AND s.date < b.date
+)
+SELECT acct_nbr, ms_meter_nbr, date, days AS period_days, coalesce(kwh, estimate) AS energy,
+    CASE WHEN kwh IS NOT NULL THEN 'measured' WHEN estimate IS NULL THEN 'missing'
+        ELSE 'estimated' END AS quality
+FROM estimated
+"""
+
 MONTHLY_PRORATED_ENERGY = f"""{SELECTED}
 SELECT acct_nbr, date_trunc('month', date - days_back::INTEGER)::DATE AS month_start,
     count(*) AS meter_days, sum(energy / period_days) AS energy
