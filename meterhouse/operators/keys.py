@@ -30,14 +30,20 @@ def key_dimension(tables: Sequence[DataFrame], key: str, id_column: str) -> Data
 
 
 def new_members(
-    dimension: DataFrame, rows: DataFrame, key: str, number: Callable[[DataFrame], DataFrame]
+    dimension: DataFrame,
+    rows: DataFrame,
+    key: str,
+    number: Callable[[DataFrame], DataFrame],
+    next_id: int | None = None,
 ) -> DataFrame:
     """Give the keys of ``rows`` that ``dimension`` lacks the ids after its highest one.
 
-    ``number`` builds such a dimension from a table of keys, with the id as its first column.
+    ``number`` builds such a dimension from a table of keys, with the id as its first column. With
+    the ``next_id`` given, ``dimension`` need only hold the members that ``rows`` mentions.
     """
     id_column = dimension.columns[0]
-    next_id = dimension.agg(F.zeroifnull(F.max(id_column) + 1)).first()[0]
+    if next_id is None:
+        next_id = dimension.agg(F.zeroifnull(F.max(id_column) + 1)).first()[0]
     unseen = null_safe_join(rows.select(key).distinct(), dimension.select(key), [key], "anti")
     return number(unseen).withColumn(id_column, F.col(id_column) + next_id)
 
@@ -69,6 +75,16 @@ def encode_key(
     return lookup_join(rows, ids, [role + key], how, keys_like=keys_like).drop(role + key)
 
 
+def require_ids(rows: DataFrame, *id_columns: str, unless: Column | None = None) -> DataFrame:
+    """Make the job fail at any row whose key found no id, ``unless`` the row is excused."""
+
+    def checked(name: str) -> Column:
+        failure = F.raise_error(F.lit(f"a key has no {name}: its dimension is out of date"))
+        return F.coalesce(name, failure if unless is None else F.when(~unless, failure))
+
+    return rows.withColumns({name: checked(name) for name in id_columns})
+
+
 def decode_key(
     rows: DataFrame, dimension: DataFrame, id_column: str, *, keys_like: DataFrame | None = None
 ) -> DataFrame:

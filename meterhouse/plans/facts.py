@@ -1,13 +1,15 @@
 """The seven id-keyed tables, each built from a staged table and the stored dimensions.
 
 The small dimensions are joined first, so that a shuffle for the accounts carries ids, not texts.
-A code with two ids doubles its rows; ``audit_row_balance`` counts the rows won and lost.
+A code with two ids doubles its rows; ``audit_row_balance`` counts the rows won and lost. A key
+that its dimension lacks fails the job, so no row is stored without its id or dropped for that.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import fits_broadcast, lookup_join
-from meterhouse.operators.keys import encode_key
+from meterhouse.operators.keys import encode_key, require_ids
 from meterhouse.operators.ordering import nulls_last, sort_rows
 from meterhouse.scratch import materialize
 
@@ -31,7 +33,7 @@ def encode_readings(
     rates: DataFrame,
     keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Swap the account, meter and tariff of readings for ids, which are null for unknown keys.
+    """Swap the account, meter and tariff of readings for ids.
 
     Where neither accounts nor meters can be broadcast, their ids are looked up once for each pair
     of the two in ``keys``. The readings are then shuffled once instead of twice, and by a key that
@@ -45,9 +47,11 @@ def encode_readings(
         return lookup_join(rows, meters, ["ms_meter_nbr"], "left", keys_like=like)
 
     if fits_broadcast(accounts) or fits_broadcast(meters):
-        return with_ids(rated, readings).drop(*INSTALLATION)
-    installations = with_ids(keys.select(*INSTALLATION).distinct(), keys)
-    return lookup_join(rated, installations, INSTALLATION, keys_like=readings).drop(*INSTALLATION)
+        encoded = with_ids(rated, readings)
+    else:
+        installations = with_ids(keys.select(*INSTALLATION).distinct(), keys)
+        encoded = lookup_join(rated, installations, INSTALLATION, "left", keys_like=readings)
+    return require_ids(encoded.drop(*INSTALLATION), "account_id", "meter_id", "rate_id")
 
 
 def consumptions(
@@ -65,8 +69,8 @@ def thefts(
     cases: DataFrame, accounts: DataFrame, methods: DataFrame, places: DataFrame
 ) -> DataFrame:
     """One row per theft case. Cases without a method or a place are dropped."""
-    rows = encode_key(cases, methods, "method", "method_id")
-    rows = encode_key(rows, places, "place", "place_id", keys_like=cases)
+    rows = _with_id(cases.dropna(subset=["method", "place"]), methods, "method", cases)
+    rows = _with_id(rows, places, "place", cases)
     return _with_account(rows, accounts, cases).select(
         "account_id", "successor", "method_id", "place_id", "energy", "date", "confirmdate"
     )
@@ -76,8 +80,7 @@ def located_records(
     holders: DataFrame, accounts: DataFrame, powers: DataFrame, uses: DataFrame
 ) -> DataFrame:
     """One row per account record, with the account's position."""
-    rows = encode_key(holders, powers, "power_name", "power_id")
-    rows = encode_key(rows, uses, "use", "use_id", keys_like=holders)
+    rows = _with_id(_with_id(holders, powers, "power_name", holders), uses, "use", holders)
     columns = ["voltage", "capacity", "power_id", "use_id", "control", "x", "y", "test"]
     return _with_account(rows, accounts, holders).select("account_id", "successor", *columns)
 
@@ -97,10 +100,12 @@ def locations(holders: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def representations(contracts: DataFrame, accounts: DataFrame, suppliers: DataFrame) -> DataFrame:
     """One row per supplier contract. Contracts without a current supplier are dropped."""
-    rows = encode_key(contracts, suppliers, "supplier", "supplier_id")
+    rows = _with_id(contracts.dropna(subset="supplier"), suppliers, "supplier", contracts)
+    rows = rows.withColumn("is_last", F.isnull("next_supplier"))
     rows = encode_key(
         rows, suppliers, "supplier", "supplier_id", "left", role="next_", keys_like=contracts
     )
+    rows = require_ids(rows, "next_supplier_id", unless=F.col("is_last"))
     return _with_account(rows, accounts, contracts).select(
         "account_id", "successor", "supplier_id", "next_supplier_id", "startdate", "enddate"
     )
@@ -120,4 +125,10 @@ def tests(holders: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def _with_account(rows: DataFrame, accounts: DataFrame, staged: DataFrame) -> DataFrame:
-    return encode_key(rows, accounts, "acct_nbr", "account_id", "left", keys_like=staged)
+    return _with_id(rows, accounts, "acct_nbr", staged)
+
+
+def _with_id(rows: DataFrame, dimension: DataFrame, key: str, staged: DataFrame) -> DataFrame:
+    id_column = dimension.columns[0]
+    encoded = encode_key(rows, dimension, key, id_column, "left", keys_like=staged)
+    return require_ids(encoded, id_column)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.concurrency import map_concurrently
 from meterhouse.functions.delimited import join_fields
 from meterhouse.operators.keys import decode_key
 from meterhouse.operators.unions import union_all
@@ -26,10 +25,11 @@ def export_readings_feather(
 
 def readable_readings(warehouse: Warehouse) -> DataFrame:
     """Join a warehouse's reading fact back to its dimensions, using the stored files alone."""
-    fact = rows = warehouse.read(READING_FACT)
+    rows = warehouse.read(READING_FACT)
     for name in FACTS[READING_FACT].dimensions:
         dimension = warehouse.read(name)
-        rows = decode_key(rows, dimension, id_column=dimension.columns[0], keys_like=fact)
+        ids = warehouse.table(READING_FACT).read(dimension.columns[:1])
+        rows = decode_key(rows, dimension, id_column=dimension.columns[0], keys_like=ids)
     return rows.select(
         "acct_nbr", "successor", "ms_meter_nbr", "rate", "rate_name", "energy", "date"
     )
@@ -53,7 +53,7 @@ def delimited_bytes(raw: DataFrame, layout: Layout) -> DataFrame:
 
 
 def storage_footprint(
-    spark: SparkSession, folder: str, output: str | None = None, file_format: str = "parquet"
+    spark: SparkSession, folder: str, output: str | None = None, file_format: str | None = None
 ) -> DataFrame:
     """Build the warehouse and set each table's size against that of the exports it comes from.
 
@@ -63,10 +63,7 @@ def storage_footprint(
     warehouse = Warehouse(spark, output, file_format)
     loaded = warehouse.build(folder).loaded
 
-    def stored_bytes(name: str) -> int:
-        return sum(files.size(spark, part) for part in warehouse.table(name).data_folders())
-
-    sizes = dict(zip(TABLES, map_concurrently(spark, stored_bytes, TABLES)))
+    sizes = {name: warehouse.table(name).data_bytes() for name in TABLES}
     sources = [("(all)", "(all)", sum(sizes.values()), layout.name) for layout in loaded]
     for name, table in TABLES.items():
         exports = [layout for layout in table.exports if layout in LOOKUPS] or table.exports

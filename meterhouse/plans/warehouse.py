@@ -29,7 +29,7 @@ from meterhouse.sources.layouts import (
     Layout,
 )
 from meterhouse.sources.literals import literal_table
-from meterhouse.sources.tables import StoredTable
+from meterhouse.sources.tables import Commit, StoredTable
 
 PRIMARY = "primary"
 INTERMEDIATE = "intermediate"
@@ -93,14 +93,19 @@ class Build:
 
 
 class Warehouse:
-    """The stored tables under ``folder``, in one subfolder per layer."""
+    """The stored tables under ``folder``, in one subfolder per layer.
+
+    Without a ``file_format`` it keeps the format that it has, and a new one is Parquet.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, file_format: str = "parquet"
+        self, spark: SparkSession, folder: str | None = None, file_format: str | None = None
     ):
         self.spark = spark
         self.folder = output_folder(spark, folder)
-        self.file_format = file_format
+        self.file_format = file_format or "parquet"
+        if folder and not file_format and (commits := self.commits()):
+            self.file_format = next(iter(commits.values())).file_format
 
     def table(self, name: str) -> StoredTable:
         """Give access to one of the fifteen tables."""
@@ -114,10 +119,18 @@ class Warehouse:
             raise StaleTable(f"{name} is older than its dimensions; resume the build")
         return rows
 
+    def commits(self) -> dict[str, Commit]:
+        """Give the state of each table that is stored."""
+        return {name: commit for name in TABLES if (commit := self.table(name).current())}
+
+    def stored(self) -> dict[str, DataFrame]:
+        """Read each table that is stored, even one that is older than its dimensions."""
+        return {name: self.table(name).read() for name in self.commits()}
+
     def numberings(self, name: str) -> dict[str, str]:
         """Name the write that numbered each of a table's dimensions; later appends keep its ids."""
         commits = {one: self.table(one).current() for one in TABLES[name].dimensions}
-        return {one: commit.folders[0] for one, commit in commits.items() if commit}
+        return {one: commit.base for one, commit in commits.items() if commit}
 
     def read_or_build(self, exports: str, names: Sequence[str]) -> list[DataFrame]:
         """Read the named tables, first building those that have never been stored."""
@@ -130,14 +143,17 @@ class Warehouse:
         names: Collection[str] = TABLES,
         rules: Rules = STANDARD_RULES,
         resume: bool = False,
+        corrected: Mapping[Layout, DataFrame] | None = None,
     ) -> Build:
         """Build the named tables, and the dimensions that they need, from the folder ``exports``.
 
         All input is checked before anything is written. A needed dimension is kept if it was stored
         in full from the same files under the same rules. With ``resume``, so is a named table.
         Strict rules apply to the exports of the named tables, not to those read only for keys.
+        ``corrected`` gives raw tables that stand in for some of the folder's exports.
         """
-        origins = self._origins(exports, _with_dimensions(names), rules)
+        corrected = corrected or {}
+        origins = self._origins(exports, _with_dimensions(names), rules, corrected)
         optional = {name: origins[name] for name in origins if resume or name not in names}
         kept = self._reusable(optional)
         due = {name: origin for name, origin in origins.items() if name not in kept}
@@ -146,7 +162,7 @@ class Warehouse:
         lenient = replace(rules, strict=False)
         needed = (layout for name in due for layout in TABLES[name].exports)
         rules_by_export = {layout: rules if layout in own else lenient for layout in needed}
-        loaded, staged = self._load(exports, rules_by_export)
+        loaded, staged = self._load(exports, rules_by_export, corrected)
         return Build(loaded, staged, self._store(due, staged, kept), list(kept))
 
     def _reusable(self, origins: Mapping[str, dict]) -> dict[str, DataFrame]:
@@ -187,20 +203,37 @@ class Warehouse:
             stored.update(zip(names, map_concurrently(self.spark, store, names)))
         return stored
 
-    def _load(self, exports: str, rules: Mapping[Layout, Rules]) -> tuple[dict, dict]:
+    def _load(
+        self, exports: str, rules: Mapping[Layout, Rules], corrected: Mapping[Layout, DataFrame]
+    ) -> tuple[dict, dict]:
         """Give, by layout, the loaded and the staged form of each export that has rules."""
-        loaded, staged = {}, {}
+        loaded, staged = {one: corrected[one] for one in rules if one in corrected}, {}
 
         def load(layout: Layout) -> None:
-            loaded[layout] = load_export(self.spark, exports, layout, rules[layout].strict)
+            if layout not in corrected:
+                loaded[layout] = load_export(self.spark, exports, layout, rules[layout].strict)
             staged[layout] = stage(loaded[layout], layout, rules[layout])
 
         map_concurrently(self.spark, load, rules)
         return loaded, staged
 
-    def _origins(self, exports: str, names: Sequence[str], rules: Rules) -> dict[str, dict]:
+    def _origins(
+        self,
+        exports: str,
+        names: Sequence[str],
+        rules: Rules,
+        corrected: Mapping[Layout, DataFrame],
+    ) -> dict[str, dict]:
         """Describe, for each table, everything on which its stored files depend."""
-        marks = {one: fingerprint(self.spark, exports, one) for one in exports_behind(names)}
+
+        def mark(layout: Layout) -> str:
+            if layout not in corrected:
+                return fingerprint(self.spark, exports, layout)
+            checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)"))
+            return str(corrected[layout].agg(checksum).first()[0])
+
+        layouts = exports_behind(names)
+        marks = dict(zip(layouts, map_concurrently(self.spark, mark, layouts)))
 
         def origin(name: str) -> dict:
             options = {"format": self.file_format, "repairs": repr(rules.request_repairs)}
@@ -214,21 +247,23 @@ class Warehouse:
         return self.table(name).current().notes.get("numberings", {}) == self.numberings(name)
 
 
-def summarize(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count each table's rows and add up its ids, as a checksum by which to compare builds.
-
-    ``id_sum`` is null if it doesn't fit in 64 bits.
-    """
+def measure(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count each table's rows and add up its ids exactly, as a checksum to compare builds by."""
 
     def lines(name: str, rows: DataFrame) -> DataFrame:
         ids = " + ".join(f"ifnull({c}, 0)" for c in rows.columns if c.endswith("_id"))
         return rows.selectExpr(f"{names.index(name)} AS number", "1 AS rows", f"{ids} AS ids")
 
-    names = list(tables)
-    numbers = [(number, 0, 0) for number in range(len(names))]
-    zeros = literal_table(tables[names[0]].sparkSession, numbers, "number int, rows int, ids long")
-    sums = [F.sum("rows").alias("row_count"), F.try_sum("ids").alias("id_sum")]
-    totals = union_all([zeros, *map(lines, names, tables.values())]).groupBy("number").agg(*sums)
+    names = list(TABLES)
+    numbers = [(names.index(name), 0, 0) for name in tables]
+    zeros = literal_table(spark, numbers, "number int, rows int, ids long")
+    # Sums of 16 bits each cannot overflow, and are much cheaper than one sum of decimals.
+    exact = " + ".join(
+        f"cast(sum(shiftright(ids, {shift}) & 65535) AS decimal(20)) * {1 << shift}"
+        for shift in range(0, 64, 16)
+    )
+    sums = [F.sum("rows").alias("row_count"), F.expr(exact).cast("decimal(38)").alias("id_sum")]
+    totals = union_all([zeros, *map(lines, tables, tables.values())]).groupBy("number").agg(*sums)
     return totals.select(
         F.get(F.lit([TABLES[name].layer for name in names]), "number").alias("layer"),
         F.get(F.lit(names), "number").alias("table_name"),
@@ -237,15 +272,32 @@ def summarize(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def summarize(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Do as ``measure`` does, with an ``id_sum`` that is null if it doesn't fit in 64 bits."""
+    return measure(spark, tables).withColumn("id_sum", F.col("id_sum").try_cast("bigint"))
+
+
+def with_earlier(measured: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add an earlier measurement as ``earlier_rows`` and ``earlier_id_sum``; 0 for a new table."""
+    renamed = earlier.drop("layer").toDF("table_name", "earlier_rows", "earlier_id_sum")
+    return measured.join(renamed, "table_name", "left").fillna(0)
+
+
 def build_warehouse(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
     rules: Rules = STANDARD_RULES,
-    file_format: str = "parquet",
+    file_format: str | None = None,
 ) -> DataFrame:
     """Turn all exports into the fifteen stored tables, and summarize them as read back."""
-    return summarize(Warehouse(spark, output, file_format).build(folder, rules=rules).stored)
+    build = Warehouse(spark, output, file_format).build(folder, rules=rules)
+    return summarize(spark, build.stored)
+
+
+def measure_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the rows of each table of the warehouse in ``folder``, and add up its ids exactly."""
+    return measure(spark, Warehouse(spark, folder).stored())
 
 
 def resume_warehouse_build(
@@ -253,12 +305,12 @@ def resume_warehouse_build(
     folder: str,
     output: str | None = None,
     rules: Rules = STANDARD_RULES,
-    file_format: str = "parquet",
+    file_format: str | None = None,
 ) -> DataFrame:
     """Finish a build that stopped midway, and tell for each table if it was kept or built."""
     build = Warehouse(spark, output, file_format).build(folder, rules=rules, resume=True)
     action = F.when(F.col("table_name").isin(build.kept), "kept").otherwise("built")
-    return summarize(build.stored).select(
+    return summarize(spark, build.stored).select(
         "table_name", action.alias("action"), "row_count", "id_sum"
     )
 
@@ -269,9 +321,10 @@ def build_table(
     name: str,
     output: str | None = None,
     rules: Rules = STANDARD_RULES,
+    file_format: str | None = None,
 ) -> DataFrame:
     """Store one table, with the dimensions that it needs, and return it as read back."""
-    return Warehouse(spark, output).build(folder, [name], rules).stored[name]
+    return Warehouse(spark, output, file_format).build(folder, [name], rules).stored[name]
 
 
 def dim_accounts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -369,6 +422,7 @@ def _with_dimensions(names: Iterable[str]) -> list[str]:
 JOBS = [
     build_warehouse,
     resume_warehouse_build,
+    measure_warehouse,
     dim_accounts,
     dim_meters,
     dim_methods,

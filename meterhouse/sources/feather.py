@@ -10,10 +10,10 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from meterhouse.concurrency import map_concurrently
 from meterhouse.errors import MissingInput
 from meterhouse.operators.skew import planned_bytes
 from meterhouse.sources import files
@@ -30,28 +30,28 @@ ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 def write_feather(rows: DataFrame, folder: str) -> None:
     """Write one self-contained Feather file per partition into a folder that doesn't exist yet.
 
-    Each task attempt writes a draft of its own, and only those that Spark accepts are published.
+    Each task attempt writes a hidden draft of its own and then renames it to its partition's file.
     So a failed, retried or speculative task can neither cut a file short nor double its rows. An
     empty table gives one file with the schema.
     """
     spark = rows.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(folder)
-    drafts = files.qualified(spark, files.join(folder, f"_drafts-{uuid.uuid4().hex}"))
+    target, write = files.qualified(spark, folder), uuid.uuid4().hex
+    drafts = files.join(target, f"_drafts-{write}")
+
+    def store(part: int, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> None:
+        system, final = _locate(f"{target}/part-{part:06d}-{write}.feather")
+        system.move(_write_draft(drafts, schema, batches), final)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
-            draft = _write_draft(drafts, first.schema, chain([first], batches))
-            yield pa.record_batch({"part": [TaskContext.get().partitionId()], "draft": [draft]})
-
-    def publish(written: tuple[int, str]) -> None:
-        part, draft = written
-        files.rename(spark, draft, files.join(folder, f"part-{part:06d}.feather"))
+            store(TaskContext.get().partitionId(), first.schema, chain([first], batches))
+            yield pa.record_batch({"files": [1]})
 
     try:
-        accepted = rows.mapInArrow(write_partition, "part bigint, draft string").collect()
-        accepted = accepted or [(0, _write_draft(drafts, to_arrow_schema(rows.schema), []))]
-        map_concurrently(spark, publish, accepted)
+        if not rows.mapInArrow(write_partition, "files bigint").count():
+            store(0, to_arrow_schema(rows.schema), [])
     finally:
         files.remove(spark, drafts)
 
@@ -69,7 +69,10 @@ def read_feather(
     """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.feather")
     listing = reader.load([str(path) for path in paths])
-    slices = listing.selectExpr("path", f"length div {slice_bytes} + 1 AS slices")
+    # Spark plans joins by the files' size, scaled by how a row's width changes. So the content is
+    # blanked rather than dropped, which would make the table seem a quarter of its size.
+    blanked = listing.withColumn("content", F.lit(None).cast("binary"))
+    slices = blanked.selectExpr("*", f"length div {slice_bytes} + 1 AS slices").drop("length")
     slices = slices.selectExpr("*", "explode(sequence(0, slices - 1)) AS number")
     if (tasks := planned_bytes(listing) // slice_bytes) > 0:
         slices = slices.repartition(max(tasks, spark.sparkContext.defaultParallelism))
@@ -83,7 +86,7 @@ def read_feather(
 
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file_slice in batch.to_pylist():
+            for file_slice in batch.select(["path", "slices", "number"]).to_pylist():
                 yield from _read_slice(wanted, **file_slice)
 
     return slices.mapInArrow(read_partition, schema)
@@ -98,7 +101,7 @@ def _write_draft(drafts: str, schema: pa.Schema, batches: Iterable[pa.RecordBatc
         with pa.ipc.new_file(sink, schema, options=options) as writer:
             for batch in batches:
                 writer.write_batch(batch)
-    return f"{drafts}/{name}"
+    return f"{folder}/{name}"
 
 
 def _read_slice(wanted: pa.Schema, path: str, slices: int, number: int) -> Iterator[pa.RecordBatch]:

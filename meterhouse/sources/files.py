@@ -45,18 +45,16 @@ def size(spark: SparkSession, path: str) -> int:
 
 
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
-    """Give a short text that changes when files or folders move, grow or are written anew.
-
-    A folder is known by its size and its first file, since object stores keep no time for it.
-    """
+    """Give a short text that changes when any file under ``paths`` moves or is written anew."""
     marks = []
     for path in paths:
         system, location = _locate(spark, path)
-        content, listing = system.getContentSummary(location), system.listFiles(location, True)
-        marks += [content.getLength(), content.getFileCount()]
-        if listing.hasNext():
-            first = listing.next()
-            marks += [first.getPath().toString(), first.getModificationTime()]
+        status = system.getFileStatus(location)
+        if status.isFile():
+            marks += [status.getPath().toString(), status.getLen(), status.getModificationTime()]
+        else:
+            listing = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
+            marks += listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
     return hashlib.sha256(repr(marks).encode()).hexdigest()[:16]
 
 
@@ -88,13 +86,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
-def rename(spark: SparkSession, draft: str, path: str) -> None:
-    """Give a file that the caller has just written its final name, which must be free."""
+def rename(spark: SparkSession, source: str, path: str) -> None:
+    """Give a file or folder another name, which must be free."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
-    if not system.rename(_locate(spark, draft)[1], location):
-        raise OSError(f"cannot rename {draft} to {path}")
+    if not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"cannot rename {source} to {path}")
 
 
 def remove(spark: SparkSession, folder: str) -> None:

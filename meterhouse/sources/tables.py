@@ -1,28 +1,34 @@
-"""Stored tables that change all at once or not at all.
+"""Stored tables at fixed paths, where any tool that reads the format finds the current rows.
 
-Each write goes to a new numbered folder, such as ``accounts/v000002``, and takes effect when its
-``_commit.json`` appears. That file lists the folders which make up the table from then on. So a
-write that stops midway leaves the earlier table readable, and no data file is ever renamed or
-overwritten, which object stores cannot do atomically. A table has one writer at a time.
+A write goes to a draft beside the table, in ``_<name>.versions``, and counts once the draft has its
+``_commit.json``. The draft is then renamed into place, and what it replaces is set aside there. A
+write that stops early leaves the earlier table as it was, and one that stops between the renames is
+finished by whoever opens the table next. A table has one writer at a time.
 """
 
 import dataclasses
 import json
 import re
+import threading
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from meterhouse.errors import MissingInput
+from meterhouse.errors import InputError, MissingInput
 from meterhouse.sources import files
 from meterhouse.sources.delimited import read_delimited, write_delimited
 from meterhouse.sources.feather import read_feather, write_feather
+from meterhouse.sources.literals import literal_table
 
 COMMIT_FILE = "_commit.json"
-VERSION_NAME = re.compile(r"v[0-9]+")
 PARTITION = "partition"
+DRAFT, SUPERSEDED = ".draft", ".superseded"
+TABLE_ENTRY = re.compile(rf"[_.]|part-|{PARTITION}=")
+
+_INSTALLING = threading.RLock()
 
 
 def _write_parquet(rows: DataFrame, folder: str) -> None:
@@ -30,7 +36,7 @@ def _write_parquet(rows: DataFrame, folder: str) -> None:
 
 
 def _read_parquet(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders)
+    return spark.read.schema(schema).parquet(*folders).to(schema.toNullable())
 
 
 WRITERS = {"parquet": _write_parquet, "feather": write_feather, "delimited": write_delimited}
@@ -39,19 +45,18 @@ READERS = {"parquet": _read_parquet, "feather": read_feather, "delimited": read_
 
 @dataclass(frozen=True)
 class Commit:
-    """A complete state of a table. ``notes`` is the writer's record of how it came about."""
+    """A complete state of a table.
+
+    ``version`` names the write that led to it, and ``base`` the last one that replaced all rows.
+    ``notes`` is the writers' record of how it came about.
+    """
 
     version: str
+    base: str
     file_format: str
-    folders: list[str]
     schema: dict
     notes: dict
 
-    @property
-    def versions_used(self) -> set[str]:
-        """The version folders that this state needs."""
-        return {self.version, *(folder.partition("/")[0] for folder in self.folders)}
-
 
 class StoredTable:
     """A table in a folder. ``file_format`` is the format of what is written through this object."""
@@ -60,97 +65,122 @@ class StoredTable:
         if file_format not in WRITERS:
             raise ValueError(f"file_format must be one of {', '.join(WRITERS)}")
         self.spark = spark
-        self.folder = str(folder)
+        self.folder = str(folder).rstrip("/")
         self.file_format = file_format
-        self._made_here: set[str] = set()
+        self._versions = self.beside("versions")
+        self._made_here: str | None = None
+
+    def beside(self, purpose: str) -> str:
+        """Name a folder next to the table that readers of their common parent skip."""
+        parent, slash, name = self.folder.rpartition("/")
+        return f"{parent}{slash}_{name}.{purpose}"
 
     def current(self) -> Commit | None:
         """Give the latest complete state, or None if no write has ever finished."""
-        for version in reversed(self._versions()):
-            path = files.join(self.folder, version, COMMIT_FILE)
-            if files.exists(self.spark, path):
-                return Commit(**json.loads(files.read_text(self.spark, path)))
-        return None
-
-    def data_folders(self) -> list[str]:
-        """List the folders whose files make up the table, for readers outside this library."""
-        return self._paths(self._committed())
-
-    def read(self) -> DataFrame:
-        """Read the latest complete state."""
-        return self._read(self._committed())
+        with _INSTALLING:
+            for draft in self._set_aside(DRAFT):
+                if commit := self._commit_in(draft):
+                    self._install(draft, commit)
+            return self._commit_in(self.folder)
+
+    def read(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """Read the table. Naming ``columns`` spares Feather files the decoding of the others."""
+        commit = self._committed()
+        if columns is not None and commit.file_format == "feather":
+            whole = StructType.fromJson(commit.schema)
+            return read_feather(self.spark, [self.folder], StructType([whole[c] for c in columns]))
+        rows = self._read(commit, [self.folder])
+        return rows if columns is None else rows.select(*columns)
 
     def read_partitions(self, values: Iterable[int]) -> DataFrame:
-        """Read only the given partitions of the latest complete state."""
-        commit = self._committed()
-        wanted = tuple(f"/{PARTITION}={value}" for value in values)
-        folders = [folder for folder in commit.folders if folder.endswith(wanted)]
-        return self._read(dataclasses.replace(commit, folders=folders))
+        """Read only the given partitions."""
+        commit, wanted = self._committed(), {f"{PARTITION}={value}" for value in values}
+        present = sorted(wanted.intersection(files.children(self.spark, self.folder)))
+        return self._read(commit, [files.join(self.folder, name) for name in present])
+
+    def data_bytes(self) -> int:
+        """Give the size of the table's data files."""
+        record = files.size(self.spark, files.join(self.folder, COMMIT_FILE))
+        return files.size(self.spark, self.folder) - record
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return it as read back."""
-        return self._publish(rows, WRITERS[self.file_format], lambda _, new: [new], notes)
+        return self._publish(rows, WRITERS[self.file_format], notes, keep_others=False)
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Add ``rows`` and ``notes`` to the earlier ones, and return the table as read back."""
-        self._require_same_shape(rows)
-        earlier = self.current()
-        notes = {**(earlier.notes if earlier else {}), **(notes or {})}
-        return self._publish(rows, WRITERS[self.file_format], lambda old, new: [*old, new], notes)
+        return self._publish(rows, WRITERS[self.file_format], notes, keep_others=True)
 
-    def replace_partitions(self, rows: DataFrame, partition: Column) -> DataFrame:
+    def replace_partitions(
+        self, rows: DataFrame, partition: Column, notes: Mapping | None = None
+    ) -> DataFrame:
         """Replace the partitions of a Parquet table that occur in ``rows``, and keep the others."""
         if self.file_format != "parquet":
             raise ValueError("only Parquet tables have partitions")
-        self._require_same_shape(rows)
 
         def write(rows: DataFrame, folder: str) -> None:
             rows.withColumn(PARTITION, partition).write.partitionBy(PARTITION).parquet(folder)
 
-        def folders(old: list[str], new: str) -> list[str]:
-            names = files.children(self.spark, files.join(self.folder, new))
-            written = [name for name in names if name.startswith(f"{PARTITION}=")]
-            kept = [folder for folder in old if folder.partition("/")[2] not in written]
-            return [*kept, *(f"{new}/{name}" for name in written)]
-
-        return self._publish(rows, write, folders, None)
+        return self._publish(rows, write, notes, keep_others=True)
 
     def superseded(self) -> list[str]:
-        """List the older folders that the table no longer uses, for a retention job to delete."""
-        if (commit := self.current()) is None:
-            return []
-        versions = self._versions()
-        older = versions[: versions.index(commit.version)]
-        return [files.join(self.folder, name) for name in older if name not in commit.versions_used]
+        """List the folders of replaced files, for a retention job to delete."""
+        return self._set_aside(SUPERSEDED)
 
     def _publish(
         self,
         rows: DataFrame,
         write: Callable[[DataFrame, str], None],
-        folders: Callable[[list[str], str], list[str]],
         notes: Mapping | None,
+        keep_others: bool,
     ) -> DataFrame:
-        earlier = self.current()
-        version = f"v{max(map(_number, self._versions()), default=0) + 1:06d}"
-        write(rows, files.join(self.folder, version))
-        used = folders(earlier.folders if earlier else [], version)
-        commit = Commit(version, self.file_format, used, rows.schema.jsonValue(), dict(notes or {}))
+        earlier, version = self.current(), uuid.uuid4().hex
+        base, notes = version, dict(notes or {})
+        if earlier is None:
+            self._require_no_foreign_files()
+        elif keep_others:
+            self._require_same_shape(earlier, rows)
+            base, notes = earlier.base, earlier.notes | notes
+        commit = Commit(version, base, self.file_format, rows.schema.jsonValue(), notes)
+
+        draft = files.join(self._versions, version + DRAFT)
         record = json.dumps(dataclasses.asdict(commit), ensure_ascii=False, indent=1)
-        files.create_text(self.spark, files.join(self.folder, version, COMMIT_FILE), record)
-        self._made_here.add(version)
-        if earlier:
-            self._tidy(keep=commit.versions_used | earlier.versions_used)
-        return self._read(commit)
-
-    def _tidy(self, keep: set[str]) -> None:
-        """Delete unused versions that this very object wrote, as a long-running stream does."""
-        for version in self._made_here - keep:
-            files.remove(self.spark, files.join(self.folder, version))
-        self._made_here &= keep
-
-    def _require_same_shape(self, rows: DataFrame) -> None:
-        if (commit := self.current()) is None:
-            return
+        try:
+            write(rows, draft)
+        except Exception:
+            files.remove(self.spark, draft)
+            raise
+        with _INSTALLING:
+            files.create_text(self.spark, files.join(draft, COMMIT_FILE), record)
+            self._install(draft, commit)
+        files.remove(self.spark, draft)
+
+        # What this very object wrote and has now replaced can go, as in a long-running stream.
+        replaced_own = earlier is not None and earlier.version == self._made_here
+        if replaced_own:
+            files.remove(self.spark, files.join(self._versions, version + SUPERSEDED))
+        self._made_here = version if replaced_own or commit.base == version else None
+        return self._read(commit, [self.folder])
+
+    def _install(self, draft: str, commit: Commit) -> None:
+        """Put a committed draft in place. After a stop, calling this again does the rest."""
+        aside = files.join(self._versions, commit.version + SUPERSEDED)
+        moves = [(draft, self.folder, aside)]
+        if commit.base != commit.version:
+            files.make_folder(self.spark, aside)
+            names = sorted(files.children(self.spark, draft), key=COMMIT_FILE.__eq__)
+            moves = [tuple(files.join(folder, name) for folder in moves[0]) for name in names]
+        for new, place, old in moves:
+            if files.exists(self.spark, place):
+                files.rename(self.spark, place, old)
+            files.rename(self.spark, new, place)
+
+    def _require_no_foreign_files(self) -> None:
+        for name in files.children(self.spark, self.folder):
+            if not TABLE_ENTRY.match(name):
+                raise InputError(f"{self.folder} holds {name}, which is no part of a table")
+
+    def _require_same_shape(self, commit: Commit, rows: DataFrame) -> None:
         stored = (commit.file_format, StructType.fromJson(commit.schema).simpleString())
         offered = (self.file_format, rows.schema.simpleString())
         if stored != offered:
@@ -161,19 +191,18 @@ class StoredTable:
             raise MissingInput(f"no complete table in {self.folder}")
         return commit
 
-    def _read(self, commit: Commit) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        if not commit.folders:
-            return self.spark.createDataFrame([], schema)
-        return READERS[commit.file_format](self.spark, self._paths(commit), schema)
-
-    def _paths(self, commit: Commit) -> list[str]:
-        return [files.join(self.folder, folder) for folder in commit.folders]
-
-    def _versions(self) -> list[str]:
-        names = filter(VERSION_NAME.fullmatch, files.children(self.spark, self.folder))
-        return sorted(names, key=_number)
+    def _commit_in(self, folder: str) -> Commit | None:
+        path = files.join(folder, COMMIT_FILE)
+        if not files.exists(self.spark, path):
+            return None
+        return Commit(**json.loads(files.read_text(self.spark, path)))
 
+    def _read(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        if not folders:
+            return literal_table(self.spark, [], schema.toNullable().toDDL())
+        return READERS[commit.file_format](self.spark, folders, schema)
 
-def _number(version: str) -> int:
-    return int(version[1:])
+    def _set_aside(self, ending: str) -> list[str]:
+        names = files.children(self.spark, self._versions)
+        return [files.join(self._versions, name) for name in names if name.endswith(ending)]

@@ -1,12 +1,16 @@
 """Read an export as a stream of arriving Parquet files, and run a stream until it is up to date."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.errors import MissingInput
 from meterhouse.plans.staging import stage
+from meterhouse.scratch import discard
+from meterhouse.session import STATE_ON_DISK
 from meterhouse.sources import files
 from meterhouse.sources.exports import table_path
 from meterhouse.sources.layouts import Layout
@@ -14,6 +18,8 @@ from meterhouse.streaming.sinks import BatchTable
 
 FILES_PER_BATCH = 10_000
 
+_STARTING = threading.Lock()
+
 
 def staged_stream(
     spark: SparkSession, folder: str, layout: Layout, files_per_batch: int = FILES_PER_BATCH
@@ -35,8 +41,8 @@ def catch_up(
 ) -> DataFrame:
     """Work off all that has arrived, storing ``changes(batch)`` for each batch; return the table.
 
-    The stream's progress and state lie in the table's folder, so the next call goes on where this
-    one stopped. A batch that is replayed after a crash is recognised and not stored twice.
+    The stream's progress and state lie beside the table, so the next call goes on where this one
+    stopped. A batch that is replayed after a crash is recognised and not stored twice.
     """
 
     def store(batch: DataFrame, number: int) -> None:
@@ -44,14 +50,18 @@ def catch_up(
             # The state of a replayed batch is saved only if all its rows are computed.
             batch.write.format("noop").mode("append").save()
         else:
-            table.add(changes(batch), number)
+            changed = changes(batch)
+            table.add(changed, number)
+            discard(changed)
 
-    progress = files.join(table.folder, "_stream")
+    progress = table.progress_folder
     if table.holds_batch(0) and not files.exists(rows.sparkSession, progress):
         # Batches would be numbered from 0 again, and so be taken for replays.
         raise MissingInput(f"{progress} is gone, so the table cannot be continued")
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", progress)
-    writer.foreachBatch(store).trigger(availableNow=True).start().awaitTermination()
+    with _state_on_disk(rows.sparkSession):
+        query = writer.foreachBatch(store).trigger(availableNow=True).start()
+    query.awaitTermination()
     return table.read()
 
 
@@ -65,3 +75,17 @@ def with_first_arrival(rows: DataFrame) -> DataFrame:
     stamped = rows.withColumn("_batch_time", F.current_timestamp())
     is_first = F.min(batch_time) == F.max(batch_time)
     return stamped.groupBy(*rows.columns).agg(is_first.alias("is_first"))
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have a stream that starts now keep its state in RocksDB, unless a store is chosen."""
+    with _STARTING:
+        unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, STATE_ON_DISK[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -2,28 +2,27 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.errors import StaleTable
 from meterhouse.operators.joins import null_safe_join
-from meterhouse.scratch import output_folder
+from meterhouse.scratch import discard, materialize, output_folder
 from meterhouse.sources import files
 from meterhouse.sources.literals import literal_table
 from meterhouse.sources.tables import StoredTable
 
-BATCHES_PER_COMPACTION = 16
-
 
 class BatchTable:
     """The table ``name`` under ``output``, which notes with each write the batch that it came from.
 
     Without a ``key``, batches are appended. With one, a batch's rows replace those with the same
-    key: only the changes are written, readers pick each key's latest row, and every so often the
-    table is rewritten without the outdated ones.
+    key. Such a table is kept in buckets by key, as many as the session had shuffle partitions when
+    it began, and a batch reads and rewrites only the buckets that it touches.
 
     ``numberings`` names the dimension versions whose ids the rows hold. It must never change.
+    ``id_column`` names a column for which the table keeps track of the next free value.
     """
 
     def __init__(
@@ -34,46 +33,60 @@ class BatchTable:
         schema: str,
         key: Sequence[str] = (),
         numberings: Mapping[str, str] | None = None,
-        batches_per_compaction: int = BATCHES_PER_COMPACTION,
+        id_column: str | None = None,
     ):
-        self.folder = files.join(output_folder(spark, output), name)
-        self._stored = StoredTable(spark, self.folder)
+        self._stored = StoredTable(spark, files.join(output_folder(spark, output), name))
+        self.progress_folder = self._stored.beside("stream")
         self._schema = schema
         self._key = key
-        self._numberings = numberings
-        self._batches_per_compaction = batches_per_compaction
-        if (commit := self._stored.current()) and commit.notes["numberings"] != numberings:
-            raise StaleTable(f"{self.folder} is older than its dimensions; stream to a new output")
+        self._id_column = id_column
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._first_notes = dict(batch=-1, numberings=numberings, buckets=buckets, next_id=0)
+        if self._notes()["numberings"] != numberings:
+            raise StaleTable(f"{name} is older than its dimensions; stream to a new output")
 
     def holds_batch(self, number: int) -> bool:
         """Tell whether a batch has been stored already."""
-        commit = self._stored.current()
-        return commit is not None and commit.notes["batch"] >= number
+        return self._notes()["batch"] >= number
+
+    def next_id(self) -> int:
+        """Give the first value of the ``id_column`` that lies above all stored ones."""
+        return self._notes()["next_id"]
 
     def add(self, rows: DataFrame, number: int) -> None:
         """Store a batch's rows, of which there is at most one per key."""
-        rows = rows.to(StructType.fromDDL(self._schema)).withColumn("_batch", F.lit(number))
-        notes = {"batch": number, "numberings": self._numberings}
-        commit = self._stored.current()
-        if self._key and commit and len(commit.folders) >= self._batches_per_compaction:
-            self._stored.replace(self._latest(self._stored.read().union(rows)), notes)
-        else:
+        rows, notes = rows.to(StructType.fromDDL(self._schema)), self._notes() | {"batch": number}
+        if not self._key:
             self._stored.append(rows, notes)
+            return
+        changed = materialize(rows)
+        if self._id_column:
+            above = F.greatest(F.max(self._id_column) + 1, F.lit(notes["next_id"]))
+            notes["next_id"] = changed.agg(above).first()[0]
+        others = null_safe_join(self._buckets_of(changed), changed, self._key, "anti")
+        merged = changed.union(others).repartition(notes["buckets"], *self._key)
+        self._stored.replace_partitions(merged, self._bucket(), notes)
+        discard(changed)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """Read the table, or only the rows with a key that occurs in ``matching``."""
-        commit, rows = self._stored.current(), self.read_all_versions()
-        if matching is not None:
-            rows = null_safe_join(rows, matching.select(*self._key).distinct(), self._key, "semi")
-        has_outdated = self._key and commit and len(commit.folders) > 1
-        return (self._latest(rows) if has_outdated else rows).drop("_batch")
-
-    def read_all_versions(self) -> DataFrame:
-        """Read outdated rows too, which needs no shuffle and suits columns that never change."""
+        if matching is None:
+            return self._stored.read() if self._stored.current() else self._empty()
+        keys = matching.select(*self._key).distinct()
+        return null_safe_join(self._buckets_of(matching), keys, self._key, "semi")
+
+    def _buckets_of(self, rows: DataFrame) -> DataFrame:
         if self._stored.current() is None:
-            return literal_table(self._stored.spark, [], f"{self._schema}, _batch int")
-        return self._stored.read()
+            return self._empty()
+        touched = rows.select(self._bucket()).distinct().collect()
+        return self._stored.read_partitions(row[0] for row in touched)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self._key), F.lit(self._notes()["buckets"]))
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_batch")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+    def _empty(self) -> DataFrame:
+        return literal_table(self._stored.spark, [], self._schema)
+
+    def _notes(self) -> dict:
+        commit = self._stored.current()
+        return commit.notes if commit else self._first_notes

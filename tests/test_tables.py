@@ -6,17 +6,20 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pandas as pd
+import pyarrow.dataset
 import pyarrow.feather
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse import scratch
-from meterhouse.errors import MissingInput
+from meterhouse.errors import InputError, MissingInput
+from meterhouse.operators.joins import fits_broadcast
+from meterhouse.sources import files
 from meterhouse.sources.feather import read_feather, write_feather
 from meterhouse.sources.literals import literal_table
 from meterhouse.sources.tables import StoredTable
-from tests.support import assert_same_rows, flaky
+from tests.support import assert_same_rows, flaky, settings
 
 SCHEMA = "text string, number bigint, energy double, day date, flag boolean"
 ROWS = [
@@ -37,6 +40,12 @@ def failing(rows):
     return rows.repartition(3, "number").withColumn("text", crash)
 
 
+def as_others_see(table: StoredTable) -> list[tuple]:
+    found = pyarrow.dataset.dataset(Path(table.folder), format=table.file_format).to_table()
+    assert found.column_names == StructType.fromDDL(SCHEMA).names
+    return [tuple(row.values()) for row in found.to_pylist()]
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "feather"])
 class TestEveryFormat:
     @pytest.fixture
@@ -60,8 +69,7 @@ class TestEveryFormat:
     def test_retried_tasks_leave_nothing_twice(self, spark, table):
         stored = table.replace(flaky(spark.range(60_000, numPartitions=2)))
         assert stored.selectExpr("count(id)", "count(DISTINCT id)").first() == (60_000, 60_000)
-        [folder] = table.data_folders()
-        assert [path for path in Path(folder).iterdir() if path.is_dir()] == []
+        assert [path for path in Path(table.folder).iterdir() if path.is_dir()] == []
 
     def test_a_failed_write_changes_nothing(self, table, rows):
         with pytest.raises(Exception, match="lost"):
@@ -72,6 +80,40 @@ class TestEveryFormat:
         with pytest.raises(Exception, match="lost"):
             table.append(failing(rows))
         assert_same_rows(table.read(), ROWS)
+        assert_same_rows(as_others_see(table), ROWS)
+
+    def test_other_tools_find_exactly_the_current_rows(self, spark, table, rows):
+        for new_rows, expected in [(rows, ROWS), (rows, ROWS), (rows.limit(0), [])]:
+            StoredTable(spark, table.folder, table.file_format).replace(new_rows)
+            assert_same_rows(as_others_see(table), expected)
+        table.append(rows)
+        assert_same_rows(as_others_see(table), ROWS)
+        if table.file_format == "parquet":
+            assert_same_rows(spark.read.parquet(table.folder), ROWS)
+
+    @pytest.mark.parametrize(
+        "write, expected", [("replace", ROWS[:1]), ("append", ROWS + ROWS[:1])]
+    )
+    def test_a_stop_between_renames_is_made_good(
+        self, spark, table, rows, monkeypatch, write, expected
+    ):
+        table.replace(rows)
+        rename = files.rename
+
+        def die_on_the_way_in(session, source, path):
+            if path.startswith(table.folder):
+                raise OSError("lost")
+            rename(session, source, path)
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+            patch.setattr(files, "rename", die_on_the_way_in)
+            getattr(table, write)(rows.where("text IS NULL"))
+        assert_same_rows(StoredTable(spark, table.folder).read(), expected)
+        assert_same_rows(as_others_see(table), expected)
+
+    def test_some_columns_can_be_read_alone(self, table, rows):
+        table.replace(rows)
+        assert_same_rows(table.read(["day", "number"]), [(row[3], row[1]) for row in ROWS])
 
 
 def test_rows_of_another_shape_cannot_be_appended(spark, tmp_path, rows):
@@ -87,20 +129,37 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     tens = F.expr("id div 10")
     table.replace_partitions(spark.range(8, 12), tens)
+    untouched = set((tmp_path / "partition=0").iterdir())
     merged = table.replace_partitions(spark.range(19, 21), tens)
     assert_same_rows(merged, [(8,), (9,), (19,), (20,)])
-    assert str(tmp_path / "v000001" / "partition=0") in table.data_folders()
+    assert set((tmp_path / "partition=0").iterdir()) == untouched
     assert_same_rows(table.read_partitions([2, 7]), [(20,)])
     assert_same_rows(table.read_partitions([7]), [])
 
 
 def test_a_writer_tidies_only_its_own_versions(spark, tmp_path, rows):
-    StoredTable(spark, tmp_path).replace(rows)
-    table = StoredTable(spark, tmp_path)
+    StoredTable(spark, tmp_path / "table").replace(rows)
+    table = StoredTable(spark, tmp_path / "table")
     for _ in range(3):
         table.replace(rows)
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["v000001", "v000003", "v000004"]
-    assert [Path(folder).name for folder in table.superseded()] == ["v000001", "v000003"]
+    [first_version] = table.superseded()
+    assert_same_rows(spark.read.parquet(first_version), ROWS)
+    assert list(Path(table.beside("versions")).iterdir()) == [Path(first_version)]
+
+
+def test_a_folder_with_other_files_is_not_made_a_table(spark, tmp_path, rows):
+    (tmp_path / "minutes.txt").write_text("keep me")
+    with pytest.raises(InputError, match="minutes.txt"):
+        StoredTable(spark, tmp_path).replace(rows)
+
+
+def test_a_feather_table_over_the_limit_is_not_broadcast(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, "feather")
+    table.replace(spark.range(20_000).selectExpr("id", "md5(string(id)) AS code"))
+    for share, fits in [(0.9, False), (1.5, True)]:
+        limit = str(int(share * table.data_bytes()))
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            assert fits_broadcast(table.read()) == fits
 
 
 def test_each_feather_file_is_readable_alone(tmp_path, rows):

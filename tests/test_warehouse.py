@@ -11,8 +11,16 @@ from meterhouse.plans import audits, audits_sql, facts, publishing, warehouse, w
 from meterhouse.plans.staging import Rules
 from meterhouse.plans.warehouse import DIMENSIONS, FACTS, READING_FACT, TABLES, Warehouse
 from meterhouse.sources import layouts
+from meterhouse.sources.literals import literal_table
 from meterhouse.sources.tables import StoredTable
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, write_exports, write_rows
+from tests.support import (
+    TABLE_TYPES,
+    assert_matches_sql,
+    assert_same_rows,
+    run_sql,
+    write_exports,
+    write_rows,
+)
 
 
 def assert_complete(stored: Warehouse, tables: str):
@@ -71,7 +79,7 @@ def test_a_build_replaces_the_one_before(spark, tmp_path, awkward_tables, small_
     summary = warehouse.build_warehouse(spark, awkward_tables, str(tmp_path))
     assert_matches_sql(summary, awkward_tables, warehouse_sql.WAREHOUSE_SUMMARY)
     assert_complete(Warehouse(spark, str(tmp_path)), awkward_tables)
-    folders = {(path.parent.name, path.name) for path in tmp_path.glob("*/*")}
+    folders = {(path.parent.name, path.name) for path in tmp_path.glob("*/[!_]*")}
     assert folders == {(table.layer, name) for name, table in TABLES.items()}
 
 
@@ -116,11 +124,12 @@ def test_a_resumed_build_does_only_what_is_missing_or_stale(
         patch.setitem(TABLES, READING_FACT, replace(TABLES[READING_FACT], build=dying))
         Warehouse(spark, output).build(tables, [*DIMENSIONS, READING_FACT])
 
+    first_commits = Warehouse(spark, output).commits()
     second = actions(warehouse.resume_warehouse_build(spark, tables, output))
     assert second == dict.fromkeys(DIMENSIONS, "kept") | dict.fromkeys(FACTS, "built")
     stored = Warehouse(spark, output)
     assert_complete(stored, tables)
-    assert {stored.table(name).current().version for name in DIMENSIONS} == {"v000001"}
+    assert {name: stored.table(name).current() for name in DIMENSIONS} == first_commits
 
     third = actions(warehouse.resume_warehouse_build(spark, tables, output))
     assert third == dict.fromkeys(TABLES, "kept")
@@ -172,6 +181,31 @@ def test_the_footprint_sets_real_sizes_against_each_other(
     assert rows["(all)"].export_bytes == size(export_files.iterdir())
     fact = rows[READING_FACT]
     assert fact.export_bytes == size(export_files.glob("Consumptions_*"))
-    assert fact.stored_bytes == size(tmp_path.glob(f"*/{READING_FACT}/*/[!.]*"))
+    assert fact.stored_bytes == size(tmp_path.glob(f"*/{READING_FACT}/part-*"))
     assert fact.saved_share == pytest.approx(1 - fact.stored_bytes / fact.export_bytes)
     assert fact.saved_share > 0.5
+
+
+def test_a_same_size_edit_of_any_part_reaches_the_dimension(spark, tmp_path):
+    for table in TABLE_TYPES.keys() - {"raw_tests"}:
+        write_rows(tmp_path / "in" / f"{table}.parquet", table, [])
+    for part, account in [(0, "1"), (1, "2"), (2, "3"), (0, "4"), (1, "5"), (2, "6")]:
+        path = tmp_path / "in" / "raw_tests.parquet" / f"{part}.parquet"
+        write_rows(path, "raw_tests", [(account, 0, None)])
+        if account > "2":
+            build = Warehouse(spark, str(tmp_path / "out")).build(str(tmp_path / "in"), ["tests"])
+            assert build.kept == []
+    assert_same_rows(build.stored["accounts"], enumerate("456"))
+
+
+def test_a_key_without_an_id_fails_the_fact(spark):
+    listed = literal_table(spark, [("new", 0)], "acct_nbr string, successor bigint")
+    accounts = literal_table(spark, [(0, "old")], "account_id bigint, acct_nbr string")
+    with pytest.raises(Exception, match="a key has no account_id"):
+        facts.tests(listed, accounts).collect()
+
+
+def test_id_sums_are_exact_beyond_64_bits(spark):
+    tables = {"tests": literal_table(spark, [(2**63 - 1,)] * 3, "account_id bigint")}
+    assert warehouse.measure(spark, tables).first().id_sum == 3 * (2**63 - 1)
+    assert warehouse.summarize(spark, tables).first().id_sum is None
