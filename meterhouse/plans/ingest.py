@@ -1,10 +1,11 @@
 """Check a delivery of text files, load its good lines and set its bad ones aside."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.concurrency import run_concurrently
 from meterhouse.errors import MissingColumns, UnreadableValue
 from meterhouse.functions.delimited import unquote
 from meterhouse.functions.values import translate_labels
@@ -16,9 +17,11 @@ from meterhouse.sources import files, layouts
 from meterhouse.sources.deliveries import (
     FILE,
     LINE,
+    NEEDED_COLUMNS,
     data_lines,
     field_index,
     file_headers,
+    load_headers,
     load_lines,
     with_fields,
 )
@@ -30,9 +33,8 @@ THEFT_LABELS = {"simeio_entopismou": "place", "tropos_entopismou": "method"}
 
 def header_report(headers: DataFrame) -> DataFrame:
     """Compare each file's header with the columns that its dataset needs."""
-    by_dataset = {one.name: list(map(one.header, one.types)) for one in DELIVERED}
     holder = F.lit(["ACCT_NBR", "SUCCESSOR"])
-    needed = F.coalesce(translate_labels("dataset", by_dataset), holder)
+    needed = F.coalesce(translate_labels("dataset", NEEDED_COLUMNS), holder)
     missing = F.array_except(needed, "names")
     extra = F.array_except(F.array_remove("names", ""), needed)
     return headers.select(
@@ -85,16 +87,13 @@ def bad_lines(
 
 
 def typed_rows(
-    lines: DataFrame, layout: Layout, strict: bool = False, numbered: bool = False
+    lines: DataFrame, headers: DataFrame, layout: Layout, numbered: bool = False
 ) -> DataFrame:
     """Turn one dataset's lines into typed rows, binding each file's columns by name.
 
-    Malformed lines, and files that lack a column, are left out, or fail a ``strict`` run.
+    Malformed lines, and files that lack a column, are left out.
     ``numbered`` adds ``file_row``, the place among the file's data lines, good or bad.
     """
-    headers = file_headers(lines)
-    if strict:
-        _require_well_formed(lines, headers, layout)
     indexes = F.array(*(field_index(layout.header(name)) for name in layout.types))
     bound = headers.withColumn("indexes", indexes)
     data = data_lines(lines, bound.where(F.array_min("indexes") >= 0), numbered)
@@ -140,13 +139,23 @@ def ingest_files(
     layout: Layout,
     output: str | None = None,
     strict: bool = False,
-    numbered: bool = False,
-    names: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Store one dataset of a delivery as the table ``typed/<dataset>``, and read it back."""
-    rows = typed_rows(load_lines(spark, folder, layout.name), layout, strict, numbered)
-    table = StoredTable(spark, files.join(output_folder(spark, output), "typed", layout.name))
-    return table.replace(rows.withColumnsRenamed(dict(names or {})))
+    """Store one dataset of a delivery as the table ``typed/<dataset>``, and read it back.
+
+    The files that were left out for lack of a column are listed in ``quarantine/<dataset>_files``.
+    """
+    output, lines = output_folder(spark, output), load_lines(spark, folder, layout.name)
+    headers = file_headers(lines)
+    if strict:
+        _require_well_formed(lines, headers, layout)
+    rows = typed_rows(lines, headers, layout, numbered=layout is layouts.REQUESTS)
+    typed = StoredTable(spark, files.join(output, "typed", layout.name))
+    refused = StoredTable(spark, files.join(output, "quarantine", f"{layout.name}_files"))
+    return run_concurrently(
+        spark,
+        lambda: typed.replace(rows.withColumnsRenamed(THEFT_LABELS)),
+        lambda: refused.replace(header_report(headers).where("NOT accepted")),
+    )[0]
 
 
 def ingest_consumption_files(
@@ -174,19 +183,19 @@ def ingest_request_files(
     spark: SparkSession, folder: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load delivered service requests, with the row numbers that positional repairs address."""
-    return ingest_files(spark, folder, layouts.REQUESTS, output, strict, numbered=True)
+    return ingest_files(spark, folder, layouts.REQUESTS, output, strict)
 
 
 def ingest_theft_files(
     spark: SparkSession, folder: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load delivered theft cases, leaving their hand-typed dates as text."""
-    return ingest_files(spark, folder, layouts.THEFTS, output, strict, names=THEFT_LABELS)
+    return ingest_files(spark, folder, layouts.THEFTS, output, strict)
 
 
 def check_file_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for each delivered file which needed columns it lacks and which others it has."""
-    return header_report(file_headers(load_lines(spark, folder)))
+    return header_report(load_headers(spark, folder))
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

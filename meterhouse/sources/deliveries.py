@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from meterhouse.errors import MissingInput
 from meterhouse.functions.delimited import cut_line, split_fields
+from meterhouse.functions.values import translate_labels
 from meterhouse.operators.columns import evaluate_once, require_columns
 from meterhouse.operators.joins import lookup_join, measured
 from meterhouse.operators.ordering import close_gaps
+from meterhouse.scratch import materialize
 from meterhouse.sources import files
 from meterhouse.sources.delimited import with_file_positions
 from meterhouse.sources.layouts import DELIVERED
@@ -19,22 +21,38 @@ from meterhouse.sources.layouts import DELIVERED
 FILE = ("dataset", "file_name")
 LINE = (*FILE, "line_no", "line_text")
 UNKNOWN_DATASET = "unknown"
+LINE_TABLE = "export_lines.parquet"
+NEEDED_COLUMNS = {one.name: list(map(one.header, one.types)) for one in DELIVERED}
 
 
 def load_lines(spark: SparkSession, folder: str, dataset: str | None = None) -> DataFrame:
     """Load a delivery's lines, or only those of one dataset.
 
-    ``folder`` holds either the table ``export_lines.parquet`` or the text files themselves. A file
-    belongs to the dataset that its name contains, in any case, or else to the one asked for.
+    ``folder`` holds either the table ``export_lines.parquet`` or the text files themselves, at any
+    depth. A text file is named by its path below the folder. It belongs to the dataset that its own
+    name, or else its path, contains. Where that is none or several, its header decides, and a file
+    that suits no dataset is put down to the one asked for.
     """
-    table = files.join(folder, "export_lines.parquet")
+    table = files.join(folder, LINE_TABLE)
     if files.exists(spark, table):
-        lines = require_columns(spark.read.parquet(table), LINE, table)
-    elif files.exists(spark, folder):
-        lines = _read_text_files(spark, folder, dataset)
-    else:
-        raise MissingInput(f"no delivery in {folder}")
-    return _only(lines, dataset).select(*LINE)
+        return _only(require_columns(spark.read.parquet(table), LINE, table), dataset).select(*LINE)
+    scan = _scan_text(spark, folder)
+    if dataset:
+        scan = scan.where(F.array_contains(_possible_datasets(), dataset))
+    lines = with_file_positions(scan, "line_no", per_file=True)
+    firsts = lines.where("line_no = 0").withColumnRenamed("line_text", "header_text")
+    sorted_files = materialize(_only(_with_dataset(firsts, dataset), dataset).select(*FILE))
+    return lookup_join(lines, sorted_files, ["file_name"]).select(*LINE)
+
+
+def load_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each delivered file's dataset and the ``names`` in its header, storing no line."""
+    if files.exists(spark, files.join(folder, LINE_TABLE)):
+        return file_headers(load_lines(spark, folder))
+    first_blocks = _scan_text(spark, folder).where("_metadata.file_block_start = 0")
+    in_order = first_blocks.withColumn("place", F.monotonically_increasing_id())
+    firsts = in_order.groupBy("file_name").agg(F.min_by("line_text", "place").alias("header_text"))
+    return _with_dataset(firsts, None)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -69,17 +87,50 @@ def field_index(name: Column | str) -> Column:
     return (F.array_position("names", name) - 1).cast("int")
 
 
-def _read_text_files(spark: SparkSession, folder: str, dataset: str | None) -> DataFrame:
-    known = "|".join(layout.name for layout in DELIVERED)
+def _scan_text(spark: SparkSession, folder: str) -> DataFrame:
+    if not files.exists(spark, folder):
+        raise MissingInput(f"no delivery in {folder}")
+    root = files.qualified(spark, folder)
+    root = root if files.is_folder(spark, root) else root.rpartition("/")[0]
+    depth = len([step for step in root.split("/") if step])
+    below = F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{{depth}}}", "")
     # File metadata is escaped as in a URI, where a plus sign stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    named = F.regexp_substr(F.lower(name), F.lit(known))
-    scan = spark.read.text(str(folder)).select(
-        F.coalesce(named, F.lit(dataset or UNKNOWN_DATASET)).alias("dataset"),
-        name.alias("file_name"),
-        F.col("value").alias("line_text"),
+    name = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+    scan = spark.read.text(str(folder), recursiveFileLookup=True)
+    return scan.select(name.alias("file_name"), F.col("value").alias("line_text"))
+
+
+def _named_datasets() -> Column:
+    def within(text: Column) -> Column:
+        words = F.regexp_extract_all(F.lower(text), F.lit("|".join(NEEDED_COLUMNS)), F.lit(0))
+        return F.array_distinct(words)
+
+    own = within(F.substring_index("file_name", "/", -1))
+    return F.when(F.size(own) > 0, own).otherwise(within(F.col("file_name")))
+
+
+def _possible_datasets() -> Column:
+    named = _named_datasets()
+    return F.when(F.size(named) > 0, named).otherwise(F.lit(list(NEEDED_COLUMNS)))
+
+
+def _with_dataset(firsts: DataFrame, asked: str | None) -> DataFrame:
+    """Add ``names`` and ``dataset`` to a table of each ``file_name`` and its ``header_text``."""
+
+    def suits(dataset: Column) -> Column:
+        return F.size(F.array_except(translate_labels(dataset, NEEDED_COLUMNS), "names")) == 0
+
+    possible, wish = _possible_datasets(), F.lit(asked).cast("string")
+    suited = F.filter(possible, suits)
+    dataset = F.coalesce(
+        F.when(F.array_contains(suited, wish), wish),
+        F.get(suited, 0),
+        F.when(F.array_contains(possible, wish), wish),
+        F.get(_named_datasets(), 0),
+        F.lit(UNKNOWN_DATASET),
     )
-    return with_file_positions(_only(scan, dataset), "line_no", per_file=True)
+    named = evaluate_once(firsts, "names", split_fields(F.col("header_text")))
+    return named.withColumn("dataset", dataset)
 
 
 def _only(lines: DataFrame, dataset: str | None) -> DataFrame:

@@ -71,3 +71,25 @@ def test_files_without_a_common_column_give_empty_lists(spark, tmp_path):
     folder = deliver(tmp_path, "thefts_2.csv", "a")
     expected = [("thefts", "thefts_1.csv", 1, [], [])]
     assert_same_rows(ingest.union_common_columns(spark, folder), expected)
+
+
+def test_nested_and_ambiguously_named_files_are_loaded_or_reported(spark, tmp_path):
+    inbox = tmp_path / "in box"
+    folder = deliver(inbox, "requests_a.csv", HEADER, GOOD)
+    deliver(inbox / "north", "requests_a.csv", HEADER, GOOD)
+    deliver(inbox, "records_of_requests.csv", HEADER, GOOD)
+    deliver(inbox / "requests", "cut.csv", "ACCT_NBR", "007")
+    loaded = ingest.ingest_request_files(spark, folder, str(tmp_path / "out")).select("file_name")
+    names = ["requests_a.csv", "north/requests_a.csv", "records_of_requests.csv"]
+    assert_same_rows(loaded, zip(names))
+    refused = spark.read.parquet(str(tmp_path / "out/quarantine/requests_files"))
+    assert_same_rows(refused.select("file_name"), [("requests/cut.csv",)])
+    with pytest.raises(MissingColumns, match="requests/cut.csv"):
+        ingest.ingest_request_files(spark, folder, strict=True)
+
+
+def test_checking_headers_writes_nothing(spark, tmp_path, monkeypatch):
+    folder = deliver(tmp_path, "office.csv", HEADER, GOOD)
+    monkeypatch.delattr("pyspark.sql.DataFrameWriter.parquet")
+    report = ingest.check_file_headers(spark, folder)
+    assert_same_rows(report, [("requests", "office.csv", "", "", True)])
