@@ -141,19 +141,18 @@ def stage_contracts(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
 
 
 def stage_requests(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Mend the service requests, name their blank types and read their status."""
+    """Mend the service requests, name their blank types and read a status that is still text."""
     names = {
         "request_type": "type",
         "compl_request_status": "status",
         "request_date": "startdate",
         "completion_date": "enddate",
     }
-    named = rename_strict(mend_cells(raw, rules.request_repairs), names).withColumns(
-        {
-            "type": F.when(is_filled("type"), F.col("type")).otherwise(UNKNOWN_REQUEST_TYPE),
-            "status": F.nullif("status", F.lit("")),
-        }
-    )
+    kind = F.when(is_filled("type"), F.col("type")).otherwise(UNKNOWN_REQUEST_TYPE)
+    named = rename_strict(mend_cells(raw, rules.request_repairs), names).withColumn("type", kind)
+    if dict(named.dtypes)["status"] == "boolean":
+        return named
+    named = named.withColumn("status", F.nullif("status", F.lit("")))
     return _read_columns(named, {"status": read_status("status")}, rules)
 
 

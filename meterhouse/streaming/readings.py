@@ -12,10 +12,11 @@ from meterhouse.operators.joins import null_safe_join
 from meterhouse.operators.keys import new_members
 from meterhouse.operators.skew import HotKeys
 from meterhouse.plans import dimensions
-from meterhouse.plans.facts import encode_readings
+from meterhouse.plans.appending import extend_dimensions
+from meterhouse.plans.facts import encode_readings, reading_keys
 from meterhouse.plans.selections import HOLDER, SERIES, newest_versions, of_series, usable_readings
 from meterhouse.plans.warehouse import FACTS, READING_FACT, Warehouse
-from meterhouse.scratch import materialize
+from meterhouse.scratch import discard, materialize
 from meterhouse.sources.layouts import CONSUMPTIONS
 from meterhouse.streaming.feeds import FILES_PER_BATCH, catch_up, staged_stream, with_first_arrival
 from meterhouse.streaming.sinks import BatchTable
@@ -44,16 +45,23 @@ def stream_fact_consumptions(
     """Append each arriving reading to a fact table, with ids from the dimensions in ``output``.
 
     Dimensions that are not stored yet are built first. Stored ones are never renumbered; a key
-    that they lack gets a null id, so extend them before its readings arrive.
+    that they lack gets the next free id before its readings are stored.
     """
     warehouse = Warehouse(spark, output)
-    ids = warehouse.read_or_build(folder, FACTS[READING_FACT].dimensions)
+    names = FACTS[READING_FACT].dimensions
+    warehouse.read_or_build(folder, names)
     numberings = warehouse.numberings(READING_FACT)
     table = BatchTable(
         spark, warehouse.folder, "streamed_consumptions", FACT_SCHEMA, numberings=numberings
     )
-    readings = staged_stream(spark, folder, CONSUMPTIONS, files_per_batch)
-    return catch_up(readings, table, lambda batch: encode_readings(batch, *ids))
+
+    def encoded(batch: DataFrame) -> DataFrame:
+        keys = reading_keys(batch)
+        ids = extend_dimensions(warehouse, names, {CONSUMPTIONS: keys}, folder)
+        discard(keys)
+        return encode_readings(batch, *ids.values())
+
+    return catch_up(staged_stream(spark, folder, CONSUMPTIONS, files_per_batch), table, encoded)
 
 
 def stream_meter_ids(
@@ -64,13 +72,15 @@ def stream_meter_ids(
 ) -> DataFrame:
     """Keep a table of all meters read so far, giving each new one the next free id for good."""
     key = ["ms_meter_nbr"]
-    table = BatchTable(spark, output, "streamed_meters", METER_SCHEMA, key)
+    table = BatchTable(spark, output, "streamed_meters", METER_SCHEMA, key, id_column="meter_id")
 
     def with_ids(batch: DataFrame) -> DataFrame:
         changed = materialize(batch)
-        known = table.read_all_versions().select("meter_id", *key)
-        ids = known.distinct().unionByName(new_members(known, changed, *key, dimensions.meters))
-        return null_safe_join(changed, ids, key)
+        known = materialize(table.read(matching=changed).select("meter_id", *key))
+        added = new_members(known, changed, *key, dimensions.meters, table.next_id())
+        numbered = materialize(null_safe_join(changed, known.unionByName(added), key))
+        discard(changed, known)
+        return numbered
 
     meters = (
         staged_stream(spark, folder, CONSUMPTIONS, files_per_batch)

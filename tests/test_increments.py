@@ -4,9 +4,10 @@ from datetime import date
 
 import pytest
 
-from meterhouse.plans import dimensions, increments, increments_sql
+from meterhouse.plans import appending, dimensions, increments, increments_sql
 from meterhouse.plans.staging import load_staged
-from meterhouse.sources.layouts import CONSUMPTIONS
+from meterhouse.plans.warehouse import Warehouse
+from meterhouse.sources.layouts import CONSUMPTIONS, DELIVERED
 from meterhouse.sources.literals import literal_table
 from meterhouse.sources.tables import StoredTable
 from tests.support import assert_matches_sql, assert_same_rows, write_exports
@@ -75,10 +76,10 @@ def test_a_delivery_rewrites_only_its_own_years(spark, tmp_path, stores):
     rows = [("1", 0, "m", "10", 5.0, date(year, 1, 1), "train", year) for year in (2020, 2021)]
     folder = write_exports(tmp_path / "exports", raw_consumptions=rows)
     readings = load_staged(spark, folder, CONSUMPTIONS)
-    for year in (2020, 2021):
-        merged = increments.merge_readings(*stores, readings.where(f"year(date) = {year}"))
+    earlier = increments.merge_readings(*stores, readings.where("year(date) = 2020")).inputFiles()
+    merged = increments.merge_readings(*stores, readings.where("year(date) = 2021"))
     assert merged.count() == 2
-    assert stores[0].current().folders == ["v000001/partition=2020", "v000002/partition=2021"]
+    assert set(earlier) < set(merged.inputFiles())
 
 
 def test_each_delivered_file_is_appended_once(spark, tmp_path, monkeypatch):
@@ -90,12 +91,66 @@ def test_each_delivered_file_is_appended_once(spark, tmp_path, monkeypatch):
         header = "|".join(map(CONSUMPTIONS.header, CONSUMPTIONS.types))
         (inbox / name).write_text(f"{header}\n{account}|0|meter|10|5|2023-1-1\n")
         output = str(tmp_path / "warehouse")
-        fact = increments.append_delivered_readings(spark, exports, output, str(inbox))
+        fact = appending.append_delivered_readings(spark, exports, output, str(inbox))
         return sorted(row.account_id for row in fact.collect())
 
     assert deliver("north.csv", "new") == [1]
-    with monkeypatch.context() as patch, pytest.raises(AttributeError):
-        patch.delattr("meterhouse.plans.facts.consumptions")
+    with monkeypatch.context() as patch, pytest.raises(NameError):
+        patch.delattr("meterhouse.plans.appending._repeated")
         deliver("south.csv", "known")
     assert deliver("south.csv", "known") == [0, 1]
     assert deliver("north.csv", "another") == [0, 1, 2]
+
+
+def test_a_corrected_file_adds_only_its_mended_lines(spark, tmp_path):
+    exports, inbox = write_exports(tmp_path / "exports"), tmp_path / "inbox"
+    inbox.mkdir()
+
+    def deliver(*energies):
+        lines = ["|".join(map(CONSUMPTIONS.header, CONSUMPTIONS.types))]
+        lines += [f"1|0|meter|10|{energy}|2023-1-1" for energy in energies]
+        (inbox / "north.csv").write_text("\n".join(lines))
+        fact = appending.append_delivered_readings(
+            spark, exports, str(tmp_path / "out"), str(inbox)
+        )
+        return sorted(row.energy for row in fact.collect())
+
+    assert deliver("5", "5", "6", "7,5") == [5, 5, 6]
+    assert deliver("5", "5", "6", "7.5", "6") == [5, 5, 6, 6, 7.5]
+
+
+def test_a_whole_delivery_extends_every_table_once(spark, tmp_path):
+    delivered = {
+        "consumptions": ["b|0|m2|20|5|2023-1-1", "a|0|m1|10|bad|2023-1-1"],
+        "records": ["k|0|LOW|8|1|9|0|1.5|2.5", "a|0|LOW|8|2|9|0||"],
+        "representations": ["a|0|Π|δ|2023-1-1|", "a|0||ε|2023-1-1|"],
+        "requests": ["c|0||compl|2023-1-1|"],
+        "thefts": ["k|0|1/2/23||2023-2-1|9|place|", "k|0|1/2/23||2023-2-1|9|other|method"],
+    }
+    lines = [
+        (f"{layout.name}.csv", number, layout.name, text)
+        for layout in DELIVERED
+        for number, text in enumerate(
+            ["|".join(map(layout.header, layout.types)), *delivered[layout.name]]
+        )
+    ]
+    exports = write_exports(
+        tmp_path / "exports",
+        raw_records=[("k", 0, "LOW", 8.0, "1", "9", 0, 1.5, 2.5, "train")],
+        raw_rates=[("20", "twice"), ("20", "listed")],
+        export_lines=lines,
+    )
+    expected = [
+        *[("accounts", 1, 4, 6), ("meters", 0, 1, 0), ("methods", 0, 1, 0), ("places", 0, 2, 1)],
+        *[("powers", 1, 2, 1), ("rates", 0, 2, 1), ("suppliers", 0, 3, 3), ("uses", 1, 1, 0)],
+        *[("factored_consumptions", 0, 2, 5), ("factored_powerthefts", 0, 1, 0)],
+        *[("factored_records", 1, 3, 2), ("factored_locations", 1, 2, 1)],
+        *[("factored_representations", 0, 1, 2), ("factored_requests", 0, 1, 3)],
+        ("tests", 0, 0, 0),
+    ]
+    output = str(tmp_path / "out")
+    assert_same_rows(appending.append_delivery(spark, exports, output), expected)
+    unchanged = [(name, rows, rows, ids) for name, _, rows, ids in expected]
+    assert_same_rows(appending.append_delivery(spark, exports, output), unchanged)
+    assert_same_rows(Warehouse(spark, output).read("accounts"), enumerate("kabc"))
+    assert spark.read.parquet(f"{output}/quarantine/lines").first().bad_column == "CSS_MS_HS_USE"

@@ -3,6 +3,7 @@
 import pytest
 
 from meterhouse.plans import (
+    appending,
     audits,
     audits_sql,
     energy,
@@ -95,6 +96,7 @@ SQL_OF_JOB = {
     requests.stream_reconnections: requests_sql.RECONNECTIONS,
     energy.energy_rollup: energy_sql.ENERGY_ROLLUP,
     energy.reading_intervals: energy_sql.READING_INTERVALS,
+    energy.estimate_faulty_readings: energy_sql.COMPLETED_READINGS,
     energy.monthly_prorated_energy: energy_sql.MONTHLY_PRORATED_ENERGY,
     energy.tariff_history: energy_sql.TARIFF_HISTORY,
     energy.account_meter_groups: energy_sql.ACCOUNT_METER_GROUPS,
@@ -116,7 +118,7 @@ SQL_OF_JOB = {
     holders.holder_features: holders_sql.HOLDER_FEATURES,
     holders.split_drift: holders_sql.SPLIT_DRIFT,
     sketches.approx_heavy_keys: sketches_sql.HEAVY_KEYS,
-    increments.append_delivered_readings: increments_sql.READING_FACT_WITH_DELIVERY,
+    appending.append_delivered_readings: increments_sql.READING_FACT_WITH_DELIVERY,
     typos.audit_repairs: typos_sql.REPAIRED_CELLS,
     typos.audit_account_spellings: typos_sql.MISSPELLED_ACCOUNTS,
     typos.audit_year_first_dates: typos_sql.YEAR_FIRST_DATES,
@@ -136,7 +138,8 @@ def comparisons(spark, request):
     def compare(job):
         result = job(spark, tables)
         assert_matches_sql(result, tables, SQL_OF_JOB[job])
-        assert not [step for step in forbidden if step in plan_of(result)]
+        python = [] if "feather" in job.__name__ else ["MapInArrow", "MapInPandas"]
+        assert not [step for step in forbidden + python if step in plan_of(result)]
 
     cases = [item for item in request.session.items if "comparisons" in item.fixturenames]
     selected = dict.fromkeys(case.callspec.params["job"] for case in cases)

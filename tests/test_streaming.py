@@ -11,7 +11,7 @@ from meterhouse.plans.warehouse import Warehouse
 from meterhouse.sources.literals import literal_table
 from meterhouse.streaming import readings, readings_sql, requests, requests_sql
 from meterhouse.streaming.sinks import BatchTable
-from tests.support import assert_matches_sql, assert_same_rows, write_rows
+from tests.support import TABLE_TYPES, assert_matches_sql, assert_same_rows, write_rows
 
 FILES = 3
 
@@ -100,11 +100,39 @@ def test_a_meter_that_arrives_later_gets_the_next_id(spark, tmp_path):
     assert_same_rows(table, [("b", 0, 2, None), ("a", 1, 1, None), (None, 2, 1, None)])
 
 
-def test_compaction_keeps_the_latest_row_of_each_key(spark, tmp_path):
+def test_a_keyed_table_keeps_the_latest_row_of_each_key(spark, tmp_path):
     schema = "key string, value int"
-    table = BatchTable(spark, str(tmp_path), "state", schema, ["key"], batches_per_compaction=2)
+    table = BatchTable(spark, str(tmp_path), "state", schema, ["key"])
     for number, key in enumerate([None, "a", None, "b", "a"]):
         table.add(literal_table(spark, [(key, number)], schema), number)
     assert_same_rows(table.read(), [(None, 2), ("b", 3), ("a", 4)])
-    assert len({Path(path).parent for path in table.read().inputFiles()}) == 1
+    assert spark.read.parquet(str(tmp_path / "state")).count() == 3
     assert table.holds_batch(4) and not table.holds_batch(5)
+
+
+def test_a_small_batch_reads_and_writes_only_its_bucket(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "state", "id bigint", ["id"])
+    table.add(spark.range(100), 0)
+    before = set(table.read().inputFiles())
+    assert len(table.read(matching=spark.range(1)).inputFiles()) == 1 < len(before)
+    table.add(spark.range(1), 1)
+    assert len(before - set(table.read().inputFiles())) == 1
+
+
+def test_keys_that_arrive_later_get_ids_before_they_are_stored(spark, tmp_path):
+    for number, key in enumerate("ba"):
+        path = tmp_path / "in" / "raw_consumptions.parquet" / f"{number}.parquet"
+        write_rows(path, "raw_consumptions", [(key, 0, key, key, 1.0, None, "train", number)])
+        for table in TABLE_TYPES.keys() - {"raw_consumptions"}:
+            write_rows(tmp_path / "in" / f"{table}.parquet", table, [])
+        fact = readings.stream_fact_consumptions(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert_same_rows(
+        fact.select("file_row", "account_id", "meter_id", "rate_id"), [[0] * 4, [1] * 4]
+    )
+    assert_same_rows(Warehouse(spark, str(tmp_path / "out")).read("accounts"), enumerate("ba"))
+
+
+def test_state_is_kept_on_disk_without_the_session_asking(spark, tmp_path, awkward_tables):
+    readings.stream_monthly_energy(spark, awkward_tables, str(tmp_path))
+    assert "RocksDB" in (tmp_path / "_monthly_energy.stream/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
