@@ -2,13 +2,15 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from meterhouse.errors import InputError
 from meterhouse.models import forecast, load_profiles, stolen_energy, theft, use_class
 from meterhouse.plans import (
+    appending,
     audits,
     energy,
     geography,
@@ -18,6 +20,7 @@ from meterhouse.plans import (
     losses,
     market,
     publishing,
+    rebuilds,
     service,
     sketches,
     staging,
@@ -28,7 +31,8 @@ from meterhouse.session import cluster_session
 from meterhouse.sources.tables import StoredTable
 from meterhouse.streaming import readings, requests
 
-PREPARATION = (warehouse, staging, ingest, publishing, increments, audits, typos)
+PREPARATION = (warehouse, rebuilds, staging, ingest, publishing, audits, typos)
+UPDATES = (appending, increments)
 REPORTS = (energy, market, service, losses, geography, holders, sketches)
 MODELS = (theft, stolen_energy, use_class, load_profiles, forecast)
 STREAMS = (readings, requests)
@@ -37,15 +41,15 @@ ROWS_SHOWN = 20
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Give all jobs by name."""
-    modules = (*PREPARATION, *REPORTS, *MODELS, *STREAMS)
+    modules = (*PREPARATION, *UPDATES, *REPORTS, *MODELS, *STREAMS)
     return {job.__name__: job for module in modules for job in module.JOBS}
 
 
-def parser() -> argparse.ArgumentParser:
+def parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     """Make a command of each job, and an option of each of its further parameters."""
     top = argparse.ArgumentParser(prog="meterhouse", description="Run a meter data job on Spark.")
     commands = top.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.partition("\n")[0], description=text)
         command.add_argument("folder", help="the folder that holds the input")
@@ -55,13 +59,18 @@ def parser() -> argparse.ArgumentParser:
     return top
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    offered: Mapping[str, Callable[..., DataFrame]] | None = None,
+) -> None:
     """Run the job that the arguments name. A fault in the input ends it with a short message."""
-    options = vars(parser().parse_args(arguments))
-    job, save = jobs()[options.pop("job")], options.pop("save")
+    offered = offered or jobs()
+    options = vars(parser(offered).parse_args(arguments))
+    job, save = offered[options.pop("job")], options.pop("save")
     if "theft_date_filler" in options:
         filler = options.pop("theft_date_filler") or None
-        options["rules"] = staging.Rules(options.pop("strict"), filler)
+        repairs = tuple(options.pop("request_repairs"))
+        options["rules"] = staging.Rules(options.pop("strict"), filler, repairs)
 
     spark = cluster_session()
     try:
@@ -74,6 +83,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(ROWS_SHOWN, truncate=40)
 
 
+def _cell_repair(text: str) -> staging.CellRepair:
+    cell, value = text.split("=")
+    split, row, column = cell.split(":")
+    return staging.CellRepair(split, int(row), column, date.fromisoformat(value))
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
     flag = "--" + name.replace("_", "-")
     if name == "output":
@@ -85,6 +100,16 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     elif name == "rules":
         _add_option(command, "strict", default.strict)
         _add_option(command, "theft_date_filler", default.theft_date_filler)
+        command.add_argument(
+            "--request-repairs",
+            nargs="*",
+            type=_cell_repair,
+            default=default.request_repairs,
+            metavar="SPLIT:ROW:COLUMN=DATE",
+            help="the request dates to correct instead of the known one; name none to correct none",
+        )
+    elif default is inspect.Parameter.empty:
+        command.add_argument(flag, required=True)
     else:
         kind = str if default is None else type(default)
         command.add_argument(flag, type=kind, default=default, help=f"default: {default}")

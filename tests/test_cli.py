@@ -15,7 +15,7 @@ def folder(spark, tmp_path):
 
 
 def test_help_describes_every_job():
-    text = cli.parser().format_help()
+    text = cli.parser(cli.jobs()).format_help()
     assert all(name in text for name in cli.jobs())
 
 
@@ -36,3 +36,18 @@ def test_a_storing_job_needs_an_output_and_shows_its_rows(tmp_path, folder, caps
 def test_a_fault_in_the_input_ends_with_a_short_message(folder):
     with pytest.raises(SystemExit, match="meterhouse: cannot read detection_date 'soon'"):
         cli.main(["clean_thefts", folder, "--strict"])
+
+
+@pytest.mark.parametrize(
+    "options, ends",
+    [
+        ([], [None, date(2014, 3, 4)]),
+        (["--request-repairs"], [None, None]),
+        (["--request-repairs", "train:7:completion_date=2020-01-02"], [date(2020, 1, 2), None]),
+    ],
+)
+def test_the_request_repair_can_be_changed_or_turned_off(spark, tmp_path, options, ends):
+    rows = [("1", 0, "recon", "compl", None, None, "train", row) for row in (7, 1806225)]
+    folder, saved = write_exports(tmp_path / "in", raw_requests=rows), str(tmp_path / "saved")
+    cli.main(["clean_requests", folder, "--save", saved, *options])
+    assert [row.enddate for row in spark.read.parquet(saved).orderBy("file_row").collect()] == ends
