@@ -71,7 +71,7 @@ def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFr
     """
     tokenizer = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     definition = tokenizer.read_text(encoding="utf-8")
-    pieces = token_pieces(docs, definition, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
+    pieces = token_pieces(docs, definition, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

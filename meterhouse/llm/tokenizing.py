@@ -1,7 +1,10 @@
 """Turn documents into pieces of token ids, with a tokenizer of the ``tokenizers`` library."""
 
-from collections.abc import Iterator
-from itertools import chain
+import json
+import re
+import string
+from collections.abc import Callable, Iterator
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -9,29 +12,38 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from meterhouse.llm.arrays import as_binary, borders, owners, ranges, slices, sums
+from meterhouse.llm.arrays import as_binary, bytes_of, owners, ranges, slices
 
-# A task forgets the words that it has encoded once they are more than this.
-REMEMBERED_WORDS = 1_000_000
-# Text is looked up among the remembered words in portions of about this size.
-LOOKUP_BYTES = 16 << 20
-WORDS_PER_CALL = 256
+# A task remembers the ids of this many words, and looks up this much text at a time.
+REMEMBERED_WORDS, LOOKUP_BYTES = 500_000, 32 << 20
+WORDS_PER_CALL = 512
 TOKEN_ID = np.dtype("<u4")
-
-
-def token_pieces(
-    docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int, by_word: bool = False
-) -> DataFrame:
+# The letters of Latin-1, which Unicode normalization leaves as they are.
+LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+# How the common lower-casing tokenizers with marked word ends prepare a text.
+END = "</w>"
+WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+
+def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int) -> DataFrame:
     """Encode each ``text``, add ``end_id``, and cut what exceeds ``capacity`` into full pieces.
 
     A piece has its ``doc_id``, its number ``piece``, its ``start`` among the document's ids, its
     ``length``, and its ``ids`` as little-endian unsigned 32-bit integers. A null text is empty, so
     its one piece holds only ``end_id``. Rows with a null or repeated id are each encoded.
-
-    ``by_word`` encodes each distinct word of a task once, which is many times faster. It gives the
-    same ids if the tokenizer drops white space and joins nothing across it.
     """
+    by_word = encodes_word_by_word(tokenizer_json)
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,6 +64,17 @@ def token_pieces(
     return docs.select("doc_id", text).mapInArrow(cut, schema)
 
 
+def encodes_word_by_word(tokenizer_json: str) -> bool:
+    """Tell whether a word's ids are known not to depend on its neighbours, so can be reused."""
+    definition = json.loads(tokenizer_json)
+    return (
+        (definition["normalizer"] or {}).get("normalizers") == WORD_NORMALIZERS
+        and (definition["pre_tokenizer"] or {}).get("pretokenizers") == WORD_SPLITTERS
+        and definition["model"].get("end_of_word_suffix") == END
+        and all(re.fullmatch(r"<\|\w+\|>", it["content"]) for it in definition["added_tokens"])
+    )
+
+
 def _pieces(
     doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, capacity: int
 ) -> pa.RecordBatch:
@@ -84,40 +107,67 @@ class _TextEncoder:
 
 
 class _WordEncoder:
-    """Passes only new words to the tokenizer, and puts texts together from their words' ids."""
+    """Encodes each distinct word once, and puts texts together from their words' ids.
+
+    Most words are Latin letters and perhaps some punctuation. Such a stem needs only lower-casing
+    before it meets the tokenizer's model, and is shared by all its spellings. Everything else goes
+    through the whole tokenizer.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
-        self._forget()
+        self.tokenizer, self.bare = tokenizer, Tokenizer(tokenizer.model)
+        self.bare.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        for token, number in tokenizer.get_vocab().items():
+            self.ends_word[number] = token.endswith(END)
+        self.stems, self.others = _Memo(self._encode_stems), _Memo(self._encode_others)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Give the ids of one run of texts after another, with each text's number of ids."""
         for portion in slices(texts, LOOKUP_BYTES):
             split = pc.ascii_split_whitespace(portion)
-            slots, edges = self._slots(split.flatten()), split.offsets.to_numpy()
-            firsts = borders(self.lengths)
+            words, edges = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+            ids_of_word = self._encode_words(words.dictionary)
             for part in slices(portion):
                 own, edges = edges[: len(part) + 1], edges[len(part) :]
-                words = slots[own[0] : own[-1]]
-                lengths = self.lengths[words]
-                yield self.ids[ranges(firsts[words], lengths)], sums(lengths, own - own[0])
-
-    def _slots(self, words: pa.Array) -> np.ndarray:
-        """Find each word among the remembered ones, to which new words are added at the end."""
-        if len(self.words) > REMEMBERED_WORDS:
-            self._forget()
-        known = len(self.words)
-        coded = pa.concat_arrays([self.words.cast(words.type), words]).dictionary_encode()
-        self.words = coded.dictionary
-        ids, lengths = [self.ids], [self.lengths]
-        for start in range(known, len(self.words), WORDS_PER_CALL):
-            new = self.words[start : start + WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, TOKEN_ID))
-            lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(new)))
-        self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
-        return coded.indices.to_numpy()[known:]
-
-    def _forget(self) -> None:
-        self.words = pa.array([], pa.string())
-        self.ids, self.lengths = np.zeros(0, TOKEN_ID), np.zeros(0, np.int64)
+                found = ids_of_word.take(words.indices[own[0] : own[-1]])
+                data, starts = bytes_of(found)
+                yield data.view(TOKEN_ID), np.diff(starts[own - own[0]]) // TOKEN_ID.itemsize
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        stems = pc.ascii_rtrim(words, string.punctuation)
+        is_plain = pc.equal(pc.utf8_ltrim(stems, LATIN_LETTERS), "")
+        lowered = pc.utf8_lower(pc.if_else(is_plain, stems, ""))
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(words, LATIN_LETTERS), words)
+        halves = self.stems.ids_of(lowered), self.others.ids_of(rests)
+        return pc.binary_join_element_wise(*halves, b"")
+
+    def _encode_stems(self, stems: list[str]) -> pa.Array:
+        [found] = self.bare.encode_batch_fast(
+            [stems], is_pretokenized=True, add_special_tokens=False
+        )
+        ids = np.array(found.ids, TOKEN_ID)
+        return as_binary(ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1))
+
+    def _encode_others(self, words: list[str]) -> pa.Array:
+        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
+        return as_binary(np.array(found.ids, TOKEN_ID), lengths)
+
+
+class _Memo:
+    """Remembers the ids of a bounded number of strings."""
+
+    def __init__(self, encode: Callable[[list[str]], pa.Array]) -> None:
+        self.encode = encode
+        self.strings, self.ids = pa.array([""]), pa.array([b""])
+
+    def ids_of(self, strings: pa.Array) -> pa.Array:
+        """Give each string's ids as one binary value, encoding only those that are new."""
+        known = min(len(self.strings), REMEMBERED_WORDS)
+        coded = pa.concat_arrays([self.strings[:known], strings.cast("string")]).dictionary_encode()
+        self.strings = coded.dictionary
+        new = self.strings[known:].to_numpy(zero_copy_only=False)
+        encoded = (self.encode(list(some)) for some in batched(new, WORDS_PER_CALL))
+        self.ids = pa.concat_arrays([self.ids[:known], *encoded])
+        return self.ids.take(coded.indices[known:])
