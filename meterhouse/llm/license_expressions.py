@@ -1,85 +1,86 @@
-"""Parse and evaluate licence expressions such as ``(MIT OR GPL-2.0+ WITH Classpath-exception-2.0)``.
+"""Parse and evaluate licence expressions such as ``MIT OR GPL-2.0+ WITH Classpath-exception-2.0``.
 
 The syntax is that of SPDX: WITH binds more tightly than AND, and AND more tightly than OR.
 """
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
-ATOM = 4
 # An exception lifts this share of the restrictions of its licence.
 EXCEPTION_RELIEF = 0.25
+# OR leaves the choice of the freer side, and AND binds to the stricter.
+OPERATIONS = {
+    "or": max,
+    "and": min,
+    "with": lambda licence, _: licence + EXCEPTION_RELIEF * (1 - licence),
+}
 TOKEN = re.compile(r"[()]|[a-z0-9](?:[a-z0-9.:-]*[a-z0-9])?\+?|\S")
 
 
 @dataclass(frozen=True)
-class Terms:
-    """What an expression amounts to.
+class Expression:
+    """An expression's tokens, as written and in the order of evaluation."""
 
-    ``freedom`` runs from 0, for no right of reuse, to 1, for no conditions worth noting.
-    """
+    infix: tuple[str, ...]
+    postfix: tuple[str, ...]
 
-    expression: str
-    labels: frozenset[str]
-    freedom: float
-    precedence: int = ATOM
+    @classmethod
+    def of(cls, label: str) -> "Expression":
+        """Give the expression that names one licence."""
+        return cls((label,), (label,))
 
+    @classmethod
+    def parse(cls, line: str, label_of: Callable[[str], str] = str) -> "Expression":
+        """Read the expression at the start of a line by the shunting-yard algorithm.
 
-def to_postfix(line: str) -> list[str]:
-    """Reorder the expression at the start of a line by the shunting-yard algorithm.
+        It ends at the first token that cannot continue it, such as the end of a comment. Raises
+        ValueError if it is incomplete there.
+        """
+        infix, output, pending, wants_operand, depth = [], [], [], True, 0
+        for token in (match[0] for match in TOKEN.finditer(line.lower())):
+            is_name = token.isascii() and token[0].isalnum() and token not in PRECEDENCE
+            if wants_operand and token == "(":
+                pending.append(token)
+                depth += 1
+            elif wants_operand and is_name:
+                token, wants_operand = label_of(token), False
+                output.append(token)
+            elif not wants_operand and token in PRECEDENCE:
+                while pending and PRECEDENCE.get(pending[-1], 0) >= PRECEDENCE[token]:
+                    output.append(pending.pop())
+                pending.append(token)
+                wants_operand = True
+            elif not wants_operand and token == ")" and depth:
+                while (operator := pending.pop()) != "(":
+                    output.append(operator)
+                depth -= 1
+            else:
+                break
+            infix.append(token)
+        if wants_operand or depth:
+            raise ValueError("incomplete licence expression")
+        return cls(tuple(infix), (*output, *reversed(pending)))
 
-    It ends at the first token that cannot continue it, such as the end of a comment. Raises
-    ValueError if it is incomplete there.
-    """
-    output, pending, wants_operand, depth = [], [], True, 0
-    for token in (match[0] for match in TOKEN.finditer(line.lower())):
-        if wants_operand and token == "(":
-            pending.append(token)
-            depth += 1
-        elif wants_operand and token.isascii() and token[0].isalnum() and token not in PRECEDENCE:
-            output.append(token)
-            wants_operand = False
-        elif not wants_operand and token in PRECEDENCE:
-            while pending and PRECEDENCE.get(pending[-1], 0) >= PRECEDENCE[token]:
-                output.append(pending.pop())
-            pending.append(token)
-            wants_operand = True
-        elif not wants_operand and token == ")" and depth:
-            while (operator := pending.pop()) != "(":
-                output.append(operator)
-            depth -= 1
-        else:
-            break
-    if wants_operand or depth:
-        raise ValueError("incomplete licence expression")
-    return output + pending[::-1]
+    @property
+    def labels(self) -> set[str]:
+        """The licences and exceptions that it names."""
+        return set(self.postfix) - PRECEDENCE.keys()
 
+    def freedom(self, rate: Callable[[str], float]) -> float:
+        """Work out how free the whole is, from 0 to 1, given that for each single licence."""
+        stack = []
+        for token in self.postfix:
+            if token in OPERATIONS:
+                right = stack.pop()
+                stack.append(OPERATIONS[token](stack.pop(), right))
+            else:
+                stack.append(rate(token))
+        return stack.pop()
 
-def evaluate(postfix: Iterable[str], terms_of: Callable[[str], Terms]) -> Terms:
-    """Work out an expression, given what each identifier stands for."""
-    stack: list[Terms] = []
-    for token in postfix:
-        if token in PRECEDENCE:
-            right = stack.pop()
-            stack.append(combine(token, stack.pop(), right))
-        else:
-            stack.append(terms_of(token))
-    return stack.pop()
-
-
-def combine(operator: str, left: Terms, right: Terms) -> Terms:
-    """Apply an operator: OR leaves the choice of the freer side, and AND binds to the stricter."""
-    freedom = {
-        "or": max(left.freedom, right.freedom),
-        "and": min(left.freedom, right.freedom),
-        "with": left.freedom + EXCEPTION_RELIEF * (1 - left.freedom),
-    }[operator]
-    precedence = PRECEDENCE[operator]
-    sides = (
-        side.expression if side.precedence >= precedence else f"({side.expression})"
-        for side in (left, right)
-    )
-    expression = f" {operator.upper()} ".join(sides)
-    return Terms(expression, left.labels | right.labels, freedom, precedence)
+    def text(self, within_and: bool = False) -> str:
+        """Write it out, in brackets if it needs them as one side of an AND."""
+        spaced = " ".join(token.upper() if token in PRECEDENCE else token for token in self.infix)
+        written = spaced.replace("( ", "(").replace(" )", ")")
+        return f"({written})" if within_and and self.postfix[-1] == "or" else written

@@ -6,8 +6,8 @@ One Aho-Corasick automaton finds all phrases in a single pass over a text's word
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Mapping
-from functools import partial, reduce
+from collections.abc import Mapping
+from functools import partial
 from itertools import zip_longest
 
 import ahocorasick
@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from meterhouse.llm.arrays import borders
-from meterhouse.llm.license_expressions import Terms, combine, evaluate, to_postfix
+from meterhouse.llm.license_expressions import Expression
 from meterhouse.llm.words import ALPHANUMERIC, Words, over_texts
 
 TAG = "spdx license identifier"
@@ -89,7 +89,6 @@ def scan_licenses(
     A text without statements, also an empty or null one, has no expression and a score of 0.5.
     """
     kind = to_arrow_type(DataType.fromDDL(FINDINGS))
-    terms_of = partial(_terms_of, freedom=dict(freedom))
     automaton = ahocorasick.Automaton()
     for phrase in (*notices, TAG):
         automaton.add_word(f" {phrase} ".encode().decode("latin-1"), phrase)
@@ -97,19 +96,16 @@ def scan_licenses(
 
     def scan(texts: pa.Array) -> pa.Array:
         words = Words.of(texts, ALPHANUMERIC)
-        places = _find_phrases(automaton, words)
-        rows = []
-        for number, count in enumerate(words.counts.tolist()):
-            found = sorted(places.get(number, ()))
-            noticed = [(word, phrase, notices[phrase]) for word, phrase in found if phrase != TAG]
-            lines, tagged = _tag_lines(words, number, [word for word, it in found if it == TAG])
-            longest = {word: terms_of(label) for word, _, label in noticed if word not in tagged}
-            stated = dict.fromkeys([*longest.values(), *(_read(it, terms_of) for it in lines)])
-            labels, expression, score = {label for _, _, label in noticed}, None, NO_LICENSE
-            if stated:
-                whole = reduce(partial(combine, "and"), stated)
-                labels, expression, score = labels | whole.labels, whole.expression, whole.freedom
-            rows.append((count, noticed, sorted(labels), expression, score))
+        rows = [(count, [], [], None, NO_LICENSE) for count in words.counts.tolist()]
+        for number, places in _find_phrases(automaton, words).items():
+            noticed = sorted((word, it, notices[it]) for word, it in places if it != TAG)
+            lines, tagged = _tag_lines(words, number, [word for word, it in places if it == TAG])
+            longest = {word: label for word, _, label in noticed if word not in tagged}
+            stated = dict.fromkeys([*map(Expression.of, longest.values()), *map(_read, lines)])
+            labels = {label for _, _, label in noticed}.union(*(one.labels for one in stated))
+            expression = " AND ".join(one.text(within_and=len(stated) > 1) for one in stated)
+            score = min(one.freedom(partial(_rating, freedom)) for one in stated)
+            rows[number] = (rows[number][0], noticed, sorted(labels), expression, score)
         return pa.array(rows, kind)
 
     return over_texts(scan, FINDINGS, text)
@@ -145,18 +141,20 @@ def _tag_lines(words: Words, text: int, tags: list[int]) -> tuple[list[str], set
     return lines, covered
 
 
-def _read(line: str, terms_of: Callable[[str], Terms]) -> Terms:
+def _read(line: str) -> Expression:
     try:
-        return evaluate(to_postfix(line), terms_of)
+        return Expression.parse(line, _label_of)
     except ValueError:
-        return terms_of(UNREADABLE)
+        return Expression.of(UNREADABLE)
 
 
-def _terms_of(identifier: str, freedom: Mapping[str, float]) -> Terms:
-    """Shorten an identifier to a label, and rate it as the longest family that it begins with."""
-    label = re.sub(r"(\.0)?(\+|-only|-or-later)?$", "", identifier)
-    if label.startswith("cc"):
-        label = re.sub(r"-[\d.]+$", "", label)
+def _label_of(identifier: str) -> str:
+    """Shorten an identifier to the label that a notice of the same licence has."""
+    label = re.sub(r"(?<=[0-9])(\.0)?(\+|-only|-or-later)?$", "", identifier)
+    return re.sub(r"-[0-9.]+$", "", label) if label.startswith("cc") else label
+
+
+def _rating(freedom: Mapping[str, float], label: str) -> float:
+    """Rate a label as the longest family that it begins with."""
     families = [family for family in freedom if f"{label}-".startswith(f"{family}-")]
-    rating = freedom[max(families, key=len)] if families else UNKNOWN_LICENSE
-    return Terms(label, frozenset([label]), rating)
+    return freedom[max(families, key=len)] if families else UNKNOWN_LICENSE

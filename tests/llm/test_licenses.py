@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from meterhouse.llm.license_expressions import to_postfix
+from meterhouse.llm.license_expressions import Expression
 from meterhouse.llm.licenses import NOTICES, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, documents, plain_words
 
@@ -25,18 +25,18 @@ def scanned(spark, texts):
     ids=["precedence", "brackets", "left to right", "deep"],
 )
 def test_operators_bind_as_they_should(line, postfix):
-    assert to_postfix(line) == postfix.split()
+    assert Expression.parse(line).postfix == tuple(postfix.split())
 
 
 @pytest.mark.parametrize("line", ["", "a or", "(a", "and b", "a and ()"])
 def test_an_incomplete_expression_is_refused(line):
     with pytest.raises(ValueError):
-        to_postfix(line)
+        Expression.parse(line)
 
 
 def test_every_place_of_every_phrase_is_found(spark):
     rng = random.Random(0)
-    parts = ["CC", "by", "NC", "cc-BY", "sa", "écc", "under the", "MIT", "license", "MIT License", "é"]
+    parts = "CC,by,NC,cc-BY,sa,écc,under the,MIT,license,MIT License,é".split(",")
     texts = [
         "".join(rng.choice(parts) + rng.choice([" ", "-", ",\n", "_", ""]) for _ in range(30))
         for _ in range(200)
@@ -63,6 +63,7 @@ def test_statements_are_weighed_together(spark):
         f"{tag} (MIT OR CC0-1.0) AND LGPL-2.1+": ("(mit OR cc0) AND lgpl-2.1", 0.6),
         f"{tag} GPL-2.0 WITH Classpath-exception-2.0": ("gpl-2 WITH classpath-exception-2", 0.55),
         f"{tag} MIT OR ISC {tag} Own-Terms": ("(mit OR isc) AND own-terms", 0.2),
+        f"{tag} {'GPL-2.0 OR ' * 100_000}ISC": ("gpl-2 OR " * 100_000 + "isc", 0.9),
         f"{tag} (MIT OR": ("unreadable-tag", 0.2),
         "Under the MIT license; pictures CC BY-NC-SA 4.0": ("mit AND cc-by-nc-sa", 0.1),
         "All rights reserved. " * 3: ("all-rights-reserved", 0.0),
