@@ -96,9 +96,9 @@ class Pages:
 
         # A small header outside all that is declared as content is the site's, and so is its title.
         declared = np.isin(kind, (GROUP["article"], GROUP["main"]))
-        is_header = ((kind == GROUP["header"]) | (bits & BIT["header"] > 0)) & (2 * chars < chars[root])
+        is_header = (kind == GROUP["header"]) | (bits & BIT["header"] > 0)
         in_content = forest.inherit(declared | (bits & BIT["content"] > 0))
-        in_masthead = forest.inherit(is_header & ~in_content)
+        in_masthead = forest.inherit(is_header & ~in_content & (2 * chars < chars[root]))
 
         # A name such as "with-sidebar" on the element around the title doesn't make it furniture.
         is_title = (kind == GROUP["title"]) & (link_share < 0.5) & ~in_masthead

@@ -28,6 +28,7 @@ IMPLIED_ENDS = {
 }
 NAMING_ATTRIBUTES = frozenset(("class", "id", "role", "itemprop", "aria-label"))
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 # As in browsers, elements that nest deeper than this become siblings.
 DEEPEST = 256
 ROOT, TEXT = "#root", "#text"
@@ -52,7 +53,7 @@ def parse_page(html: str) -> list[Node]:
     one space. Scripts, styles, comments and whatever else is not rendered as text are left out.
     """
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     builder.close()
     return builder.nodes
 
@@ -70,34 +71,35 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.nodes = [Node(ROOT, -1, 0)]
         self._open, self._open_tags = [0], Counter()
-        self._block, self._in_link = _Block(), False
-        self._unrendered: list[str] = []
+        self._block = _Block()
+        # How many elements were open when the current link began; 0 outside links.
+        self._link_depth = 0
+        # The unrendered element that is open, followed by the open tags inside it.
+        self._unrendered = Counter()
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
-        if tag == "body" or tag in LAYOUT and self._unrendered == ["title"]:
+        if tag == "body" or tag in LAYOUT and self._unrendered == {"title": 1}:
             self._unrendered.clear()
-        if tag in UNRENDERED:
-            self._unrendered.append(tag)
-        elif self._unrendered:
-            return
+        if self._unrendered or tag in UNRENDERED:
+            self._unrendered[tag] += 1
         elif tag in LAYOUT:
             self._open_element(tag, attributes)
         elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attributes)
+            self._link_depth = len(self._open) * any(name == "href" for name, _ in attributes)
         elif tag == "br":
             self._block.pieces.append(" ")
         elif tag == "hr":
             self._end_block()
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unrendered:
-            if tag == self._unrendered[-1]:
-                self._unrendered.pop()
-            elif tag in (self._unrendered[0], "head"):
+        if self._unrendered[tag]:
+            self._unrendered[tag] -= 1
+            if not next(iter(self._unrendered.values())):
                 self._unrendered.clear()
         elif tag == "a":
-            self._in_link = False
+            self._link_depth = 0
         elif self._open_tags[tag]:
+            self._unrendered.clear()
             self._end_block()
             while self._close_element() != tag:
                 pass
@@ -107,7 +109,7 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unrendered:
             self._block.pieces.append(data)
-            self._block.link_chars += len(data) * self._in_link
+            self._block.link_chars += len(data) if self._link_depth else 0
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Treat ``<![`` as browsers do, as a comment; the base class rejects most such markup."""
@@ -144,6 +146,8 @@ class _TreeBuilder(HTMLParser):
     def _close_element(self) -> str:
         tag = self.nodes[self._open.pop()].tag
         self._open_tags[tag] -= 1
+        if len(self._open) < self._link_depth:
+            self._link_depth = 0
         return tag
 
     def _end_block(self) -> None:
@@ -152,4 +156,5 @@ class _TreeBuilder(HTMLParser):
             self._block = _Block()
             if text := " ".join("".join(block.pieces).split()):
                 parent, linked = self._open[-1], min(block.link_chars, len(text))
-                self.nodes.append(Node(TEXT, parent, self.nodes[parent].depth + 1, "", text, linked))
+                depth = self.nodes[parent].depth + 1
+                self.nodes.append(Node(TEXT, parent, depth, "", text, linked))

@@ -57,7 +57,7 @@ def sum_product(
 
 @dataclass(frozen=True)
 class TreeField:
-    """Log-potentials: ``unary`` by feature and state, ``pairwise`` by parent's and child's state."""
+    """Log-potentials: ``unary`` by feature and state, ``pairwise`` by parent and child state."""
 
     unary: np.ndarray
     pairwise: np.ndarray
@@ -70,7 +70,7 @@ class TreeField:
         states: int,
         steps: int,
     ) -> "TreeField":
-        """Maximise the conditional likelihood of batches of a forest, its features and its states."""
+        """Maximize the conditional likelihood of batches of a forest, features and states."""
         random = np.random.default_rng(0)
 
         def gradient(weights: Weights) -> Weights:

@@ -25,7 +25,9 @@ def page(rng: random.Random) -> tuple[str, str]:
 
     title, *body = (prose(rng, rng.choice([1, 8, 90])) for _ in range(rng.randint(2, 9)))
     menu = "".join(f"<li><a href='/'>{prose(rng, 1)}</a>" for _ in range(4))
-    remarks = "".join(f"<div>{paragraphs([prose(rng, 60)])}</div>" for _ in range(rng.randint(0, 4)))
+    remarks = "".join(
+        f"<div>{paragraphs([prose(rng, 60)])}</div>" for _ in range(rng.randint(0, 4))
+    )
     advert = f"<div class='ad'>{prose(rng, 20)}</div>" * rng.randint(0, 1)
     article = f"<h1>{title}</h1>{paragraphs(body[:1])}{advert}{paragraphs(body[1:])}"
     html = f"<ul>{menu}</ul><div>{article}</div><div id='comments'>{remarks}</div><footer>end"
@@ -52,6 +54,7 @@ def model(spark):
         ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- c -->a", ["a"]),
         ("<svg><title>t</title><text>x</text></svg>a<svg/><select><option>o</select>b", ["ab"]),
         ("<![if x]>a < b</i></div><table><tr><td>c<td>d &amp", ["a < b", "c", "d &"]),
+        ("<div><video><div>old browser</div>too</div>a", ["a"]),
         ("<title>never closed<p>a<div class='cut", ["a"]),
     ],
 )
@@ -59,6 +62,11 @@ def test_blocks_are_what_a_reader_sees(html, blocks):
     assert [node.text for node in parse_page(html) if node.text] == blocks
 
 
+def test_an_unclosed_link_ends_with_its_element_and_a_huge_reference_is_no_character():
+    nodes = parse_page(f"<li><a href=x>menu</li><p>text &#{'9' * 5000};")
+    assert [(n.text, n.link_chars) for n in nodes if n.text] == [("menu", 4), ("text \ufffd", 0)]
+
+
 @given(st.lists(st.sampled_from(MARKUP.split()), max_size=20).map(" ".join))
 def test_any_markup_gives_a_tree_with_finite_features(html):
     pages = Pages([html.encode(), None, b"\xff"])
