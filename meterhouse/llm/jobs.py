@@ -1,6 +1,6 @@
 """The operators as jobs over a corpus folder, each with the settings used in production.
 
-The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark`` and ``embeddings``.
+The folder holds Parquet tables such as ``documents``, ``labels``, ``benchmark`` and ``embeddings``.
 """
 
 import os
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from meterhouse.llm.decontamination import find_contamination
 from meterhouse.llm.embedding_dedup import near_duplicate_vectors
+from meterhouse.llm.html_extraction import ContentModel
 from meterhouse.llm.licenses import scan_licenses
-from meterhouse.llm.packing import pack
+from meterhouse.llm.packing import pack, sequences
+from meterhouse.llm.preference_format import format_preferences
 from meterhouse.llm.quality import QualityModel
 from meterhouse.llm.resharding import ShardedCorpus
 from meterhouse.llm.text_dedup import Similarity, near_duplicate_groups
@@ -39,6 +41,18 @@ def training_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     return read_table(spark, folder, "documents"), labels.where(~held_out())
 
 
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of all ``pages``, learning from the table ``labelled_pages``."""
+    model = ContentModel.fit(read_table(spark, folder, "labelled_pages"))
+    return page_texts(read_table(spark, folder, "pages"), model)
+
+
+def page_texts(pages: DataFrame, model: ContentModel) -> DataFrame:
+    """Give each page's id and address with its main ``text`` and that text's ``n_chars``."""
+    texts = pages.select("page_id", "url", model.main_text("html").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def reshard_documents(
     spark: SparkSession, folder: str, output: str | None = None, shards: int = 40
 ) -> DataFrame:
@@ -50,7 +64,7 @@ def reshard_documents(
         .selectExpr(
             "row.doc_id",
             "size",
-            "crc32(binary(row.text)) AS text_crc32",
+            "crc32(binary(ifnull(row.text, ''))) AS text_crc32",
             "'bytes' AS law",
             "shard",
             "slot",
@@ -65,23 +79,29 @@ def group_similar_embeddings(spark: SparkSession, folder: str, cosine: float = 0
 
 
 def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Say where each piece of each document goes, with a checksum in place of its token ids.
-
-    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
-    """
-    tokenizer = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    definition = tokenizer.read_text(encoding="utf-8")
-    pieces = token_pieces(docs, definition, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    """Say where each piece of each document goes, with a checksum in place of its token ids."""
+    pieces = _pieces(docs, tokenizer_folder)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def pack_documents(
     spark: SparkSession, folder: str, tokenizer_folder: str | None = None
 ) -> DataFrame:
-    """Pack all documents into as few sequences of 4096 tokens as best-two-fit finds."""
+    """Plan how all documents fit into as few sequences of 4096 tokens as best-two-fit finds.
+
+    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    """
     return packing_plan(read_table(spark, folder, "documents"), tokenizer_folder)
 
 
+def build_sequences(
+    spark: SparkSession, folder: str, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Give the token ids of the sequences that ``pack_documents`` plans."""
+    pieces = _pieces(read_table(spark, folder, "documents"), tokenizer_folder)
+    return sequences(pack(pieces, SEQUENCE_TOKENS))
+
+
 def report_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """List each document's licences, the places of its base notices, and its freedom of reuse."""
     docs = read_table(spark, folder, "documents")
@@ -125,12 +145,37 @@ def group_near_duplicates(spark: SparkSession, folder: str, shingle_words: int =
     return near_duplicate_groups(docs, Similarity(shingle_words)).drop("text_hash")
 
 
+def format_preference_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Render the conversations of the tables ``chosen`` and ``rejected`` as training pairs."""
+    return format_preferences(*(read_table(spark, folder, name) for name in ("chosen", "rejected")))
+
+
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's toxicity, learning from the labels outside the held-out fold."""
     docs, labels = training_tables(spark, folder)
     return _scores(docs, ToxicityModel.fit(docs, labels).assess("text").score, TOXIC_FROM)
 
 
+def _pieces(docs: DataFrame, tokenizer_folder: str | None) -> DataFrame:
+    tokenizer = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return token_pieces(docs, tokenizer.read_text("utf-8"), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
 def _scores(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+JOBS = [
+    extract_pages,
+    score_quality,
+    score_toxicity,
+    report_licenses,
+    group_near_duplicates,
+    group_similar_embeddings,
+    report_contamination,
+    format_preference_pairs,
+    pack_documents,
+    build_sequences,
+    reshard_documents,
+]

@@ -52,11 +52,13 @@ WITH
     items AS (SELECT item_id, {_ALPHANUMERIC} AS words, least(len(words), 10) AS n FROM benchmark),
     windows AS (
         SELECT item_id, n, unnest(list_transform(
-            range(1, len(words) - n + 2), lambda i: array_to_string(words[i:i + n - 1], ' '))) AS run
+            range(1, len(words) - n + 2),
+            lambda i: array_to_string(words[i:i + n - 1], ' '))) AS run
         FROM items WHERE n > 0),
     runs AS (
         SELECT doc_id, unnest(range(1, len(words) - n + 2)) AS start, unnest(list_transform(
-            range(1, len(words) - n + 2), lambda i: array_to_string(words[i:i + n - 1], ' '))) AS run
+            range(1, len(words) - n + 2),
+            lambda i: array_to_string(words[i:i + n - 1], ' '))) AS run
         FROM docs, (SELECT DISTINCT n FROM windows)),
     hits AS (
         SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + n)) AS word
