@@ -2,8 +2,8 @@
 
 The index stores one posting per word of the corpus. A benchmark item is searched window by window.
 The postings of a window's two rarest terms are shifted by the terms' offsets and intersected, and
-only the few places that survive are looked up under the other terms. A frequent term is thus never
-joined on its own, only together with a document and a position.
+only the few places that survive are looked up under the other terms. Those more frequent terms are
+thus joined only together with a document and a position, which spreads them evenly.
 
 Everything here is built from Spark's own functions; no Python runs on the executors.
 """
@@ -34,7 +34,8 @@ class PositionalIndex:
 
     Each row ends with a posting that has no term. Its position is the row's number of words, and it
     alone carries the ``doc_id``. The index is partitioned as the corpus is, so building it needs no
-    shuffle and no term makes a partition larger than the others.
+    shuffle and no term makes a partition larger than the others. To keep an index for later
+    searches, write out its ``postings`` and wrap them again.
     """
 
     postings: DataFrame

@@ -72,7 +72,8 @@ class CrossPolytope:
         chosen = choices[costs.argsort(axis=-1, kind="stable")[..., : self.probes]]
         keys = np.zeros(chosen.shape[:-1], np.uint64)
         for number in range(self.hashes):
-            keys = scramble(keys + np.take_along_axis(vertices[:, :, number], chosen[..., number], -1))
+            vertex = np.take_along_axis(vertices[:, :, number], chosen[..., number], axis=-1)
+            keys = scramble(keys + vertex)
         return keys.view(np.int64)
 
 
@@ -107,7 +108,8 @@ def near_duplicate_vectors(
 
     nodes = _distinct_vectors(rows, index)
     members = _bucket_members(nodes, index)
-    tiles = cut_into_tiles(members).join(nodes.select("node", "copies", "embedding", "keys"), "node")
+    hashed = nodes.select("node", "copies", "embedding", "keys")
+    tiles = cut_into_tiles(members).join(hashed, "node")
     compare = partial(_compare, threshold, index.tables)
     found = materialize(map_tiles(tiles, compare, "node bigint, root bigint, links bigint"))
 

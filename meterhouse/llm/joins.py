@@ -11,7 +11,7 @@ FILTER_WORDS = 1 << 20
 
 
 def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows``, without a shuffle, into those that may be among ``keys`` and those that aren't.
+    """Split ``rows``, without a shuffle, into those that may be among ``keys`` and the others.
 
     The columns ``on`` must have the same types in both tables. Null matches null.
     """

@@ -122,7 +122,7 @@ class ShardedCorpus:
         return sizes
 
     def read(self) -> DataFrame:
-        """Give each ``row`` as a struct, with its ``size``, ``shard`` and ``slot`` there, from 0."""
+        """Give each ``row`` as a struct, with its ``size``, ``shard`` and ``slot``, from 0."""
         filled, places = Counter(), []
         for part in self.parts:
             places.append((part.path, part.shard, filled[part.shard]))

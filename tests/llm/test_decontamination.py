@@ -32,12 +32,13 @@ def test_hits_are_those_of_a_sliding_search(spark, as_if_large):
         return "".join(word + rng.choice([" ", ", ", "_", "\n"]) for word in chosen)
 
     items = [(n, text(rng.randint(4, 14))) for n in range(8)]
-    items += [items[0], (1, text(9)), (None, "no id"), (20, "X"), (21, "..."), (22, None), (23, "x y")]
+    items += [items[0], (1, text(9)), (None, "no id")]
+    items += [(20, "X"), (21, "..."), (22, None), (23, "x y")]
     rows = [*enumerate([text(rng.randint(0, 60)) for _ in range(120)] + ODD_TEXTS)]
     rows += [rows[0], (1, items[2][1]), (None, "No-id")]
-    report = find_contamination(documents(spark, rows), literal_table(spark, items, ITEMS), window=6)
+    report = find_contamination(documents(spark, rows), literal_table(spark, items, ITEMS), 6)
     found = [
-        (*row[:3], [word for span in row.spans for word in range(*span)]) for row in report.collect()
+        (*row[:3], [at for span in row.spans for at in range(*span)]) for row in report.collect()
     ]
     assert_same_rows(found, [(doc_id, *sliding_search(text, items, 6)) for doc_id, text in rows])
     assert 30 < sum(bool(row[3]) for row in found) < len(rows) - 10

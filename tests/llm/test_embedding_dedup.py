@@ -26,7 +26,7 @@ def test_pairs_at_the_threshold_meet_and_strangers_do_not(dimensions):
     rng = np.random.default_rng(0)
     one, noise = unit(rng.normal(size=(1500, dimensions))), rng.normal(size=(1500, dimensions))
     aside = unit(noise - (noise * one).sum(axis=1, keepdims=True) * one)
-    keys, others = (CrossPolytope().keys(v) for v in (one, 0.98 * one + (1 - 0.98**2) ** 0.5 * aside))
+    keys, others = map(CrossPolytope().keys, (one, 0.98 * one + (1 - 0.98**2) ** 0.5 * aside))
 
     def meeting(a, b):
         return ((a[..., :1] == b) | (b[..., :1] == a)).any(axis=(1, 2)).mean()
@@ -47,7 +47,9 @@ def test_links_and_groups_are_those_of_all_pairs(spark, as_if_large, block_vecto
     first = np.linalg.matrix_power(linked, 64).argmax(axis=1).tolist()
     expected = [(n, int(linked[n].sum()) - 1, low, n == low) for n, low in enumerate(first)]
     rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
-    table = literal_table(spark, rows, VECTORS).selectExpr("*", "0 AS node", "0 AS kept", "0 AS digest")
+    table = literal_table(spark, rows, VECTORS).selectExpr(
+        "*", "0 AS node", "0 AS kept", "0 AS digest"
+    )
     index = CrossPolytope(block_vectors=block_vectors)
     assert_same_rows(near_duplicate_vectors(table, index=index), expected)
 

@@ -29,7 +29,8 @@ def test_the_shared_turns_become_the_prompt(spark):
 
 
 def test_odd_turns_have_defined_results(spark):
-    same = [(1, None, None, None), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, -3, "user", "x" * 10**6)]
+    same = [(1, None, None, None), (1, 5, "user", "b"), (1, 5, "user", "a")]
+    same += [(1, -3, "user", "x" * 10**6)]
     pairs = formatted(spark, [*same * 3, (None, 0, "assistant", "")], [*same, (2, 0, "user", "c")])
     assert_same_rows(
         pairs.select("conv_id", "prompt", "chosen", "rejected", "trainable"),
@@ -46,7 +47,8 @@ def test_the_parts_of_long_conversations_add_up_to_the_whole(spark, as_if_large)
     rng = random.Random(0)
 
     def turns():
-        return [(rng.choice(["user", "assistant"]), rng.choice("ab")) for _ in range(rng.randint(1, 9))]
+        roles = rng.choices(["user", "assistant"], k=rng.randint(1, 9))
+        return [(role, rng.choice("ab")) for role in roles]
 
     def rendered(some):
         return "".join(f"<{role}>{text}/" for role, text in some)

@@ -25,7 +25,8 @@ def example(rng: random.Random, good: bool) -> str:
 def model(spark):
     rng = random.Random(0)
     docs = documents(spark, [(n, example(rng, n % 3 > 0)) for n in range(240)])
-    return QualityModel.fit(docs, literal_table(spark, [(n, min(n % 3, 1)) for n in range(240)], LABELS))
+    labels = literal_table(spark, [(n, min(n % 3, 1)) for n in range(240)], LABELS)
+    return QualityModel.fit(docs, labels)
 
 
 def assessed(spark, model, texts):

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import zip_longest
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,7 +15,9 @@ from meterhouse.llm.flow import Network
 from meterhouse.llm.resharding import ShardedCorpus, plan_transfers
 from tests.support import assert_same_rows
 
-SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "Shard": pa.int8(), "row": pa.int8()})
+SCHEMA = pa.schema(
+    {"doc_id": pa.int64(), "text": pa.string(), "Shard": pa.int8(), "row": pa.int8()}
+)
 SIZES = st.lists(st.integers(0, 50), min_size=1, max_size=8)
 
 
@@ -47,8 +50,8 @@ def test_a_plan_moves_only_what_must_leave_its_shard_and_its_zone(sizes, capacit
     assert received <= Counter(dict(enumerate(capacities)))
     for place in (range(8), zones):
         excess = Counter()
-        for shard, amount in [*enumerate(sizes), *((n, -room) for n, room in enumerate(capacities))]:
-            excess[place[shard]] += amount
+        for where, size, room in zip_longest(place, sizes, capacities, fillvalue=0):
+            excess[where] += size - room
         moved = sum(amount for (old, new), amount in plan.items() if place[old] != place[new])
         assert moved == (+excess).total()
 

@@ -74,7 +74,9 @@ def test_stems_carry_over_but_the_words_of_a_much_copied_text_do_not(spark, mode
 
 
 def test_odd_texts_are_clean(spark, model):
-    assert all(0 <= one.score < 0.3 and not one.passages for one in assessed(spark, model, ODD_TEXTS))
+    assert all(
+        0 <= one.score < 0.3 and not one.passages for one in assessed(spark, model, ODD_TEXTS)
+    )
     assert assessed(spark, model, []) == []
 
 
