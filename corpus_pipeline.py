@@ -39,7 +39,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that repeat ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the rows that repeat ten words in a row of a benchmark item, or a whole short one."""
     return drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 
