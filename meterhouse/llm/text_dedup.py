@@ -21,12 +21,7 @@ from pyspark.sql import functions as F
 from meterhouse.llm import set_sketch
 from meterhouse.llm.arrays import as_binary, as_matrix, borders, ranges, scramble, slices, sums
 from meterhouse.llm.joins import sift
-from meterhouse.llm.tiles import (
-    cut_into_tiles,
-    map_tiles,
-    sides,
-    with_component_ids,
-)
+from meterhouse.llm.tiles import cut_into_tiles, map_tiles, sides, with_component_ids
 from meterhouse.llm.words import NOT_SPACE, Words, over_texts
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.joins import lookup_join
@@ -38,10 +33,6 @@ BLOCK_SHINGLES, LEAST_SHINGLES = 1 << 20, 1 << 10
 DEVIATIONS = 5.0
 PAIRS_AT_ONCE = 1 << 13
 ROW = ["doc_id", "text_hash"]
-TILE_MEMBER = (
-    "tile bigint, node bigint, band int, component bigint, leads boolean, left boolean, "
-    "right boolean"
-)
 
 
 @dataclass(frozen=True)
@@ -159,12 +150,12 @@ class _LinkSearch:
         block = F.pmod(F.xxhash64("bucket", "node"), F.col("blocks"))
         everywhere = [F.lit(True).alias(name) for name in ("leads", "left", "right")]
         tile, alone = F.xxhash64("bucket", block).alias("tile"), F.col("node").alias("component")
-        links = self._verified(members.select(tile, "node", "band", alone, *everywhere))
+        links = self._verified(members.select(tile, "node", "band", alone, *everywhere), members)
 
         crowded = members.where("blocks > 1")
         if not crowded.isEmpty():
             known = connected_components(links)
-            across = self._verified(self._tiles_across_blocks(crowded, known))
+            across = self._verified(self._tiles_across_blocks(crowded, known), crowded)
             discard(links)
             links = materialize(across.union(known))
             discard(known, across)
@@ -223,19 +214,20 @@ class _LinkSearch:
             )
         )
 
-    def _verified(self, tiles: DataFrame) -> DataFrame:
-        """Estimate the tiles' pairs from registers, then verify the plausible ones on texts."""
-        sketches = self.nodes.select("node", "n_shingles", "registers")
-        sketched = tiles.join(sketches, "node")
+    def _verified(self, tiles: DataFrame, members: DataFrame) -> DataFrame:
+        """Estimate the pairs in tiles of ``members``, then verify the plausible ones on texts."""
+        id_hash = F.xxhash64("doc_id").alias("id_hash")
+        nodes = sift(self.nodes, members, ["node"])[0]
+        sketched = tiles.join(nodes.select("*", id_hash).drop("digest", "doc_id"), "node")
         screen = partial(_nodes_with_partners, self.similarity)
-        plausible = materialize(map_tiles(sketched, screen, TILE_MEMBER))
+        plausible = materialize(map_tiles(sketched, screen, sketched.schema))
 
-        wanted = materialize(self.nodes.join(plausible.select("node").distinct(), "node"))
-        texts = sift(_keyed(self.docs), wanted, ROW)[0].dropDuplicates(ROW)
-        complete = lookup_join(texts, wanted, ROW, keys_like=wanted).drop(*ROW, "digest")
+        key = ["id_hash", "text_hash"]
+        texts = sift(_keyed(self.docs).select(id_hash, "text_hash", "text"), plausible, key)[0]
+        complete = texts.dropDuplicates(key).join(plausible, key)
         verify = partial(_verified_links, self.similarity)
-        links = materialize(map_tiles(plausible.join(complete, "node"), verify, "a long, b long"))
-        discard(plausible, wanted)
+        links = materialize(map_tiles(complete, verify, "a bigint, b bigint"))
+        discard(plausible)
         return links
 
 
@@ -265,8 +257,7 @@ def _plausible_pairs(similarity: Similarity, tile: pa.RecordBatch) -> tuple[np.n
 
 def _nodes_with_partners(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch | None:
     rows = np.union1d(*_plausible_pairs(similarity, tile))
-    columns = [field.split()[0] for field in TILE_MEMBER.split(",")]
-    return tile.select(columns).take(rows) if len(rows) else None
+    return tile.take(rows) if len(rows) else None
 
 
 def _verified_links(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch:

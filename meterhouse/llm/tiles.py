@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.joins import lookup_join
@@ -43,7 +44,9 @@ def cut_into_tiles(members: DataFrame) -> DataFrame:
 
 
 def map_tiles(
-    members: DataFrame, visit: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str
+    members: DataFrame,
+    visit: Callable[[pa.RecordBatch], pa.RecordBatch | None],
+    schema: StructType | str,
 ) -> DataFrame:
     """Pass the rows of each ``tile`` to ``visit``, ordered by ``node``, and append what it gives.
 
