@@ -17,7 +17,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from meterhouse.llm.arrays import as_binary, bytes_of, owners, ranges, slices
 
 # A task remembers the ids of this many words, and looks up this much text at a time.
-REMEMBERED_WORDS, LOOKUP_BYTES = 500_000, 32 << 20
+REMEMBERED_WORDS, LOOKUP_BYTES = 200_000, 4 << 20
 WORDS_PER_CALL = 512
 TOKEN_ID = np.dtype("<u4")
 # The letters of Latin-1, which Unicode normalization leaves as they are.
