@@ -34,7 +34,7 @@ class ContentModel:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, max_pages: int = 1000, max_nodes: int = 500_000, steps: int = 500
+        cls, labelled: DataFrame, max_pages: int = 1000, max_nodes: int = 500_000, steps: int = 900
     ) -> "ContentModel":
         """Learn from pages whose ``html`` comes with its ``main_text``, in blocks as extracted.
 
@@ -69,7 +69,10 @@ class ContentModel:
 
 
 def _known_states(page: Pages, main_text: str) -> np.ndarray:
-    """Label the nodes of one page by aligning its blocks with those of its main text."""
+    """Label the nodes of one page by aligning its blocks with those of its main text.
+
+    The frame is the root, and whatever lies above the smallest element that holds all main text.
+    """
     blocks = np.flatnonzero(page.chars)
     found = [page.nodes[node].text for node in blocks]
     wanted = [" ".join(block.split()) for block in main_text.split(BLOCK_BREAK)]
@@ -80,7 +83,7 @@ def _known_states(page: Pages, main_text: str) -> np.ndarray:
     below = page.forest.gather(is_main)
     states = np.where(below > 0, CONTENT, FURNITURE)
     holds_all = (below == below[0]) & (below > is_main) & (page.forest.parent >= 0)
-    states[page.forest.parent[holds_all]] = FRAME
+    states[[0, *page.forest.parent[holds_all]]] = FRAME
     return states
 
 

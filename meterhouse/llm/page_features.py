@@ -58,7 +58,7 @@ BIT_OF_WORD = {
     for word in words.split()
     for plural in ("", "s")
 }
-MEASURES = 21
+MEASURES = 27
 FEATURES = 2 * len(TAG_GROUPS) + len(NAME_GROUPS) + 2 * MEASURES
 
 
@@ -117,10 +117,16 @@ class Pages:
 
         # The body is the first element behind the title that holds a fair part of the text.
         titles = np.cumsum(is_title & ~in_furniture)
-        behind_title = (titles > titles[root]) | has_title
+        untitled = ~has_title[root]
+        behind_title = (titles > titles[root]) | has_title | untitled
         rank = np.where(held_share >= 0.3, np.arange(size) + size * ~behind_title, 2 * size)
         is_body = (rank == np.minimum.reduceat(rank, self.roots)[self.page]) & (rank < 2 * size)
 
+        # The story is the smallest element, other than the page itself, with both title and body.
+        has_body = forest.gather(is_body, np.maximum)
+        has_both = (has_title | untitled) & has_body & (forest.parent >= 0)
+        is_story = has_both & (np.bincount(above, has_both, size) == 0)
+
         shape = ((above * len(GROUP) + kind) << len(BIT)) + bits
         _, slot, alike = np.unique(shape, return_inverse=True, return_counts=True)
         repeats = (alike[slot] > 1) & (blocks > 1)
@@ -137,7 +143,13 @@ class Pages:
             held_share[above],
             forest.gather(held_share, np.maximum),
             forest.inherit(is_body),
-            forest.gather(is_body, np.maximum),
+            is_body[above] | is_body[holder],
+            has_body,
+            is_story,
+            is_story[above] & ~in_furniture & (link_share < 0.5),
+            forest.inherit(is_story),
+            has_both & ~is_story,
+            (np.bincount(root, is_story, size) > 0)[root] & ~forest.inherit(is_story),
             is_furniture,
             in_furniture,
             in_masthead,
