@@ -6,7 +6,6 @@ across the borders.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,17 +41,15 @@ def sort_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def dense_ids(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Number the rows from 0, without gaps, in the given order. The id comes first.
-
-    Only one row count per range is collected.
-    """
-    ranged = _sorted_slots(rows, order)
-    ranges = ranged.rdd.getNumPartitions()
-    sizes = dict(ranged.groupBy("_range").count().collect()) if ranges > 1 else {}
-    first_ids = accumulate((sizes.get(index, 0) for index in range(ranges)), initial=0)
-    first_id = f"array({', '.join(f'{first}L' for first in first_ids)})[_range]"
-    identity = F.expr(f"{first_id} + _slot % {1 << ROW_BITS}L")
-    return ranged.select(identity.alias(name), "*").drop("_range", "_slot")
+    """Number the rows from 0, without gaps, in the given order. The id comes first."""
+    ranged, identity = _sorted_slots(rows, order), F.col("_slot") % (1 << ROW_BITS)
+    if ranged.rdd.getNumPartitions() > 1:
+        # The window and the broadcast see one row per range.
+        so_far = F.sum("count").over(Window.partitionBy(F.lit(0)).orderBy("_range"))
+        sizes = ranged.groupBy("_range").count()
+        firsts = sizes.select("_range", (so_far - F.col("count")).alias("_first"))
+        ranged, identity = ranged.join(F.broadcast(firsts), "_range"), identity + F.col("_first")
+    return ranged.select(identity.alias(name), "*").drop("_range", "_slot", "_first")
 
 
 def running_totals(

@@ -20,7 +20,7 @@ SMALLEST_SAMPLE = 0.001
 PIECE_SHARE = 0.5
 # Fewer sampled rows than this may be chance, and mark no key as hot.
 FEWEST_SIGHTINGS = 20
-PIECE = "_piece"
+PIECE, ROWS = "_piece", "_rows"
 
 
 def planned_bytes(rows: DataFrame) -> int:
@@ -41,13 +41,18 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, on: Sequence[str], other: DataFrame | None = None) -> "HotKeys":
-        """Sample ``rows`` for its hot keys. ``other`` is a table that it will be joined to."""
+        """Sample ``rows`` for its hot keys. ``other`` is a table that it will be joined to.
+
+        A summary that counts each key's rows in the column ``ROWS`` is read whole instead.
+        """
         keys = rows.select(*on)
         widest = keys if other is None else keys.union(other.select(*on))
         types = [kind for _, kind in widest.dtypes]
-        fraction = min(1.0, max(SMALLEST_SAMPLE, SAMPLE_BYTES / max(planned_bytes(keys), 1)))
-        hashes = keys.sample(fraction, seed=0).selectExpr(f"{cls(on, types)._hash} AS key")
-        counts = hashes.rollup("key").count().orderBy(F.desc("count"), "key")
+        if ROWS not in rows.columns:
+            fraction = min(1.0, max(SMALLEST_SAMPLE, SAMPLE_BYTES / max(planned_bytes(keys), 1)))
+            rows = keys.sample(fraction, seed=0).withColumn(ROWS, F.lit(1))
+        hashes = rows.selectExpr(f"{cls(on, types)._hash} AS key", ROWS)
+        counts = hashes.rollup("key").agg(F.sum(ROWS).alias(ROWS)).orderBy(F.desc(ROWS), "key")
 
         # No more keys than this can each fill a piece; one further row holds the total.
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from meterhouse.operators.joins import fits_broadcast, lookup_join
 from meterhouse.operators.keys import encode_key, require_ids
 from meterhouse.operators.ordering import nulls_last, sort_rows
+from meterhouse.operators.skew import ROWS
 from meterhouse.scratch import materialize
 
 READING_COLUMNS = ("account_id", "successor", "rate_id", "meter_id", "energy", "date")
@@ -20,10 +21,13 @@ INSTALLATION = ("acct_nbr", "ms_meter_nbr")
 def reading_keys(readings: DataFrame) -> DataFrame:
     """Reduce the readings to their keys, for three dimensions and the reading fact to share.
 
-    A meter is read dozens of times, so one shuffle of a large table here saves two later.
+    A meter is read dozens of times, so one shuffle of a large table here saves two later. The
+    keys are counted as well, so that the joins find the hot ones without another scan.
     """
     keys = readings.select(*INSTALLATION, "rate")
-    return keys if fits_broadcast(keys) else materialize(keys.distinct())
+    if fits_broadcast(keys):
+        return keys
+    return materialize(keys.groupBy(*keys.columns).agg(F.count("*").alias(ROWS)))
 
 
 def encode_readings(
@@ -47,10 +51,10 @@ def encode_readings(
         return lookup_join(rows, meters, ["ms_meter_nbr"], "left", keys_like=like)
 
     if fits_broadcast(accounts) or fits_broadcast(meters):
-        encoded = with_ids(rated, readings)
+        encoded = with_ids(rated, keys)
     else:
-        installations = with_ids(keys.select(*INSTALLATION).distinct(), keys)
-        encoded = lookup_join(rated, installations, INSTALLATION, "left", keys_like=readings)
+        installations = with_ids(keys.select(*INSTALLATION).distinct(), keys.drop(ROWS))
+        encoded = lookup_join(rated, installations, INSTALLATION, "left", keys_like=keys)
     return require_ids(encoded.drop(*INSTALLATION), "account_id", "meter_id", "rate_id")
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from meterhouse.operators import keys
+from meterhouse.operators import keys, skew
 from meterhouse.operators.joins import fits_broadcast, lookup_join, measured
 from meterhouse.operators.skew import HotKeys, split_by_heat
 from meterhouse.sources.literals import literal_table
@@ -91,7 +91,12 @@ def test_new_members_go_on_from_the_highest_id(spark, dimension):
 
 @pytest.mark.parametrize("types", [("int", "bigint"), ("bigint", "int"), ("int", "double")])
 def test_keys_of_different_types_meet_when_salted(spark, as_if_large, types):
-    keys = spark.range(4000, numPartitions=8).selectExpr("if(id < 3000, 7, id) AS key")
-    rows = keys.select(F.col("key").cast(types[0]))
+    values = spark.range(4000, numPartitions=8).selectExpr("if(id < 3000, 7, id) AS key")
+    rows = values.select(F.col("key").cast(types[0]))
     lookup = spark.range(4000).select(F.col("id").cast(types[1]).alias("key"))
     assert lookup_join(rows, lookup, ["key"]).count() == 4000
+
+
+def test_hot_keys_can_be_read_off_a_counted_summary(skewed):
+    counted = skewed.groupBy("key").agg(F.count("*").alias(skew.ROWS))
+    assert HotKeys.find(counted, ["key"]) == HotKeys.find(skewed, ["key"])
