@@ -64,8 +64,9 @@ class PositionalIndex:
     def search(self, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
         """Find every occurrence of ``window`` consecutive words of an item's ``text``.
 
-        A shorter item is one window, and an item without words has none. With ``slop``, each word
-        may stand up to so many places from where the window's rarest word puts it.
+        A shorter item is one window, an item without words has none, and a window that an item
+        repeats is searched once. With ``slop``, each word may stand up to so many places from where
+        the window's rarest word puts it.
 
         A match has the ``item_id``, the window's ``item_start`` and ``length``, the ``row`` and the
         ``start`` there, and the ``distance`` of its most displaced word: 0 for the exact phrase.
@@ -98,8 +99,10 @@ class PositionalIndex:
         # A window with a word that the corpus lacks comes out too short, and is dropped.
         ahead = Window.partitionBy("item").orderBy("offset").rangeBetween(0, window - 1)
         gathered = F.collect_list(F.struct("count", "offset", "term")).over(ahead)
-        windows = counted.withColumn("words", F.sort_array(gathered)).where("size(words) = length")
-        rarest = F.slice("words", 1, 2).alias("rarest")
+        complete = counted.withColumn("words", gathered).where("size(words) = length")
+        repeat = F.row_number().over(Window.partitionBy("item", "words.term").orderBy("offset"))
+        windows = complete.withColumn("repeat", repeat).where("repeat = 1")
+        rarest = F.slice(F.sort_array("words"), 1, 2).alias("rarest")
         phrases = windows.groupBy("item", "item_id", "length", rarest).agg(
             F.collect_list("offset").alias("item_starts"),
             F.array_distinct(F.flatten(F.collect_list("words"))).alias("words"),

@@ -63,6 +63,12 @@ def test_only_contaminated_rows_go_even_where_ids_repeat(spark):
     assert_same_rows(remaining.select("doc_id", "text"), clean)
 
 
+def test_a_repetitive_item_does_not_multiply_its_matches(spark):
+    index = PositionalIndex.build(documents(spark, [(1, "la " * 5000)]))
+    matches = index.search(literal_table(spark, [(1, "la " * 5000)], ITEMS))
+    assert matches.count() == 4991
+
+
 def test_either_table_may_be_empty(spark):
     items = literal_table(spark, [(0, "a")], ITEMS)
     assert find_contamination(documents(spark, []), items).collect() == []

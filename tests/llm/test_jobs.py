@@ -15,7 +15,7 @@ from meterhouse.llm.training import held_out
 from meterhouse.scratch import materialize
 from meterhouse.sources.literals import literal_table
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, flaky
 
 SQL_OF_JOB = {
     jobs.group_similar_embeddings: jobs_sql.SIMILAR_EMBEDDINGS,
@@ -136,3 +136,11 @@ def test_each_stage_drops_its_own_cases_and_bears_odd_rows(spark, planted, name)
     assert clean <= kept and not kept & faulty.get(name, set())
     assert name == "packing" or result.dtypes == odd.dtypes
     assert stage(spark, odd.limit(0), folder).collect() == []
+
+
+@pytest.mark.parametrize("name", ["near_dedup", "decontamination", "packing"])
+def test_lost_tasks_change_no_result(spark, planted, name):
+    (folder, clean, faulty), stage = planted, dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, flaky(jobs.read_table(spark, folder, "documents")), folder)
+    expected = clean.union(*faulty.values()) - faulty.get(name, set())
+    assert_same_rows(result.select("doc_id"), zip(expected))
