@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.arrays import as_binary, borders, bytes_of, owners
+from meterhouse.llm.batches import over_texts
 from meterhouse.llm.page_features import FEATURES, Pages
 from meterhouse.llm.training import beyond
 from meterhouse.llm.tree_model import Forest, TreeField
-from meterhouse.llm.words import over_texts
 from meterhouse.scratch import discard, materialize
 
 STATES = FURNITURE, CONTENT, FRAME = range(3)

@@ -18,8 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from meterhouse.llm.arrays import borders
+from meterhouse.llm.batches import over_texts
 from meterhouse.llm.license_expressions import Expression
-from meterhouse.llm.words import ALPHANUMERIC, Words, over_texts
+from meterhouse.llm.words import ALPHANUMERIC, Words
 
 TAG = "spdx license identifier"
 # The wording of common notices, in lower case and without punctuation, and the label of each.

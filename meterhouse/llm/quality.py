@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.arrays import as_binary, borders, bytes_of, owners, ranges, scramble
+from meterhouse.llm.batches import over_texts
 from meterhouse.llm.training import Weights, beyond, labelled_sample, minimize, sigmoid
-from meterhouse.llm.words import NOT_SPACE, Words, over_texts
+from meterhouse.llm.words import NOT_SPACE, Words
 from meterhouse.scratch import discard
 
 PASSAGE_BYTES = 512

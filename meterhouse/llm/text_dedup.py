@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from meterhouse.llm import set_sketch
 from meterhouse.llm.arrays import as_binary, as_matrix, borders, ranges, scramble, slices, sums
+from meterhouse.llm.batches import over_texts
 from meterhouse.llm.joins import sift
 from meterhouse.llm.tiles import cut_into_tiles, map_tiles, sides, with_component_ids
-from meterhouse.llm.words import NOT_SPACE, Words, over_texts
+from meterhouse.llm.words import NOT_SPACE, Words
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.joins import lookup_join
 from meterhouse.scratch import discard, materialize
@@ -31,7 +32,7 @@ from meterhouse.scratch import discard, materialize
 BLOCK_SHINGLES, LEAST_SHINGLES = 1 << 20, 1 << 10
 # A pair is given up unverified only if its estimate lies this many standard deviations too low.
 DEVIATIONS = 5.0
-PAIRS_AT_ONCE = 1 << 13
+PAIRS_AT_ONCE = 1 << 11
 ROW = ["doc_id", "text_hash"]
 
 

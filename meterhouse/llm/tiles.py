@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterhouse.llm.batches import map_batches
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.joins import lookup_join
 from meterhouse.scratch import discard, materialize
@@ -68,7 +69,8 @@ def map_tiles(
         for batch in unfinished:
             yield from visited(batch, [0, len(batch)])
 
-    return members.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(run, schema)
+    in_order = members.repartition("tile").sortWithinPartitions("tile", "node")
+    return map_batches(in_order, run, schema)
 
 
 def sides(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from meterhouse.llm.arrays import as_binary, bytes_of, owners, ranges, slices
+from meterhouse.llm.batches import map_batches
 
 # A task remembers the ids of this many words, and looks up this much text at a time.
 REMEMBERED_WORDS, LOOKUP_BYTES = 200_000, 4 << 20
@@ -61,7 +62,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: in
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary"
-    return docs.select("doc_id", text).mapInArrow(cut, schema)
+    return map_batches(docs.select("doc_id", text), cut, schema)
 
 
 def encodes_word_by_word(tokenizer_json: str) -> bool:
@@ -120,7 +121,7 @@ class _WordEncoder:
         self.ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
         for token, number in tokenizer.get_vocab().items():
             self.ends_word[number] = token.endswith(END)
-        self.stems, self.others = _Memo(self._encode_stems), _Memo(self._encode_others)
+        self.stems, self.others = _Memo(), _Memo()
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Give the ids of one run of texts after another, with each text's number of ids."""
@@ -139,8 +140,9 @@ class _WordEncoder:
         is_plain = pc.equal(pc.utf8_ltrim(stems, LATIN_LETTERS), "")
         lowered = pc.utf8_lower(pc.if_else(is_plain, stems, ""))
         rests = pc.if_else(is_plain, pc.utf8_ltrim(words, LATIN_LETTERS), words)
-        halves = self.stems.ids_of(lowered), self.others.ids_of(rests)
-        return pc.binary_join_element_wise(*halves, b"")
+        heads = self.stems.ids_of(lowered, self._encode_stems)
+        tails = self.others.ids_of(rests, self._encode_others)
+        return pc.binary_join_element_wise(heads, tails, b"")
 
     def _encode_stems(self, stems: list[str]) -> pa.Array:
         [found] = self.bare.encode_batch_fast(
@@ -158,16 +160,15 @@ class _WordEncoder:
 class _Memo:
     """Remembers the ids of a bounded number of strings."""
 
-    def __init__(self, encode: Callable[[list[str]], pa.Array]) -> None:
-        self.encode = encode
+    def __init__(self) -> None:
         self.strings, self.ids = pa.array([""]), pa.array([b""])
 
-    def ids_of(self, strings: pa.Array) -> pa.Array:
+    def ids_of(self, strings: pa.Array, encode: Callable[[list[str]], pa.Array]) -> pa.Array:
         """Give each string's ids as one binary value, encoding only those that are new."""
         known = min(len(self.strings), REMEMBERED_WORDS)
         coded = pa.concat_arrays([self.strings[:known], strings.cast("string")]).dictionary_encode()
         self.strings = coded.dictionary
         new = self.strings[known:].to_numpy(zero_copy_only=False)
-        encoded = (self.encode(list(some)) for some in batched(new, WORDS_PER_CALL))
+        encoded = (encode(list(some)) for some in batched(new, WORDS_PER_CALL))
         self.ids = pa.concat_arrays([self.ids[:known], *encoded])
         return self.ids.take(coded.indices[known:])

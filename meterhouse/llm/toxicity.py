@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.arrays import borders, owners, scramble, slices
+from meterhouse.llm.batches import map_batches, over_texts
 from meterhouse.llm.training import labelled_sample, minimize, sigmoid
-from meterhouse.llm.words import ALPHANUMERIC, LOW_BYTES, Words, over_texts
+from meterhouse.llm.words import ALPHANUMERIC, LOW_BYTES, Words
 from meterhouse.scratch import discard, materialize
 
 # A word is known by its beginnings of these many bytes, if it is longer, and then as a whole.
@@ -227,7 +228,7 @@ def _term_counts(examples: DataFrame, max_terms: int) -> pa.Table:
 
     schema = "level bigint, term bigint, parent bigint, toxic double, total double"
     counts = (
-        examples.mapInArrow(count, schema)
+        map_batches(examples, count, schema)
         .groupBy("level", "term", "parent")
         .agg(*(F.round(F.sum(name), 6).alias(name) for name in ("toxic", "total")))
     )

@@ -1,15 +1,12 @@
 """Split many texts into words at once, without making a Python object of each word."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from meterhouse.functions.values import as_column
-from meterhouse.llm.arrays import GOLDEN, borders, bytes_of, ranges, scramble, slices, sums
+from meterhouse.llm.arrays import GOLDEN, borders, bytes_of, ranges, scramble, sums
 
 
 def _bytes_except(*separators: Iterable[int]) -> np.ndarray:
@@ -70,14 +67,3 @@ class Words:
     def _load(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         at_every_byte = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         return at_every_byte[starts] & LOW_BYTES[np.minimum(lengths, 8)]
-
-
-def over_texts(compute: Callable[[pa.Array], pa.Array], kind: str, text: Column | str) -> Column:
-    """Make a column of type ``kind`` by passing bounded slices of UTF-8 texts to ``compute``."""
-
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(texts)])
-
-    # Marked so that the optimizer calls it once per row, however often its result is used.
-    once = F.arrow_udf(apply, kind).asNondeterministic()
-    return once(as_column(text).cast("string").cast("binary"))
