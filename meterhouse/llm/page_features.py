@@ -20,19 +20,20 @@ TAG_GROUPS = {
     "paragraph": "p",
     "quotation": "blockquote pre",
     "title": "h1",
-    "heading": "h2 h3 h4 h5 h6",
+    "subtitle": "h2",
+    "heading": "h3 h4 h5 h6",
     "list": "ul ol dl",
     "item": "li dt dd",
     "table": "table tr td th caption",
     "figure": "figure figcaption",
     "header": "header",
     "furniture": "nav aside footer menu dialog",
-    "form": "form fieldset button",
+    "form": "form fieldset button label",
 }
 # Words that sites commonly put into class names, ids and roles, by what they stand for.
 NAME_GROUPS = {
     "content": "article articlebody body content entry main post prose story text",
-    "layout": "col column container grid has inner layout outer page row with wrap wrapper",
+    "layout": "col column container grid inner layout outer page row wrap wrapper",
     "header": "head header masthead top topbar",
     "title": "headline heading title",
     "navigation": "breadcrumb crumb link menu nav navbar navigation pager pagination skip toolbar",
@@ -46,9 +47,12 @@ NAME_GROUPS = {
     "trending",
     "comment": "comment discussion disqus feedback reaction replies reply respond response thread",
 }
-TEXT_GROUPS = ("text", "paragraph", "quotation", "title", "heading")
+TEXT_GROUPS = ("text", "paragraph", "quotation", "title", "subtitle", "heading")
 FURNITURE_NAMES = ("navigation", "margin", "advert", "notice", "teaser", "comment")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as "has-sidebar" or "tag-social" don't say what an element is.
+MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_](?!cloud|links|list)\S+")
+LONGEST_SIGNATURE = 48
 GROUP = {name: number for number, name in enumerate(TAG_GROUPS)}
 GROUP_OF_TAG = {tag: GROUP[name] for name, tags in TAG_GROUPS.items() for tag in tags.split()}
 BIT = {name: 1 << number for number, name in enumerate(NAME_GROUPS)}
@@ -58,7 +62,7 @@ BIT_OF_WORD = {
     for word in words.split()
     for plural in ("", "s")
 }
-MEASURES = 27
+MEASURES = 35
 FEATURES = 2 * len(TAG_GROUPS) + len(NAME_GROUPS) + 2 * MEASURES
 
 
@@ -76,91 +80,176 @@ class Pages:
 
     def features(self) -> np.ndarray:
         """Give a row for each node: its kind, its parent's, what its names say, and measures."""
-        kind = np.array([GROUP_OF_TAG.get(node.tag, 0) for node in self.nodes])
-        bits_of = {names: _name_bits(names) for names in {node.names for node in self.nodes}}
-        bits = np.array([bits_of[node.names] for node in self.nodes])
-        above = np.where(self.forest.parent < 0, np.arange(len(kind)), self.forest.parent)
-        one_hot = np.eye(len(TAG_GROUPS), dtype=np.float32)
-        named = bits[:, None] & np.array(list(BIT.values())) > 0
-        measures = np.array(self._measures(kind, bits, above), np.float32).T
+        outline = _Outline(self)
+        kind, one_hot = outline.kind, np.eye(len(TAG_GROUPS), dtype=np.float32)
+        named = outline.bits[:, None] & np.array(list(BIT.values())) > 0
+        measures = np.array(outline.measures(), np.float32).T
         # A measure means one thing for a container and another for a paragraph or its text.
-        contains = ~np.isin(kind, [GROUP[name] for name in TEXT_GROUPS])[:, None]
+        contains = ~outline.is_a(*TEXT_GROUPS)[:, None]
         by_role = (measures * contains, measures * ~contains)
-        return np.hstack((one_hot[kind], one_hot[kind[above]], named, *by_role))
-
-    def _measures(self, kind: np.ndarray, bits: np.ndarray, above: np.ndarray) -> list[np.ndarray]:
-        forest, root, size = self.forest, self.roots[self.page], len(kind)
-        chars, links = forest.gather(self.chars), forest.gather(self.link_chars)
-        blocks = forest.gather((self.chars > 0).astype(np.int64))
-        link_share = links / np.maximum(chars, 1)
-
-        # A small header outside all that is declared as content is the site's, and so is its title.
-        declared = np.isin(kind, (GROUP["article"], GROUP["main"]))
-        is_header = (kind == GROUP["header"]) | (bits & BIT["header"] > 0)
-        in_content = forest.inherit(declared | (bits & BIT["content"] > 0))
-        in_masthead = forest.inherit(is_header & ~in_content & (2 * chars < chars[root]))
-
-        # A name such as "with-sidebar" on the element around the title doesn't make it furniture.
-        is_title = (kind == GROUP["title"]) & (link_share < 0.5) & ~in_masthead
-        has_title = forest.gather(is_title, np.maximum)
-        named_so = (bits & sum(BIT[name] for name in FURNITURE_NAMES) > 0) | (kind == GROUP["form"])
-        is_furniture = (kind == GROUP["furniture"]) | named_so & ~has_title
-        in_furniture = forest.inherit(is_furniture)
-
-        # Running text counts for the element whose paragraphs it fills.
-        own_prose = (self.chars - self.link_chars) * np.where(in_furniture, 0.02, 1)
-        prose = forest.gather(own_prose)
-        wraps = np.isin(kind[above], [GROUP[name] for name in (*TEXT_GROUPS, "item")])
-        holder = np.where(wraps | (blocks[above] == 1), above[above], above)
-        held = np.bincount(holder, own_prose, size)
-        held_share = held / np.maximum(np.maximum.reduceat(held, self.roots), 1e-9)[self.page]
+        return np.hstack((one_hot[kind], one_hot[kind[outline.above]], named, *by_role))
+
+
+class _Outline:
+    """First guesses at each page's title, furniture and body, for the model to weigh."""
+
+    def __init__(self, pages: Pages) -> None:
+        self.pages, self.forest, self.root = pages, pages.forest, pages.roots[pages.page]
+        self.order = np.arange(len(pages.nodes))
+        self.above = np.where(self.forest.parent < 0, self.order, self.forest.parent)
+        self.kind = np.array([GROUP_OF_TAG.get(node.tag, 0) for node in pages.nodes])
+        bits_of = {names: _name_bits(names) for names in {node.names for node in pages.nodes}}
+        self.bits = np.array([bits_of[node.names] for node in pages.nodes])
+
+        self.chars = self.forest.gather(pages.chars)
+        self.page_share = self.chars / np.maximum(self.chars[self.root], 1)
+        self.blocks = self.forest.gather((pages.chars > 0).astype(np.int64))
+        self.link_share = self.forest.gather(pages.link_chars) / np.maximum(self.chars, 1)
+        self.in_heading = self.forest.inherit(self.is_a("title", "subtitle", "heading"))
+        self.in_masthead = self._mastheads()
+        self.is_title, self.is_furniture = self._title_and_furniture()
+        self.has_title = self._around(self.is_title)
+        self.in_furniture = self.forest.inherit(self.is_furniture)
+        self.in_remark = self.forest.inherit(self._remarks())
+
+    def is_a(self, *groups: str) -> np.ndarray:
+        return np.isin(self.kind, [GROUP[name] for name in groups])
+
+    def measures(self) -> list[np.ndarray]:
+        return [*self._of_text(), *self._of_body(), *self._of_furniture(), *self._of_markup()]
+
+    def _is_named(self, *groups: str) -> np.ndarray:
+        return self.bits & sum(BIT[name] for name in groups) > 0
+
+    def _around(self, marked: np.ndarray) -> np.ndarray:
+        return self.forest.gather(marked, np.maximum)
+
+    def _share_in(self, marked: np.ndarray) -> np.ndarray:
+        return self.forest.gather(self.pages.chars * marked) / np.maximum(self.chars, 1)
+
+    def _first(self, *choices: np.ndarray) -> np.ndarray:
+        """Mark each page's first node of the first of the choices that the page has."""
+        size = len(self.order)
+        rank = np.select(choices, range(len(choices)), len(choices)) * size + self.order
+        best = np.minimum.reduceat(rank, self.pages.roots)[self.pages.page]
+        return (rank == best) & (rank < len(choices) * size)
+
+    def _mastheads(self) -> np.ndarray:
+        """A small header outside all that is declared as content is the site's."""
+        is_header = self.is_a("header") | self._is_named("header")
+        in_content = self.forest.inherit(self.is_a("article", "main") | self._is_named("content"))
+        return self.forest.inherit(is_header & ~in_content & (self.page_share < 1 / 2))
+
+    def _title_and_furniture(self) -> tuple[np.ndarray, np.ndarray]:
+        """What is named like furniture is furniture, unless the page's only title is inside."""
+        is_form = self.is_a("form") & (self.page_share < 2 / 3)
+        declared, suspect = self.is_a("furniture"), self._is_named(*FURNITURE_NAMES) | is_form
+        possible = (self.chars > 0) & (self.link_share < 0.8) & ~self.in_masthead
+        possible &= ~self.forest.inherit(declared)
+        free = possible & ~self.forest.inherit(suspect)
+        main, second = self.is_a("title"), self.is_a("subtitle")
+        in_article = self.forest.inherit(self.is_a("article"))
+        excused = possible & ~self.forest.inherit(suspect & (self.page_share < 1 / 2))
+        is_title = self._first(main & free & in_article, main & free, main & excused, second & free)
+        return is_title, declared | suspect & ~self._around(is_title)
+
+    def _remarks(self) -> np.ndarray:
+        """Find like siblings that each begin with a short line, as signed comments do."""
+        own, size = self.pages.chars, len(self.order)
+        opening = self.forest.gather(np.where(own > 0, self.order, size - 1), np.minimum)
+        signed = (own[opening] <= LONGEST_SIGNATURE) & (2 * own[opening] < self.chars)
+        signed &= ~self.in_heading[opening] & ~self.is_a("table", "list") & ~self.has_title
+        shape = ((self.above * len(GROUP) + self.kind) << len(BIT)) + self.bits
+        _, slot, alike = np.unique(shape, return_inverse=True, return_counts=True)
+        signatures = np.bincount(slot, signed)
+        return ((signatures > 1) & (2 * signatures > alike))[slot] & ~self.has_title
+
+    def _of_text(self) -> list[np.ndarray]:
+        return [
+            np.ones(len(self.order)),
+            self.chars == 0,
+            np.log1p(self.chars) / 8,
+            np.log1p(self.blocks) / 4,
+            self.link_share,
+            self.link_share > 0.8,
+        ]
+
+    def _of_body(self) -> list[np.ndarray]:
+        pages, forest, root, above = self.pages, self.forest, self.root, self.above
+        size, has_title = len(self.order), self.has_title
+
+        # Running text counts for the nearest container that has other blocks too.
+        discount = np.where(self.in_furniture | self.in_remark, 0.02, 1)
+        own_prose = (pages.chars - pages.link_chars) * discount
+        holds = (self.blocks > 1) & ~self.is_a(*TEXT_GROUPS, "list")
+        holder = forest.inherit(np.where(holds, self.order, root))
+        prose, held = forest.gather(own_prose), np.bincount(holder, own_prose, size)
+        held_share = held / np.maximum(np.maximum.reduceat(held, pages.roots), 1e-9)[pages.page]
 
         # The body is the first element behind the title that holds a fair part of the text.
-        titles = np.cumsum(is_title & ~in_furniture)
-        untitled = ~has_title[root]
+        titles, untitled = np.cumsum(self.is_title), ~has_title[root]
         behind_title = (titles > titles[root]) | has_title | untitled
-        rank = np.where(held_share >= 0.3, np.arange(size) + size * ~behind_title, 2 * size)
-        is_body = (rank == np.minimum.reduceat(rank, self.roots)[self.page]) & (rank < 2 * size)
+        is_body = self._first((held_share >= 0.3) & behind_title, held_share >= 0.3)
 
         # The story is the smallest element, other than the page itself, with both title and body.
-        has_body = forest.gather(is_body, np.maximum)
+        has_body = self._around(is_body)
         has_both = (has_title | untitled) & has_body & (forest.parent >= 0)
         is_story = has_both & (np.bincount(above, has_both, size) == 0)
-
-        shape = ((above * len(GROUP) + kind) << len(BIT)) + bits
-        _, slot, alike = np.unique(shape, return_inverse=True, return_counts=True)
-        repeats = (alike[slot] > 1) & (blocks > 1)
-        declared &= ~in_furniture
+        in_story = forest.inherit(is_story)
         return [
-            np.ones(size),
-            chars == 0,
-            np.log1p(chars) / 8,
-            np.log1p(blocks) / 4,
-            link_share,
-            link_share > 0.8,
             prose / np.maximum(prose[root], 1e-9),
             held_share,
-            held_share[above],
+            held_share[holder[above]],
             forest.gather(held_share, np.maximum),
             forest.inherit(is_body),
-            is_body[above] | is_body[holder],
+            is_body[holder[above]],
             has_body,
             is_story,
-            is_story[above] & ~in_furniture & (link_share < 0.5),
-            forest.inherit(is_story),
+            is_story[holder[above]] & ~self.in_furniture & (self.link_share < 0.5),
+            in_story,
             has_both & ~is_story,
-            (np.bincount(root, is_story, size) > 0)[root] & ~forest.inherit(is_story),
-            is_furniture,
-            in_furniture,
-            in_masthead,
+            self._around(is_story)[root] & ~in_story,
+            forest.inherit(self.is_title),
             has_title,
             has_title[above],
             behind_title,
-            repeats,
-            forest.inherit(declared),
-            forest.gather(declared, np.maximum),
+        ]
+
+    def _of_furniture(self) -> list[np.ndarray]:
+        clutter = self.in_furniture | self.in_remark | (self.link_share > 0.8)
+        # A heading belongs to what follows it.
+        blocks = np.flatnonzero(self.pages.chars)
+        block, following = blocks[:-1], blocks[1:]
+        precedes_clutter = np.zeros(len(self.order), bool)
+        precedes_clutter[block] = clutter[following] & (self.root[block] == self.root[following])
+        plain = (self.pages.chars > 0) & ~clutter & ~self.in_heading
+        last_plain = self.forest.gather(np.where(plain, self.order, -1), np.maximum)
+        heads_clutter = self.in_heading & self._around(precedes_clutter) & ~self.has_title
+        heads_clutter &= ~self.is_a("text")
+        return [
+            self.is_furniture,
+            self.in_furniture,
+            self.in_masthead,
+            self.in_remark,
+            self._share_in(clutter) * ~self.has_title,
+            (last_plain < 0) & (self.blocks > 1) & ~self.has_title,
+            self.forest.inherit(heads_clutter),
+            self.forest.inherit(heads_clutter & (last_plain[self.above] < self.order)),
+        ]
+
+    def _of_markup(self) -> list[np.ndarray]:
+        declared = self.is_a("article", "main") & ~self.in_furniture & ~self.in_remark
+        titled = self.is_a("article") & self.has_title
+        in_titled, around_titled = self.forest.inherit(titled), self._around(titled)
+        return [
+            self.forest.inherit(declared),
+            self._around(declared),
+            in_titled & ~self.in_furniture,
+            around_titled[self.root] & ~in_titled & ~around_titled,
+            self.forest.inherit(self.is_a("article").astype(np.int64), np.add) > 1,
         ]
 
 
 def _name_bits(names: str) -> int:
-    return sum({BIT_OF_WORD.get(word.lower(), 0) for word in NAME_WORD.findall(names)})
+    words = NAME_WORD.findall(MODIFIER.sub("", names))
+    return sum({BIT_OF_WORD.get(word.lower(), 0) for word in words})

@@ -8,14 +8,17 @@ from html.parser import HTMLParser
 # Element names of HTML, by how they take part in a page's layout.
 LAYOUT = frozenset(
     "address article aside blockquote button caption center dd details dialog div dl dt fieldset "
-    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p "
-    "pre section summary table td th tr ul".split()
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu nav "
+    "ol p pre section summary table td th tr ul".split()
 )
 UNRENDERED = frozenset(
     "audio canvas datalist iframe noscript object script select style svg template textarea title "
     "video".split()
 )
+INLINE = frozenset("a b cite em font i ins small span strong sub sup time".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+RUNNING_TEXT = HEADINGS | {"p", "pre"}
+CONTROLS = frozenset(("button", "label"))
 # The open elements that a start tag ends, where HTML lets their end tags be left out.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -36,7 +39,10 @@ ROOT, TEXT = "#root", "#text"
 
 @dataclass(slots=True)
 class Node:
-    """An element, or a block of text. Nodes are listed in page order, parents before children."""
+    """An element, or a block of text. Nodes are listed in page order, parents before children.
+
+    A block has ``names`` if one named inline element, such as a span, holds all of it.
+    """
 
     tag: str
     parent: int
@@ -62,6 +68,28 @@ def parse_page(html: str) -> list[Node]:
 class _Block:
     pieces: list[str] = field(default_factory=list)
     link_chars: int = 0
+    # The named inline element that the block began with, and how many of its kind are still open.
+    names: str = ""
+    wrapper: str = ""
+    open_wrappers: int = 0
+
+    def enter(self, tag: str, names: str) -> None:
+        if names and not self.pieces and not self.open_wrappers:
+            self.wrapper, self.names = tag, names
+        self.open_wrappers += tag == self.wrapper
+
+    def leave(self, tag: str) -> None:
+        if tag == self.wrapper:
+            self.open_wrappers -= 1
+            self.wrapper = tag if self.open_wrappers else ""
+
+    def add(self, text: str, linked: bool) -> None:
+        blank = text.isspace()
+        if self.pieces or not blank:
+            self.pieces.append(text)
+            self.link_chars += len(text) * linked
+        if not (blank or self.open_wrappers):
+            self.names = ""
 
 
 class _TreeBuilder(HTMLParser):
@@ -80,14 +108,21 @@ class _TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attributes: list) -> None:
         if tag == "body" or tag in LAYOUT and self._unrendered == {"title": 1}:
             self._unrendered.clear()
-        if self._unrendered or tag in UNRENDERED:
+        if tag == "p" == self._current and next(iter(self._unrendered), None) in INLINE:
+            self._unrendered.clear()
+        if self._unrendered or tag in UNRENDERED or tag in INLINE and _is_hidden(attributes):
             self._unrendered[tag] += 1
         elif tag in LAYOUT:
-            self._open_element(tag, attributes)
-        elif tag == "a":
-            self._link_depth = len(self._open) * any(name == "href" for name, _ in attributes)
+            self._open_element(tag, _names(attributes))
+        elif "-" in tag and not self._block.pieces and self._current not in RUNNING_TEXT:
+            # A custom element between blocks, such as <site-footer>, is named by its tag.
+            self._open_element(tag, f"{tag} {_names(attributes)}")
+        elif tag in INLINE:
+            self._block.enter(tag, _names(attributes))
+            if tag == "a":
+                self._link_depth = len(self._open) * any(name == "href" for name, _ in attributes)
         elif tag == "br":
-            self._block.pieces.append(" ")
+            self._block.add(" ", linked=False)
         elif tag == "hr":
             self._end_block()
 
@@ -96,8 +131,10 @@ class _TreeBuilder(HTMLParser):
             self._unrendered[tag] -= 1
             if not next(iter(self._unrendered.values())):
                 self._unrendered.clear()
-        elif tag == "a":
-            self._link_depth = 0
+        elif tag in INLINE:
+            self._block.leave(tag)
+            if tag == "a":
+                self._link_depth = 0
         elif self._open_tags[tag]:
             self._unrendered.clear()
             self._end_block()
@@ -108,8 +145,7 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self._unrendered:
-            self._block.pieces.append(data)
-            self._block.link_chars += len(data) if self._link_depth else 0
+            self._block.add(data, linked=self._link_depth > 0)
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Treat ``<![`` as browsers do, as a comment; the base class rejects most such markup."""
@@ -125,23 +161,19 @@ class _TreeBuilder(HTMLParser):
             super().close()
         self._end_block()
 
-    def _open_element(self, tag: str, attributes: list) -> None:
+    @property
+    def _current(self) -> str:
+        return self.nodes[self._open[-1]].tag
+
+    def _open_element(self, tag: str, names: str) -> None:
         self._end_block()
         ended = IMPLIED_ENDS.get(tag, ())
-        while (current := self.nodes[self._open[-1]].tag) in ended or (
-            current == "p" and tag != "button"
-        ):
+        while self._current in ended or self._current == "p" and tag not in CONTROLS:
             self._close_element()
-        names = []
-        for name, value in attributes:
-            if name in NAMING_ATTRIBUTES and value:
-                names.append(value)
-            elif name == "hidden" or name == "style" and INVISIBLE.search(value or ""):
-                names.append("hidden")
         parent = self._open[min(len(self._open), DEEPEST) - 1]
         self._open.append(len(self.nodes))
         self._open_tags[tag] += 1
-        self.nodes.append(Node(tag, parent, self.nodes[parent].depth + 1, " ".join(names)))
+        self.nodes.append(Node(tag, parent, self.nodes[parent].depth + 1, names))
 
     def _close_element(self) -> str:
         tag = self.nodes[self._open.pop()].tag
@@ -152,9 +184,24 @@ class _TreeBuilder(HTMLParser):
 
     def _end_block(self) -> None:
         block = self._block
-        if block.pieces:
+        if block.pieces or block.names:
             self._block = _Block()
             if text := " ".join("".join(block.pieces).split()):
                 parent, linked = self._open[-1], min(block.link_chars, len(text))
                 depth = self.nodes[parent].depth + 1
-                self.nodes.append(Node(TEXT, parent, depth, "", text, linked))
+                self.nodes.append(Node(TEXT, parent, depth, block.names, text, linked))
+
+
+def _is_hidden(attributes: list) -> bool:
+    return any(
+        name == "hidden" or name == "style" and INVISIBLE.search(value or "")
+        for name, value in attributes
+    )
+
+
+def _names(attributes: list) -> str:
+    """A hidden layout element is only named so, since a script may be about to show it."""
+    if not attributes:
+        return ""
+    names = [value for name, value in attributes if name in NAMING_ATTRIBUTES and value]
+    return " ".join(names + ["hidden"] * _is_hidden(attributes))

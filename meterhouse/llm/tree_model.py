@@ -9,6 +9,8 @@ import numpy as np
 
 from meterhouse.llm.training import Weights, minimize
 
+HIDDEN_UNITS = 32
+
 
 class Forest:
     """Trees, given by each node's ``parent``, which is -1 for a root, and its depth."""
@@ -33,6 +35,9 @@ class Forest:
         return result
 
 
+Batch = tuple[Forest, np.ndarray, np.ndarray]
+
+
 def sum_product(
     forest: Forest, unary: np.ndarray, pairwise: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -57,38 +62,52 @@ def sum_product(
 
 @dataclass(frozen=True)
 class TreeField:
-    """Log-potentials: ``unary`` by feature and state, ``pairwise`` by parent and child state."""
+    """Log-potentials of nodes, by a network with one hidden layer, and of parent and child.
 
-    unary: np.ndarray
-    pairwise: np.ndarray
+    The hidden layer lets features act together: a short line is weak evidence, but a short line
+    that opens one of several like boxes is a signature.
+    """
+
+    weights: Weights
 
     @classmethod
-    def fit(
-        cls,
-        batches: list[tuple[Forest, np.ndarray, np.ndarray]],
-        features: int,
-        states: int,
-        steps: int,
-    ) -> "TreeField":
+    def fit(cls, batches: list[Batch], features: int, states: int, steps: int) -> "TreeField":
         """Maximize the conditional likelihood of batches of a forest, features and states."""
         random = np.random.default_rng(0)
+        start = {
+            "hidden": random.normal(scale=features**-0.5, size=(features, HIDDEN_UNITS)),
+            "unary": np.zeros((HIDDEN_UNITS, states)),
+            "pairwise": np.zeros((states, states)),
+        }
 
         def gradient(weights: Weights) -> Weights:
-            forest, values, known = batches[random.integers(len(batches))]
-            marginals, edges = sum_product(forest, values @ weights["unary"], weights["pairwise"])
-            truth, children = np.eye(states)[known], forest.parent >= 0
-            true_edges = truth[forest.parent[children]].T @ truth[children]
-            return {
-                "unary": values.T @ (marginals - truth) / len(known),
-                "pairwise": (edges - true_edges) / len(known),
-            }
-
-        start = {"unary": np.zeros((features, states)), "pairwise": np.zeros((states, states))}
-        return cls(**minimize(gradient, start, steps if batches else 0, rate=0.1, ridge=2e-5))
+            return cls(weights).gradient(*batches[random.integers(len(batches))])
+
+        return cls(minimize(gradient, start, steps if batches else 0, rate=0.03, ridge=2e-4))
 
     def marginals(self, forest: Forest, features: np.ndarray) -> np.ndarray:
         """Give each node's probability of each state."""
-        return sum_product(forest, features @ self.unary, self.pairwise)[0]
+        return self._infer(forest, self._encoded(features))[0]
+
+    def gradient(self, forest: Forest, features: np.ndarray, known: np.ndarray) -> Weights:
+        """Differentiate the negative log-likelihood of the ``known`` states, per node."""
+        encoded = self._encoded(features)
+        marginals, edges = self._infer(forest, encoded)
+        truth, children = np.eye(len(edges))[known], forest.parent >= 0
+        true_edges = truth[forest.parent[children]].T @ truth[children]
+        by_unary = (marginals - truth) / len(known)
+        by_encoded = by_unary @ self.weights["unary"].T * (encoded > 0)
+        return {
+            "hidden": features.T @ by_encoded.astype(features.dtype),
+            "unary": encoded.T @ by_unary,
+            "pairwise": (edges - true_edges) / len(known),
+        }
+
+    def _encoded(self, features: np.ndarray) -> np.ndarray:
+        return np.maximum(features @ self.weights["hidden"].astype(features.dtype), 0)
+
+    def _infer(self, forest: Forest, encoded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return sum_product(forest, encoded @ self.weights["unary"], self.weights["pairwise"])
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -11,12 +11,15 @@ from hypothesis import strategies as st
 from meterhouse.llm.html_extraction import ContentModel
 from meterhouse.llm.page_features import FEATURES, Pages
 from meterhouse.llm.page_tree import DEEPEST, parse_page
-from meterhouse.llm.tree_model import Forest, sum_product
+from meterhouse.llm.tree_model import Forest, TreeField, sum_product
 from meterhouse.sources.literals import literal_table
 from tests.llm.corpus import documents, prose
 
 LABELLED = "html string, main_text string"
-MARKUP = "<p> </p> <div </div> <li> <a href=x> <script> </svg> <!-- --> <![x <! &#x110000; & > word"
+MARKUP = (
+    "<p> </p> <div </div> <li> <a href=x> <script> </svg> <!-- --> <![x <! &#x110000; & > word "
+    "<span </span> hidden class=ad <x-y> </x-y> <h1> <label>"
+)
 
 
 def page(rng: random.Random) -> tuple[str, str]:
@@ -55,6 +58,9 @@ def model(spark):
         ("<svg><title>t</title><text>x</text></svg>a<svg/><select><option>o</select>b", ["ab"]),
         ("<![if x]>a < b</i></div><table><tr><td>c<td>d &amp", ["a < b", "c", "d &"]),
         ("<div><video><div>old browser</div>too</div>a", ["a"]),
+        ("<p>a <span hidden>x <span>y</span> z</span>b <img hidden>c", ["a b c"]),
+        ("<p>a <b style='display: none'>never closed<p>b", ["a", "b"]),
+        ("<p>in <local-time>May</local-time> it rained", ["in May it rained"]),
         ("<title>never closed<p>a<div class='cut", ["a"]),
     ],
 )
@@ -67,6 +73,27 @@ def test_an_unclosed_link_ends_with_its_element_and_a_huge_reference_is_no_chara
     assert [(n.text, n.link_chars) for n in nodes if n.text] == [("menu", 4), ("text \ufffd", 0)]
 
 
+@pytest.mark.parametrize(
+    "html, names",
+    [
+        ("<p> <span class=ad>buy <span>this</span> now</span> </p>", ["ad"]),
+        ("<p><span class=ad>Bought</span> or not, it stays</p>", []),
+        ("<p><span class=ad>one</span><span>two</span></p>", []),
+        ("<span class=ad></span><p>text", []),
+        ("<site-footer id=end><p>2020</p></site-footer>", ["site-footer end"]),
+    ],
+)
+def test_inline_and_custom_elements_name_only_what_they_hold_whole(html, names):
+    assert [node.names for node in parse_page(html) if node.names] == names
+
+
+def test_a_page_has_the_same_features_alone_as_among_others():
+    rng = random.Random(2)
+    htmls = [b"<p>a<h3>last", b"<nav>first</nav>", None, *(page(rng)[0].encode() for _ in range(9))]
+    alone = np.vstack([Pages([html]).features() for html in htmls])
+    assert np.array_equal(Pages(htmls).features(), alone)
+
+
 @given(st.lists(st.sampled_from(MARKUP.split()), max_size=20).map(" ".join))
 def test_any_markup_gives_a_tree_with_finite_features(html):
     pages = Pages([html.encode(), None, b"\xff"])
@@ -90,6 +117,26 @@ def test_message_passing_gives_the_marginals_of_enumeration():
     assert found[1] == pytest.approx(edges / marginals[0].sum())
 
 
+def test_the_gradient_is_the_slope_of_the_enumerated_likelihood():
+    rng, parent, known = np.random.default_rng(0), np.array([-1, 0, 0, 1]), np.array([2, 1, 0, 1])
+    features = rng.normal(size=(4, 5))
+    shapes = {"hidden": (5, 6), "unary": (6, 3), "pairwise": (3, 3)}
+    weights = {name: rng.normal(size=shape) for name, shape in shapes.items()}
+
+    def loss(hidden, unary, pairwise):
+        nodes = np.maximum(features @ hidden, 0) @ unary
+        states = np.array([known, *product(range(3), repeat=4)])
+        edges = pairwise[states[:, parent[1:]], states[:, 1:]]
+        scores = nodes[range(4), states].sum(axis=1) + edges.sum(axis=1)
+        return (np.logaddexp.reduce(scores[1:]) - scores[0]) / 4
+
+    slopes = TreeField(weights).gradient(Forest(parent, np.array([0, 1, 1, 2])), features, known)
+    for name, shape in shapes.items():
+        step = 1e-6 * rng.normal(size=shape)
+        change = loss(**weights | {name: weights[name] + step}) - loss(**weights)
+        assert change == pytest.approx((slopes[name] * step).sum(), rel=1e-3)
+
+
 def test_unseen_pages_give_exactly_their_articles(spark, model):
     rng = random.Random(1)
     htmls, texts = zip(*(page(rng) for _ in range(100)))
