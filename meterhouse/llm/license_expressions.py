@@ -5,7 +5,7 @@ The syntax is that of SPDX: WITH binds more tightly than AND, and AND more tight
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 # An exception lifts this share of the restrictions of its licence.
@@ -21,10 +21,11 @@ TOKEN = re.compile(r"[()]|[a-z0-9](?:[a-z0-9.:-]*[a-z0-9])?\+?|\S")
 
 @dataclass(frozen=True)
 class Expression:
-    """An expression's tokens, as written and in the order of evaluation."""
+    """An expression's tokens, as written and in the order of evaluation, and where it ends."""
 
     infix: tuple[str, ...]
     postfix: tuple[str, ...]
+    end: int = field(default=0, compare=False)
 
     @classmethod
     def of(cls, label: str) -> "Expression":
@@ -38,8 +39,9 @@ class Expression:
         It ends at the first token that cannot continue it, such as the end of a comment. Raises
         ValueError if it is incomplete there.
         """
-        infix, output, pending, wants_operand, depth = [], [], [], True, 0
-        for token in (match[0] for match in TOKEN.finditer(line.lower())):
+        infix, output, pending, wants_operand, depth, end = [], [], [], True, 0, 0
+        for match in TOKEN.finditer(line.lower()):
+            token = match[0]
             is_name = token.isascii() and token[0].isalnum() and token not in PRECEDENCE
             if wants_operand and token == "(":
                 pending.append(token)
@@ -59,9 +61,10 @@ class Expression:
             else:
                 break
             infix.append(token)
+            end = match.end()
         if wants_operand or depth:
             raise ValueError("incomplete licence expression")
-        return cls(tuple(infix), (*output, *reversed(pending)))
+        return cls(tuple(infix), (*output, *reversed(pending)), end)
 
     @property
     def labels(self) -> set[str]:

@@ -84,7 +84,7 @@ def scan_licenses(
     - ``notices``: every place where a phrase of ``notices`` stands, by its first word from 0.
     - ``labels``: the licences and exceptions that notices and tags name, distinct and sorted.
     - ``expression``: all statements joined by AND. Of phrases that begin together, the longest
-      counts, and inside a tag none does. A malformed tag stands as ``unreadable-tag``.
+      counts, and inside a tag's expression none does. A malformed tag stands as ``unreadable-tag``.
     - ``score``: the ``freedom`` of that expression. An unlisted licence has 0.2.
 
     A text without statements, also an empty or null one, has no expression and a score of 0.5.
@@ -100,9 +100,9 @@ def scan_licenses(
         rows = [(count, [], [], None, NO_LICENSE) for count in words.counts.tolist()]
         for number, places in _find_phrases(automaton, words).items():
             noticed = sorted((word, it, notices[it]) for word, it in places if it != TAG)
-            lines, tagged = _tag_lines(words, number, [word for word, it in places if it == TAG])
+            tags, tagged = _read_tags(words, number, [word for word, it in places if it == TAG])
             longest = {word: label for word, _, label in noticed if word not in tagged}
-            stated = dict.fromkeys([*map(Expression.of, longest.values()), *map(_read, lines)])
+            stated = dict.fromkeys([*map(Expression.of, longest.values()), *tags])
             labels = {label for _, _, label in noticed}.union(*(one.labels for one in stated))
             expression = " AND ".join(one.text(within_and=len(stated) > 1) for one in stated)
             score = min(one.freedom(partial(_rating, freedom)) for one in stated)
@@ -129,17 +129,19 @@ def _find_phrases(automaton: ahocorasick.Automaton, words: Words) -> dict[int, l
     return places
 
 
-def _tag_lines(words: Words, text: int, tags: list[int]) -> tuple[list[str], set[int]]:
-    """Give what follows each tag up to its line's end or the next tag, and the words there."""
-    lines, covered, origin = [], set(), words.edges[text]
+def _read_tags(words: Words, text: int, tags: list[int]) -> tuple[list[Expression], set[int]]:
+    """Give each tag's expression, which ends by its line's end or the next tag, and their words."""
+    expressions, covered, origin = [], set(), words.edges[text]
     for tag, following in zip_longest(tags, tags[1:]):
         last = origin + tag + TAG.count(" ")
         begin = words.starts[last] + words.lengths[last]
         end = words.starts[origin + following] if following else words.origins[text + 1]
         line = words.data[begin:end].tobytes().partition(b"\n")[0]
-        lines.append(line.lstrip(b":= \t\"'").decode("latin-1"))
-        covered.update(range(tag, np.searchsorted(words.starts, begin + len(line)) - origin))
-    return lines, covered
+        value = line.lstrip(b":= \t\"'")
+        expressions.append(_read(value.decode("latin-1")))
+        read_to = begin + len(line) - len(value) + expressions[-1].end
+        covered.update(range(tag, np.searchsorted(words.starts, read_to) - origin))
+    return expressions, covered
 
 
 def _read(line: str) -> Expression:

@@ -64,6 +64,8 @@ def test_statements_are_weighed_together(spark):
         f"{tag} GPL-2.0 WITH Classpath-exception-2.0": ("gpl-2 WITH classpath-exception-2", 0.55),
         f"{tag} MIT OR ISC {tag} Own-Terms": ("(mit OR isc) AND own-terms", 0.2),
         f"{tag} {'GPL-2.0 OR ' * 100_000}ISC": ("gpl-2 OR " * 100_000 + "isc", 0.9),
+        f"{tag} MIT OR CC-BY-NC-4.0": ("mit OR cc-by-nc", 0.9),
+        f"é {tag} MIT. The pictures are CC BY-NC.": ("cc-by-nc AND mit", 0.1),
         f"{tag} (MIT OR": ("unreadable-tag", 0.2),
         "Under the MIT license; pictures CC BY-NC-SA 4.0": ("mit AND cc-by-nc-sa", 0.1),
         "All rights reserved. " * 3: ("all-rights-reserved", 0.0),
