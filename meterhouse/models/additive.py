@@ -1,7 +1,7 @@
 """Additive models: a score is a sum with one part for each piece of evidence.
 
-MLlib fits the weights in a few passes over the rows. The fitted model is a plain column expression,
-so scoring needs no UDF, and the parts of a score explain it exactly.
+MLlib fits the weights, however many there are. The fitted model is a plain column expression, so
+scoring needs no UDF, and the parts of a score explain it exactly.
 """
 
 import math
@@ -10,8 +10,9 @@ from contextlib import contextmanager
 from dataclasses import astuple, dataclass, field, replace
 from itertools import groupby
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ from meterhouse.sources.tables import StoredTable
 
 # The ridge penalty weighs about as much as this many rows, so it fades as the data grows.
 PENALTY_ROWS = 3.0
+# MLlib takes Newton steps for at most this many terms. L-BFGS takes any number, in more passes.
+NEWTON_TERMS = 4096
 MODEL_SCHEMA = (
     "evidence string, shape string, centre double, scale double, level string, weight double"
 )
@@ -172,10 +175,15 @@ def _fit(examples: DataFrame, terms: Sequence[Term], family: str) -> AdditiveMod
     count, mean, variance = examples.selectExpr("count(1)", "avg(label)", "var_pop(label)").first()
     if not variance or not terms:
         return _constant(count, mean or 0.0, family)
-    information = count * variance if family == "binomial" else count
-    regression = GeneralizedLinearRegression(
-        family=family, regParam=PENALTY_ROWS / information, tol=1e-3
-    )
+    penalty = PENALTY_ROWS / count
+    if family == "gaussian":
+        regression = LinearRegression(regParam=penalty)
+    elif len(terms) <= NEWTON_TERMS:
+        regression = GeneralizedLinearRegression(
+            family=family, regParam=penalty / variance, tol=1e-3
+        )
+    else:
+        regression = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4)
     fitted = regression.fit(examples)
     return AdditiveModel(fitted.intercept, dict(zip(terms, fitted.coefficients.tolist())))
 

@@ -262,6 +262,14 @@ def test_every_level_of_a_category_gets_a_weight(spark):
     assert found[:, 1] == pytest.approx(found[:, 0], abs=0.2)
 
 
+@pytest.mark.parametrize("label", ["id % 2 = 1", "id % 2 - 0.5D"])
+def test_a_category_may_have_thousands_of_levels(spark, label):
+    table = spark.range(20_000).selectExpr("id", "string(id % 4200) AS kind", f"{label} AS label")
+    model = additive.fit(table, ["kind"], "label")
+    assert len(model.weights) == 4200
+    assert table.where((model.score() > 0) != (table.id % 2 == 1)).isEmpty()
+
+
 def test_rare_use_classes_are_learned_like_common_ones(spark):
     rows = [(f"use {n}", f"rate {n}", "1", "5", "0") for n in range(80) for _ in range(100 - n)]
     columns = ", ".join(f"{name} string" for name in ["declared_use", *use_class.TRAITS])
