@@ -28,9 +28,9 @@ def test_a_graph_without_edges_has_no_components(spark):
     assert connected_components(literal_table(spark, [], "a bigint, b bigint")).collect() == []
 
 
-def test_only_the_result_stays_in_the_scratch_folder(spark):
-    folder = scratch.shared_folder(spark)
-    before = set(files.children(spark, folder))
+def test_only_the_result_stays_in_the_scratch_folder(spark, tmp_path, monkeypatch):
+    # Other applications may be writing to the session's own scratch folder.
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     labels = connected_components(literal_table(spark, list(pairwise(range(12))), "a int, b int"))
     assert labels.select("component").distinct().count() == 1
-    assert len(set(files.children(spark, folder)) - before) == 1
+    assert len(files.children(spark, str(tmp_path))) == 1
