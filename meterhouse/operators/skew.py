@@ -8,7 +8,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.operators.columns import quoted
@@ -21,6 +21,8 @@ PIECE_SHARE = 0.5
 # Fewer sampled rows than this may be chance, and mark no key as hot.
 FEWEST_SIGHTINGS = 20
 PIECE, ROWS = "_piece", "_rows"
+# Rows that a task sorts and groups take about this many times their stored size in memory.
+EXPANSION = 32
 
 
 def planned_bytes(rows: DataFrame) -> int:
@@ -28,6 +30,30 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """Add up the sizes of the sources of ``rows``, as far as Spark knows them."""
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
+def tasks_for(spark: SparkSession, size: int, expansion: int = EXPANSION) -> int:
+    """Count the tasks for ``size`` stored bytes, if each holds one file split's worth in memory."""
+    return math.ceil(size * expansion / spark._jconf.filesMaxPartitionBytes())
+
+
+def sized_repartition(rows: DataFrame, keys: Sequence[Column | str], size: int) -> DataFrame:
+    """Bring each key's rows together, in tasks that don't grow with the stored ``size``.
+
+    Adaptive execution merges small partitions, but never splits those of a window or an aggregate.
+    """
+    tasks = tasks_for(rows.sparkSession, size)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(tasks, *keys)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of the columns ``on``, by hash, each with the pieces that it is cut into.

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from meterhouse.concurrency import map_concurrently
 from meterhouse.errors import InputError
-from meterhouse.operators.keys import decode_key
-from meterhouse.operators.unions import union_all, union_tagged
+from meterhouse.operators.unions import union_all
+from meterhouse.plans.differences import Members, fact_differences
 from meterhouse.plans.staging import STANDARD_RULES, Rules
-from meterhouse.plans.warehouse import TABLES, Warehouse, measure, with_earlier
+from meterhouse.plans.warehouse import DIMENSIONS, TABLES, Warehouse, measure, with_earlier
 from meterhouse.scratch import materialize, output_folder
 from meterhouse.sources import files
 from meterhouse.sources.feather import read_feather
@@ -79,20 +79,6 @@ def rebuild_tables(
     return rebuild_in_turn(Warehouse(spark, output), folder, tables.split(","), rules)
 
 
-def table_content(warehouse: Warehouse, name: str) -> DataFrame:
-    """Read a table without ids: each one that points to a dimension gives way to that row."""
-    rows = warehouse.read(name)
-    if not TABLES[name].dimensions:
-        return rows.drop(rows.columns[0])
-    for dimension in map(warehouse.read, TABLES[name].dimensions):
-        id_column = dimension.columns[0]
-        for role in [c.removesuffix(id_column) for c in rows.columns if c.endswith(id_column)]:
-            members = dimension.toDF(*(role + column for column in dimension.columns))
-            ids = warehouse.table(name).read([role + id_column])
-            rows = decode_key(rows, members, role + id_column, keys_like=ids)
-    return rows
-
-
 def diff_warehouses(
     spark: SparkSession, folder: str, newer: str, output: str | None = None
 ) -> DataFrame:
@@ -101,30 +87,26 @@ def diff_warehouses(
     Rows that occur more often in one than in the other are stored, decoded and with their counts,
     as ``differences/<table>``.
     """
-    builds = {"_old": Warehouse(spark, folder), "_new": Warehouse(spark, newer)}
+    old, new = Warehouse(spark, folder), Warehouse(spark, newer)
     target = files.join(output_folder(spark, output), "differences")
 
+    def match(name: str) -> Members:
+        return Members.match(old.read(name), new.read(name))
+
+    dimensions = dict(zip(DIMENSIONS, map_concurrently(spark, match, DIMENSIONS)))
+
     def compare(name: str) -> DataFrame:
-        contents = {side: table_content(build, name) for side, build in builds.items()}
-        columns = contents["_old"].columns
-        differences = (
-            union_tagged(contents, "_side")
-            .groupBy(*columns)
-            .agg(*(F.count_if(F.col("_side") == side).alias(side) for side in builds))
-            .where("_old != _new")
-            .selectExpr(
-                *columns,
-                "greatest(_old - _new, 0) AS removed_rows",
-                "greatest(_new - _old, 0) AS added_rows",
-            )
-        )
+        if name in dimensions:
+            differences = dimensions[name].differences()
+        else:
+            differences = fact_differences(old, new, name, dimensions)
         stored = StoredTable(spark, files.join(target, name)).replace(differences)
         return stored.select(F.lit(name).alias("table_name"), "removed_rows", "added_rows")
 
     changes = union_all(map_concurrently(spark, compare, TABLES)).groupBy("table_name")
     totals = changes.agg(*(F.sum(name).alias(name) for name in ("removed_rows", "added_rows")))
     return (
-        measure(spark, builds["_old"].stored())
+        measure(spark, old.stored())
         .join(totals, "table_name", "left")
         .fillna(0)
         .selectExpr("table_name", "row_count - removed_rows AS same_rows", *totals.columns[1:])
