@@ -5,26 +5,84 @@ A code with two ids doubles its rows; ``audit_row_balance`` counts the rows won
 that its dimension lacks fails the job, so no row is stored without its id or dropped for that.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions.packed import pack_texts, unpack_texts
 from meterhouse.operators.joins import fits_broadcast, lookup_join
 from meterhouse.operators.keys import encode_key, require_ids
 from meterhouse.operators.ordering import nulls_last, sort_rows
-from meterhouse.operators.skew import ROWS
-from meterhouse.scratch import materialize
+from meterhouse.operators.skew import PIECE, ROWS, HotKeys, scanned_bytes, tasks_for
+from meterhouse.scratch import discard, materialize
 
 READING_COLUMNS = ("account_id", "successor", "rate_id", "meter_id", "energy", "date")
 INSTALLATION = ("acct_nbr", "ms_meter_nbr")
+READING_KEY = (*INSTALLATION, "rate")
+# Sorting readings by a packed key takes about this many times their stored size in memory.
+PACKED_EXPANSION = 8
+
+
+@dataclass(frozen=True)
+class GatheredReadings:
+    """Readings that lie in ``tasks`` partitions by the columns ``on``, and their distinct ``keys``.
+
+    The dimensions are built from the keys. The ids then travel to the readings, which stay put.
+    """
+
+    rows: DataFrame
+    keys: DataFrame
+    on: list[str]
+    tasks: int
+
+    def encode(self, accounts: DataFrame, meters: DataFrame, rates: DataFrame) -> DataFrame:
+        """Add the ids of each reading's account, meter and tariff."""
+        ids, id_columns = self.keys, ["account_id", "meter_id", "rate_id"]
+        for key, dimension in [("rate", rates), ("acct_nbr", accounts), ("ms_meter_nbr", meters)]:
+            members = dimension.select(dimension.columns[0], key)
+            ids = lookup_join(ids, members, [key], "left", keys_like=self.keys)
+        ids = ids.withColumn("_key", pack_texts(READING_KEY)).select(*self.on, *id_columns)
+        placed = ids.repartition(self.tasks, *self.on).hint("merge")
+        return require_ids(self.rows.join(placed, self.on, "left"), *id_columns)
+
+
+@contextmanager
+def gather_readings(readings: DataFrame | None) -> Iterator[GatheredReadings | None]:
+    """Shuffle a large table of readings once, for three dimensions and the reading fact to share.
+
+    A small table is cheaper to read again, and gives None. The rows are cached, since stored files
+    would lose their partitioning; Spark computes a lost partition anew.
+    """
+    if readings is None or fits_broadcast(readings.select(*READING_KEY)):
+        yield None
+        return
+    spark, size = readings.sparkSession, scanned_bytes(readings)
+    tasks = max(spark.sparkContext.defaultParallelism, tasks_for(spark, size, PACKED_EXPANSION))
+    hot = HotKeys.find(readings, READING_KEY)
+    on = ["_key", PIECE] if hot else ["_key"]
+    keyed = hot.cut(readings).withColumn("_key", pack_texts(READING_KEY))
+    rows = keyed.select(*on, "successor", "energy", "date").repartition(tasks, *on)
+    rows = rows.sortWithinPartitions(*on).persist(StorageLevel.DISK_ONLY)
+    try:
+        unpacked = unpack_texts("_key", READING_KEY)
+        keys = materialize(rows.select(*on).distinct().withColumns(unpacked).drop("_key"))
+        yield GatheredReadings(rows, keys, on, tasks)
+        discard(keys)
+    finally:
+        rows.unpersist()
 
 
 def reading_keys(readings: DataFrame) -> DataFrame:
-    """Reduce the readings to their keys, for three dimensions and the reading fact to share.
+    """Reduce a batch of readings to their keys, for three dimensions to share.
 
     A meter is read dozens of times, so one shuffle of a large table here saves two later. The
     keys are counted as well, so that the joins find the hot ones without another scan.
     """
-    keys = readings.select(*INSTALLATION, "rate")
+    keys = readings.select(*READING_KEY)
     if fits_broadcast(keys):
         return keys
     return materialize(keys.groupBy(*keys.columns).agg(F.count("*").alias(ROWS)))
@@ -63,10 +121,12 @@ def consumptions(
     accounts: DataFrame,
     meters: DataFrame,
     rates: DataFrame,
-    keys: DataFrame | None = None,
+    keys: GatheredReadings | None = None,
 ) -> DataFrame:
-    """One row per meter reading."""
-    return encode_readings(readings, accounts, meters, rates, keys).select(*READING_COLUMNS)
+    """One row per meter reading. ``keys`` is what ``gather_readings`` made of the readings."""
+    numbered = accounts, meters, rates
+    encoded = keys.encode(*numbered) if keys else encode_readings(readings, *numbered)
+    return encoded.select(*READING_COLUMNS)
 
 
 def thefts(

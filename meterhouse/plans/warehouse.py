@@ -163,7 +163,9 @@ class Warehouse:
         needed = (layout for name in due for layout in TABLES[name].exports)
         rules_by_export = {layout: rules if layout in own else lenient for layout in needed}
         loaded, staged = self._load(exports, rules_by_export, corrected)
-        return Build(loaded, staged, self._store(due, staged, kept), list(kept))
+        readings = staged[CONSUMPTIONS] if READING_FACT in due else None
+        with facts.gather_readings(readings) as gathered:
+            return Build(loaded, staged, self._store(due, staged, kept, gathered), list(kept))
 
     def _reusable(self, origins: Mapping[str, dict]) -> dict[str, DataFrame]:
         """Read the tables that were stored in full from the given origins, ids included."""
@@ -181,20 +183,21 @@ class Warehouse:
         origins: Mapping[str, dict],
         staged: dict[Layout, DataFrame],
         kept: Mapping[str, DataFrame],
+        gathered: facts.GatheredReadings | None,
     ) -> dict[str, DataFrame]:
         """Store the dimensions among ``origins`` side by side, then the facts; give all tables."""
         stored = dict(kept)
-        keys = facts.reading_keys(staged[CONSUMPTIONS]) if READING_FACT in origins else None
 
         def store_dimension(name: str) -> DataFrame:
-            inputs = staged if keys is None else staged | {CONSUMPTIONS: keys}
+            inputs = staged | {CONSUMPTIONS: gathered.keys} if gathered else staged
             rows = TABLES[name].build(*map(inputs.get, TABLES[name].exports))
             return self.table(name).replace(rows, {"origin": origins[name]})
 
         def store_fact(name: str) -> DataFrame:
             table = TABLES[name]
             inputs = [*map(staged.get, table.exports), *map(stored.get, table.dimensions)]
-            rows = table.build(*inputs, keys=keys) if name == READING_FACT else table.build(*inputs)
+            shared = {"keys": gathered} if name == READING_FACT else {}
+            rows = table.build(*inputs, **shared)
             notes = {"origin": origins[name], "numberings": self.numberings(name)}
             return self.table(name).replace(rows, notes)
 
