@@ -110,7 +110,7 @@ def monthly_prorated_energy(spark: SparkSession, folder: str) -> DataFrame:
     return split_by_heat(
         readings,
         HotKeys.find(readings, ["acct_nbr"]),
-        lambda rows: prorate(reading_periods(rows.repartition("acct_nbr"), hot=HotKeys(SERIES))),
+        lambda rows: prorate(reading_periods(rows, hot=HotKeys(SERIES), gather_by=["acct_nbr"])),
         lambda rows: prorate(reading_periods(rows)),
     )
 

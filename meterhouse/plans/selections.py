@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterhouse.functions.values import is_filled, is_finite
-from meterhouse.operators.skew import HotKeys, thin_hot_groups
+from meterhouse.operators.skew import HotKeys, scanned_bytes, sized_repartition, thin_hot_groups
 
 # A holder is one customer of a supply point. A series is one meter's readings at one account.
 HOLDER = ["acct_nbr", "successor"]
@@ -30,13 +30,18 @@ def signed_contracts(contracts: DataFrame) -> DataFrame:
 
 
 def newest_versions(
-    rows: DataFrame, series: Sequence[str], values: Sequence[str], hot: HotKeys | None = None
+    rows: DataFrame,
+    series: Sequence[str],
+    values: Sequence[str],
+    hot: HotKeys | None = None,
+    gather_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Reduce the rows of each ``series`` and ``date`` to the ``values`` of the one sent last.
 
     The test file was sent after the train file, and a later row corrects an earlier one. The
     calendar then bounds a series, so a window over it is safe however often it was re-sent, and
     shares the shuffle that is made here. ``hot`` names the hot series if they are already known.
+    ``gather_by`` is a part of the series' key to shuffle by, for a later step that groups by it.
     """
     key, carried = [*series, "date"], list(dict.fromkeys([*values, *ORIGIN]))
 
@@ -46,8 +51,9 @@ def newest_versions(
 
     hot = HotKeys.find(rows, series) if hot is None else hot
     newest_first = Window.partitionBy(*series).orderBy("date", "file_split", F.desc("file_row"))
+    thinned = thin_hot_groups(rows.select(*key, *carried), hot, winners)
     return (
-        thin_hot_groups(rows.select(*key, *carried), hot, winners)
+        sized_repartition(thinned, gather_by or series, scanned_bytes(rows))
         .withColumn("outdated", F.equal_null(F.lag("date").over(newest_first), "date"))
         .where("NOT outdated")
         .select(*key, *values)
@@ -64,10 +70,16 @@ def along_series() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("date")
 
 
-def reading_periods(readings: DataFrame, *also: str, hot: HotKeys | None = None) -> DataFrame:
+def reading_periods(
+    readings: DataFrame,
+    *also: str,
+    hot: HotKeys | None = None,
+    gather_by: Sequence[str] | None = None,
+) -> DataFrame:
     """Give a series' newest usable readings their ``previous_date`` and ``period_days``."""
+    usable = of_series(usable_readings(readings))
     return (
-        newest_versions(of_series(usable_readings(readings)), SERIES, ["energy", *also], hot)
+        newest_versions(usable, SERIES, ["energy", *also], hot, gather_by)
         .withColumn("previous_date", F.lag("date").over(along_series()))
         .withColumn("period_days", F.datediff("date", "previous_date").cast("bigint"))
     )

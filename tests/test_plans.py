@@ -1,15 +1,16 @@
 """The shapes of the plans that decide what the largest table costs."""
 
 import re
+from datetime import date
 
 import pytest
 
-from meterhouse.plans import audits, energy, facts
+from meterhouse.plans import audits, energy, energy_sql, facts
 from meterhouse.plans.staging import load_staged
 from meterhouse.plans.warehouse import Warehouse
 from meterhouse.sources.delimited import read_export_file
 from meterhouse.sources.layouts import CONSUMPTIONS
-from tests.support import plan_of, settings
+from tests.support import assert_matches_sql, plan_of, settings, write_exports
 
 
 def shuffles(plan: str) -> list[str]:
@@ -34,6 +35,30 @@ def test_readings_without_a_hot_series_are_shuffled_once(spark, small_tables, jo
     assert "successor" not in plan
 
 
+@pytest.mark.parametrize(
+    "job", [energy.reading_intervals, energy.monthly_prorated_energy], ids=lambda job: job.__name__
+)
+def test_more_readings_get_more_tasks_rather_than_larger_ones(spark, tmp_path, job):
+    def most_tasks(meters: int) -> int:
+        readings = [
+            (str(meter), 0, "m", "10", meter / month, date(2020, month, 9), "train", meter + month)
+            for meter in range(0, 12 * meters, 12)
+            for month in (1, 4, 7)
+        ]
+        folder = write_exports(tmp_path / str(meters), raw_consumptions=readings)
+        plan = plan_of(job(spark, folder))
+        return max(int(tasks) for tasks in re.findall(r"hashpartitioning\(.*, (\d+)\)", plan))
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "128k"}):
+        assert most_tasks(5000) >= 4 * most_tasks(1000)
+
+
+def test_months_do_not_depend_on_the_number_of_tasks(spark, awkward_tables):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        months = energy.monthly_prorated_energy(spark, awkward_tables)
+        assert_matches_sql(months, awkward_tables, energy_sql.MONTHLY_PRORATED_ENERGY)
+
+
 def test_a_hot_series_is_aggregated_before_its_window(spark, awkward_tables):
     assert "partial_min_by" in plan_of(energy.reading_intervals(spark, awkward_tables))
 
