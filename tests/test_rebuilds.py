@@ -7,7 +7,8 @@ import pytest
 
 from meterhouse.plans import rebuilds
 from meterhouse.plans.warehouse import READING_FACT, TABLES, Warehouse
-from tests.support import assert_same_rows, write_exports, write_rows
+from meterhouse.sources.tables import StoredTable
+from tests.support import assert_same_rows, plan_of, write_exports, write_rows
 
 DAY = date(2020, 1, 1)
 READING = ("b", 0, "m", "10", float("nan"), DAY, "train", 0)
@@ -37,6 +38,24 @@ def test_a_second_publication_shows_only_its_own_rows(spark, tmp_path, stored):
         assert pyarrow.dataset.dataset(f"{stored}/{path}", format="feather").count_rows() == count
 
 
+def test_a_large_publication_stores_its_readings_from_where_they_were_gathered(
+    spark, tmp_path, stored, as_if_large, monkeypatch
+):
+    plans, write = {}, StoredTable.replace
+
+    def noting(table, rows, notes=None):
+        plans[table.folder] = plan_of(rows)
+        return write(table, rows, notes)
+
+    monkeypatch.setattr(StoredTable, "replace", noting)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    report = rebuilds.republish_warehouse(spark, write_exports(tmp_path / "in", **LATER), stored)
+    rows = {row.table_name: tuple(row)[2:] for row in report.collect()}
+    assert rows[READING_FACT] == (2, 1, 4, 4)
+    assert "InMemoryTableScan" in plans[f"{stored}/intermediate/{READING_FACT}"]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def test_single_tables_are_rebuilt_in_the_stored_format(spark, tmp_path, stored):
     write_rows(tmp_path / "in" / "raw_rates.parquet", "raw_rates", [("10", "day")])
     report = rebuilds.rebuild_tables(spark, str(tmp_path / "in"), stored, f"rates,{READING_FACT}")
