@@ -116,7 +116,7 @@ def build_warehouse_audited(
 ) -> DataFrame:
     """Build the warehouse, store its profile and findings under ``audit``, and count those."""
     warehouse = Warehouse(spark, output, file_format)
-    build = warehouse.build(folder, rules=rules)
+    build = warehouse.build(folder, rules=rules, all_positions=True)
     findings = build_findings(build)
 
     def store(name: str) -> DataFrame:

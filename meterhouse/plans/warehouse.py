@@ -144,13 +144,15 @@ class Warehouse:
         rules: Rules = STANDARD_RULES,
         resume: bool = False,
         corrected: Mapping[Layout, DataFrame] | None = None,
+        all_positions: bool = False,
     ) -> Build:
         """Build the named tables, and the dimensions that they need, from the folder ``exports``.
 
         All input is checked before anything is written. A needed dimension is kept if it was stored
         in full from the same files under the same rules. With ``resume``, so is a named table.
         Strict rules apply to the exports of the named tables, not to those read only for keys.
-        ``corrected`` gives raw tables that stand in for some of the folder's exports.
+        ``corrected`` gives raw tables that stand in for some of the folder's exports. Only the
+        requests, whose repairs need it, are loaded with ``file_row``, unless ``all_positions``.
         """
         corrected = corrected or {}
         origins = self._origins(exports, _with_dimensions(names), rules, corrected)
@@ -162,7 +164,7 @@ class Warehouse:
         lenient = replace(rules, strict=False)
         needed = (layout for name in due for layout in TABLES[name].exports)
         rules_by_export = {layout: rules if layout in own else lenient for layout in needed}
-        loaded, staged = self._load(exports, rules_by_export, corrected)
+        loaded, staged = self._load(exports, rules_by_export, corrected, all_positions)
         readings = staged[CONSUMPTIONS] if READING_FACT in due else None
         with facts.gather_readings(readings) as gathered:
             return Build(loaded, staged, self._store(due, staged, kept, gathered), list(kept))
@@ -207,14 +209,19 @@ class Warehouse:
         return stored
 
     def _load(
-        self, exports: str, rules: Mapping[Layout, Rules], corrected: Mapping[Layout, DataFrame]
+        self,
+        exports: str,
+        rules: Mapping[Layout, Rules],
+        corrected: Mapping[Layout, DataFrame],
+        all_positions: bool,
     ) -> tuple[dict, dict]:
         """Give, by layout, the loaded and the staged form of each export that has rules."""
         loaded, staged = {one: corrected[one] for one in rules if one in corrected}, {}
 
         def load(layout: Layout) -> None:
             if layout not in corrected:
-                loaded[layout] = load_export(self.spark, exports, layout, rules[layout].strict)
+                strict, positions = rules[layout].strict, all_positions or layout is REQUESTS
+                loaded[layout] = load_export(self.spark, exports, layout, strict, positions)
             staged[layout] = stage(loaded[layout], layout, rules[layout])
 
         map_concurrently(self.spark, load, rules)

@@ -42,12 +42,13 @@ def write_delimited(rows: DataFrame, folder: str) -> None:
 
 
 def read_export_file(
-    spark: SparkSession, path: str, layout: Layout, strict: bool = False
+    spark: SparkSession, path: str, layout: Layout, strict: bool = False, positions: bool = True
 ) -> DataFrame:
     """Load one export file, binding its columns by header name to their declared types.
 
     Other columns are ignored. A malformed value becomes null, and so do those that a cut line
-    lacks. A ``strict`` load fails on either.
+    lacks. A ``strict`` load fails on either. Numbering the rows takes a stored copy of the file;
+    without ``positions`` there is no such copy, and no ``file_row``.
     """
     headers = {name: layout.header(name) for name in layout.types}
     scan = require_columns(read_delimited(spark, [path]), headers.values(), path)
@@ -59,7 +60,7 @@ def read_export_file(
         _require_field_count(spark, path, len(scan.columns))
         require_readable(texts, values)
     typed = texts.withColumns(values)
-    return with_file_positions(typed, "file_row") if layout.positioned else typed
+    return with_file_positions(typed, "file_row") if layout.positioned and positions else typed
 
 
 def with_file_positions(scan: DataFrame, name: str, per_file: bool = False) -> DataFrame:

@@ -23,20 +23,27 @@ def table_path(folder: str, layout: Layout) -> str:
 
 
 def load_export(
-    spark: SparkSession, folder: str, layout: Layout, strict: bool = False
+    spark: SparkSession, folder: str, layout: Layout, strict: bool = False, positions: bool = True
 ) -> DataFrame:
     """Load an export before any repair, failing if a file or a column is absent.
 
-    Test and train rows come as one table and are told apart by ``file_split``.
+    Test and train rows come as one table and are told apart by ``file_split``. Without
+    ``positions`` there is no ``file_row``, which is costly to work out for delimited files.
     """
     paths = _paths(spark, folder, layout)
+    unwanted = [] if positions else ["file_row"]
     if paths == [table_path(folder, layout)]:
         table = require_columns(spark.read.parquet(*paths), layout.table_types, layout.table)
-        return cast_columns(table, layout.table_types)
-    parts = map_concurrently(spark, lambda p: read_export_file(spark, p, layout, strict), paths)
+        return cast_columns(table, layout.table_types).drop(*unwanted)
+
+    def read(path: str) -> DataFrame:
+        return read_export_file(spark, path, layout, strict, positions)
+
+    parts = map_concurrently(spark, read, paths)
     if not layout.has_splits:
         return parts[0]
-    return union_tagged(dict(zip(layout.files, parts)), "file_split").select(*layout.table_types)
+    columns = [name for name in layout.table_types if name not in unwanted]
+    return union_tagged(dict(zip(layout.files, parts)), "file_split").select(*columns)
 
 
 def load_exports(

@@ -111,6 +111,15 @@ def test_a_strict_table_answers_only_for_its_own_export(spark, tmp_path):
         warehouse.fact_requests(spark, folder, rules=Rules(strict=True))
 
 
+def test_reading_files_are_not_copied_for_positions_that_no_table_uses(spark, export_files):
+    readings = Warehouse(spark).build(str(export_files), ["meters"]).staged[layouts.CONSUMPTIONS]
+    sources = {Path(path).name for path in readings.inputFiles()}
+    assert sources == set(layouts.CONSUMPTIONS.files.values())
+
+    numbered = Warehouse(spark).build(str(export_files), ["meters"], all_positions=True)
+    assert "file_row" in numbered.staged[layouts.CONSUMPTIONS].columns
+
+
 def test_a_resumed_build_does_only_what_is_missing_or_stale(
     spark, tmp_path, awkward_rows, monkeypatch
 ):
