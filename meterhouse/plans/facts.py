@@ -63,8 +63,10 @@ def gather_readings(readings: DataFrame | None) -> Iterator[GatheredReadings | N
     spark, size = readings.sparkSession, scanned_bytes(readings)
     tasks = max(spark.sparkContext.defaultParallelism, tasks_for(spark, size, PACKED_EXPANSION))
     hot = HotKeys.find(readings, READING_KEY)
-    on = ["_key", PIECE] if hot else ["_key"]
-    keyed = hot.cut(readings).withColumn("_key", pack_texts(READING_KEY))
+    on = ["_key", "_part"] if hot else ["_key"]
+    # The joins to the dimensions cut pieces of their own, so these need another name.
+    parts = hot.cut(readings).withColumnRenamed(PIECE, "_part")
+    keyed = parts.withColumn("_key", pack_texts(READING_KEY))
     rows = keyed.select(*on, "successor", "energy", "date").repartition(tasks, *on)
     rows = rows.sortWithinPartitions(*on).persist(StorageLevel.DISK_ONLY)
     try:
