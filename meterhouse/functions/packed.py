@@ -25,7 +25,8 @@ def pack_texts(names: Sequence[str]) -> Column:
         spelled = F.when(text.rlike("[^0-9]"), F.concat(F.lit(VERBATIM), own)).otherwise(text)
         return F.coalesce(spelled, F.lit(NULL))
 
-    return F.unhex(F.concat_ws(FIELD, F.lit(""), *map(field, names)))
+    # Unless Spark knows that it is never null, a join works the key out once more to filter by it.
+    return F.coalesce(F.unhex(F.concat_ws(FIELD, F.lit(""), *map(field, names))), F.lit(b""))
 
 
 def unpack_texts(key: str, names: Sequence[str]) -> dict[str, Column]:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.columns import quoted
+from meterhouse.operators.placement import place_column
 from meterhouse.operators.skew import PIECE, HotKeys, planned_bytes
 from meterhouse.scratch import materialize
 
@@ -50,7 +51,10 @@ def lookup_join(
 
     A lookup within the broadcast limit is broadcast. For any other, the hot keys are salted.
     ``keys_like`` is a table with the same spread of keys that is cheaper to sample than ``rows``.
+    Two tables that are placed by ``on`` are joined where they lie; they must share a ``Placement``.
     """
+    if (place := place_column(on)) in rows.columns and place in lookup.columns and where is None:
+        return rows.join(lookup.drop(*on).hint("merge"), place, how)
     if fits_broadcast(lookup):
         return null_safe_join(rows, F.broadcast(lookup), on, how, where)
     hot = HotKeys.find(rows if keys_like is None else keys_like, on, lookup)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import lookup_join, null_safe_join
 from meterhouse.operators.ordering import dense_ids, nulls_last
+from meterhouse.operators.placement import place_column
 from meterhouse.operators.unions import union_keys
 from meterhouse.scratch import checkpoint
 
@@ -71,7 +72,8 @@ def encode_key(
     Rows whose key the dimension lacks are dropped, or get a null id if ``how`` is ``left``. With a
     ``role`` such as ``next_``, the column ``next_<key>`` becomes ``next_<id_column>``.
     """
-    ids = dimension.select(F.col(key).alias(role + key), F.col(id_column).alias(role + id_column))
+    place = {place_column([role + key])}.intersection(dimension.columns, rows.columns)
+    ids = dimension.select(*(F.col(name).alias(role + name) for name in (key, id_column)), *place)
     return lookup_join(rows, ids, [role + key], how, keys_like=keys_like).drop(role + key)
 
 

@@ -1,6 +1,5 @@
 """The seven id-keyed tables, each built from a staged table and the stored dimensions.
 
-The small dimensions are joined first, so that a shuffle for the accounts carries ids, not texts.
 A code with two ids doubles its rows; ``audit_row_balance`` counts the rows won and lost. A key
 that its dimension lacks fails the job, so no row is stored without its id or dropped for that.
 """
@@ -9,73 +8,66 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.packed import pack_texts, unpack_texts
 from meterhouse.operators.joins import fits_broadcast, lookup_join
 from meterhouse.operators.keys import encode_key, require_ids
 from meterhouse.operators.ordering import nulls_last, sort_rows
-from meterhouse.operators.skew import PIECE, ROWS, HotKeys, scanned_bytes, tasks_for
+from meterhouse.operators.placement import Placement
+from meterhouse.operators.skew import ROWS
 from meterhouse.scratch import discard, materialize
 
 READING_COLUMNS = ("account_id", "successor", "rate_id", "meter_id", "energy", "date")
 INSTALLATION = ("acct_nbr", "ms_meter_nbr")
 READING_KEY = (*INSTALLATION, "rate")
-# Sorting readings by a packed key takes about this many times their stored size in memory.
-PACKED_EXPANSION = 8
 
 
 @dataclass(frozen=True)
 class GatheredReadings:
-    """Readings that lie in ``tasks`` partitions by the columns ``on``, and their distinct ``keys``.
+    """Readings that are placed by account, meter and tariff, and the ``keys`` of their places.
 
     The dimensions are built from the keys. The ids then travel to the readings, which stay put.
+    ``account_keys`` are the same keys, placed like the accounts if those are placed.
     """
 
     rows: DataFrame
     keys: DataFrame
-    on: list[str]
-    tasks: int
+    account_keys: DataFrame
+    placement: Placement
 
     def encode(self, accounts: DataFrame, meters: DataFrame, rates: DataFrame) -> DataFrame:
-        """Add the ids of each reading's account, meter and tariff."""
-        ids, id_columns = self.keys, ["account_id", "meter_id", "rate_id"]
-        for key, dimension in [("rate", rates), ("acct_nbr", accounts), ("ms_meter_nbr", meters)]:
-            members = dimension.select(dimension.columns[0], key)
-            ids = lookup_join(ids, members, [key], "left", keys_like=self.keys)
-        ids = ids.withColumn("_key", pack_texts(READING_KEY)).select(*self.on, *id_columns)
-        placed = ids.repartition(self.tasks, *self.on).hint("merge")
-        return require_ids(self.rows.join(placed, self.on, "left"), *id_columns)
+        """Add the ids of each reading's account, meter and tariff.
+
+        The texts are spelled out anew after each shuffle, so that none has to carry them.
+        """
+        by_key, by_meter = self.placement, Placement.of([self.keys], ["ms_meter_nbr"])
+        ids = encode_key(self.account_keys, accounts, "acct_nbr", "account_id", "left")
+        ids = by_meter.place(by_key.with_key(ids))
+        ids = lookup_join(ids, by_meter.place_lookup(meters), ["ms_meter_nbr"], "left")
+        ids = ids.select(by_key.column, "account_id", "meter_id")
+        ids = by_key.with_key(ids.repartition(by_key.tasks, by_key.column))
+        ids = encode_key(ids, rates, "rate", "rate_id", "left", keys_like=self.keys)
+        encoded = lookup_join(self.rows, ids, READING_KEY, "left")
+        return require_ids(encoded, "account_id", "meter_id", "rate_id")
 
 
 @contextmanager
 def gather_readings(readings: DataFrame | None) -> Iterator[GatheredReadings | None]:
     """Shuffle a large table of readings once, for three dimensions and the reading fact to share.
 
-    A small table is cheaper to read again, and gives None. The rows are cached, since stored files
-    would lose their partitioning; Spark computes a lost partition anew.
+    A small table is cheaper to read again, and gives None.
     """
     if readings is None or fits_broadcast(readings.select(*READING_KEY)):
         yield None
         return
-    spark, size = readings.sparkSession, scanned_bytes(readings)
-    tasks = max(spark.sparkContext.defaultParallelism, tasks_for(spark, size, PACKED_EXPANSION))
-    hot = HotKeys.find(readings, READING_KEY)
-    on = ["_key", "_part"] if hot else ["_key"]
-    # The joins to the dimensions cut pieces of their own, so these need another name.
-    parts = hot.cut(readings).withColumnRenamed(PIECE, "_part")
-    keyed = parts.withColumn("_key", pack_texts(READING_KEY))
-    rows = keyed.select(*on, "successor", "energy", "date").repartition(tasks, *on)
-    rows = rows.sortWithinPartitions(*on).persist(StorageLevel.DISK_ONLY)
-    try:
-        unpacked = unpack_texts("_key", READING_KEY)
-        keys = materialize(rows.select(*on).distinct().withColumns(unpacked).drop("_key"))
-        yield GatheredReadings(rows, keys, on, tasks)
-        discard(keys)
-    finally:
-        rows.unpersist()
+    by_key = Placement.of([readings], READING_KEY)
+    narrow = readings.select(*READING_KEY, "successor", "energy", "date")
+    with by_key.kept(by_key.place(narrow)) as rows:
+        places = materialize(rows.select(by_key.column).distinct())
+        keys = by_key.with_key(places)
+        yield GatheredReadings(rows, keys, keys, by_key)
+        discard(places)
 
 
 def reading_keys(readings: DataFrame) -> DataFrame:
@@ -160,7 +152,7 @@ def records(
 
 def locations(holders: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per distinct position of an account, ordered by account."""
-    positions = _with_account(holders.select("acct_nbr", "x", "y"), accounts, holders)
+    positions = _with_account(holders, accounts, holders)
     return positions.select("account_id", "x", "y").distinct().orderBy("account_id", "x", "y")
 
 

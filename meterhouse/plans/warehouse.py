@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.concurrency import map_concurrently
 from meterhouse.errors import StaleTable
+from meterhouse.operators.placement import Placement
 from meterhouse.operators.unions import union_all
 from meterhouse.plans import dimensions, facts
 from meterhouse.plans.staging import STANDARD_RULES, Rules, load_staged, stage
@@ -195,18 +196,38 @@ class Warehouse:
             rows = TABLES[name].build(*map(inputs.get, TABLES[name].exports))
             return self.table(name).replace(rows, {"origin": origins[name]})
 
-        def store_fact(name: str) -> DataFrame:
+        names = [name for name in origins if name in DIMENSIONS]
+        stored.update(zip(names, map_concurrently(self.spark, store_dimension, names)))
+        due = {name: origin for name, origin in origins.items() if name in FACTS}
+        if not gathered:
+            return stored | self._store_facts(due, staged, stored)
+
+        # The accounts grow with the readings. They are shuffled once, and each fact comes to them.
+        own = {layout: staged[layout] for name in due for layout in FACTS[name].exports}
+        own[CONSUMPTIONS] = gathered.keys
+        by_account = Placement.of(own.values(), ["acct_nbr"])
+        placed = {one: by_account.with_key(by_account.place(rows)) for one, rows in own.items()}
+        readings = replace(gathered, account_keys=placed[CONSUMPTIONS])
+        with by_account.kept(by_account.place_lookup(stored["accounts"])) as accounts:
+            numbered = stored | {"accounts": accounts}
+            return stored | self._store_facts(due, placed, numbered, readings)
+
+    def _store_facts(
+        self,
+        origins: Mapping[str, dict],
+        staged: Mapping[Layout, DataFrame],
+        numbered: Mapping[str, DataFrame],
+        gathered: facts.GatheredReadings | None = None,
+    ) -> dict[str, DataFrame]:
+        def store(name: str) -> DataFrame:
             table = TABLES[name]
-            inputs = [*map(staged.get, table.exports), *map(stored.get, table.dimensions)]
+            inputs = [*map(staged.get, table.exports), *map(numbered.get, table.dimensions)]
             shared = {"keys": gathered} if name == READING_FACT else {}
             rows = table.build(*inputs, **shared)
             notes = {"origin": origins[name], "numberings": self.numberings(name)}
             return self.table(name).replace(rows, notes)
 
-        for group, store in [(DIMENSIONS, store_dimension), (FACTS, store_fact)]:
-            names = [name for name in origins if name in group]
-            stored.update(zip(names, map_concurrently(self.spark, store, names)))
-        return stored
+        return dict(zip(origins, map_concurrently(self.spark, store, origins)))
 
     def _load(
         self,

@@ -6,7 +6,7 @@ import pyarrow.dataset
 import pytest
 
 from meterhouse.plans import rebuilds
-from meterhouse.plans.warehouse import READING_FACT, TABLES, Warehouse
+from meterhouse.plans.warehouse import FACTS, READING_FACT, TABLES, Warehouse
 from meterhouse.sources.tables import StoredTable
 from tests.support import assert_same_rows, plan_of, write_exports, write_rows
 
@@ -56,6 +56,28 @@ def test_a_large_publication_stores_its_readings_from_where_they_were_gathered(
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
+def test_a_large_publication_shuffles_its_accounts_once_for_all_facts(
+    spark, tmp_path, as_if_large, monkeypatch
+):
+    caches, write = {}, StoredTable.replace
+
+    def noting(table, rows, notes=None):
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sources = (leaves.apply(i) for i in range(leaves.size()))
+        caches[table.folder.rpartition("/")[2]] = tuple(
+            source.cacheBuilder() if source.nodeName() == "InMemoryRelation" else None
+            for source in sources
+            if "account_id" in source.output().toString()
+        )
+        return write(table, rows, notes)
+
+    monkeypatch.setattr(StoredTable, "replace", noting)
+    report = rebuilds.republish_warehouse(spark, write_exports(tmp_path / "in", **LATER))
+    assert {row.table_name: row.id_sum for row in report.collect()}[READING_FACT] == 4
+    ((shared,),) = {caches[name] for name in FACTS}
+    assert shared is not None
+
+
 def test_single_tables_are_rebuilt_in_the_stored_format(spark, tmp_path, stored):
     write_rows(tmp_path / "in" / "raw_rates.parquet", "raw_rates", [("10", "day")])
     report = rebuilds.rebuild_tables(spark, str(tmp_path / "in"), stored, f"rates,{READING_FACT}")
