@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.operators.columns import quoted
+from meterhouse.sources.literals import literal_table
 
 # The sample stands for about this many stored bytes, but never for less than this share of rows.
 SAMPLE_BYTES = 256 << 10
@@ -128,6 +129,28 @@ class HotKeys:
         return ", ".join(f"{value}L" for value in self.pieces_by_hash)
 
 
+def hot_values(rows: DataFrame, keys: Sequence[Sequence[Column | str]]) -> list[DataFrame]:
+    """Sample ``rows`` once for several keys, all of whose columns have the same type.
+
+    Each key gets a table of its hot values and their ``ROWS``, often an empty one. It stands in for
+    ``rows`` wherever that key's hot values are sought, and reading it costs no scan.
+    """
+    spark = rows.sparkSession
+    fraction = min(1.0, max(SMALLEST_SAMPLE, SAMPLE_BYTES / max(planned_bytes(rows), 1)))
+    # The key without columns counts all sampled rows, so no count is larger.
+    stacked = F.posexplode(F.array(*(F.array(*key) for key in [*keys, []]))).alias("key", "value")
+    counts = rows.sample(fraction, seed=0).select(stacked).groupBy("key", "value").count()
+    pieces = int(spark.conf.get("spark.sql.shuffle.partitions")) / PIECE_SHARE
+    seen = counts.orderBy(F.desc("count")).take(len(keys) * math.ceil(pieces) + 1)
+    piece = max(FEWEST_SIGHTINGS, seen[0]["count"] / pieces if seen else 0)
+
+    def listed(number: int, key: Sequence[Column | str]) -> DataFrame:
+        hot = [(*value, size) for of, value, size in seen if of == number and size > piece]
+        return literal_table(spark, hot, f"{rows.select(*key).schema.toDDL()}, {ROWS} bigint")
+
+    return [listed(number, key) for number, key in enumerate(keys)]
+
+
 def thin_hot_groups(
     rows: DataFrame, hot: HotKeys, thin: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -4,7 +4,7 @@ The dimensions are matched by content, which gives every member one id for both
 facts are compared under those ids, and only the rows that differ are decoded.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import lookup_join
 from meterhouse.operators.keys import decode_key
-from meterhouse.operators.skew import ROWS, HotKeys, planned_bytes, sized_repartition
+from meterhouse.operators.skew import HotKeys, hot_values, planned_bytes, sized_repartition
 from meterhouse.operators.unions import union_tagged
 from meterhouse.plans.warehouse import TABLES, Warehouse
 from meterhouse.scratch import materialize
@@ -65,7 +65,7 @@ class Members:
     def share_old(self, rows: DataFrame, column: str, like: DataFrame) -> DataFrame:
         """Turn a column of the old build's ids into shared ones."""
         block, slot = f"{column} div {IDS_PER_BLOCK} AS _block", f"int({column} % {IDS_PER_BLOCK})"
-        blocked, like = rows.selectExpr("*", block), like.selectExpr(block)
+        blocked, like = rows.selectExpr("*", block), like.selectExpr("*", block)
         joined = lookup_join(blocked, self.shifts, ["_block"], "left", keys_like=like)
         shared = f"{column} + _least + coalesce(get(_near, {slot}), get(_far, {slot}))"
         return joined.withColumn(column, F.expr(shared)).select(*rows.columns)
@@ -100,9 +100,13 @@ def fact_differences(
         if column.endswith(members.id_column)
     }
     columns, ids = before.columns, list(roles)
-    old_ids, new_ids = old.table(name).read(ids), new.table(name).read(ids)
-    before, hot_before = _with_shared_ids(before, old_ids, roles, Members.share_old)
-    after, hot_after = _with_shared_ids(after, new_ids, roles, Members.share_new)
+
+    # One sample of each build steers the comparison and all joins. Old ids are joined by block.
+    blocks = [[F.expr(f"{column} - {column} % {IDS_PER_BLOCK} AS {column}")] for column in ids]
+    old_hot, *hot_blocks = hot_values(old.table(name).read(ids), [ids, *blocks])
+    new_hot, *hot_ids = hot_values(new.table(name).read(ids), [ids, *([one] for one in ids)])
+    before, hot_before = _with_shared_ids(before, old_hot, hot_blocks, roles, Members.share_old)
+    after, hot_after = _with_shared_ids(after, new_hot, hot_ids, roles, Members.share_new)
 
     # Rows with the same ids stay side by side in the shuffle, where they compress well.
     salts = [F.when(hot.is_hot(), F.xxhash64(*columns)) for hot in (hot_before, hot_after) if hot]
@@ -114,26 +118,29 @@ def fact_differences(
         .where("_excess != 0")
         .drop("_place")
     )
-    for column, members in roles.items():
-        rows = members.decode(rows, column, new_ids)
+    for (column, members), like in zip(roles.items(), hot_ids):
+        rows = members.decode(rows, column, like)
     return _counted(rows)
 
 
 def _with_shared_ids(
-    fact: DataFrame, own_ids: DataFrame, roles: Mapping[str, Members], share: Callable
+    fact: DataFrame,
+    hot_combinations: DataFrame,
+    hot_by_role: Sequence[DataFrame],
+    roles: Mapping[str, Members],
+    share: Callable,
 ) -> tuple[DataFrame, HotKeys]:
     """Give one build's fact under the shared ids, and the combinations of them that are hot."""
 
     def shared(rows: DataFrame) -> DataFrame:
-        for column, members in roles.items():
-            rows = share(members, rows, column, own_ids)
+        for (column, members), like in zip(roles.items(), hot_by_role):
+            rows = share(members, rows, column, like)
         return rows
 
     ids = list(roles)
-    if hot := HotKeys.find(own_ids, ids):
-        counted = own_ids.where(hot.is_hot()).groupBy(*ids).agg(F.count("*").alias(ROWS))
-        hot = HotKeys.find(shared(counted), ids)
-    return shared(fact), hot
+    if hot_combinations.isEmpty():
+        return shared(fact), HotKeys(ids)
+    return shared(fact), HotKeys.find(shared(hot_combinations), ids)
 
 
 def _shifts(ids: DataFrame) -> DataFrame:

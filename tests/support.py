@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -104,6 +105,19 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def note_samples(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """Give a list that gains every table which is sampled from now on, at the cost of a scan."""
+    frame, sampled = type(spark.range(0)), []
+    sample = frame.sample
+
+    def noting(rows: DataFrame, *args, **options) -> DataFrame:
+        sampled.append(rows)
+        return sample(rows, *args, **options)
+
+    monkeypatch.setattr(frame, "sample", noting)
+    return sampled
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -5,11 +5,19 @@ from datetime import date
 
 import pytest
 
+from meterhouse.operators.skew import PIECE
 from meterhouse.plans.differences import Members, fact_differences
 from meterhouse.plans.publishing import readable_readings
 from meterhouse.plans.warehouse import READING_FACT, TABLES, Warehouse
 from meterhouse.sources.literals import literal_table
-from tests.support import AS_IF_LARGE, assert_same_rows, plan_of, settings, write_exports
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    note_samples,
+    plan_of,
+    settings,
+    write_exports,
+)
 
 DAY, NAN = date(2020, 1, 1), float("nan")
 
@@ -61,6 +69,17 @@ def test_rows_are_compared_before_they_are_decoded(builds, members):
     assert not any("acct_nbr" in step or "rate_name" in step for step in steps)
 
 
+def test_one_sample_of_each_build_salts_every_join(
+    spark, builds, members, as_if_large, monkeypatch
+):
+    sampled = note_samples(spark, monkeypatch)
+    plan = plan_of(fact_differences(*builds, READING_FACT, members))
+    stored = [set(built.read(READING_FACT).inputFiles()) for built in builds]
+    assert [set(rows.inputFiles()) for rows in sampled] == stored
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and all(PIECE in join for join in joins)
+
+
 def test_an_id_without_a_member_counts_as_null(spark, members):
     ids = literal_table(spark, [(-1,), (63,), (9999,), (None,)], "meter_id bigint")
     for share in (members["meters"].share_old, members["meters"].share_new):

@@ -100,3 +100,16 @@ def test_keys_of_different_types_meet_when_salted(spark, as_if_large, types):
 def test_hot_keys_can_be_read_off_a_counted_summary(skewed):
     counted = skewed.groupBy("key").agg(F.count("*").alias(skew.ROWS))
     assert HotKeys.find(counted, ["key"]) == HotKeys.find(skewed, ["key"])
+
+
+def test_one_sample_gives_the_hot_values_of_several_keys(skewed):
+    rows = skewed.selectExpr("key", "monotonically_increasing_id() AS line", "7L AS same")
+    by_key, by_pair, by_line = skew.hot_values(rows, [["key"], ["key", "same"], ["line"]])
+    assert_same_rows(by_key.drop(skew.ROWS), [(None,)])
+    assert_same_rows(by_pair.drop(skew.ROWS), [(None, 7)])
+    assert HotKeys.find(by_key, ["key"]) and not HotKeys.find(by_line, ["line"])
+
+
+def test_an_empty_table_has_no_hot_values(skewed):
+    (hot,) = skew.hot_values(skewed.where("key < 0"), [["key"]])
+    assert hot.columns == ["key", skew.ROWS] and hot.isEmpty()
