stream_fact_consumptions: reuse a batch's keys to encode it

Symptom: A large batch of readings was read six times, with all its columns, before it was stored.
Evidence: Its counted keys were thrown away once the dimensions were extended, so three searches for hot keys and the list of account and meter pairs each scanned the batch again, 21M of 56M rows read.
Fix: The keys now stay until the batch is stored and serve all of its joins, so the batch is read once for its keys and once to be stored.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1305 -> 1187 s, shuffle 4.67 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 7.06 -> 3.55 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6844 -> 6075 s, shuffle 32.99 -> 28.57 GB, spill 0.00 -> 0.00 GB, read 42.40 -> 21.39 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1327 -> 1798 s, shuffle 4.83 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 3.59 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -95,8 +95,8 @@ def encode_readings(
     of the two in ``keys``. The readings are then shuffled once instead of twice, and by a key that
     spreads a collective account over its meters.
     """
-    rated = encode_key(readings, rates, "rate", "rate_id", "left")
     keys = readings if keys is None else keys
+    rated = encode_key(readings, rates, "rate", "rate_id", "left", keys_like=keys)
 
     def with_ids(rows: DataFrame, like: DataFrame) -> DataFrame:
         rows = lookup_join(rows, accounts, ["acct_nbr"], "left", keys_like=like)

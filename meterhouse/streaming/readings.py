@@ -5,6 +5,8 @@ watermark: nothing is dropped for being late. Each call works off what has arriv
 stored table; called again with the same ``output``, it takes only the new files.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,14 +56,18 @@ def stream_fact_consumptions(
     table = BatchTable(
         spark, warehouse.folder, "streamed_consumptions", FACT_SCHEMA, numberings=numberings
     )
+    last_keys = ExitStack()
 
     def encoded(batch: DataFrame) -> DataFrame:
+        # A batch needs its keys until it is stored, so they go when the next one begins.
+        last_keys.close()
         keys = reading_keys(batch)
+        last_keys.callback(discard, keys)
         ids = extend_dimensions(warehouse, names, {CONSUMPTIONS: keys}, folder)
-        discard(keys)
-        return encode_readings(batch, *ids.values())
+        return encode_readings(batch, *ids.values(), keys=keys)
 
-    return catch_up(staged_stream(spark, folder, CONSUMPTIONS, files_per_batch), table, encoded)
+    with last_keys:
+        return catch_up(staged_stream(spark, folder, CONSUMPTIONS, files_per_batch), table, encoded)
 
 
 def stream_meter_ids(

@@ -8,10 +8,18 @@ from pyspark.errors import StreamingQueryException
 
 from meterhouse.errors import MissingInput, StaleTable
 from meterhouse.plans.warehouse import Warehouse
+from meterhouse.sources import files
 from meterhouse.sources.literals import literal_table
 from meterhouse.streaming import readings, readings_sql, requests, requests_sql
 from meterhouse.streaming.sinks import BatchTable
-from tests.support import TABLE_TYPES, assert_matches_sql, assert_same_rows, write_rows
+from tests.support import (
+    TABLE_TYPES,
+    assert_matches_sql,
+    assert_same_rows,
+    note_samples,
+    plan_of,
+    write_rows,
+)
 
 FILES = 3
 
@@ -69,6 +77,30 @@ def test_each_reading_is_appended_exactly_once(spark, tmp_path, run_with_mishaps
     assert_matches_sql(final, awkward_tables, readings_sql.ENCODED_READINGS)
 
 
+def test_a_large_batch_is_read_only_for_its_keys_and_to_be_stored(
+    spark, tmp_path, awkward_rows, awkward_tables, as_if_large, monkeypatch
+):
+    Warehouse(spark, str(tmp_path / "out")).build(awkward_tables, ["accounts", "meters", "rates"])
+    for number, rows in enumerate([awkward_rows["raw_consumptions"], []]):
+        path = tmp_path / "raw_consumptions.parquet" / f"{number}.parquet"
+        write_rows(path, "raw_consumptions", rows)
+    batch_scans, key_files, add = [], [], BatchTable.add
+
+    def noting(table, rows, number):
+        assert not any(files.exists(spark, file) for file in key_files)
+        batch_scans.append(plan_of(rows).count("Scan ExistingRDD"))
+        key_files.extend(file for file in rows.inputFiles() if "/intermediate-" in file)
+        add(table, rows, number)
+
+    monkeypatch.setattr(BatchTable, "add", noting)
+    sampled = note_samples(spark, monkeypatch)
+    fact = readings.stream_fact_consumptions(spark, str(tmp_path), str(tmp_path / "out"), 1)
+    assert batch_scans == [1, 1]
+    assert not any("ExistingRDD" in plan_of(rows) for rows in sampled)
+    assert key_files and not any(files.exists(spark, file) for file in key_files)
+    assert_matches_sql(fact, awkward_tables, readings_sql.ENCODED_READINGS)
+
+
 def test_a_stream_does_not_mix_ids_of_two_builds(spark, tmp_path, awkward_tables):
     readings.stream_fact_consumptions(spark, awkward_tables, str(tmp_path))
     Warehouse(spark, str(tmp_path)).build(awkward_tables, ["meters"])
