@@ -58,15 +58,17 @@ class Placement:
         return placed.withColumns(unpack_texts(self.column, self.hot.on))
 
     @contextmanager
-    def kept(self, placed: DataFrame) -> Iterator[DataFrame]:
+    def kept(self, placed: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
         """Keep a placed table where it lies, for several jobs to share, and give it with its key.
 
         It is cached, since stored files would lose their partitioning; Spark computes a lost
-        partition anew. It relies on that partitioning only once the cache is filled.
+        partition anew. It relies on that partitioning only once the cache is filled. Without
+        ``eager``, the first job that reads the table fills it, and should end before others begin.
         """
         cached = placed.sortWithinPartitions(self.column).persist(StorageLevel.DISK_ONLY)
         try:
-            cached.count()
+            if eager:
+                cached.count()
             yield self.with_key(cached)
         finally:
             cached.unpersist()

@@ -63,7 +63,7 @@ def gather_readings(readings: DataFrame | None) -> Iterator[GatheredReadings | N
         return
     by_key = Placement.of([readings], READING_KEY)
     narrow = readings.select(*READING_KEY, "successor", "energy", "date")
-    with by_key.kept(by_key.place(narrow)) as rows:
+    with by_key.kept(by_key.place(narrow), eager=False) as rows:
         places = materialize(rows.select(by_key.column).distinct())
         keys = by_key.with_key(places)
         yield GatheredReadings(rows, keys, keys, by_key)

@@ -51,6 +51,17 @@ def test_gathered_readings_are_not_shuffled_again(spark, exports, numbered, as_i
         assert_matches_sql(fact, exports, warehouse_sql.FACT_CONSUMPTIONS)
 
 
+def test_gathered_readings_are_not_counted_before_their_keys_are_listed(
+    spark, exports, as_if_large, monkeypatch
+):
+    readings = load_staged(spark, exports, CONSUMPTIONS)
+    monkeypatch.setattr(type(readings), "count", lambda _: pytest.fail("a pass only to count"))
+    for rows in (readings, readings.where("false")):
+        with facts.gather_readings(rows) as gathered:
+            keys = gathered.keys.select(*facts.READING_KEY)
+            assert set(keys.collect()) == set(rows.select(*facts.READING_KEY).collect())
+
+
 def test_a_gathered_key_without_an_id_fails_the_fact(spark, exports, numbered, as_if_large):
     readings = load_staged(spark, exports, CONSUMPTIONS)
     accounts, meters, rates = numbered

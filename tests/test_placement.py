@@ -22,3 +22,13 @@ def test_placed_rows_find_their_ids_without_another_shuffle(spark):
         assert "ENSURE_REQUIREMENTS" not in plan_of(encoded)
         assert "BroadcastExchange" not in plan_of(encoded)
         assert_same_rows(encoded, enumerate(map(IDS.get, keys)))
+
+
+def test_the_job_that_fills_a_kept_table_groups_it_where_it_lies(spark):
+    rows = literal_table(spark, list(enumerate([*IDS, *IDS])), "line int, key string")
+    by_key = Placement.of([rows], ["key"])
+    with by_key.kept(by_key.place(rows), eager=False) as placed:
+        keys = by_key.with_key(placed.select(by_key.column).distinct()).select("key")
+        assert_same_rows(keys, zip(IDS))
+        above, scan, _ = plan_of(keys).partition("InMemoryTableScan")
+        assert scan and "Exchange" not in above
