@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.concurrency import map_concurrently
 from meterhouse.errors import StaleTable
+from meterhouse.operators.columns import quoted
 from meterhouse.operators.placement import Placement
 from meterhouse.operators.unions import union_all
 from meterhouse.plans import dimensions, facts
@@ -260,8 +261,7 @@ class Warehouse:
         def mark(layout: Layout) -> str:
             if layout not in corrected:
                 return fingerprint(self.spark, exports, layout)
-            checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)"))
-            return str(corrected[layout].agg(checksum).first()[0])
+            return str(checksum(corrected[layout]).first()[0])
 
         layouts = exports_behind(names)
         marks = dict(zip(layouts, map_concurrently(self.spark, mark, layouts)))
@@ -278,6 +278,16 @@ class Warehouse:
         return self.table(name).current().notes.get("numberings", {}) == self.numberings(name)
 
 
+def checksum(rows: DataFrame) -> DataFrame:
+    """Sum a table up in one number, which changes with any cell but not with the order of rows."""
+    cells = [F.lit(rows.schema.simpleString())]
+    for name, kind in rows.dtypes:
+        cell = F.col(quoted(name))
+        # The hash skips nulls and takes -0.0 for 0.0. A flag and the text tell them apart.
+        cells += [cell.isNull(), cell if kind in ("bigint", "date") else cell.cast("string")]
+    return rows.agg(F.sum(F.xxhash64(*cells).cast("decimal(20)")).alias("checksum"))
+
+
 def measure(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count each table's rows and add up its ids exactly, as a checksum to compare builds by."""
 

@@ -17,6 +17,7 @@ from tests.support import (
     TABLE_TYPES,
     assert_matches_sql,
     assert_same_rows,
+    plan_of,
     run_sql,
     write_exports,
     write_rows,
@@ -218,3 +219,29 @@ def test_id_sums_are_exact_beyond_64_bits(spark):
     tables = {"tests": literal_table(spark, [(2**63 - 1,)] * 3, "account_id bigint")}
     assert warehouse.measure(spark, tables).first().id_sum == 3 * (2**63 - 1)
     assert warehouse.summarize(spark, tables).first().id_sum is None
+
+
+def test_a_checksum_follows_every_cell_without_spelling_rows_out(spark):
+    def checksum(*rows, schema="one string, other string, number bigint, energy double"):
+        total = warehouse.checksum(literal_table(spark, rows, schema))
+        assert "json" not in plan_of(total).lower()
+        return total.first()[0]
+
+    row, blank = ("a", None, 1, 0.0), (None,) * 4
+    changed = [(None, "a", 1, 0.0), ("a", "", 1, 0.0), ("", "a", 1, 0.0), ("a", None, 2, 0.0)]
+    changed += [("a", None, 1, energy) for energy in (-0.0, float("nan"), None)]
+    sums = [checksum(), checksum(row, row), *map(checksum, [row, blank, *changed])]
+    sums.append(checksum(row, schema="other string, one string, number bigint, energy double"))
+    assert len(set(sums)) == len(sums)
+    assert checksum(row, blank) == checksum(blank, row)
+
+
+def test_a_table_is_kept_only_while_its_corrected_export_is_the_same(spark, empty_tables):
+    built = Warehouse(spark)
+
+    def kept(name):
+        rates = literal_table(spark, [("10", name)], "bs_rate string, description string")
+        corrected = {layouts.RATES: rates}
+        return built.build(empty_tables, ["rates"], resume=True, corrected=corrected).kept
+
+    assert [kept("day"), kept("day"), kept("dry")] == [[], ["rates"], []]
